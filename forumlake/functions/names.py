@@ -1,0 +1,28 @@
+"""Tell real authors and communities from the placeholders that stand in for missing ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DELETED_AUTHOR = "[deleted]"
+
+
+def has_author() -> Column:
+    """Select rows whose author is a person: not null, empty or a deleted account."""
+    return ~F.col("author").isin("", DELETED_AUTHOR)
+
+
+def named_author() -> Column:
+    """Return the author, or null for a placeholder, so that aggregates skip it."""
+    return F.when(has_author(), F.col("author"))
+
+
+def has_subreddit() -> Column:
+    """Select rows whose subreddit is neither null nor empty."""
+    return F.col("subreddit") != ""
+
+
+def is_top_level() -> Column:
+    """Tell whether a comment answers its submission rather than another comment. Never null."""
+    return F.coalesce(F.col("parent_id") == F.col("submission_id"), F.lit(False))
