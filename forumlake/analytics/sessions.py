@@ -55,10 +55,10 @@ def number_sessions(author_spans: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def merge_spans(numbered: DataFrame) -> DataFrame:
+def merge_spans(numbered: DataFrame, *apart_by: str) -> DataFrame:
     """Sum spans that have a `session_start` into their sessions."""
     return (
-        numbered.groupBy("author", "session_start")
+        numbered.groupBy("author", "session_start", *apart_by)
         .agg(
             F.max("end_utc").alias("end_utc"),
             F.sum("n_comments").alias("n_comments"),

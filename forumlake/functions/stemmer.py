@@ -65,6 +65,7 @@ _RESIDUAL_SUFFIXES = dict.fromkeys(
 )
 _ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 _LONGEST_SUFFIX = 7
+_LAST_LETTERS_OF_SUFFIXES = "cdegilmnrsty"
 
 # A `y` that acts as a consonant is written `Y` while the word is being stemmed.
 _CONSONANT_Y = re.compile(r"(^|[aeiouy])y")
@@ -76,7 +77,7 @@ _SHORT_SYLLABLE_END = re.compile(r"(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^a
 
 def stem(word: str) -> str:
     """Reduce a word to the stem that its inflections share: `gardening` gives `garden`."""
-    if len(word) <= 2 or word in _INVARIANT:
+    if len(word) <= 2 or word[-1] not in _LAST_LETTERS_OF_SUFFIXES or word in _INVARIANT:
         return word
     if word in _IRREGULAR:
         return _IRREGULAR[word]

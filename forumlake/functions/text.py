@@ -1,4 +1,9 @@
-"""Split text into words, and reduce words to the lexemes that search compares."""
+"""Split text into words, and reduce words to the lexemes that search compares.
+
+A text's words are the runs of letters and numbers in its lower-case form. Its lexemes are the
+stems of those that aren't stop words. Each task stems a distinct word once, so no vocabulary is
+shuffled, and the per-word work in Python follows the size of the vocabulary, not of the text.
+"""
 
 from collections.abc import Collection, Iterator
 from functools import lru_cache
@@ -13,42 +18,80 @@ from pyspark.sql.types import ArrayType, StringType
 from forumlake.functions.stemmer import stem
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
-_CACHED_STEMS_PER_TASK = 200_000
+
+_CACHED_WORDS = 1 << 18
+# For each byte: ASCII letters in lower case, and a space for ASCII that is no letter or digit.
+_FOLD_ASCII = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
 
 
 def words(text: Column) -> Column:
-    """Return the runs of letters and numbers in the lower-cased text. Null text has none."""
+    """Return the text's words, in order. Null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
 
 
-def lexemes(text: Column, stop_words: Collection[str]) -> Column:
-    """Return the distinct stems of the text's words other than stop words, in byte order.
-
-    Words are cut in the JVM. Each task stems a distinct word once, so no vocabulary is shuffled
-    and the Python work follows the size of the vocabulary rather than that of the text.
-    """
-    ignored = frozenset(stop_words)
+def lexemes(text: Column, stop_words: Collection[str], *, stemmed: bool = True) -> Column:
+    """Return the text's distinct lexemes in byte order. With `stemmed` off, words stay whole."""
 
     @F.arrow_udf(ArrayType(StringType()))
-    def stem_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached_stem = lru_cache(_CACHED_STEMS_PER_TASK)(stem)
+    def analyze(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        analyzer = Analyzer(stop_words, stemmed)
         for texts in batches:
-            tokens = texts.flatten().dictionary_encode()
-            vocabulary = tokens.dictionary.to_pylist()
-            stems = [None if word in ignored else cached_stem(word) for word in vocabulary]
-            yield _sorted_sets(texts, tokens.indices, pa.array(stems, pa.string()))
+            text_numbers, codes, vocabulary = analyzer.occurrences(texts)
+            yield sets_per_owner(text_numbers, len(texts), codes, vocabulary)
+
+    # Marked so that the optimizer doesn't copy the call into filters and analyze everything twice.
+    return analyze.asNondeterministic()(Analyzer.prepare(text))
+
+
+class Analyzer:
+    """Finds the lexemes in batches of texts, inside a task."""
+
+    def __init__(self, stop_words: Collection[str], stemmed: bool = True) -> None:
+        ignored = {"", *stop_words}
 
-    # Marked so that the optimizer doesn't copy the call into filters and stem everything twice.
-    return stem_words.asNondeterministic()(words(text))
+        @lru_cache(_CACHED_WORDS)
+        def lexeme_of(word: str) -> str | None:
+            if word in ignored:
+                return None
+            return stem(word) if stemmed else word
 
+        self._lexeme_of = lexeme_of
 
-def _sorted_sets(texts: pa.ListArray, word_codes: pa.Array, stems: pa.Array) -> pa.ListArray:
-    """Give each text the sorted set of the non-null stems that its word codes point to."""
-    ordered = stems.drop_null().unique().sort()
-    ranks = pc.index_in(stems, ordered).fill_null(-1).take(word_codes).to_numpy()
-    rows = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    @staticmethod
+    def prepare(text: Column) -> Column:
+        """Let Spark settle case and word breaks wherever that takes Unicode's rules.
 
-    pairs = np.sort((rows << 32 | ranks)[ranks >= 0])
+        ASCII text stays as it is, because Arrow cuts it several times faster than a regex does.
+        """
+        is_ascii = F.octet_length(text) == F.length(text)
+        return F.when(is_ascii, text).otherwise(F.array_join(words(text), " "))
+
+    def occurrences(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Return each occurrence's text number and lexeme code, and the sorted lexemes."""
+        texts = _split_at_ascii_breaks(prepared)
+        tokens = texts.flatten().dictionary_encode()
+        distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._lexeme_of, distinct)), pa.string())
+
+        vocabulary = found.drop_null().unique().sort()
+        codes = pc.index_in(found, vocabulary).fill_null(-1).take(tokens.indices).to_numpy()
+        text_numbers = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        return text_numbers[codes >= 0], codes[codes >= 0], vocabulary
+
+
+def sets_per_owner(
+    owners: np.ndarray, n_owners: int, members: np.ndarray, values: pa.Array
+) -> pa.ListArray:
+    """From pairs of numbers, list for each owner its distinct members' values, in their order."""
+    pairs = np.sort(owners.astype(np.int64) << 32 | members)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ordered.take(pairs & 0xFFFFFFFF))
+    offsets = np.searchsorted(pairs >> 32, np.arange(n_owners + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(pairs & 0xFFFFFFFF))
+
+
+def _split_at_ascii_breaks(texts: pa.Array) -> pa.ListArray:
+    validity, offsets, characters = texts.buffers()
+    folded = pa.py_buffer(characters.to_pybytes().translate(_FOLD_ASCII))
+    return pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, folded], 0, texts.offset)
+    )

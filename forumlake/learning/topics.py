@@ -32,7 +32,8 @@ def topic_shares(
     and month. Comments without a time have the month `unknown`.
     """
     dated = comments.withColumn("month_no", month_number(known_time()))
-    counts = word_counts(dated, F.struct("subreddit", "month_no", "submission_id"), stop_words)
+    document = F.xxhash64(F.to_json(F.struct("subreddit", "month_no", "submission_id")))
+    counts = word_counts(dated, document, stop_words)
     vocabulary = shared_vocabulary(counts, _VOCABULARY_SIZE)
     words = [row.word for row in sorted(vocabulary.select("index", "word").collect())]
     if not words:
@@ -41,7 +42,9 @@ def topic_shares(
     entries = lookup(counts, vocabulary, "word").withColumnRenamed("n", "value")
     documents = sparse_vectors(entries, len(words))
     model = _fit(documents, k, seed)
-    return _shares(model.transform(use_all_cores(documents, "group"))).select(
+    mixtures = model.transform(use_all_cores(documents, "group"))
+    places = dated.select(document.alias("group"), "subreddit", "month_no").distinct()
+    return _shares(mixtures, places).select(
         "topic",
         F.get(F.lit(_leading_words(model, words)), "topic").alias("top_words"),
         "subreddit",
@@ -66,11 +69,12 @@ def _leading_words(model: LDAModel, words: Sequence[str]) -> list[str]:
     return [" ".join(words[index] for index in topic) for topic in leading]
 
 
-def _shares(documents: DataFrame) -> DataFrame:
+def _shares(mixtures: DataFrame, places: DataFrame) -> DataFrame:
     n_words = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, b: a + b)
     mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
     totals = (
-        documents.select("group.*", n_words.alias("n_words"), "topicDistribution")
+        mixtures.select("group", n_words.alias("n_words"), "topicDistribution")
+        .join(places, "group")
         .select("subreddit", "month_no", "n_words", mixture)
         .groupBy("subreddit", "month_no", "topic")
         .agg(F.sum(F.col("n_words") * F.col("part")).alias("n_words"))

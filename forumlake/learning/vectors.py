@@ -8,7 +8,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.text import words
+from forumlake.functions.text import lexemes
 from forumlake.operators.frames import use_all_cores
 from forumlake.storage.scratch import materialize, new_path
 from forumlake.tables import struct_of
@@ -16,11 +16,10 @@ from forumlake.tables import struct_of
 
 def word_counts(comments: DataFrame, group: Column, stop_words: Collection[str]) -> DataFrame:
     """Return `(group, word, n)`: how many of each group's comments use each word."""
-    word = F.explode(F.array_distinct(words(F.col("text"))))
+    word = F.explode(lexemes(F.col("text"), stop_words, stemmed=False))
     return materialize(
         use_all_cores(comments, "id")
         .select(group.alias("group"), word.alias("word"))
-        .where(~F.col("word").isin(list(stop_words)))
         .groupBy("group", "word")
         .agg(F.count("*").alias("n"))
     )

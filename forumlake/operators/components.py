@@ -1,56 +1,57 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-In each pass every node picks as its leader the one with the least hash among itself and its
-neighbours, and the graph is rebuilt between the leaders. It shrinks by a constant factor whatever
-its shape, so even a long chain takes a logarithmic number of passes. No task ever gathers a
-node's neighbours or a component's members.
+In each pass, tasks find the components within bounded blocks of edges. Every node takes as its
+leader the node with the least hash that it met in any block, and the graph is rebuilt between the
+leaders. It shrinks by a constant factor whatever its shape, so even a long chain takes a
+logarithmic number of passes. No task ever gathers a node's neighbours or a component's members.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.blocks import in_blocks
 from forumlake.operators.joins import lookup
-from forumlake.storage.scratch import materialize, materialize_measured
+from forumlake.storage.scratch import materialize
+
+_BLOCK_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Return `(node, component, size)` for each end of the undirected edges `(a, b)`.
+def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
+    """Return `(node, component, size)` for each end of the undirected string edges `(a, b)`.
 
     A component is named after its least node.
     """
     edges = materialize(edges)
     levels: list[DataFrame] = []
-    has_edges = True
-    while has_edges:
-        levels.append(materialize(_pick_leaders(edges, seed=len(levels))))
-        edges, size = materialize_measured(_contract(edges, levels[-1]), n_edges=F.count("*"))
-        has_edges = size["n_edges"] > 0
+    while not levels or not edges.isEmpty():
+        levels.append(materialize(_pick_leaders(edges, len(levels), block_edges)))
+        edges = materialize(_contract(edges, levels[-1]))
 
     members = levels.pop()
     for level in reversed(levels):
-        final = members.toDF("leader", "final_leader")
-        members = lookup(level, final, "leader", "left").select(
-            "node", F.coalesce("final_leader", "leader").alias("leader")
+        led_on = lookup(level, members.toDF("leader", "final_leader"), "leader", "left")
+        members = materialize(
+            led_on.select("node", F.coalesce("final_leader", "leader").alias("leader"))
         )
-    members = materialize(members)
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(members, components, "leader").drop("leader")
 
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("candidate"))
-        .groupBy("node")
-        .agg(F.min_by("candidate", priority("candidate")).alias("leader"))
+def _pick_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    candidates = hashed.mapInArrow(
+        partial(_block_leaders, block_edges=block_edges), "node string, leader string, hash long"
     )
+    return candidates.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -62,3 +63,29 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
+
+
+def _block_leaders(batches: Iterable[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
+    for edges in in_blocks(batches, block_edges):
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+
+        by_hash = np.argsort(hashes)
+        nodes = ends.dictionary.take(by_hash)
+        least = _least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
+        yield pa.record_batch(
+            {"node": nodes, "leader": nodes.take(least), "hash": hashes[by_hash][least]}
+        )
+
+
+def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Give each numbered node the least number that the edges connect it to."""
+    least = np.arange(n_nodes)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a][apart], least[b][apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+    return least

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_CORE = 4 << 20
 _SKETCHES_PER_CORE = 4
 
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import fits_broadcast, shuffle_partitions
 from forumlake.operators.sketches import frequent_values
 
-SALT = "_salt"
+_SALT = "_salt"
 _LEAST_HOT_SHARE = 0.001
 _SLICES_PER_PARTITION = 4
 
@@ -21,26 +20,37 @@ class Salting:
     """Cuts the hot values of a join key into slices, so that all tasks share their rows."""
 
     key: str
-    hot_values: list[Any]
+    hot_hashes: list[int]
     slices: int
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the hot values, at most 2,000 of them, in one pass over the key column."""
+        """Find the hot values, null included, in one pass over the key. There are under 2,000."""
         slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-        hot = frequent_values(rows, key, max(1 / slices, _LEAST_HOT_SHARE)).collect()
+        hashes = rows.select(F.xxhash64(key).alias("hash"))
+        hot = frequent_values(hashes, "hash", max(1 / slices, _LEAST_HOT_SHARE)).collect()
         return cls(key, [row.value for row in hot], slices)
 
+    @property
+    def join_keys(self) -> list[str]:
+        return [self.key, _SALT] if self.hot_hashes else [self.key]
+
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot or null key in one slice. A retried task picks the same one."""
-        is_hot = F.col(self.key).isNull() | F.col(self.key).isin(self.hot_values)
+        """Put each row of a hot key in one slice. A retried task picks the same one."""
+        if not self.hot_hashes:
+            return rows
         own_slice = F.pmod(F.hash(*rows.columns), F.lit(self.slices))
-        return rows.withColumn(SALT, F.when(is_hot, own_slice).otherwise(0))
+        return rows.withColumn(_SALT, F.when(self._is_hot(), own_slice).otherwise(0))
 
     def replicate(self, unique_rows: DataFrame) -> DataFrame:
         """Copy the one row of each hot key into every slice."""
-        last_slice = F.when(F.col(self.key).isin(self.hot_values), self.slices - 1).otherwise(0)
-        return unique_rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_slice)))
+        if not self.hot_hashes:
+            return unique_rows
+        last_slice = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+        return unique_rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_slice)))
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(self.key).isin(self.hot_hashes)
 
 
 def lookup(
@@ -51,7 +61,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each row to the one row of `unique_rows` that has its key.
+    """Join each row to the one row of `unique_rows` with its key. Both keys have the same type.
 
     A side within the broadcast threshold leaves the choice to Spark. Otherwise both sides are
     shuffled, with hot keys salted.
@@ -63,4 +73,5 @@ def lookup(
     if fits_broadcast(unique_rows) or fits_broadcast(rows):
         return rows.join(unique_rows, key, how)
     salting = Salting.measure(rows if keys_like is None else keys_like, key)
-    return salting.scatter(rows).join(salting.replicate(unique_rows), [key, SALT], how).drop(SALT)
+    joined = salting.scatter(rows).join(salting.replicate(unique_rows), salting.join_keys, how)
+    return joined.drop(_SALT)

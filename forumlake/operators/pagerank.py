@@ -1,4 +1,11 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank with a fixed number of iterations.
+
+In each iteration a node gets what flows in over its edges, plus a base that is the same for all:
+the random jumps, and the rank of the nodes without outgoing edges. Summing up that base would stop
+the cluster after every iteration. But the flow is linear. So one unit per node is sent down the
+edges, step after step, without any base. The totals of those flows then give all the bases at
+once, and a rank is the sum of the flows, each scaled by the base that started it.
+"""
 
 from __future__ import annotations
 
@@ -6,59 +13,72 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.joins import SALT, Salting, lookup
-from forumlake.storage.scratch import checkpoint, materialize, materialize_measured
+from forumlake.operators.frames import shuffle_partitions, union_all
+from forumlake.operators.joins import Salting, lookup
+from forumlake.storage.scratch import checkpoint, materialize
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Return `(node, rank)` after exactly `iterations` steps from equal ranks.
+    """Return `(node, rank)` after exactly `iterations` steps from equal ranks, which add up to 1.
 
     Args:
         edges: `(source, target, weight)`, one row per pair of nodes, with positive weights.
-
-    A node without outgoing edges spreads its rank over all nodes, so the ranks add up to 1. The
-    edges are numbered, salted and sorted once; an iteration shuffles only one value per node.
     """
     edges = materialize(edges)
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node"), F.lit(0).alias("weight"))
     )
-    nodes, size = materialize_measured(
+    nodes = materialize(
         ends.groupBy("node")
         .agg(F.sum("weight").alias("out_weight"))
-        .withColumn("code", F.monotonically_increasing_id()),
-        n_nodes=F.count("*"),
+        .withColumn("code", F.monotonically_increasing_id())
     )
-    n_nodes = max(size["n_nodes"], 1)
+    flows = _unit_flows(nodes, materialize(_coded_links(edges, nodes, damping)), iterations)
+
+    totals = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
+    scale = F.get(F.lit(_bases_latest_first(totals, iterations)), "step")
+    ranks = flows.groupBy("code").agg(F.sum(scale * F.col("flow")).alias("rank"))
+    return nodes.join(ranks, "code").select("node", "rank")
+
+
+def _coded_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Return `(code, target_code, share)`: the part of its source's rank that each edge carries."""
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select(F.col("node").alias("target"), F.col("code").alias("target_code"))
+    coded = lookup(lookup(edges, sources, "source"), targets, "target", keys_like=edges)
+    share = damping * F.col("weight") / F.col("out_weight")
+    return coded.select("code", "target_code", share.alias("share"))
 
-    links = materialize(_coded_links(edges, nodes))
+
+def _unit_flows(nodes: DataFrame, links: DataFrame, n_steps: int) -> DataFrame:
+    """Return `(code, step, flow)`: what reaches each node `step` edges after all started with 1.
+
+    The links are salted, partitioned and sorted once, so a step shuffles only values of nodes.
+    """
     salting = Salting.measure(links, "code")
-    keys = ["code", SALT]
-    links = salting.scatter(links).repartition(*keys).sortWithinPartitions(*keys)
-    links.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # A rank is `base + damping * inflow`. The base is the same for all: whatever no edge carries.
-    base = 1 / n_nodes
-    inflows = nodes.select("code", F.lit(0.0).alias("inflow")).limit(0)
-    from_edges = damping * F.coalesce("inflow", F.lit(0.0))
+    keys = salting.join_keys
+    links = salting.scatter(links).repartition(shuffle_partitions(links.sparkSession), *keys)
+    links = links.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+    flows = [nodes.select("code", F.lit(1.0).alias("flow"))]
     try:
-        for _ in range(iterations):
-            inflows = checkpoint(
-                links.join(salting.replicate(inflows).hint("merge"), keys, "left")
+        for _ in range(n_steps):
+            arrived = (
+                links.join(salting.replicate(flows[-1]).hint("merge"), keys)
                 .groupBy(F.col("target_code").alias("code"))
-                .agg(F.sum(F.col("share") * (base + from_edges)).alias("inflow"))
+                .agg(F.sum(F.col("share") * F.col("flow")).alias("flow"))
             )
-            (carried,) = inflows.agg(F.sum("inflow")).first()
-            base = (1 - damping * (carried or 0)) / n_nodes
+            flows.append(checkpoint(arrived))
     finally:
         links.unpersist()
-    return nodes.join(inflows, "code", "left").select("node", (base + from_edges).alias("rank"))
+    return union_all(flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows))
 
 
-def _coded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Return `(code, target_code, share)`: the part of its source's rank that each edge carries."""
-    sources = nodes.withColumnRenamed("node", "source")
-    targets = nodes.select(F.col("node").alias("target"), F.col("code").alias("target_code"))
-    coded = lookup(lookup(edges, sources, "source"), targets, "target", keys_like=edges)
-    share = F.col("weight") / F.col("out_weight")
-    return coded.select("code", "target_code", share.alias("share"))
+def _bases_latest_first(flow_totals: dict[int, float], iterations: int) -> list[float]:
+    """Work out each iteration's base: the one that makes its ranks add up to 1."""
+    n_nodes = flow_totals.get(0, 1.0)
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        carried = sum(base * flow_totals.get(age, 0.0) for age, base in enumerate(bases, 1))
+        bases.insert(0, (1 - carried) / n_nodes)
+    return bases

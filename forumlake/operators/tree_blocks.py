@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
+from forumlake.operators.blocks import in_blocks
+
 CLIMBED_SCHEMA = (
     "id string, block long, slot int, up int, weight long, "
     "anchor string, steps long, rooted boolean"
@@ -26,8 +28,8 @@ def climb_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator
     is its first ancestor outside the block, or null after a null parent or a loop.
     """
     first_block = TaskContext.get().partitionId() << 32
-    for block, nodes in enumerate(_blocks(batches, block_rows), first_block):
-        yield from _climb(nodes, block).to_batches()
+    for block, nodes in enumerate(in_blocks(batches, block_rows), first_block):
+        yield _climb(nodes, block)
 
 
 def sum_block(nodes: pa.Table) -> pa.Table:
@@ -69,21 +71,9 @@ def sum_block(nodes: pa.Table) -> pa.Table:
     )
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    waiting = None
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-        while len(waiting) >= block_rows:
-            yield waiting.slice(0, block_rows).combine_chunks()
-            waiting = waiting.slice(block_rows)
-    if waiting:
-        yield waiting.combine_chunks()
-
-
-def _climb(nodes: pa.Table, block: int) -> pa.Table:
+def _climb(nodes: pa.RecordBatch, block: int) -> pa.RecordBatch:
     slots = np.arange(len(nodes), dtype=np.int32)
-    is_root = nodes["is_root"].to_numpy()
+    is_root = nodes["is_root"].to_numpy(zero_copy_only=False)
     up = np.where(is_root, -1, pc.index_in(nodes["parent"], nodes["id"]).fill_null(-1).to_numpy())
 
     top = np.where(up < 0, slots, up)
@@ -95,7 +85,7 @@ def _climb(nodes: pa.Table, block: int) -> pa.Table:
     rooted = is_root[top]
     loops = up[top] >= 0
     way_out = pc.if_else(nodes["is_root"], nodes["id"], nodes["parent"])
-    return pa.table(
+    return pa.record_batch(
         {
             "id": nodes["id"],
             "block": np.full(len(nodes), block),

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.names import has_subreddit
 from forumlake.functions.stemmer import stem
-from forumlake.functions.text import lexemes, words
+from forumlake.functions.text import Analyzer, lexemes, sets_per_owner, words
+from forumlake.operators.blocks import in_blocks
 from forumlake.operators.frames import use_all_cores
 from forumlake.operators.ranking import top_per_group
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT_SEARCHABLE
 
+_COMMENTS_PER_BLOCK = 100_000
+_SNOWBALL_STOP_WORDS = 127
+
+
+def english_stop_words() -> list[str]:
+    """Return the Snowball list of English stop words, with which Spark's longer list begins."""
+    return StopWordsRemover.loadDefaultStopWords("english")[:_SNOWBALL_STOP_WORDS]
+
 
 def with_lexemes(comments: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add `tsv`, the text's search vector: its distinct lexemes in byte order, never null."""
@@ -28,9 +39,21 @@ def store_with_lexemes(
     return warehouse.replace(COMMENT_SEARCHABLE, with_lexemes(comments, stop_words))
 
 
-def postings(comments: DataFrame, stop_words: Collection[str], column: str = "id") -> DataFrame:
-    """Return `(lexeme, column)` once for each distinct lexeme of each comment."""
-    return with_lexemes(comments, stop_words).select(F.explode("tsv").alias("lexeme"), column)
+def posting_lists(comments: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Return `(lexeme, ids)`: for each bounded block of comments, those that have each lexeme.
+
+    Lists are several times cheaper to shuffle and sort than a row for every id.
+    """
+
+    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        analyzer = Analyzer(stop_words)
+        for block in in_blocks(batches, _COMMENTS_PER_BLOCK):
+            text_numbers, codes, vocabulary = analyzer.occurrences(block["text"])
+            ids = sets_per_owner(codes, len(vocabulary), text_numbers, block["id"])
+            yield pa.record_batch({"lexeme": vocabulary, "ids": ids})
+
+    texts = use_all_cores(comments, "id").withColumn("text", Analyzer.prepare(F.col("text")))
+    return texts.select("id", "text").mapInArrow(invert, "lexeme string, ids array<string>")
 
 
 def lexemes_of(spark: SparkSession, terms: str, stop_words: Collection[str]) -> list[str]:
@@ -54,7 +77,8 @@ def scan_for(comments: DataFrame, terms: str, stop_words: Collection[str]) -> Da
 def top_lexemes(comments: DataFrame, stop_words: Collection[str], k: int) -> DataFrame:
     """Return the `k` lexemes that occur in most comments of each subreddit."""
     counts = (
-        postings(comments.where(has_subreddit()), stop_words, "subreddit")
+        with_lexemes(comments.where(has_subreddit()), stop_words)
+        .select("subreddit", F.explode("tsv").alias("lexeme"))
         .groupBy("subreddit", "lexeme")
         .agg(F.count("*").alias("n_comments"))
     )

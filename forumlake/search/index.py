@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import estimated_bytes
-from forumlake.search.analysis import lexemes_of, postings
+from forumlake.search.analysis import lexemes_of, posting_lists
 from forumlake.storage import files
 from forumlake.storage.scratch import materialize_measured
 from forumlake.storage.warehouse import Warehouse
@@ -56,7 +56,7 @@ class SearchIndex:
         """Index all comments anew. By default the number of shards follows their size."""
         by_size = estimated_bytes(comments) // _COMMENT_BYTES_PER_SHARD
         shards = shards or min(max(by_size, _FEWEST_SHARDS), _MOST_SHARDS)
-        rows = _arrange(postings(comments, stop_words), shards)
+        rows = _arrange(posting_lists(comments, stop_words), shards)
         warehouse.replace(POSTING, rows, shards=shards, stop_words=sorted(stop_words))
         index = cls(warehouse)
         index._record(_COVERED, comments.inputFiles())
@@ -75,9 +75,10 @@ class SearchIndex:
         if not covered <= present:
             raise StaleIndexError("The comment table was rewritten; build the index anew")
 
-        new = postings(self._warehouse.read_added(COMMENT, covered), self._stop_words)
+        new = posting_lists(self._warehouse.read_added(COMMENT, covered), self._stop_words)
         if not finished or entries[-1].endswith(_BEGUN):
-            new = new.join(self.postings(), ["lexeme", "id"], "left_anti")
+            missing = new.select("lexeme", F.explode("ids").alias("id")).subtract(self.postings())
+            new = missing.select("lexeme", F.array("id").alias("ids"))
         self._record(_BEGUN)
         added = self._warehouse.append(POSTING, _arrange(new, self._shards))
         self._record(_COVERED, present)
@@ -118,8 +119,12 @@ class SearchIndex:
         return json.loads(files.read_text(self._spark, f"{self._log}/{name}"))
 
 
-def _arrange(rows: DataFrame, shards: int) -> DataFrame:
+def _arrange(lists: DataFrame, shards: int) -> DataFrame:
     """Lay postings out for writing. Rebalancing splits a frequent lexeme's shard over tasks."""
     shard = F.pmod(F.crc32(F.col("lexeme").cast("binary")), F.lit(shards)).cast("int")
-    sharded = rows.withColumn("shard", shard).hint("rebalance", "shard")
-    return sharded.sortWithinPartitions("shard", "lexeme")
+    return (
+        lists.withColumn("shard", shard)
+        .hint("rebalance", "shard")
+        .sortWithinPartitions("lexeme")
+        .select("lexeme", F.explode("ids").alias("id"), "shard")
+    )

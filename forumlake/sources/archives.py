@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import io
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import Any, BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +81,9 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _open(archive: dict[str, Any]) -> BinaryIO:
     if "content" in archive:
         return io.BytesIO(archive["content"])
-    file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", archive["path"]))
+    # Hadoop leaves non-ASCII letters unescaped and has its own schemes for S3.
+    uri = re.sub(r"^s3[an]:", "s3:", quote(archive["path"], safe=string.punctuation))
+    file_system, path = FileSystem.from_uri(uri)
     return file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from forumlake.functions.cleaning import coerce_epoch, strip_nul, strip_type_prefix
 from forumlake.sources.dumps import COMMENT_PREFIX, DUMP_ORDER, SUBMISSION_PREFIX, Dumps, has_prefix
@@ -56,12 +56,38 @@ class RecordKind:
     fields: dict[str, FieldType] = field(repr=False)
     renamed: dict[str, str] = field(repr=False)
 
-    def column(self, key: str) -> str:
-        return self.renamed.get(key, key)
+    @property
+    def json_schema(self) -> StructType:
+        return struct_of({key: field_type.json_type for key, field_type in self.fields.items()})
+
+    @property
+    def time_keys(self) -> list[str]:
+        return [key for key, field_type in self.fields.items() if field_type is TIME]
 
     @property
     def columns(self) -> list[str]:
-        return [self.column(key) for key in self.fields]
+        return [self.renamed.get(key, key) for key in self.fields]
+
+    # These take thousands of calls into the JVM to build, and every batch of a stream needs them.
+
+    @cached_property
+    def cleaned_columns(self) -> list[Column]:
+        """The table's values, from the raw values with their defaults filled in."""
+        return [
+            field_type.clean(F.col(key)).alias(column)
+            for (key, field_type), column in zip(self.fields.items(), self.columns, strict=True)
+        ]
+
+    @cached_property
+    def outcome(self) -> Column:
+        """What becomes of a line, going by its cleaned values."""
+        undecoded = F.when(F.col("line").rlike(r"[^ \t\r\n]"), MALFORMED).otherwise(BLANK)
+        return (
+            F.when(~F.col("is_decoded"), undecoded)
+            .when(F.col("id") == "", EMPTY_ID)
+            .when(reduce(or_, map(F.isnull, self.time_keys)), BAD_EPOCH)
+            .otherwise(ACCEPTED)
+        )
 
 
 COMMENTS = RecordKind(
@@ -127,10 +153,9 @@ def decode(dumps: Dumps, kind: RecordKind) -> DataFrame:
     Nothing is cleaned yet: absent keys are null, and times are their text.
     """
     lines = dumps.where(has_prefix(kind.prefix)).lines()
-    schema = struct_of({key: field_type.json_type for key, field_type in kind.fields.items()})
-    records = with_object(lines, "record", F.col("line"), schema)
-    raw = records.select(*lines.columns, F.isnotnull("record").alias("is_decoded"), "record.*")
-    return raw.withColumns({key: F.col(key).cast("string") for key in _time_keys(kind)})
+    records = with_object(lines, "record", F.col("line"), kind.json_schema)
+    raw = records.select(*DUMP_ORDER, "line", F.isnotnull("record").alias("is_decoded"), "record.*")
+    return raw.withColumns({key: F.col(key).cast("string") for key in kind.time_keys})
 
 
 def fill_defaults(decoded: DataFrame, kind: RecordKind) -> DataFrame:
@@ -140,23 +165,15 @@ def fill_defaults(decoded: DataFrame, kind: RecordKind) -> DataFrame:
 
 def judge(dumps: Dumps, kind: RecordKind) -> DataFrame:
     """Return each line of the kind's files with its `outcome` and its cleaned columns."""
-    cleaned = fill_defaults(decode(dumps, kind), kind).withColumns(
-        {key: field_type.clean(F.col(key)) for key, field_type in kind.fields.items()}
-    )
-    undecoded = F.when(F.col("line").rlike(r"[^ \t\r\n]"), MALFORMED).otherwise(BLANK)
-    outcome = (
-        F.when(~F.col("is_decoded"), undecoded)
-        .when(F.col("id") == "", EMPTY_ID)
-        .when(reduce(or_, map(F.isnull, _time_keys(kind))), BAD_EPOCH)
-        .otherwise(ACCEPTED)
-    )
-    judged = cleaned.select(*DUMP_ORDER, "line", outcome.alias("outcome"), *kind.fields)
-    return judged.withColumnsRenamed(kind.renamed)
+    filled = fill_defaults(decode(dumps, kind), kind)
+    cleaned = filled.select(*DUMP_ORDER, "line", "is_decoded", *kind.cleaned_columns)
+    return cleaned.withColumn("outcome", kind.outcome).drop("is_decoded")
 
 
 def accepted(judged: DataFrame, kind: RecordKind) -> DataFrame:
     """Keep the accepted lines of one kind: their place in dump order and their cleaned columns."""
-    return judged.where(has_prefix(kind.prefix) & is_accepted()).select(*DUMP_ORDER, *kind.columns)
+    kept = judged.where(has_prefix(kind.prefix) & is_accepted())
+    return kept.selectExpr(*DUMP_ORDER, *kind.columns)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -167,7 +184,3 @@ def rejected(judged: DataFrame) -> DataFrame:
 def read_records(dumps: Dumps, kind: RecordKind) -> DataFrame:
     """Return the cleaned records of one kind, repeats included, and skip the bad lines."""
     return accepted(judge(dumps, kind), kind)
-
-
-def _time_keys(kind: RecordKind) -> list[str]:
-    return [key for key, field_type in kind.fields.items() if field_type is TIME]

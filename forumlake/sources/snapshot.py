@@ -18,7 +18,7 @@ _STORED_AS = {
     SUBMISSION: "forum_submissions",
     SUBREDDIT: "forum_subreddits",
 }
-_SCHEMAS: dict[str, StructType | str] = {
+SCHEMAS: dict[str, StructType | str] = {
     **{name: table.schema for table, name in _STORED_AS.items()},
     "dump_lines": LINE_SCHEMA,
     "dump_archives": "file_name string, content binary",
@@ -26,7 +26,6 @@ _SCHEMAS: dict[str, StructType | str] = {
     "saved_searches": "search_id long, terms string",
     "stop_words": "word string",
 }
-INPUT_NAMES = tuple(_SCHEMAS)
 
 
 @dataclass(frozen=True)
@@ -40,11 +39,11 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream, in batches of bounded size, and follow files added to it."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)

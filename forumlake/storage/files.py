@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """Count the files and folders directly inside a folder."""
+    file_system, location = _resolve(spark, folder)
+    return len(file_system.listStatus(location))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, folder)

@@ -19,13 +19,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.operators.keys import absent_from
-from forumlake.session import map_concurrently
+from forumlake.session import default_settings, map_concurrently
 from forumlake.storage import files
 from forumlake.tables import ALL_TABLES, Table
 
 _READY = ".ready"
 _DROPPED = ".dropped"
 _PROPERTIES = "_properties.json"
+# With a file open for each of its partitions, a task needn't sort its rows by partition first.
+_KEEP_ROW_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class MissingTableError(LookupError):
@@ -54,11 +56,12 @@ class Warehouse:
         self.root = files.qualify(spark, root)
         self.database = database or f"forum_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         self._buckets = buckets
+        self._registered: dict[Table, tuple[str, int]] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", {"root": self.root}
         )
         for table in self.tables():
-            self._register(table, self.folder(table), self.sql_name(table))
+            self._sync_catalog(table)
 
     def tables(self) -> list[Table]:
         """List the tables that exist."""
@@ -85,8 +88,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows. Later appends may show in them, but later versions never do."""
-        if not self.exists(table):
-            raise MissingTableError(f"{self.root} has no table {table.name}")
+        self._sync_catalog(table)
         self.spark.catalog.refreshTable(self.sql_name(table))
         return self.spark.table(self.sql_name(table))
 
@@ -162,16 +164,24 @@ class Warehouse:
         """Fill a new version under a passing name, then switch the table over to it."""
         properties = {"buckets": self._buckets if table.bucketed else None, **properties}
         folder = self._next_folder(table)
-        name = self.sql_name(table)
-        pending = f"{name}_pending"
-
         files.write_text(self.spark, f"{folder}/{_PROPERTIES}", json.dumps(properties))
-        self._register(table, folder, pending)
         if rows is not None:
-            self._insert(table, rows, pending, properties)
+            pending = f"{self.sql_name(table)}_pending"
+            self._register(table, folder, pending)
+            try:
+                self._insert(table, rows, pending, properties)
+            finally:
+                self.spark.sql(f"DROP TABLE {pending}")
         files.write_text(self.spark, folder + _READY)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
+        self._sync_catalog(table)
+
+    def _sync_catalog(self, table: Table) -> None:
+        """Point the table's name at its current version, which any session may have changed."""
+        folder = self.folder(table)
+        state = (folder, files.count_entries(self.spark, folder) if table.partition_by else 0)
+        if self._registered.get(table) != state:
+            self._register(table, folder, self.sql_name(table))
+            self._registered[table] = state
 
     def _register(self, table: Table, folder: str, name: str) -> None:
         layout = ""
@@ -196,7 +206,8 @@ class Warehouse:
             rows = rows.repartition(properties["buckets"], table.key)
         # A stream's batches belong to a copy of the session, which caches tables separately.
         rows.sparkSession.catalog.refreshTable(name)
-        rows.write.insertInto(name)
+        with default_settings(rows.sparkSession, _KEEP_ROW_ORDER if table.partition_by else {}):
+            rows.write.insertInto(name)
 
 
 def _last_marker(names: list[str]) -> str:

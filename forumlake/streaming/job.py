@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forumlake.session import default_settings
+
 # No record may be dropped for being late, so state can't expire and has to live off the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,18 +34,5 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, _STATE_STORE):
+        with default_settings(self.spark, _STATE_STORE):
             return writer.trigger(**self._trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a stream takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -56,15 +56,7 @@ class AuthorSessions(StreamJob):
             )
             reopened = self._within_reach(new, times["earliest"] or 0, batch_id)
             pieces = union_all([new, reopened.withColumn("is_stored", F.lit(True))])
-            numbered = number_sessions(pieces, self._gap)
-
-            is_absorbed = F.col("is_stored") & (F.col("start_utc") != F.col("session_start"))
-            removed = numbered.where(is_absorbed).select(*SESSION_SCHEMA.names)
-            changes = [
-                merge_spans(numbered).withColumn("is_removed", F.lit(False)),
-                removed.withColumn("is_removed", F.lit(True)),
-            ]
-            self._sessions.commit(batch_id, union_all(changes))
+            self._sessions.commit(batch_id, _changes(number_sessions(pieces, self._gap)))
 
     def _within_reach(self, new: DataFrame, earliest: int, batch_id: int) -> DataFrame:
         """Return the stored sessions that end or begin near enough to their author's new spans."""
@@ -84,3 +76,12 @@ class AuthorSessions(StreamJob):
             return recent.join(reach, is_near, "left_semi")
 
         return self._sessions.read(before=batch_id, narrow=near)
+
+
+def _changes(numbered: DataFrame) -> DataFrame:
+    """Return the merged sessions, and a removal for each stored one that now starts earlier."""
+    is_absorbed = F.col("is_stored") & (F.col("start_utc") != F.col("session_start"))
+    roles = F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))
+    start = F.when(F.col("is_removed"), F.col("start_utc")).otherwise(F.col("session_start"))
+    keyed = numbered.withColumn("is_removed", F.explode(roles)).withColumn("session_start", start)
+    return merge_spans(keyed, "is_removed")
