@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("forumlake").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ErrorBudgetExceeded, MissingTableError, StaleIndexError) as error:
+    except (ErrorBudgetExceeded, FileExistsError, MissingTableError, StaleIndexError) as error:
         raise SystemExit(f"forumlake: {error}") from error
     if result is None:
         return

@@ -11,7 +11,7 @@ _ANY_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 def strip_nul(text: Column) -> Column:
     """Delete every U+0000, which relational databases refuse in text."""
-    return F.replace(text, F.lit("\0"), F.lit(""))
+    return _delete(text, "\0")
 
 
 def flatten_text(text: Column) -> Column:
@@ -19,7 +19,7 @@ def flatten_text(text: Column) -> Column:
 
     U+0000 and double quotes are deleted; each LF, CR, tab and backslash becomes one space.
     """
-    return F.regexp_replace(F.replace(strip_nul(text), F.lit('"'), F.lit("")), r"[\n\r\t\\]", " ")
+    return F.regexp_replace(_delete(strip_nul(text), '"'), r"[\n\r\t\\]", " ")
 
 
 def strip_type_prefix(typed_id: Column) -> Column:
@@ -41,3 +41,8 @@ def coerce_epoch(token: Column) -> Column:
         .when(token.rlike(_PLAIN_NUMBER), F.substring_index(token, ".", 1).try_cast("long"))
         .when(token.rlike(_ANY_NUMBER), scientific)
     )
+
+
+def _delete(text: Column, character: str) -> Column:
+    # `contains` scans several times faster than `replace`, and few texts need the latter.
+    return F.when(text.contains(character), F.replace(text, F.lit(character))).otherwise(text)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.ingest.budget import DEFAULT_BUDGET, check_file_budget
-from forumlake.ingest.intake import first_offers, take_in
+from forumlake.ingest.intake import first_offers, take_in, warn_about_other_files
 from forumlake.operators.keys import absent_from
+from forumlake.session import unsorted_partition_writes
 from forumlake.sources.dumps import Dumps
-from forumlake.sources.records import COMMENTS, RecordKind
-from forumlake.sources.tsv import flatten_strings, read_tsv, write_tsv
+from forumlake.sources.records import ACCEPTED, COMMENTS, RecordKind, is_accepted, is_bad, judge
+from forumlake.sources.tsv import flatten_strings, read_tsv, tsv_line, write_tsv
+from forumlake.storage import files
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT
 
@@ -33,11 +32,29 @@ def export_tsv(
         zero_time: Write 0 for every `created_utc`, for consumers that expect no times.
 
     Raises:
-        ErrorBudgetExceeded: If one file has more than `budget` bad lines. Nothing is written then.
+        ErrorBudgetExceeded: If one file has more than `budget` bad lines. No folder appears then.
     """
-    with _flat_records(dumps, kind, budget) as flat:
-        rows = flat.select(*kind.table.columns)
-        write_tsv(rows.withColumn("created_utc", F.lit(0)) if zero_time else rows, folder)
+    spark = dumps.spark
+    folder = files.qualify(spark, folder)
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    warn_about_other_files(dumps)
+
+    flat = flatten_strings(judge(dumps, kind), kind.table.schema)
+    if zero_time:
+        flat = flat.withColumn("created_utc", F.lit(0))
+    # One pass writes the rows and, apart from them, the file name of each line that gives no row.
+    text = F.when(is_accepted(), tsv_line(kind.table.columns)).otherwise(F.col("file_name"))
+    with files.temporary_subfolder(spark, folder.rpartition("/")[0], "_export") as pending:
+        written = f"{pending}/lines"
+        with unsorted_partition_writes(spark):
+            flat.select(text, "outcome").write.partitionBy("outcome").text(written)
+        outcomes = spark.read.schema("file_name string, outcome string").text(written)
+        check_file_budget(outcomes.where(is_bad()), budget)
+
+        rows = f"{written}/outcome={ACCEPTED}"
+        files.make_folder(spark, rows)
+        files.publish_folder(spark, rows, folder)
 
 
 def copy_month(
@@ -47,15 +64,10 @@ def copy_month(
 
     A bulk copy can't skip conflicts, so stored and repeated ids are left out of the files.
     """
-    with _flat_records(dumps.of_month(month), COMMENTS, budget) as flat:
+    with take_in(dumps.of_month(month), [COMMENTS]) as intake:
+        if intake.n_bad > budget:
+            check_file_budget(intake.rejected(), budget)
+        flat = flatten_strings(intake.accepted(COMMENTS), COMMENT.schema)
         warehouse.create(COMMENT)
         write_tsv(absent_from(first_offers(flat, COMMENT), warehouse.read(COMMENT), "id"), folder)
     return warehouse.append(COMMENT, read_tsv(warehouse.spark, folder, COMMENT.schema))
-
-
-@contextmanager
-def _flat_records(dumps: Dumps, kind: RecordKind, budget: int) -> Iterator[DataFrame]:
-    with take_in(dumps, [kind]) as intake:
-        if intake.n_bad > budget:
-            check_file_budget(intake.rejected(), budget)
-        yield flatten_strings(intake.accepted(kind), kind.table.schema)

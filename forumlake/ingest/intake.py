@@ -1,4 +1,4 @@
-"""The first step of every load and export: unpack and parse each line exactly once."""
+"""The first step of every load: unpack and parse each line exactly once."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +44,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def unsorted_partition_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open for each partition it writes, instead of sorting its rows."""
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "32"})
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

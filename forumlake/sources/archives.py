@@ -23,6 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINE_SCHEMA = "file_name string, line_no long, line string"
 ZSTD_SUFFIX = ".zst"
 MAX_WINDOW_BYTES = 1 << 31
 
@@ -47,10 +48,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     Lines end at LF only and are numbered from 1. Bytes that aren't UTF-8 become U+FFFD.
     """
     source = "content" if "content" in archives.columns else "path"
-    lines = archives.select("file_name", source).mapInArrow(
-        _unpack_batches, "file_name string, line_no long, line binary"
-    )
-    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+    return archives.select("file_name", source).mapInArrow(_unpack_batches, LINE_SCHEMA)
 
 
 def unpack_for_parsing(archives: DataFrame, large_bytes: int = _LARGE_ARCHIVE_BYTES) -> DataFrame:
@@ -126,7 +124,14 @@ def _number_lines(name: str, batches: Iterable[list[bytes]]) -> Iterator[pa.Reco
             {
                 "file_name": pa.repeat(name, len(lines)),
                 "line_no": np.arange(first, first + len(lines)),
-                "line": pa.array(lines, pa.binary()),
+                "line": _as_text(lines),
             }
         )
         first += len(lines)
+
+
+def _as_text(lines: list[bytes]) -> pa.Array:
+    try:
+        return pa.array(lines, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([line.decode(errors="replace") for line in lines])

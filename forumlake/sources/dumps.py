@@ -19,7 +19,6 @@ from forumlake.sources.archives import ZSTD_SUFFIX, unpack_for_parsing
 COMMENT_PREFIX = "RC_"
 SUBMISSION_PREFIX = "RS_"
 DUMP_ORDER = ("file_name", "line_no")
-LINE_SCHEMA = "file_name string, line_no long, line string"
 
 # Room in the line numbers for each byte of a file split, far more than its lines can take up.
 _LINE_NUMBERS_PER_BYTE = 1 << 16

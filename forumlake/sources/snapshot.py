@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forumlake.sources.dumps import LINE_SCHEMA, Dumps
+from forumlake.sources.archives import LINE_SCHEMA
+from forumlake.sources.dumps import Dumps
 from forumlake.tables import COMMENT, INT, SUBMISSION, SUBMISSION_FLAGS, SUBREDDIT, Table, struct_of
 
 _MOST_STOP_WORDS = 100_000

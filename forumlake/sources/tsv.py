@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +17,14 @@ def flatten_strings(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({name: flatten_text(F.col(name)) for name in names})
 
 
+def tsv_line(columns: Iterable[str]) -> Column:
+    """Join columns into one line. Strings must be flattened; null is left empty."""
+    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def write_tsv(flat_rows: DataFrame, folder: str) -> None:
-    """Write one line per row into a new folder. Strings must be flattened; null is left empty."""
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in flat_rows.columns]
-    flat_rows.select(F.concat_ws("\t", *fields)).write.text(folder, lineSep="\n")
+    """Write one line per row into a new folder."""
+    flat_rows.select(tsv_line(flat_rows.columns)).write.text(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

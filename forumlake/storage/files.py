@@ -20,6 +20,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder, or none if the folder doesn't exist."""
     file_system, location = _resolve(spark, folder)
@@ -52,6 +57,15 @@ def temporary_subfolder(spark: SparkSession, parent: str, purpose: str) -> Itera
         file_system.delete(location, True)
 
 
+def publish_folder(spark: SparkSession, finished: str, destination: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    file_system, location = _resolve(spark, destination)
+    if file_system.exists(location):
+        raise FileExistsError(f"{destination} exists already")
+    if not file_system.rename(_resolve(spark, finished)[1], location):
+        raise OSError(f"Could not move {finished} to {destination}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. Fails if the path exists."""
     file_system, location = _resolve(spark, path)

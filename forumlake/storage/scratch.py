@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from forumlake.storage import files
 
 _SETTING = "spark.checkpoint.dir"
+# These files are read only a few times, so they are encoded for speed rather than size.
+_QUICK_PARQUET = {"compression": "snappy", "parquet.dictionary.page.size": str(16 << 10)}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_path(spark, "rows")
-    rows.write.option("compression", "snappy").parquet(path)
+    rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

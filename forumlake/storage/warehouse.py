@@ -13,21 +13,20 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.operators.keys import absent_from
-from forumlake.session import default_settings, map_concurrently
+from forumlake.session import map_concurrently, unsorted_partition_writes
 from forumlake.storage import files
 from forumlake.tables import ALL_TABLES, Table
 
 _READY = ".ready"
 _DROPPED = ".dropped"
 _PROPERTIES = "_properties.json"
-# With a file open for each of its partitions, a task needn't sort its rows by partition first.
-_KEEP_ROW_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class MissingTableError(LookupError):
@@ -206,7 +205,7 @@ class Warehouse:
             rows = rows.repartition(properties["buckets"], table.key)
         # A stream's batches belong to a copy of the session, which caches tables separately.
         rows.sparkSession.catalog.refreshTable(name)
-        with default_settings(rows.sparkSession, _KEEP_ROW_ORDER if table.partition_by else {}):
+        with unsorted_partition_writes(rows.sparkSession) if table.partition_by else nullcontext():
             rows.write.insertInto(name)
 
 

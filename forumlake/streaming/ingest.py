@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forumlake.ingest.budget import DEFAULT_BUDGET
 from forumlake.ingest.loader import load
-from forumlake.sources.dumps import LINE_SCHEMA, Dumps, is_table_path, scanned_file_name
+from forumlake.sources.archives import LINE_SCHEMA
+from forumlake.sources.dumps import Dumps, is_table_path, scanned_file_name
 from forumlake.storage.warehouse import Warehouse
 from forumlake.streaming.job import StreamJob
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forumlake.sources.dumps import LINE_SCHEMA, Dumps
+from forumlake.sources.archives import LINE_SCHEMA
+from forumlake.sources.dumps import Dumps
 from forumlake.sources.snapshot import SCHEMAS
 from forumlake.tables import BOOLEAN, COMMENT, DOUBLE, LONG, STRING, SUBMISSION
 

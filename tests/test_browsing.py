@@ -9,7 +9,7 @@ import pytest
 
 from forumlake.plans.console import jobs
 from forumlake.plans.decoding import jobs as decoding
-from forumlake.sources.dumps import LINE_SCHEMA
+from forumlake.sources.archives import LINE_SCHEMA
 from forumlake.sources.snapshot import Snapshot
 from tests.support import assert_rows, bag, deliver, numbered, plan_of, record, settings
 

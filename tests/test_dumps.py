@@ -16,7 +16,7 @@ from forumlake.plans.decoding.jobs import archive_sizes, unpack_dump_archives
 from forumlake.plans.loading.jobs import backfill_from_archives
 from forumlake.plans.plain_sql import plain_sql
 from forumlake.sources import archives
-from forumlake.sources.dumps import LINE_SCHEMA, Dumps, is_dump_file
+from forumlake.sources.dumps import Dumps, is_dump_file
 from tests import support
 from tests.support import assert_rows, frame, numbered, zstd_frame
 
@@ -130,7 +130,7 @@ def test_the_sample_archives_unpack_as_they_do_in_memory(spark, data_dir, sample
 
 def test_a_backfill_adds_what_a_load_of_the_unpacked_lines_would(spark, data_dir, sample_files):
     connection = support.duck(data_dir)
-    lines = support.arrow_table(numbered(sample_files), LINE_SCHEMA)
+    lines = support.arrow_table(numbered(sample_files), archives.LINE_SCHEMA)
     connection.from_arrow(lines).create_view("dump_lines")
     expected = connection.sql(plain_sql("incremental_load")).to_arrow_table()
     support.assert_same_table(backfill_from_archives(spark, data_dir).toArrow(), expected)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from forumlake.ingest.budget import ErrorBudgetExceeded
 from forumlake.ingest.exporter import copy_month, export_tsv
@@ -33,7 +32,7 @@ def test_odd_values_survive_the_files(spark, tmp_path):
     assert_rows(read_tsv(spark, str(tmp_path / "out"), flat.schema).drop("n"), rows)
 
 
-def test_the_budget_counts_per_file_and_stops_before_any_write(spark, tmp_path):
+def test_the_budget_counts_per_file_and_a_refused_export_leaves_nothing(spark, tmp_path):
     files = {"RC_2022-01": ["?", "?", record("a")], "RC_2022-02": ["?", "?"]}
     export_tsv(dumps_of(spark, files), COMMENTS, str(tmp_path / "kept"), budget=2)
     assert written_text(tmp_path / "kept").startswith("a\t")
@@ -41,12 +40,12 @@ def test_the_budget_counts_per_file_and_stops_before_any_write(spark, tmp_path):
     files["RC_2022-02"].append("?")
     with pytest.raises(ErrorBudgetExceeded, match="3 bad lines in RC_2022-02"):
         export_tsv(dumps_of(spark, files), COMMENTS, str(tmp_path / "refused"), budget=2)
-    assert not (tmp_path / "refused").exists()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         export_tsv(dumps_of(spark, {"RC_2022-01": [record("a")]}), COMMENTS, str(tmp_path))
     assert (tmp_path / "precious").read_text() == "keep"
 
