@@ -52,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the dumps' new comments, submissions and subreddits, and count them."""
-    result = loader.load_folder(args.dumps, _open(spark, args), month=args.month, budget=args.budget)
+    warehouse = _open(spark, args)
+    result = loader.load_folder(args.dumps, warehouse, month=args.month, budget=args.budget)
     return table_sizes(result.inserted).withColumnRenamed("n", "n_inserted")
 
 
@@ -66,7 +67,8 @@ def load_database(spark: SparkSession, args: Namespace) -> None:
     """Load the dumps into a database over JDBC. The warehouse keeps the bad lines."""
     properties = json.loads(args.properties.read_text("utf-8")) if args.properties else {}
     database = Database(spark, args.url, properties, args.connections)
-    added = loader.load_database(_dumps(spark, args), database, _open(spark, args), budget=args.budget)
+    dumps, warehouse = _dumps(spark, args), _open(spark, args)
+    added = loader.load_database(dumps, database, warehouse, budget=args.budget)
     for table, n_rows in added.items():
         print(f"{table.name}: {n_rows} rows inserted")
 

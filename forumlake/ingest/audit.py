@@ -163,7 +163,7 @@ def growth_by_month(
     every_run = before[COMMENT].sparkSession.range(1, len(runs) + 1, numPartitions=1).toDF("run")
 
     figures = union_all([every_run, *counts, orphans])
-    month = F.element_at(F.lit(list(runs)).cast("array<string>"), F.col("run").cast("int"))
+    month = F.get(F.lit(list(runs)).cast("array<string>"), F.col("run").cast("int") - 1)
     return figures.groupBy(month.alias("month")).agg(*map(_total, figures.columns[1:]))
 
 

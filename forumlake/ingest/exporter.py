@@ -10,7 +10,7 @@ from forumlake.ingest.intake import first_offers, take_in, warn_about_other_file
 from forumlake.operators.keys import absent_from
 from forumlake.session import unsorted_partition_writes
 from forumlake.sources.dumps import Dumps
-from forumlake.sources.records import ACCEPTED, COMMENTS, RecordKind, is_accepted, is_bad, judge
+from forumlake.sources.records import COMMENTS, RecordKind, is_accepted, is_bad, judge
 from forumlake.sources.tsv import flatten_strings, read_tsv, tsv_line, write_tsv
 from forumlake.storage import files
 from forumlake.storage.warehouse import Warehouse
@@ -45,15 +45,14 @@ def export_tsv(
         flat = flat.withColumn("created_utc", F.lit(0))
     # One pass writes the rows and, apart from them, the file name of each line that gives no row.
     text = F.when(is_accepted(), tsv_line(kind.table.columns)).otherwise(F.col("file_name"))
+    pile = F.when(is_accepted(), "rows").when(is_bad(), "bad").otherwise("blank").alias("pile")
     with files.temporary_subfolder(spark, folder.rpartition("/")[0], "_export") as pending:
-        written = f"{pending}/lines"
-        with unsorted_partition_writes(spark):
-            flat.select(text, "outcome").write.partitionBy("outcome").text(written)
-        outcomes = spark.read.schema("file_name string, outcome string").text(written)
-        check_file_budget(outcomes.where(is_bad()), budget)
-
-        rows = f"{written}/outcome={ACCEPTED}"
+        rows, bad = f"{pending}/pile=rows", f"{pending}/pile=bad"
         files.make_folder(spark, rows)
+        with unsorted_partition_writes(spark):
+            flat.select(text, pile).write.mode("append").partitionBy("pile").text(pending)
+        if files.exists(spark, bad):
+            check_file_budget(spark.read.text(bad).toDF("file_name"), budget)
         files.publish_folder(spark, rows, folder)
 
 

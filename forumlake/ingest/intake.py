@@ -14,7 +14,7 @@ from forumlake.operators.frames import union_all
 from forumlake.operators.keys import first_per_key
 from forumlake.sources import records
 from forumlake.sources.dumps import DUMP_ORDER, Dumps, has_prefix, is_dump_file
-from forumlake.sources.records import COMMENTS, SUBMISSIONS, RecordKind
+from forumlake.sources.records import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from forumlake.storage.scratch import materialize_measured, temporary_folder
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
@@ -94,6 +94,17 @@ def first_offers(accepted: DataFrame, table: Table) -> DataFrame:
     return first_per_key(offers, table.key, DUMP_ORDER).select(*table.columns)
 
 
+def separate(dumps: Dumps, warehouse: Warehouse, accepted_folder: str) -> None:
+    """Quarantine all bad lines, however many, and pass the cleaned records on without loading them.
+
+    The records go to new Parquet folders `comment` and `submission` under `accepted_folder`.
+    """
+    with take_in(dumps, KINDS) as intake:
+        quarantine(intake.rejected(), warehouse)
+        for kind in KINDS:
+            intake.accepted(kind).write.parquet(f"{accepted_folder}/{kind.table.name}")
+
+
 def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
     """Keep bad lines for inspection, except those that an earlier run kept from the same file."""
     warehouse.create(REJECTED_LINE)

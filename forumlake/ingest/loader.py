@@ -31,7 +31,7 @@ from forumlake.sources.dumps import DUMP_ORDER, Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import SUBMISSIONS, read_records
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import CORE_TABLES, REJECTED_LINE, SUBREDDIT, Table
+from forumlake.tables import COMMENT, CORE_TABLES, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
 
 Written = TypeVar("Written")
 
@@ -149,7 +149,10 @@ def _screened(
 def _write_subreddits_first(
     spark: SparkSession, tables: Sequence[Table], write: Callable[[Table], Written]
 ) -> dict[Table, Written]:
-    """Write the tables so that no submission is ever stored before its subreddit."""
-    written = {SUBREDDIT: write(SUBREDDIT)} if SUBREDDIT in tables else {}
-    others = [table for table in tables if table is not SUBREDDIT]
-    return written | dict(zip(others, map_concurrently(spark, write, others), strict=True))
+    """Write the tables, storing no submission before its subreddit. Comments needn't wait."""
+
+    def write_in_turn(chain: Sequence[Table]) -> dict[Table, Written]:
+        return {table: write(table) for table in chain if table in tables}
+
+    posts, comments = map_concurrently(spark, write_in_turn, [(SUBREDDIT, SUBMISSION), (COMMENT,)])
+    return posts | comments

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.text import lexemes
 from forumlake.operators.frames import use_all_cores
-from forumlake.storage.scratch import materialize, new_path
+from forumlake.storage.scratch import intermediate_path, materialize
 from forumlake.tables import struct_of
 
 
@@ -49,7 +49,7 @@ def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
         F.col("entries.value").cast("array<double>").alias("values"),
     )
     spark = entries.sparkSession
-    path = new_path(spark, "vectors")
+    path = intermediate_path(spark)
     grouped.select("group", layout.alias("features")).write.parquet(path)
     schema = struct_of({"group": entries.schema["group"].dataType, "features": VectorUDT()})
     return spark.read.schema(schema).parquet(path)

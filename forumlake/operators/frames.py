@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_CORE = 4 << 20
+_FEWEST_PARTITION_BYTES = 256 << 10
+_MOST_PARTITION_BYTES = 32 << 20
 _SKETCHES_PER_CORE = 4
 
 
@@ -31,6 +33,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Size a partitioning that has to stay fixed, and that Spark therefore can't adapt."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return max(size // _MOST_PARTITION_BYTES, min(cores, size // _FEWEST_PARTITION_BYTES), 2)
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a small input over the cluster before expensive per-row work.
 

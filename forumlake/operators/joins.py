@@ -53,6 +53,17 @@ class Salting:
         return F.xxhash64(self.key).isin(self.hot_hashes)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut many rows down to those with one of a few keys, or else return them as they are.
+
+    Spark can't broadcast the left side of an outer or anti join, so without this it would shuffle
+    a whole table to look up a handful of keys.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     unique_rows: DataFrame,
@@ -63,15 +74,15 @@ def lookup(
 ) -> DataFrame:
     """Join each row to the one row of `unique_rows` with its key. Both keys have the same type.
 
-    A side within the broadcast threshold leaves the choice to Spark. Otherwise both sides are
-    shuffled, with hot keys salted.
+    If either side is within the broadcast threshold, the other one is never shuffled. Otherwise
+    both are, with hot keys salted.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         keys_like: Where to look for hot keys, if `rows` is expensive to compute twice.
     """
     if fits_broadcast(unique_rows) or fits_broadcast(rows):
-        return rows.join(unique_rows, key, how)
+        return rows.join(narrowed_to(unique_rows, rows.select(key)), key, how)
     salting = Salting.measure(rows if keys_like is None else keys_like, key)
     joined = salting.scatter(rows).join(salting.replicate(unique_rows), salting.join_keys, how)
     return joined.drop(_SALT)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.operators.joins import narrowed_to
+
 
 def first_per_key(
     rows: DataFrame, key: str | list[str], order: Sequence[Column | str]
@@ -22,4 +24,5 @@ def first_per_key(
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key is not among the stored ones, reading only that stored column."""
-    return rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    stored_keys = narrowed_to(stored.select(key), rows.select(key))
+    return rows.join(stored_keys, key, "left_anti").select(*rows.columns)

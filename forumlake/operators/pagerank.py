@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import shuffle_partitions, union_all
+from forumlake.operators.frames import partitions_for, union_all
 from forumlake.operators.joins import Salting, lookup
 from forumlake.storage.scratch import checkpoint, materialize
 
@@ -57,7 +57,7 @@ def _unit_flows(nodes: DataFrame, links: DataFrame, n_steps: int) -> DataFrame:
     """
     salting = Salting.measure(links, "code")
     keys = salting.join_keys
-    links = salting.scatter(links).repartition(shuffle_partitions(links.sparkSession), *keys)
+    links = salting.scatter(links).repartition(partitions_for(links), *keys)
     links = links.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     flows = [nodes.select("code", F.lit(1.0).alias("flow"))]

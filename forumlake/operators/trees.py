@@ -24,7 +24,7 @@ from forumlake.operators.joins import lookup
 from forumlake.operators.tree_blocks import CLIMBED_SCHEMA, SUBTREE_SCHEMA, climb_blocks, sum_block
 from forumlake.storage.scratch import materialize, materialize_measured
 
-_BLOCK_ROWS = 200_000
+_BLOCK_ROWS = 50_000
 
 
 class Forest:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.ingest import audit
 from forumlake.ingest.budget import DEFAULT_BUDGET, budget_report
-from forumlake.ingest.intake import quarantine, take_in
+from forumlake.ingest.intake import separate
 from forumlake.plans.workspace import new_warehouse
 from forumlake.quality import constraints, foreign_keys
-from forumlake.sources.records import KINDS
 from forumlake.sources.snapshot import Snapshot
+from forumlake.storage.scratch import new_path
 from forumlake.tables import REJECTED_LINE, SUBMISSION, SUBREDDIT
 
 
@@ -20,8 +20,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the dumps into accepted records and bad lines, and return the quarantined bad ones."""
     data = Snapshot(spark, data_dir)
     warehouse = new_warehouse(data)
-    with take_in(data.dumps, KINDS) as intake:
-        quarantine(intake.rejected(), warehouse)
+    separate(data.dumps, warehouse, new_path(spark, "accepted"))
     return warehouse.read(REJECTED_LINE).drop("line_no")
 
 

@@ -63,6 +63,6 @@ def cluster_subreddits(
 
 
 def discover_comment_topics(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
-    """Learn `k` topics, and give each one's leading words and share of every subreddit and month."""
+    """Learn `k` topics, with their leading words and their shares of each subreddit and month."""
     data = Snapshot(spark, data_dir)
     return topics.topic_shares(data.comments, data.stop_words(), k)

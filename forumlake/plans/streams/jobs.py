@@ -16,9 +16,9 @@ from forumlake.tables import CORE_TABLES
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the dumps to a watcher month by month, restarting it each time, and list the new rows."""
+    """Hand a watcher the dumps month by month, restarting it each time, and list the new rows."""
     data = Snapshot(spark, data_dir)
-    warehouse = new_warehouse(data, *CORE_TABLES)
+    warehouse = new_warehouse(data, *CORE_TABLES, many_loads=True)
     files_before = {table: warehouse.read(table).inputFiles() for table in CORE_TABLES}
     with temporary_folder(spark, "watch") as folder:
         inbox = f"{folder}/inbox.parquet"

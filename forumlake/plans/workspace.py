@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import union_all
+from forumlake.operators.frames import fits_broadcast, shuffle_partitions, union_all
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.scratch import new_path
 from forumlake.storage.warehouse import Warehouse
@@ -20,9 +20,15 @@ _DIGEST_COLUMNS = {
 }
 
 
-def new_warehouse(data: Snapshot, *copied: Table) -> Warehouse:
-    """Start a warehouse in the shared folder, holding copies of the given stored tables."""
-    warehouse = Warehouse(data.spark, new_path(data.spark, "warehouse"))
+def new_warehouse(data: Snapshot, *copied: Table, many_loads: bool = False) -> Warehouse:
+    """Start a warehouse in the shared folder, holding copies of the given stored tables.
+
+    Bucketing the copies costs one shuffle. That pays off for `many_loads`, unless the stored keys
+    are so few that Spark broadcasts them anyway.
+    """
+    is_bucketed = many_loads and not fits_broadcast(data.comments.select(COMMENT.key))
+    buckets = shuffle_partitions(data.spark) if is_bucketed else None
+    warehouse = Warehouse(data.spark, new_path(data.spark, "warehouse"), buckets=buckets)
     warehouse.replace_all({table: data.stored(table) for table in copied})
     return warehouse
 

@@ -7,6 +7,7 @@ lookup opens one shard per lexeme, and in it only the pages whose range holds th
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from collections.abc import Collection, Iterable
 
@@ -22,7 +23,7 @@ from forumlake.tables import COMMENT, POSTING
 
 _FEWEST_SHARDS = 8
 _MOST_SHARDS = 4_096
-_COMMENT_BYTES_PER_SHARD = 256 << 20
+_SHARD_SCALE_BYTES = 256 << 10
 _MOST_IDS_IN_FILTER = 1_000
 
 # The index logs each update: an empty file as it begins, then the comment files now covered.
@@ -53,8 +54,11 @@ class SearchIndex:
         warehouse: Warehouse,
         shards: int | None = None,
     ) -> SearchIndex:
-        """Index all comments anew. By default the number of shards follows their size."""
-        by_size = estimated_bytes(comments) // _COMMENT_BYTES_PER_SHARD
+        """Index all comments anew.
+
+        By default, shards grow in both number and size: 64 for 1 GB of comments, 2,048 for 1 TB.
+        """
+        by_size = math.isqrt(estimated_bytes(comments) // _SHARD_SCALE_BYTES)
         shards = shards or min(max(by_size, _FEWEST_SHARDS), _MOST_SHARDS)
         rows = _arrange(posting_lists(comments, stop_words), shards)
         warehouse.replace(POSTING, rows, shards=shards, stop_words=sorted(stop_words))

@@ -11,6 +11,7 @@ from forumlake.analytics.browse import best_first
 from forumlake.functions.text import lexemes
 from forumlake.functions.times import has_time, month_label, month_number
 from forumlake.operators.frames import estimated_bytes
+from forumlake.operators.joins import lookup
 from forumlake.operators.ranking import top_per_group
 from forumlake.search.analysis import with_lexemes
 from forumlake.storage.scratch import materialize
@@ -51,12 +52,9 @@ def top_hits(hits: DataFrame, submissions: DataFrame, k: int) -> DataFrame:
     hits = materialize(hits.select("search_id", "comment_id", "score", "submission_id"))
     totals = hits.groupBy("search_id").agg(F.count("*").alias("n_hits"))
     best = materialize(top_per_group(hits, "search_id", best_first("comment_id"), k))
-    # Picking the few threads out first saves shuffling every title.
-    titles = submissions.select(F.col("id").alias("submission_id"), "title").join(
-        best, "submission_id", "left_semi"
-    )
+    titles = submissions.select(F.col("id").alias("submission_id"), "title")
     return (
-        best.join(titles, "submission_id", "left")
+        lookup(best, titles, "submission_id", "left")
         .join(totals, "search_id")
         .select("search_id", "position", "comment_id", "score", "title", "n_hits")
     )

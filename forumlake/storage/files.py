@@ -8,9 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+_FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
+_SCALA_CLASS = "scala.runtime.ScalaRunTime"
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,13 +34,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Count the files and folders directly inside a folder."""
-    file_system, location = _resolve(spark, folder)
-    return len(file_system.listStatus(location))
+    # Joined in the JVM, because fetching entries one by one takes three calls for each.
+    paths = getattr(spark._jvm, _FILE_UTIL_CLASS).stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, _SCALA_CLASS).genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -57,6 +58,15 @@ def temporary_subfolder(spark: SparkSession, parent: str, purpose: str) -> Itera
         file_system.delete(location, True)
 
 
+def subfolder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Create a folder with a new name, and remove that folder alone when the application ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def publish_folder(spark: SparkSession, finished: str, destination: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, location = _resolve(spark, destination)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,10 +36,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
+    """Return an unused path in the shared folder, for output that is meant to stay."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession) -> str:
+    """Return an unused shared path for rows that results may read until the application ends."""
+    return f"{_application_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession, root: str) -> str:
+    return files.subfolder_until_exit(spark, root, "intermediate")
+
+
 def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """Provide a shared folder for data that nothing reads after the block ends."""
     return files.temporary_subfolder(spark, shared_root(spark), purpose)
@@ -51,7 +62,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     the optimizer see the real size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = path or new_path(spark, "rows")
+    path = path or intermediate_path(spark)
     rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

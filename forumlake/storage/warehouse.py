@@ -177,7 +177,7 @@ class Warehouse:
     def _sync_catalog(self, table: Table) -> None:
         """Point the table's name at its current version, which any session may have changed."""
         folder = self.folder(table)
-        state = (folder, files.count_entries(self.spark, folder) if table.partition_by else 0)
+        state = (folder, len(files.list_names(self.spark, folder)) if table.partition_by else 0)
         if self._registered.get(table) != state:
             self._register(table, folder, self.sql_name(table))
             self._registered[table] = state

@@ -26,7 +26,7 @@ class _RunningAggregate(StreamJob):
         return self._table().read()
 
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/totals", self.schema, list(self.key))
+        return UpsertTable(self.spark, f"{self.folder}/totals", self.schema, self.key)
 
     def _keep_current(self, totals: DataFrame) -> StreamingQuery:
         def upsert(changed: DataFrame, batch_id: int) -> None:

@@ -32,8 +32,8 @@ class CommentLinker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self._threads = AppendTable(spark, f"{folder}/threads", _THREAD)
-        self._early = AppendTable(spark, f"{folder}/early_comments", _WAITING)
+        self._threads = AppendTable(spark, f"{folder}/threads", _THREAD, lambda rows: rows)
+        self._early = AppendTable(spark, f"{folder}/early", _WAITING, self._still_waiting)
         self._linked = AppendTable(spark, f"{folder}/linked", _LINKED)
 
     def start(self, comments: DataFrame, submissions: DataFrame) -> StreamingQuery:
@@ -52,25 +52,28 @@ class CommentLinker(StreamJob):
 
     def waiting(self) -> DataFrame:
         """Return the comments whose submission has yet to arrive."""
-        return lookup(self._early.read(), self._threads.read(), "submission_id", "left_anti")
+        return self._still_waiting(self._early.read())
+
+    def _still_waiting(self, early: DataFrame) -> DataFrame:
+        return lookup(early, self._threads.read(), "submission_id", "left_anti")
 
     def _link(self, batch: DataFrame, batch_id: int) -> None:
         is_comment = F.isnotnull("comment_id")
-        old_threads = self._threads.read(before=batch_id)
+        comments = batch.where(is_comment).select(*_WAITING.names)
         offered = first_per_key(batch.where(~is_comment), "submission_id", ["opened_utc", "title"])
-        new_threads = self._threads.commit(
-            batch_id, absent_from(offered, old_threads, "submission_id")
-        )
-        threads = old_threads.unionByName(new_threads).withColumn("is_known", F.lit(True))
+        old_threads = self._threads.read(before=batch_id)
 
-        # A thread is new in one batch only, so an early comment is released exactly once.
-        released = lookup(self._early.read(before=batch_id), new_threads, "submission_id")
-        arrived = lookup(
-            batch.where(is_comment).select(*_WAITING.names), threads, "submission_id", "left"
-        )
         with temporary_folder(self.spark, "links") as folder:
+            unseen = absent_from(offered.select(*_THREAD.names), old_threads, "submission_id")
+            new_threads = materialize(unseen, f"{folder}/threads")
+            threads = old_threads.unionByName(new_threads).withColumn("is_known", F.lit(True))
+            arrived = lookup(comments, threads, "submission_id", "left")
             arrived = materialize(arrived, f"{folder}/comments")
-            self._early.commit(batch_id, arrived.where(F.isnull("is_known")))
-            linked = union_all([arrived.where("is_known"), released])
+            # A thread is new in one batch only, so an early comment is released exactly once.
+            released = lookup(self._early.read(before=batch_id), new_threads, "submission_id")
             delay = F.col("written_utc") - F.col("opened_utc")
+            linked = union_all([arrived.where("is_known"), released])
+
             self._linked.commit(batch_id, linked.withColumn("delay_seconds", delay))
+            self._threads.commit(batch_id, new_threads)
+            self._early.commit(batch_id, arrived.where(F.isnull("is_known")))

@@ -8,7 +8,7 @@ batch that was cut short; readers then take one finished attempt and ignore the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,9 @@ from forumlake.operators.keys import first_per_key
 from forumlake.storage import files
 from forumlake.tables import BOOLEAN, LONG, struct_of
 
+PARTS_PER_COMPACTION = 32
+
 _DONE = ".done"
-_PARTS_PER_COMPACTION = 32
 
 
 class _Part(NamedTuple):
@@ -30,20 +31,33 @@ class _Part(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
+
+    Args:
+        compact: Picks from all rows those still worth keeping. If given, the table is folded
+            into one part every so many batches, which keeps reads short.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._compact = compact
 
-    def commit(self, batch_id: int, rows: DataFrame, *, is_whole_table: bool = False) -> DataFrame:
-        """Store a batch's rows and return them as stored. A whole table replaces earlier rows."""
-        kind = "whole" if is_whole_table else "added"
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows."""
+        rows, kind = rows.select(*self._schema.names), "added"
+        if self._compact and self.n_parts(batch_id) >= PARTS_PER_COMPACTION:
+            rows, kind = self._compact(rows.unionByName(self.read(batch_id))), "whole"
         path = f"{self._folder}/{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self._schema.names).write.parquet(path)
+        rows.write.parquet(path)
         files.write_text(self._spark, path + _DONE)
-        return self._spark.read.schema(self._schema).parquet(path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the rows of all batches, or of those before the given one."""
@@ -70,34 +84,22 @@ class AppendTable:
 class UpsertTable:
     """A table in which each batch replaces or removes rows by key.
 
-    A batch writes only its changes, and readers take each key's latest one. Every so often a batch
-    folds all changes into one part, which keeps reads short.
+    A batch writes only its changes, and readers take each key's latest one.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        key: list[str],
-        parts_per_compaction: int = _PARTS_PER_COMPACTION,
+        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]
     ) -> None:
         logged = StructType([*schema, *struct_of({"_batch": LONG, "is_removed": BOOLEAN})])
-        self._changes = AppendTable(spark, folder, logged)
+        self._changes = AppendTable(spark, folder, logged, compact=self._latest)
         self._columns = schema.names
-        self._key = key
-        self._parts_per_compaction = parts_per_compaction
+        self._key = list(key)
 
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Store one change per key. A row removes its key if it has a true `is_removed`."""
         if "is_removed" not in changes.columns:
             changes = changes.withColumn("is_removed", F.lit(False))
-        changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-
-        compacts = self._changes.n_parts(batch_id) >= self._parts_per_compaction
-        if compacts:
-            changes = self._latest(changes.unionByName(self._changes.read(batch_id)))
-        self._changes.commit(batch_id, changes, is_whole_table=compacts)
+        self._changes.commit(batch_id, changes.withColumn("_batch", F.lit(batch_id).cast("long")))
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None

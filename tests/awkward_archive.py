@@ -21,7 +21,7 @@ TEXTS = [
     "GARDEN-gate mygarden the cat's gardening",
     'a\tb\r\n"quoted" back\\slash',
     "# not a comment",
-    "Café café привет 庭の猫 🌱 \u0085next",
+    "Café cafe\u0301 привет 庭の猫 🌱\u2028\u0085next",
     "snake_case 2022 ponies",
     "\\N",
 ]
@@ -33,9 +33,10 @@ BAD_LINES = ["", " \t\r", "[1]", "null", '{"id":"x"', '{"id":"x"}{"id":"y"}', '{
 def write_awkward_archive(folder: Path) -> None:
     rng = random.Random(7)
     files = _dump_files(rng)
+    lone = [comment(f"lone{n}", submission_id=f"gone{n}", parent_id=f"gone{n}") for n in range(80)]
     _write(
         folder,
-        forum_comments=[_comment(rng, n) for n in range(400)],
+        forum_comments=[_comment(rng, n) for n in range(400)] + lone,
         forum_submissions=[_submission(rng, f"s{n}") for n in range(8)],
         forum_subreddits=[
             ("AskZorvia", "t5_a", 10, "public"),

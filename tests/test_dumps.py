@@ -20,8 +20,9 @@ from forumlake.sources.dumps import Dumps, is_dump_file
 from tests import support
 from tests.support import assert_rows, frame, numbered, zstd_frame
 
-LINES = ["first\r", "", "with   and \x85 and \r inside", "  é猫🙂  ", "last"]
+LINES = ["first\r", "", "with \u2028 and \x85 and \r inside", "  é猫🙂  ", "last"]
 TEXT = "\n".join(LINES).encode()
+FRAME = zstd_frame(TEXT)
 SKIPPABLE_FRAME = bytes.fromhex("502a4d1802000000") + b"hi"
 
 
@@ -50,7 +51,7 @@ def sample_files(data_dir) -> dict[str, list[str]]:
 
 
 def test_compression_and_framing_do_not_change_the_lines(spark):
-    assert zstandard.get_frame_parameters(zstd_frame(TEXT)).window_size == 2**31
+    assert zstandard.get_frame_parameters(FRAME).window_size == 2**31
     inside_a_character = TEXT.index("猫".encode()) + 1
     head, tail = TEXT[:inside_a_character], TEXT[inside_a_character:]
     same = {
@@ -61,13 +62,13 @@ def test_compression_and_framing_do_not_change_the_lines(spark):
         "frames.zst": zstd_frame(head) + SKIPPABLE_FRAME + zstd_frame(b"") + zstd_frame(tail, 20),
     }
     others = {"void": b"", "void.zst": b"", "empty.zst": zstd_frame(b""), "lf": b"\n", "x": b"\xff"}
-    expected = dict.fromkeys(same, LINES) | {"lf": [""], "x": ["�"]}
+    expected = dict.fromkeys(same, LINES) | {"lf": [""], "x": ["\ufffd"]}
     assert_rows(archives.unpack(archive_table(spark, same | others)), numbered(expected))
 
 
 @pytest.mark.parametrize(
     "content",
-    [zstd_frame(TEXT)[:-4], zstd_frame(TEXT) + zstd_frame(TEXT)[:3], zstd_frame(TEXT) + b"junk!", TEXT],
+    [FRAME[:-4], FRAME + FRAME[:3], FRAME + b"junk!", TEXT],
     ids=["cut short", "second frame cut short", "trailing junk", "not compressed"],
 )
 def test_a_damaged_archive_fails_the_job(spark, content):
@@ -98,7 +99,7 @@ def test_the_lines_of_a_large_archive_are_dealt_out_for_parsing(spark):
 def test_a_folder_gives_the_same_lines_whatever_its_files_are_named(spark, tmp_path):
     folder = tmp_path / "RS_old dumps"
     folder.mkdir()
-    files = {"RC_2022-01 a+b%20": TEXT, "RC_2022-02 é+%20.zst": zstd_frame(TEXT), "RS_2022-01": TEXT}
+    files = {"RC_2022-01 a+b%20": TEXT, "RC_2022-02 é+%20.zst": FRAME, "RS_2022-01": TEXT}
     for name, content in (files | {"other.zst": b"never opened"}).items():
         (folder / name).write_bytes(content)
 

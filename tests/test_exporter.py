@@ -25,8 +25,8 @@ def test_each_record_is_one_unquoted_line(spark, tmp_path, zero_time, time):
 
 
 def test_odd_values_survive_the_files(spark, tmp_path):
-    values = ["", " ", "#x", "null", "'", "a,b", "\1\x0b\x0c\x1a", " \x85￿", "🙂" * 40_000]
-    rows = [(first, last) for first in [*values, "﻿x"] for last in values]
+    values = ["", " ", "#x", "null", "'", "a,b", "\1\x0b\x0c\x1a", "\u2028\x85\uffff", "🙂" * 40_000]
+    rows = [(first, last) for first in [*values, "\ufeffx"] for last in values]
     flat = frame(spark, [(first, 0, last) for first, last in rows], "a string, n long, b string")
     write_tsv(flat, str(tmp_path / "out"))
     assert_rows(read_tsv(spark, str(tmp_path / "out"), flat.schema).drop("n"), rows)

@@ -13,6 +13,7 @@ from forumlake.functions.stemmer import stem
 from forumlake.functions.text import lexemes, words
 from tests import support
 
+ALPHABET = "aeyisdgnTΣİß1\u0663_'- \t\0\x1f\x85é\u0301猫🙂"
 STEMS = """
     caresses:caress ponies:poni ties:tie cries:cri gas:gas gaps:gap kiwis:kiwi this:this bus:bus
     agreed:agre feed:feed hoping:hope hopping:hop falling:fall fizzed:fizz luxuriated:luxuri
@@ -47,13 +48,13 @@ def test_strip_nul_removes_nothing_else(spark):
 
 
 def test_flatten_text_leaves_one_unquoted_line(spark):
-    expected = {"a\r\nb": "a  b", 'a\tb\\c"d\0': "a b cd", "  \x85' ": "  \x85' "}
+    expected = {"a\r\nb": "a  b", 'a\tb\\c"d\0': "a b cd", " \u2028\x85' ": " \u2028\x85' "}
     assert_maps(spark, cleaning.flatten_text, expected)
 
 
 def test_strip_type_prefix_keeps_the_second_piece(spark):
-    expected = {"t3_abc": "abc", "abc": "abc", "a_b_c": "b", "t3_": "", "_x": "x", "a__b": "", "": ""}
-    assert_maps(spark, cleaning.strip_type_prefix, expected)
+    expected = {"t3_abc": "abc", "abc": "abc", "a_b_c": "b", "t3_": "", "_x": "x", "a__b": ""}
+    assert_maps(spark, cleaning.strip_type_prefix, expected | {"": "", None: None})
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -71,7 +72,8 @@ def test_coerce_epoch_truncates_numbers_and_refuses_the_rest(spark, ansi):
         "9223372036854775807.9": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    refused = ["9223372036854775808", "9.3e18", "1e999999999", "soon", "NaN", " 1", "1\n", "1d", "١"]
+    too_large = ["9223372036854775808", "9.3e18", "1e999999999"]
+    refused = [*too_large, "soon", "NaN", " 1", "1\n", "1d", "\u0661"]
     with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, cleaning.coerce_epoch, expected | dict.fromkeys(refused))
 
@@ -94,7 +96,7 @@ def test_lexemes_are_distinct_sorted_stems_without_stop_words(spark):
         "Cats were running": ["cat", "run"],
         "RUNS, running; the CAT's": ["cat", "run"],
         "GARDEN-gate snake_case 42": ["42", "case", "garden", "gate", "snake"],
-        "CAFÉ café 🌱 ｚ 𝐚": ["cafe", "café", "ｚ", "𝐚"],
+        "CAFÉ cafe\u0301 🌱 ｚ 𝐚": ["cafe", "café", "ｚ", "𝐚"],
         "others": ["other"],
         "x" * 50_000 + " ends": ["end", "x" * 50_000],
         "the other": [],
@@ -105,7 +107,7 @@ def test_lexemes_are_distinct_sorted_stems_without_stop_words(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("aeyisdgnTΣİß1٣_'- \t\0\x1f\x85é́猫🙂"), min_size=30, max_size=60))
+@given(st.lists(st.text(ALPHABET), min_size=30, max_size=60))
 def test_both_tokenizers_follow_the_definition(spark, texts):
     expected = [regex.findall(r"[\p{L}\p{N}]+", text.lower()) for text in texts]
     assert evaluate(spark, words, texts) == expected

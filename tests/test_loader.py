@@ -6,6 +6,7 @@ import pytest
 
 from forumlake.ingest import loader
 from forumlake.ingest.budget import ErrorBudgetExceeded
+from forumlake.ingest.intake import separate
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, CORE_TABLES, REJECTED_LINE, SUBMISSION, SUBREDDIT
 from tests.support import assert_rows, bag, dumps_of, frame, record, zstd_frame
@@ -41,7 +42,8 @@ def dump_folder(tmp_path) -> str:
 def assert_fully_loaded(warehouse: Warehouse) -> None:
     comments = warehouse.read(COMMENT).select("id", "text", "submission_id")
     assert_rows(comments, [("c1", "first", "s2"), ("c3", "", "gone")])
-    assert_rows(warehouse.read(SUBMISSION).select("id", "subreddit"), [("s1", "pets"), ("s2", "pets")])
+    submissions = warehouse.read(SUBMISSION).select("id", "subreddit")
+    assert_rows(submissions, [("s1", "pets"), ("s2", "pets")])
     assert_rows(warehouse.read(SUBREDDIT), [("pets", "", 10, ""), ("Pets", "", 7, "")])
     assert bag(warehouse.read(REJECTED_LINE), "reason") == {"malformed": 2, "empty_id": 1}
 
@@ -74,7 +76,7 @@ def test_a_stopped_load_leaves_readable_tables_and_a_rerun_finishes_it(spark, wa
 
     with pytest.raises(InterruptedError):
         loader.load(dumps_of(spark, FILES), warehouse, on_table_written=stop)
-    assert [warehouse.read(table).count() for table in CORE_TABLES] == [0, 0, 2]
+    assert [warehouse.read(table).count() for table in CORE_TABLES] == [2, 0, 2]
 
     loader.load(dumps_of(spark, FILES), warehouse)
     assert_fully_loaded(warehouse)
@@ -92,6 +94,13 @@ def test_ten_thousand_bad_lines_pass_and_one_more_changes_no_table(spark, wareho
     assert warehouse.read(REJECTED_LINE).count() == 20_001
 
 
+def test_every_line_with_content_is_either_passed_on_or_quarantined(spark, warehouse, tmp_path):
+    separate(dumps_of(spark, FILES), warehouse, str(tmp_path / "accepted"))
+    assert bag(spark.read.parquet(str(tmp_path / "accepted/comment")), "id") == {"c1": 3, "c3": 1}
+    assert spark.read.parquet(str(tmp_path / "accepted/submission")).count() == 3
+    assert bag(warehouse.read(REJECTED_LINE), "line") == {'{"id":"c2","body":': 2, "{}": 1}
+
+
 def test_a_refresh_takes_the_newest_attributes_and_then_changes_nothing(spark, warehouse):
     stored = [("pets", "", None, ""), ("silent", None, None, None)]
     warehouse.replace(SUBREDDIT, frame(spark, stored, SUBREDDIT.schema))

@@ -33,7 +33,8 @@ def test_a_listed_subreddit_is_read_from_its_own_partition(spark, warehouse):
     names = ["0042", "42", "pets", "pets ", "", None]
     rows = comments_of(spark, *[comment(str(n), subreddit=name) for n, name in enumerate(names)])
     stored = layout.partition_comments(rows, ["pets", "0042"], warehouse)
-    assert_rows(stored.select("subreddit", "partition_no"), zip(names, [2, 0, 1, 0, 0, 0], strict=True))
+    expected = zip(names, [2, 0, 1, 0, 0, 0], strict=True)
+    assert_rows(stored.select("subreddit", "partition_no"), expected)
 
     listed = layout.read_subreddit_partition(warehouse, "0042")
     assert {Path(file).parent.name for file in listed.inputFiles()} == {"partition_no=2"}

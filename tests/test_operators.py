@@ -40,6 +40,14 @@ def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, skewed, no_broadca
     assert max(per_task.values()) < per_task.total() / 4
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_keys_are_looked_up_without_shuffling_the_large_side(spark, how):
+    few = frame(spark, [(7,), (7,), (-1,), (None,)], "id long")
+    found = lookup(few, spark.range(5_000_000), "id", how)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert_rows(found, [7, 7, -1, None] if how == "left" else [-1, None])
+
+
 def test_limits_per_group_apply_before_the_shuffle(skewed):
     for limited in (first_per_key(skewed, "key", ["id"]), top_per_group(skewed, "key", ["id"], 10)):
         below_shuffle = plan_of(limited).partition("Exchange")[2]
@@ -88,7 +96,10 @@ def test_a_forest_gives_the_same_answers_however_it_is_cut(spark, block_rows):
     totals = {node: tuple(zip(*rows, strict=True)) for node, rows in below.items()}
     assert_rows(
         forest.subtrees(),
-        [(n, steps.count(1), len(steps) - 1, max(steps), sum(w)) for n, (steps, w) in totals.items()],
+        [
+            (node, steps.count(1), len(steps) - 1, max(steps), sum(weights_below))
+            for node, (steps, weights_below) in totals.items()
+        ],
     )
 
 

@@ -23,7 +23,7 @@ COMMENT_LINES = {
         '"id"',
         "[]",
         '[{"id":"a"}]',
-        " ",
+        "\u00a0",
         "{'id':'a'}",
         '{"id":"a"',
         '{"id":"a","x":[1',

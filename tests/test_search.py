@@ -18,7 +18,13 @@ from forumlake.tables import COMMENT
 from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of
 
 STOP_WORDS = ["the", "were"]
-TEXTS = {"a": "Cats were running", "b": "the cat runs", "c": "GARDEN-gate cat", "d": "mygarden", "e": None}
+TEXTS = {
+    "a": "Cats were running",
+    "b": "the cat runs",
+    "c": "GARDEN-gate cat",
+    "d": "mygarden",
+    "e": None,
+}
 
 
 def texts_of(spark, texts: dict):

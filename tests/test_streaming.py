@@ -16,18 +16,18 @@ from pyspark.errors import StreamingQueryException
 
 from forumlake.plans.plain_sql import plain_sql
 from forumlake.sources.snapshot import SCHEMAS, Snapshot
+from forumlake.streaming import sinks
 from forumlake.streaming.activity import DailyActivity, SubredditTotals
 from forumlake.streaming.alerts import SearchAlerts
 from forumlake.streaming.ingest import DumpWatcher
 from forumlake.streaming.links import CommentLinker
 from forumlake.streaming.sessions import AuthorSessions
-from forumlake.streaming.sinks import UpsertTable
 from forumlake.tables import COMMENT, LONG, REJECTED_LINE, STRING, SUBREDDIT, struct_of
 from tests import support
 from tests.awkward_archive import write_awkward_archive
 from tests.support import assert_rows, comment, deliver, frame, record, submission, zstd_frame
 
-DELIVERIES = 3
+DELIVERIES = 4
 
 
 def forget_last_batch(job) -> None:
@@ -49,6 +49,11 @@ def inbox(spark, tmp_path) -> Snapshot:
     return Snapshot(spark, str(tmp_path))
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_COMPACTION", 2)
+
+
 def hand_in(inbox: Snapshot, name: str, rows) -> None:
     deliver(Path(inbox.path(name)), rows, SCHEMAS[name])
 
@@ -63,7 +68,7 @@ def hand_in(inbox: Snapshot, name: str, rows) -> None:
         (AuthorSessions, ["forum_comments"], "stream_author_sessions"),
     ],
 )
-def test_order_batches_and_restarts_do_not_matter(spark, source, inbox, job_class, inputs, expected):
+def test_batches_and_restarts_do_not_matter(spark, source, inbox, job_class, inputs, expected):
     tables = {name: pq.read_table(source.path(name)).to_pylist() for name in inputs}
     for rows in tables.values():
         random.Random(2).shuffle(rows)
@@ -76,7 +81,7 @@ def test_order_batches_and_restarts_do_not_matter(spark, source, inbox, job_clas
         streams = map(inbox.stream, inputs)
         job.start(*streams, *(searches if job_class is SearchAlerts else [])).awaitTermination()
         assert not job.read().isEmpty()
-        if delivery == 1:
+        if delivery == 2:
             forget_last_batch(job)
 
     in_one_go = support.duck(source.folder).sql(plain_sql(expected)).to_arrow_table()
@@ -117,7 +122,8 @@ def test_the_watcher_loads_real_files_as_they_arrive(spark, warehouse, tmp_path)
     dumps = tmp_path / "dumps"
     dumps.mkdir()
     watcher = DumpWatcher(spark, str(tmp_path / "job"))
-    (dumps / "RC_2022-01.zst").write_bytes(zstd_frame(f"{record('a', body='first')}\n{{}}".encode()))
+    january = record("a", body="first") + "\n{}"
+    (dumps / "RC_2022-01.zst").write_bytes(zstd_frame(january.encode()))
     watcher.start(str(dumps), warehouse).awaitTermination()
     forget_last_batch(watcher)
 
@@ -138,7 +144,7 @@ def test_the_watcher_loads_real_files_as_they_arrive(spark, warehouse, tmp_path)
 
 def test_an_upsert_table_compacts_without_changing_its_rows(spark, tmp_path):
     schema = struct_of({"key": STRING, "n": LONG})
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], parts_per_compaction=2)
+    table = sinks.UpsertTable(spark, str(tmp_path), schema, ["key"])
     batches = [
         [("a", 1, False), ("b", 1, False), (None, 1, False)],
         [("a", 2, False), ("b", 1, True)],
