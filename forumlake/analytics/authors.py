@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.analytics.communities import all_posts
-from forumlake.functions.names import has_author, has_subreddit
+from forumlake.functions.posts import has_author, has_subreddit
 from forumlake.functions.times import has_time, known_time, month_label, month_number
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_author, has_subreddit, named_author
+from forumlake.functions.posts import has_author, has_subreddit, named_author
 from forumlake.functions.times import has_time, month_label, month_number
 from forumlake.operators.ranking import top_per_group
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_author, has_subreddit
+from forumlake.functions.posts import has_author, has_subreddit
 from forumlake.operators.frames import shuffle_partitions
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_author, is_top_level
+from forumlake.functions.posts import has_author, is_top_level
 from forumlake.functions.times import known_time
 from forumlake.operators.components import connected_components
 from forumlake.operators.joins import lookup
@@ -55,8 +55,9 @@ def _answers(replies: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("author").alias("to_author"),
         known_time().alias("asked_utc"),
     )
+    # The id lets otherwise equal replies to a hot target fall into different slices.
     answering = replies.where(has_author() & F.isnotnull("parent_id")).select(
-        "parent_id", F.col("author").alias("from_author"), known_time().alias("answered_utc")
+        "id", "parent_id", F.col("author").alias("from_author"), known_time().alias("answered_utc")
     )
     return (
         lookup(answering, asking, "parent_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_author
+from forumlake.functions.posts import has_author
 from forumlake.functions.times import has_time
 from forumlake.tables import LONG, STRING, struct_of
 

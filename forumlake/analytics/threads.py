@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import is_top_level, named_author
+from forumlake.functions.posts import is_top_level, named_author
 from forumlake.functions.times import known_time
 from forumlake.operators.trees import Forest
 

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.analytics.counts import table_sizes
@@ -29,6 +30,13 @@ from forumlake.tables import ALL_TABLES, COMMENT, CORE_TABLES, POSTING, Table
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_USER_ERRORS = (
+    AnalysisException,
+    ErrorBudgetExceeded,
+    FileExistsError,
+    MissingTableError,
+    StaleIndexError,
+)
 _KIND_NAMED = {kind.table.name: kind for kind in KINDS}
 _TABLE_NAMED = {table.name: table for table in ALL_TABLES}
 
@@ -40,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("forumlake").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ErrorBudgetExceeded, FileExistsError, MissingTableError, StaleIndexError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"forumlake: {error}") from error
     if result is None:
         return
@@ -122,7 +130,7 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the comments that have all the words, using the index if there is one."""
     warehouse = _open(spark, args)
     if warehouse.exists(POSTING):
-        return SearchIndex(warehouse).search(args.terms, warehouse.read(COMMENT))
+        return SearchIndex(warehouse).search(args.terms)
     return scan_for(warehouse.read(COMMENT), args.terms, english_stop_words())
 
 

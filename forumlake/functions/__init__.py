@@ -1 +1 @@
-"""Column expressions: cleaning, calendar arithmetic, name tests and text analysis."""
+"""Column expressions: cleaning, calendar arithmetic, tests on posts and text analysis."""

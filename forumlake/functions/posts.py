@@ -1,4 +1,4 @@
-"""Tell real authors and communities from the placeholders that stand in for missing ones."""
+"""Tests on a post: does it have a real author and subreddit, and what does it answer?"""
 
 from __future__ import annotations
 

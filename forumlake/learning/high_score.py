@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import is_top_level
+from forumlake.functions.posts import is_top_level
 from forumlake.functions.times import SECONDS_PER_DAY, known_time
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize

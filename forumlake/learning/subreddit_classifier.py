@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.analytics.counts import most_frequent
-from forumlake.functions.names import has_subreddit
+from forumlake.functions.posts import has_subreddit
 from forumlake.functions.text import words
 from forumlake.operators.frames import few_partitions, use_all_cores
 

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_subreddit
+from forumlake.functions.posts import has_subreddit
 from forumlake.learning.vectors import shared_vocabulary, sparse_vectors, word_counts
 from forumlake.operators.joins import lookup
 from forumlake.session import map_concurrently

@@ -39,15 +39,18 @@ def partitions_for(rows: DataFrame) -> int:
     return max(size // _MOST_PARTITION_BYTES, min(cores, size // _FEWEST_PARTITION_BYTES), 2)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a small input over the cluster before expensive per-row work.
+def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = _BYTES_PER_CORE) -> DataFrame:
+    """Spread a smallish input over the cluster before expensive per-row work.
 
-    A large input has more file splits than there are cores, and is left unshuffled.
+    An input with at least `bytes_per_core` has enough file splits, and is left unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_PER_CORE:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, key)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(cores, size // _FEWEST_PARTITION_BYTES)
+    if partitions < 2 or size >= cores * bytes_per_core:
+        return rows
+    return rows.repartition(partitions, key)
 
 
 def few_partitions(rows: DataFrame) -> DataFrame:

@@ -67,11 +67,11 @@ def merge_submissions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.create(SUBMISSION, REJECTED_SUBMISSION)
     rules = submission_constraints(warehouse.read(SUBREDDIT))
     reasons = F.transform("broken", lambda entry: F.concat_ws(":", entry.rule, entry.column_name))
-    checked = _with_broken_rules(staged, rules).select(
+    checked = _with_broken_rules(staged.distinct(), rules).select(
         *SUBMISSION.columns, F.array_join(reasons, ",").alias("reason")
     )
     with temporary_folder(warehouse.spark, "merge") as folder:
-        checked = materialize(checked.distinct(), f"{folder}/checked")
+        checked = materialize(checked, f"{folder}/checked")
         valid = checked.where(F.col("reason") == "")
         new_ids = valid.groupBy("id").count().join(warehouse.read(SUBMISSION), "id", "left_anti")
         new = lookup(valid, materialize(new_ids, f"{folder}/ids"), "id")

@@ -9,7 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.functions.names import has_subreddit
+from forumlake.functions.posts import has_subreddit
 from forumlake.functions.stemmer import stem
 from forumlake.functions.text import Analyzer, lexemes, sets_per_owner, words
 from forumlake.operators.blocks import in_blocks

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import estimated_bytes
-from forumlake.search.analysis import lexemes_of, posting_lists
+from forumlake.search.analysis import lexemes_of, posting_lists, scan_for
 from forumlake.storage import files
 from forumlake.storage.scratch import materialize_measured
 from forumlake.storage.warehouse import Warehouse
@@ -73,14 +73,9 @@ class SearchIndex:
         written are left out.
         """
         entries = files.list_names(self._spark, self._log)
-        finished = [name for name in entries if name.endswith(_COVERED)]
-        covered = set(self._read_entry(finished[-1])) if finished else set()
-        present = set(self._warehouse.read(COMMENT).inputFiles())
-        if not covered <= present:
-            raise StaleIndexError("The comment table was rewritten; build the index anew")
-
-        new = posting_lists(self._warehouse.read_added(COMMENT, covered), self._stop_words)
-        if not finished or entries[-1].endswith(_BEGUN):
+        present = self._warehouse.read(COMMENT).inputFiles()
+        new = posting_lists(self._unindexed_comments(), self._stop_words)
+        if not entries or entries[-1].endswith(_BEGUN):
             missing = new.select("lexeme", F.explode("ids").alias("id")).subtract(self.postings())
             new = missing.select("lexeme", F.array("id").alias("ids"))
         self._record(_BEGUN)
@@ -103,25 +98,38 @@ class SearchIndex:
             hits = hits.groupBy("id").count().where(F.col("count") == len(wanted))
         return hits.select("id")
 
-    def search(self, terms: str, comments: DataFrame) -> DataFrame:
+    def search(self, terms: str, comments: DataFrame | None = None) -> DataFrame:
         """Fetch the comments that match `terms`.
 
         A few hits become a filter that skips buckets and pages of the comment table. More hits
         are joined, by broadcast if their written size allows it.
+
+        Args:
+            comments: The rows that were indexed, if they aren't the warehouse's comment table.
+                That table's rows are scanned as far as they came after the last update.
         """
-        ids, found = materialize_measured(self.matching_ids(terms), n=F.count("*"))
+        ids = self.matching_ids(terms)
+        if comments is None:
+            comments, unindexed = self._warehouse.read(COMMENT), self._unindexed_comments()
+            ids = ids.union(scan_for(unindexed, terms, self._stop_words).select("id"))
+        ids, found = materialize_measured(ids, n=F.count("*"))
         if found["n"] <= _MOST_IDS_IN_FILTER:
             return comments.where(F.col("id").isin([row.id for row in ids.collect()]))
         return comments.join(ids, "id", "left_semi")
 
+    def _unindexed_comments(self) -> DataFrame:
+        entries = files.list_names(self._spark, self._log)
+        finished = [f"{self._log}/{name}" for name in entries if name.endswith(_COVERED)]
+        covered = set(json.loads(files.read_text(self._spark, finished[-1]))) if finished else set()
+        if not covered.issubset(self._warehouse.read(COMMENT).inputFiles()):
+            raise StaleIndexError("The comment table was rewritten; build the index anew")
+        return self._warehouse.read_added(COMMENT, covered)
+
     def _record(self, suffix: str, comment_files: Iterable[str] = ()) -> None:
         number = len(files.list_names(self._spark, self._log))
         entry = f"{self._log}/{number:06d}{suffix}"
         files.write_text(self._spark, entry, json.dumps(sorted(comment_files)))
 
-    def _read_entry(self, name: str) -> list[str]:
-        return json.loads(files.read_text(self._spark, f"{self._log}/{name}"))
-
 
 def _arrange(lists: DataFrame, shards: int) -> DataFrame:
     """Lay postings out for writing. Rebalancing splits a frequent lexeme's shard over tasks."""

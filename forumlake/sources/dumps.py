@@ -22,6 +22,8 @@ DUMP_ORDER = ("file_name", "line_no")
 
 # Room in the line numbers for each byte of a file split, far more than its lines can take up.
 _LINE_NUMBERS_PER_BYTE = 1 << 16
+# In a smaller table, the lines of one kind or month may all lie in a few of its splits.
+_LINE_BYTES_PER_CORE = 64 << 20
 
 
 def has_prefix(prefix: str) -> Column:
@@ -71,7 +73,11 @@ class Dumps:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Dumps:
         """Use a table or stream of `(file_name, line_no, line)`."""
-        return cls(lines.select("file_name"), lines.where)
+
+        def read(wanted: Column) -> DataFrame:
+            return use_all_cores(lines.where(wanted), "line_no", _LINE_BYTES_PER_CORE)
+
+        return cls(lines.select("file_name"), read)
 
     @classmethod
     def from_archives(cls, archives: DataFrame) -> Dumps:

@@ -13,6 +13,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 

@@ -14,7 +14,7 @@ from forumlake.storage import files
 
 _SETTING = "spark.checkpoint.dir"
 # These files are read only a few times, so they are encoded for speed rather than size.
-_QUICK_PARQUET = {"compression": "snappy", "parquet.dictionary.page.size": str(16 << 10)}
+_QUICK_PARQUET = {"compression": "snappy", "parquet.dictionary.page.size": "1024"}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -133,7 +133,7 @@ class Warehouse:
         """Take a table out of the warehouse, if it is there."""
         if self.exists(table):
             files.write_text(self.spark, self._next_folder(table) + _DROPPED)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        self._unregister(self.sql_name(table))
 
     def superseded_folders(self) -> list[str]:
         """List the version folders that a later version or a drop has made obsolete."""
@@ -159,9 +159,14 @@ class Warehouse:
     def _properties_in(self, folder: str) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{folder}/{_PROPERTIES}"))
 
+    def _buckets_of(self, table: Table) -> int | None:
+        if not table.bucketed:
+            return None
+        return self.properties(table)["buckets"] if self.exists(table) else self._buckets
+
     def _publish(self, table: Table, rows: DataFrame | None, properties: Mapping[str, Any]) -> None:
         """Fill a new version under a passing name, then switch the table over to it."""
-        properties = {"buckets": self._buckets if table.bucketed else None, **properties}
+        properties = {"buckets": self._buckets_of(table), **properties}
         folder = self._next_folder(table)
         files.write_text(self.spark, f"{folder}/{_PROPERTIES}", json.dumps(properties))
         if rows is not None:
@@ -170,7 +175,7 @@ class Warehouse:
             try:
                 self._insert(table, rows, pending, properties)
             finally:
-                self.spark.sql(f"DROP TABLE {pending}")
+                self._unregister(pending)
         files.write_text(self.spark, folder + _READY)
         self._sync_catalog(table)
 
@@ -190,7 +195,7 @@ class Warehouse:
             layout = f"CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets:d} BUCKETS"
         columns = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in table.columns.items())
 
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._unregister(name)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder",
             {"folder": folder},
@@ -198,6 +203,14 @@ class Warehouse:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def _unregister(self, name: str) -> None:
+        """Free a name in the catalog, unless that would delete the files of a managed table."""
+        if not self.spark.catalog.tableExists(name):
+            return
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} isn't a table of this warehouse; use another database")
+        self.spark.sql(f"DROP TABLE {name}")
+
     @staticmethod
     def _insert(table: Table, rows: DataFrame, name: str, properties: Mapping[str, Any]) -> None:
         rows = rows.select(*table.columns)

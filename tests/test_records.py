@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from forumlake.ingest.audit import key_census
 from forumlake.sources import records
+from forumlake.sources.dumps import Dumps
 from forumlake.sources.records import COMMENTS, SUBMISSIONS
 from tests.support import assert_rows, bag, dumps_of, plan_of
 
@@ -94,6 +97,13 @@ def test_a_wrong_type_counts_even_if_its_column_is_not_selected(spark):
     assert list(bag(records.read_records(dumps, COMMENTS), "id")) == ["a"]
 
 
+def test_a_text_beyond_the_parsers_usual_limit_loads_whole(spark):
+    line = F.concat(F.lit('{"id":"a","body":"'), F.repeat(F.col("id"), 21_000_000), F.lit('"}'))
+    lines = spark.range(1).select(F.lit("RC_2022-01"), "id", line)
+    dumps = Dumps.from_lines(lines.toDF("file_name", "line_no", "line"))
+    assert_rows(records.read_records(dumps, COMMENTS).select(F.length("text")), [21_000_000])
+
+
 def test_each_line_is_parsed_once_and_in_the_jvm(spark):
     dumps = dumps_of(spark, {"RS_2022-01": ["{}"]})
     plan = plan_of(records.read_records(dumps, SUBMISSIONS).where("score > 1"))

@@ -58,8 +58,9 @@ def test_a_lookup_opens_one_shard_whose_files_are_sorted(spark, data_dir, wareho
     assert many_hits == bag(scan_for(comments, "the", []))
 
 
-def test_an_update_indexes_only_what_is_new(spark, index, warehouse):
+def test_new_comments_are_found_at_once_and_an_update_indexes_only_them(spark, index, warehouse):
     warehouse.append(COMMENT, texts_of(spark, {"f": "the ponies' cats"}))
+    assert_rows(index.search("cat").select("id"), "abcf")
     assert_rows(index.update(), [("poni", "f"), ("cat", "f")])
     assert index.update().isEmpty()
     updated = bag(index.postings())
@@ -78,6 +79,7 @@ def test_an_interrupted_update_doubles_no_posting(spark, index, warehouse, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "append", append_then_stop)
         index.update()
+    assert_rows(index.search("pony").select("id"), "f")
     assert_rows(index.update(), [("trot", "f")])
     assert set(bag(index.postings()).values()) == {1}
 

@@ -67,9 +67,17 @@ def test_a_version_that_another_session_published_is_picked_up(spark, warehouse)
     assert_ids(other.read(COMMENT), "bc")
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    with_ids(spark, "a").write.saveAsTable(warehouse.sql_name(COMMENT))
+    with pytest.raises(FileExistsError, match="another database"):
+        warehouse.drop(COMMENT)
+    assert_ids(spark.table(warehouse.sql_name(COMMENT)), "a")
+
+
 def test_buckets_spare_the_stored_keys_a_shuffle(spark, tmp_path, no_broadcast):
-    Warehouse(spark, str(tmp_path), buckets=8).replace(COMMENT, with_ids(spark, "abcdef"))
-    new = absent_from(with_ids(spark, "fg"), Warehouse(spark, str(tmp_path)).read(COMMENT), "id")
+    Warehouse(spark, str(tmp_path), buckets=8).create(COMMENT)
+    stored = Warehouse(spark, str(tmp_path)).replace(COMMENT, with_ids(spark, "abcdef"))
+    new = absent_from(with_ids(spark, "fg"), stored, "id")
     assert plan_of(new).count("Exchange") == 1
     assert "Bucketed: true" in plan_of(new)
     assert_ids(new, "g")
