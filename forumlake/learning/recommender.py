@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import has_author, has_subreddit
+from forumlake.operators.frames import union_all
 from forumlake.operators.joins import lookup
 from forumlake.operators.ranking import top_per_group
 from forumlake.storage.scratch import materialize
@@ -24,6 +25,7 @@ _FAVOURITES = 3
 _EVERYONE = ""
 # Imaginary fans who visit nothing else. They keep a handful of real ones from counting for much.
 _PRIOR_FANS = 20
+_PAGE_SIZE = 32
 
 
 def suggest(comments: DataFrame, k: int, min_subreddits: int = 3) -> DataFrame:
@@ -37,17 +39,22 @@ def suggest(comments: DataFrame, k: int, min_subreddits: int = 3) -> DataFrame:
     tastes = materialize(_tastes(visits))
     rankings = materialize(_rankings(visits, tastes))
 
-    places = (
+    n_pages = F.ceil(F.col("depth") / _PAGE_SIZE)
+    pages_to_read = (
         tastes.where(F.col("n_visited") >= min_subreddits)
-        .withColumn("favourite", F.explode("favourites"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_visited") + k)))
-        .select("author", _place())
+        .withColumns({"depth": F.col("n_visited") + k, "favourite": F.explode("favourites")})
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), n_pages)))
+        .select("author", "depth", _page())
     )
+    within_depth = F.filter("entries", lambda entry: entry.rank <= F.col("depth"))
+    candidates = lookup(pages_to_read, rankings, "page").select("author", F.inline(within_depth))
+    # One shuffle serves all that follows. An author has at most five rows for each subreddit.
     scores = (
-        lookup(places, rankings, "place")
+        union_all([candidates, visits])
+        .repartition("author")
         .groupBy("author", "subreddit")
-        .agg(F.max("share").alias("score"))
-        .join(visits, ["author", "subreddit"], "left_anti")
+        .agg(F.max("share").alias("score"), F.max("count").alias("n_visits"))
+        .where(F.isnull("n_visits"))
     )
     best = top_per_group(scores, "author", [F.desc("score"), "subreddit"], k)
     return best.select("author", "position", "subreddit")
@@ -65,7 +72,7 @@ def _tastes(visits: DataFrame) -> DataFrame:
 
 
 def _rankings(visits: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Return `(place, subreddit, share)`. A ranking has at most one row per subreddit."""
+    """Return each favourite's ranking of subreddits, in pages of `(rank, subreddit, share)`."""
     fans = tastes.select(F.explode("favourites").alias("favourite"))
     n_fans = fans.groupBy("favourite").agg(F.count("*").alias("n_fans"))
     visiting_fans = (
@@ -79,10 +86,13 @@ def _rankings(visits: DataFrame, tastes: DataFrame) -> DataFrame:
     return (
         visiting_fans.withColumn("rank", F.row_number().over(best_first))
         .join(n_fans, "favourite")
-        .select(_place(), "subreddit", share.alias("share"))
+        .withColumns({"share": share, "page_no": F.ceil(F.col("rank") / _PAGE_SIZE)})
+        .groupBy("favourite", "page_no")
+        .agg(F.collect_list(F.struct("rank", "subreddit", "share")).alias("entries"))
+        .select(_page(), "entries")
     )
 
 
-def _place() -> Column:
-    """Name one rank in one favourite's ranking, as a single join key."""
-    return F.concat_ws(":", "rank", "favourite").alias("place")
+def _page() -> Column:
+    """Name one page of one favourite's ranking, as a single join key."""
+    return F.concat_ws(":", "page_no", "favourite").alias("page")

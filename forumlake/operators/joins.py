@@ -75,13 +75,15 @@ def lookup(
     """Join each row to the one row of `unique_rows` with its key. Both keys have the same type.
 
     If either side is within the broadcast threshold, the other one is never shuffled. Otherwise
-    both are, with hot keys salted.
+    both are, with hot keys salted. Keys under 0.1% of the rows are left to adaptive execution.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         keys_like: Where to look for hot keys, if `rows` is expensive to compute twice.
     """
-    if fits_broadcast(unique_rows) or fits_broadcast(rows):
+    if fits_broadcast(unique_rows):
+        return rows.join(F.broadcast(unique_rows), key, how)
+    if fits_broadcast(rows):
         return rows.join(narrowed_to(unique_rows, rows.select(key)), key, how)
     salting = Salting.measure(rows if keys_like is None else keys_like, key)
     joined = salting.scatter(rows).join(salting.replicate(unique_rows), salting.join_keys, how)

@@ -30,6 +30,8 @@ _BLOCK_ROWS = 50_000
 class Forest:
     """Nodes linked to their parents. Parents may be null or missing, and links may loop.
 
+    Creating a forest runs the jobs that its two questions share.
+
     Args:
         nodes: A unique string `id`, `parent`, `is_root` (then `parent` is ignored), an integer
             `weight`, and `locality`: any value that a node usually shares with its parent.

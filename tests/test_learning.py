@@ -100,6 +100,13 @@ def test_an_author_gets_all_unvisited_subreddits_if_they_are_few(spark):
     assert_rows(suggested, [("ann", "d"), ("ann", "e"), ("ann", "f"), ("bo", "f")])
 
 
+def test_an_author_who_has_been_almost_everywhere_gets_what_is_left(spark):
+    visits = {"bot": range(100), "ann": range(100), "bo": range(99, 102)}
+    rows = [comment("c", author=who, subreddit=str(n)) for who in visits for n in visits[who]]
+    suggested = recommender.suggest(comments_of(spark, *rows), 10).where("author = 'bot'")
+    assert_rows(suggested, [("bot", 1, "100"), ("bot", 2, "101")])
+
+
 def test_subreddits_are_more_alike_within_clusters_than_across(spark, data_dir, comments):
     result = jobs.cluster_subreddits(spark, data_dir).toPandas().set_index("subreddit")
     sizes = placed(comments).subreddit.value_counts()

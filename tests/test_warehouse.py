@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,7 +11,7 @@ from forumlake.operators.keys import absent_from
 from forumlake.storage import scratch
 from forumlake.storage.warehouse import MissingTableError, Warehouse
 from forumlake.tables import COMMENT, SUBMISSION
-from tests.support import assert_rows, comment, comments_of, plan_of, settings
+from tests.support import assert_rows, comment, comments_of, plan_of
 
 
 def with_ids(spark, ids):
@@ -85,9 +86,17 @@ def test_buckets_spare_the_stored_keys_a_shuffle(spark, tmp_path, no_broadcast):
 
 def test_scratch_space_lies_in_the_configured_folder_and_removes_only_itself(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
-    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        with scratch.temporary_folder(spark, "work") as folder:
-            assert_ids(scratch.materialize(with_ids(spark, "a"), f"{folder}/rows"), "a")
-            assert Path(folder).parent == tmp_path
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with scratch.temporary_folder(session, "work") as folder:
+        assert_ids(scratch.materialize(with_ids(session, "a"), f"{folder}/rows"), "a")
+        assert Path(folder).parent == tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["precious"]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.new_path(session, "work")
