@@ -11,6 +11,7 @@ from forumlake.operators.frames import union_all
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.records import KINDS, is_bad, judge
 
+# The most bad lines that a load may skip in all, and an export in each file.
 DEFAULT_BUDGET = 10_000
 
 

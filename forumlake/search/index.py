@@ -132,11 +132,15 @@ class SearchIndex:
 
 
 def _arrange(lists: DataFrame, shards: int) -> DataFrame:
-    """Lay postings out for writing. Rebalancing splits a frequent lexeme's shard over tasks."""
+    """Lay postings out for writing. Rebalancing splits a frequent lexeme's shard over tasks.
+
+    The writer insists on a sort of the single postings. Sorting the lists first makes that linear.
+    """
     shard = F.pmod(F.crc32(F.col("lexeme").cast("binary")), F.lit(shards)).cast("int")
     return (
         lists.withColumn("shard", shard)
         .hint("rebalance", "shard")
-        .sortWithinPartitions("lexeme")
+        .sortWithinPartitions("shard", "lexeme")
         .select("lexeme", F.explode("ids").alias("id"), "shard")
+        .sortWithinPartitions("shard", "lexeme")
     )

@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 ZSTD_SUFFIX = ".zst"
+# The largest zstd window that dumps are compressed with: 2 GiB.
 MAX_WINDOW_BYTES = 1 << 31
 
 _BATCH_BYTES = 4 << 20
 # zstd expands its input 32,768 times at most, so one read yields no more than 128 MiB.
 _COMPRESSED_READ_BYTES = 4 << 10
-_LARGE_ARCHIVE_BYTES = 4 << 20
-_LINES_PER_SHARE = 1_000
+_ALWAYS_SMALL_BYTES = 64 << 10
+_SPLIT_BYTES = 128 << 20
+_LINES_PER_HAND = 1_000
 
 
 class DamagedArchiveError(ValueError):
@@ -51,16 +53,28 @@ def unpack(archives: DataFrame) -> DataFrame:
     return archives.select("file_name", source).mapInArrow(_unpack_batches, LINE_SCHEMA)
 
 
-def unpack_for_parsing(archives: DataFrame, large_bytes: int = _LARGE_ARCHIVE_BYTES) -> DataFrame:
+def unpack_for_parsing(archives: DataFrame) -> DataFrame:
     """Unpack archives, and deal the lines of those with a large `size` out over the cluster.
 
-    A zstd stream can't be split, so one task has to decompress it. Parsing costs ten times as
-    much, and that needn't stay in the same task. Small archives are parsed where they are read.
+    A zstd stream can't be split, so one task has to decompress it. Parsing costs several times as
+    much, and needn't stay in that task. An archive is large if it is over half of a core's fair
+    share of the bytes; the others are parsed where they are read, without a shuffle.
     """
-    is_large = F.col("size") > large_bytes
-    share = F.floor(F.col("line_no") / _LINES_PER_SHARE)
-    dealt_out = unpack(archives.where(is_large)).repartition("file_name", share)
-    return unpack(archives.where(~is_large)).unionByName(dealt_out)
+    total, largest = archives.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    limit = max(total // cores // 2, _ALWAYS_SMALL_BYTES)
+
+    def unpack_evenly(files: DataFrame) -> DataFrame:
+        tasks = min(cores, total // _ALWAYS_SMALL_BYTES)
+        has_few_splits = total < cores * _SPLIT_BYTES
+        return unpack(files.repartition(tasks) if has_few_splits and tasks > 1 else files)
+
+    if largest <= limit:
+        return unpack_evenly(archives)
+    is_large = F.col("size") > limit
+    hand = F.floor(F.col("line_no") / _LINES_PER_HAND)
+    dealt_out = unpack_evenly(archives.where(is_large)).repartition("file_name", hand)
+    return unpack_evenly(archives.where(~is_large)).unionByName(dealt_out)
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

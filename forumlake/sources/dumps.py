@@ -85,7 +85,7 @@ class Dumps:
         sized = archives.withColumn("size", F.length("content"))
 
         def read(wanted: Column) -> DataFrame:
-            return unpack_for_parsing(use_all_cores(sized.where(wanted), "file_name"))
+            return unpack_for_parsing(sized.where(wanted))
 
         return cls(archives.select("file_name"), read)
 

@@ -50,7 +50,8 @@ def _arrivals(spark: SparkSession, path: str) -> tuple[DataFrame, Callable[[Data
     if is_table_path(path):
         return reader.schema(LINE_SCHEMA).parquet(path), Dumps.from_lines
 
-    # Only names are streamed. The files are read as in any other load, large zstd windows included.
+    # Only names are streamed, and gathering them takes no more room than the stream's own listing.
+    # The files are then read as in any other load, large zstd windows included.
     def open_files(batch: DataFrame) -> Dumps:
         names = [row.file_name for row in batch.collect()]
         return Dumps.in_folder(spark, path).where(F.col("file_name").isin(names))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forumlake.session import default_settings
-
 # No record may be dropped for being late, so state can't expire and has to live off the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,6 +15,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -34,5 +35,13 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with default_settings(self.spark, _STATE_STORE):
-            return writer.trigger(**self._trigger).start()
+        # A stream copies the session's settings as it starts, so they are needed only until then.
+        with _STARTING:
+            unset = [name for name in _STATE_STORE if self.spark.conf.get(name, None) is None]
+            try:
+                for name in unset:
+                    self.spark.conf.set(name, _STATE_STORE[name])
+                return writer.trigger(**self._trigger).start()
+            finally:
+                for name in unset:
+                    self.spark.conf.unset(name)

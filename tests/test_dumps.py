@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import tracemalloc
 
 import pyarrow as pa
@@ -88,8 +89,9 @@ def test_a_large_archive_is_unpacked_in_bounded_memory():
 
 
 def test_the_lines_of_a_large_archive_are_dealt_out_for_parsing(spark):
-    files = archive_table(spark, {"big.zst": zstd_frame(b"line\n" * 20_000), "small": b"x"})
-    lines = archives.unpack_for_parsing(files.withColumn("size", F.length("content")), 5)
+    text = "\n".join(random.Random(n).randbytes(8).hex() for n in range(20_000)).encode()
+    files = archive_table(spark, {"big.zst": zstd_frame(text), "small": b"x"})
+    lines = Dumps.from_archives(files).lines()
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = support.bag(lines.select(F.spark_partition_id()))
     assert per_task.total() == 20_001
