@@ -24,9 +24,12 @@ class Salting:
     slices: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the hot values, null included, in one pass over the key. There are under 2,000."""
-        slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    def measure(cls, rows: DataFrame, key: str, partitions: int) -> Salting:
+        """Find the values, null included, that would fill much of one of so many partitions.
+
+        That takes one pass over the key, and there are under 2,000 of them.
+        """
+        slices = partitions * _SLICES_PER_PARTITION
         hashes = rows.select(F.xxhash64(key).alias("hash"))
         hot = frequent_values(hashes, "hash", max(1 / slices, _LEAST_HOT_SHARE)).collect()
         return cls(key, [row.value for row in hot], slices)
@@ -85,6 +88,7 @@ def lookup(
         return rows.join(F.broadcast(unique_rows), key, how)
     if fits_broadcast(rows):
         return rows.join(narrowed_to(unique_rows, rows.select(key)), key, how)
-    salting = Salting.measure(rows if keys_like is None else keys_like, key)
+    partitions = shuffle_partitions(rows.sparkSession)
+    salting = Salting.measure(rows if keys_like is None else keys_like, key, partitions)
     joined = salting.scatter(rows).join(salting.replicate(unique_rows), salting.join_keys, how)
     return joined.drop(_SALT)

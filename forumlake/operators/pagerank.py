@@ -55,9 +55,10 @@ def _unit_flows(nodes: DataFrame, links: DataFrame, n_steps: int) -> DataFrame:
 
     The links are salted, partitioned and sorted once, so a step shuffles only values of nodes.
     """
-    salting = Salting.measure(links, "code")
+    partitions = partitions_for(links)
+    salting = Salting.measure(links, "code", partitions)
     keys = salting.join_keys
-    links = salting.scatter(links).repartition(partitions_for(links), *keys)
+    links = salting.scatter(links).repartition(partitions, *keys)
     links = links.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     flows = [nodes.select("code", F.lit(1.0).alias("flow"))]
