@@ -18,21 +18,40 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.blocks import in_blocks
 from forumlake.operators.joins import lookup
-from forumlake.storage.scratch import materialize
+from forumlake.storage.scratch import materialize, materialize_measured
 
 _BLOCK_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
-    """Return `(node, component, size)` for each end of the undirected string edges `(a, b)`.
+    """Return `(node, component, size)` for each end of the undirected edges `(a, b)`.
 
     A component is named after its least node.
     """
-    edges = materialize(edges)
+    members = component_leaders(edges, block_edges)
+    components = members.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(members, components, "leader").drop("leader")
+
+
+def component_leaders(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> DataFrame:
+    """Return `(node, leader)`, where the leader is one node that stands for the whole component.
+
+    Nodes are strings, bytes or integers, and not null.
+    """
     levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
-        levels.append(materialize(_pick_leaders(edges, len(levels), block_edges)))
-        edges = materialize(_contract(edges, levels[-1]))
+    while True:
+        edges = materialize(edges)
+        # The fuller the blocks, the more a pass contracts.
+        full_blocks = edges.coalesce(edges.count() // block_edges + 1)
+        picked, found = materialize_measured(
+            _pick_leaders(full_blocks, len(levels), block_edges), torn=F.bool_or("torn")
+        )
+        levels.append(picked.drop("torn"))
+        if not found["torn"]:
+            break
+        edges = _contract(edges, levels[-1])
 
     members = levels.pop()
     for level in reversed(levels):
@@ -40,18 +59,19 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
         members = materialize(
             led_on.select("node", F.coalesce("final_leader", "leader").alias("leader"))
         )
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(members, components, "leader").drop("leader")
+    return members
 
 
 def _pick_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """Return `(node, leader, torn)`. A node is torn if its blocks proposed different leaders."""
+    kind = edges.schema["a"].dataType.simpleString()
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     candidates = hashed.mapInArrow(
-        partial(_block_leaders, block_edges=block_edges), "node string, leader string, hash long"
+        partial(_block_leaders, block_edges=block_edges), f"node {kind}, leader {kind}, hash long"
+    )
+    return candidates.groupBy("node").agg(
+        F.min_by("leader", "hash").alias("leader"), (F.min("hash") < F.max("hash")).alias("torn")
     )
-    return candidates.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -74,13 +94,13 @@ def _block_leaders(batches: Iterable[pa.RecordBatch], block_edges: int) -> Itera
 
         by_hash = np.argsort(hashes)
         nodes = ends.dictionary.take(by_hash)
-        least = _least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
+        least = least_connected(*np.split(np.argsort(by_hash)[codes], 2), len(nodes))
         yield pa.record_batch(
             {"node": nodes, "leader": nodes.take(least), "hash": hashes[by_hash][least]}
         )
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """Give each numbered node the least number that the edges connect it to."""
     least = np.arange(n_nodes)
     while (apart := least[a] != least[b]).any():
