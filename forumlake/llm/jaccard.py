@@ -108,6 +108,7 @@ def _verdicts(
             n_shingles=F.zeroifnull(F.sum("n_shingles")),
         )
         classes = copy_classes(profiles.where(F.col("n_shingles") > 0), "entries")
+        classes = materialize(classes, f"{folder}/classes")
         n_tasks = found["n_shingles"] // task_shingles + 1
         shared = shared_signatures(docs, partial(_sign, scheme, width), n_tasks, f"{folder}/shared")
         holders = materialize(_rarest_signatures(shared, classes), f"{folder}/holders")

@@ -14,8 +14,11 @@ from forumlake.llm.boilerplate import remove_boilerplate
 from forumlake.llm.bpe import Tokenizer
 from forumlake.llm.jaccard import jaccard_components
 from forumlake.llm.mixing import mix, with_topics
+from forumlake.llm.personal_data import KINDS, sanitise
+from forumlake.llm.quality_classifier import QualityClassifier
 from forumlake.llm.quality_rules import LikelihoodRatio, judge_quality
 from forumlake.llm.staging import prefiltered
+from forumlake.llm.toxicity import ToxicityClassifier
 from forumlake.operators.frames import use_all_cores
 from forumlake.operators.joins import lookup
 
@@ -84,6 +87,53 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's entities by kind, and list its spans as `kind:start:end`.
+
+    `base_sha256` digests the list of the entities alone. `spans` also has the disclosing terms.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        chosen = F.filter("spans", lambda span: span["kind"].isin(*kinds))
+        return F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _sha256_of_list(of_kinds(*KINDS)).alias("base_sha256"),
+        F.array_join(of_kinds(*KINDS, "term"), ",").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and call a document good from a score of 0.3."""
+    docs, held_out = _documents(spark, data_dir), _fold(5) == 0
+    model = QualityClassifier.fit(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and call a document toxic from a score of 0.7."""
+    docs, held_out = _documents(spark, data_dir), _fold(3) == 1
+    model = ToxicityClassifier.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), 0.7)
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    """A document without an id can't have been learned from, so it counts as held out."""
+    unseen = F.coalesce(held_out, F.lit(True))
+    scored = docs.select("doc_id", unseen.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 

@@ -40,12 +40,11 @@ def copy_classes(profiles: DataFrame, *features: str) -> DataFrame:
 
     `key` is a 64-bit stand-in for the digest. Two classes with one key only become candidates.
     """
-    classes = profiles.groupBy("digest", "key", *features).agg(
+    return profiles.groupBy("digest", "key", *features).agg(
         F.min("row_key").alias("row_key"),
         F.max("n_bytes").alias("n_bytes"),
         F.count("*").alias("copies"),
     )
-    return materialize(classes)
 
 
 def linked_groups(
@@ -57,7 +56,7 @@ def linked_groups(
     class and in the classes that `verify` links it to.
 
     Args:
-        classes: The result of `copy_classes`. Its columns and `text` are given to `verify`.
+        classes: The stored result of `copy_classes`. Its columns and `text` are given to `verify`.
         holders: Stored rows `(key, bucket, hub)`. A hub is a key that its whole bucket agrees on.
     """
     seats = materialize(_seats(classes, holders, block_classes).join(classes, "key"))
