@@ -60,15 +60,21 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def token_hashes(texts: pa.Array, classes: bytes) -> Iterator[np.ndarray]:
-    """Yield the 64-bit hashes of each text's tokens, with A-Z in lower case. Null has none."""
+def token_hashes(
+    texts: pa.Array, classes: bytes, stem_bytes: int | None = None
+) -> Iterator[np.ndarray]:
+    """Yield the 64-bit hashes of each text's tokens, with A-Z in lower case. Null has none.
+
+    Args:
+        stem_bytes: Hash only so many bytes of each token, as a stemmer for any language.
+    """
     for part in slices(texts, _SLICE_BYTES):
         encoded = part.cast(pa.large_binary()).fill_null(b"").to_pylist()
         data = b" ".join([b"", *encoded, b" " * 8]).lower()
         kinds = np.frombuffer(data.translate(classes), np.uint8)
         starts, lengths = runs(kinds)
         is_token = kinds[starts] > 0
-        starts, lengths = starts[is_token], lengths[is_token]
+        starts, lengths = starts[is_token], lengths[is_token].clip(max=stem_bytes)
         text_ends = np.cumsum([len(text) + 1 for text in encoded])
         yield from np.split(_hash_spans(data, starts, lengths), starts.searchsorted(text_ends[:-1]))
 

@@ -1,7 +1,7 @@
 """A toxicity classifier that doesn't take the mere mention of a group of people for abuse.
 
-It is logistic regression on which words a text holds, trained with counterfactual logit pairing
-(Garg et al., AIES 2019). The identity terms of each labelled text are swapped for others of their
+It is logistic regression on which words and stems a text holds, trained with counterfactual logit
+pairing (Garg et al., AIES 2019). The identity terms of each labelled text are swapped for others of their
 kind, and the squared change of the logit is added to the loss.
 """
 
@@ -34,8 +34,9 @@ IDENTITY_TERMS = (
 
 # The G statistic that a word unrelated to the label exceeds one time in two hundred.
 _SIGNIFICANT = 7.88
+_STEM_BYTES = 4
 _MOST_WORDS = 1 << 20
-_TRAINER = Ftrl(alpha=3.0, beta=1.0, l1=0.5, l2=0.0, epochs=3, passes=8)
+_TRAINER = Ftrl(alpha=10.0, beta=1.0, l1=1.5, l2=0.0, epochs=3, passes=4)
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,8 @@ class ToxicityClassifier:
         `labels` has `doc_id` and `label`, where 1 is toxic. Null ids and labels are ignored, and a
         repeated text counts once with its mean label. Without any example, every score is 0.5.
 
-        The features are the identity terms and the words that are significantly more common in toxic
-        texts. So no amount of harmless text can drown an insult.
+        The features are the identity terms and the words and stems that are significantly more
+        common in toxic texts. They aren't divided by length, so a long text doesn't dilute an insult.
 
         Args:
             identity_terms: Groups of single words that should be interchangeable.
@@ -81,11 +82,15 @@ class ToxicityClassifier:
 
 
 def _word_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    return map(hashing.distinct, hashing.token_hashes(texts, hashing.DROP_PUNCTUATION))
+    """Yield each text's different words, and apart from them their stems, which cover inflection."""
+    words = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION)
+    stems = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION, _STEM_BYTES)
+    for whole, cut in zip(words, stems, strict=True):
+        yield hashing.distinct(np.concatenate([whole, ~cut]))
 
 
 def _identity_hashes(group: Sequence[str]) -> np.ndarray:
-    hashes = list(_word_sets(pa.array(group, pa.string())))
+    hashes = list(hashing.token_hashes(pa.array(group, pa.string()), hashing.DROP_PUNCTUATION))
     if {len(words) for words in hashes} != {1}:
         raise ValueError(f"Identity terms must be single words: {group}")
     return np.concatenate(hashes)
