@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.columns import WORD, carry, computed_once, matches, release, text_or_empty
+from forumlake.llm.columns import carry, computed_once, release, split_words, text_or_empty
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize, materialize_measured
 
@@ -33,7 +33,7 @@ def with_topics(docs: DataFrame) -> DataFrame:
     The topic tells on which sides of two random hyperplanes the bag of the text's longer words
     lies, so texts with a similar vocabulary tend to share it. Without such words it is 0.
     """
-    rows = computed_once(carry(docs, text=text_or_empty()), words=matches("text", WORD))
+    rows = computed_once(carry(docs, text=text_or_empty()), words=split_words("text"))
     longer = F.filter("words", lambda word: F.octet_length(word) >= _SHORTEST_TOPIC_WORD)
     rows = computed_once(rows, hashes=F.transform(longer, lambda word: F.hash(word)))
 
