@@ -40,7 +40,8 @@ def suggest(comments: DataFrame, k: int, min_subreddits: int = 3) -> DataFrame:
     rankings = materialize(_rankings(visits, tastes))
 
     n_pages = F.ceil(F.col("depth") / _PAGE_SIZE)
-    pages_to_read = (
+    # Written out, because the join goes by its size, and estimates ignore explosions.
+    pages_to_read = materialize(
         tastes.where(F.col("n_visited") >= min_subreddits)
         .withColumns({"depth": F.col("n_visited") + k, "favourite": F.explode("favourites")})
         .withColumn("page_no", F.explode(F.sequence(F.lit(1), n_pages)))

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import has_subreddit
-from forumlake.learning.vectors import shared_vocabulary, sparse_vectors, word_counts
+from forumlake.learning.vectors import hashed_bags, sparse_vectors, word_counts
 from forumlake.operators.joins import lookup
 from forumlake.session import map_concurrently
 from forumlake.storage.scratch import materialize_measured
 
-_VOCABULARY_SIZE = 20_000
 _RUNS = 3
 
 
@@ -23,8 +22,9 @@ def cluster_subreddits(
 ) -> DataFrame:
     """Return `(subreddit, n_comments, cluster)` for subreddits with at least `min_comments`.
 
-    This is k-means by the cosine of TF-IDF vectors, so a subreddit's size doesn't matter. One that
-    has no telling word goes to cluster 0.
+    This is k-means by the cosine of TF-IDF vectors, so a subreddit's size doesn't matter. All words
+    are hashed into the vectors, with random signs so that collisions cancel out on average. A
+    subreddit whose vector is zero is equally far from every cluster, and goes to cluster 0.
     """
     placed = comments.where(has_subreddit())
     subreddits, size = materialize_measured(
@@ -35,10 +35,10 @@ def cluster_subreddits(
     )
     counts = word_counts(placed, F.col("subreddit"), stop_words)
     counts = lookup(counts, subreddits, "group", "left_semi")
-    weight = F.col("n") * F.log(size["n"] / F.col("n_groups"))
-    entries = lookup(counts, shared_vocabulary(counts, _VOCABULARY_SIZE), "word")
-    entries = entries.withColumn("value", weight).where(weight > 0)
-    clusters = _cluster(sparse_vectors(entries, _VOCABULARY_SIZE), k, seed)
+    usage = counts.groupBy("word").agg(F.count("*").alias("n_groups"))
+    sign = F.when(F.xxhash64("word") < 0, -1).otherwise(1)
+    weight = sign * F.col("n") * F.log(size["n"] / F.col("n_groups"))
+    clusters = _cluster(sparse_vectors(hashed_bags(lookup(counts, usage, "word"), weight)), k, seed)
     return subreddits.join(clusters, "group", "left").select(
         F.col("group").alias("subreddit"),
         "n_comments",

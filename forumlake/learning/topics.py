@@ -1,25 +1,35 @@
-"""Learn what comments are about, with latent Dirichlet allocation."""
+"""Learn what comments are about, with a topic model fitted by expectation-maximisation.
+
+The model is latent Dirichlet allocation, with point estimates (Asuncion et al., UAI 2009). Every
+word is hashed into a fixed number of buckets, and every pass reads every document, so neither the
+model's size nor the method depends on the size of the corpus.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.times import known_time, month_label, month_number
-from forumlake.learning.vectors import shared_vocabulary, sparse_vectors, word_counts
-from forumlake.operators.frames import few_partitions, use_all_cores
-from forumlake.operators.joins import lookup
+from forumlake.learning.vectors import WORD_BUCKETS, hashed_bags, word_bucket, word_counts
+from forumlake.operators.frames import partitions_for
+from forumlake.operators.ranking import top_per_group
+from forumlake.storage.scratch import materialize
 
-_VOCABULARY_SIZE = 10_000
 _LEADING_WORDS = 10
-_UPDATES = 20
-_FEWEST_DOCUMENTS_PER_UPDATE = 2_000
-_RESULT_SCHEMA = "topic int, top_words string, subreddit string, month string, share double"
+_PASSES = 12
+_MIXTURE_STEPS = 6
+# Topics start about a tenth apart, so that the corpus and not the draw tells them apart.
+_START_EVENNESS = 100.0
+_DOCUMENTS_AT_ONCE = 512
+# What the priors add to each topic of a document, and to each bucket of a topic.
+_TOPIC_PRIOR = 0.05
+_BUCKET_PRIOR = 1e-4
 
 
 def topic_shares(
@@ -29,55 +39,111 @@ def topic_shares(
 
     One comment is too short to show which words belong together, so a document is all that a
     thread gained in one subreddit and month. Shares are of words, and add up to 1 for a subreddit
-    and month. Comments without a time have the month `unknown`.
+    and month that has any. Comments without a time have the month `unknown`.
     """
     dated = comments.withColumn("month_no", month_number(known_time()))
     document = F.xxhash64(F.to_json(F.struct("subreddit", "month_no", "submission_id")))
     counts = word_counts(dated, document, stop_words)
-    vocabulary = shared_vocabulary(counts, _VOCABULARY_SIZE)
-    words = [row.word for row in sorted(vocabulary.select("index", "word").collect())]
-    if not words:
-        return comments.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-
-    entries = lookup(counts, vocabulary, "word").withColumnRenamed("n", "value")
-    documents = sparse_vectors(entries, len(words))
-    model = _fit(documents, k, seed)
-    mixtures = model.transform(use_all_cores(documents, "group"))
     places = dated.select(document.alias("group"), "subreddit", "month_no").distinct()
-    return _shares(mixtures, places).select(
-        "topic",
-        F.get(F.lit(_leading_words(model, words)), "topic").alias("top_words"),
-        "subreddit",
-        F.coalesce(month_label(F.col("month_no")), F.lit("unknown")).alias("month"),
-        "share",
+    bags = hashed_bags(counts.repartition(partitions_for(counts), "group"), F.col("n"))
+    documents = materialize(bags.join(places, "group"))
+
+    uses = np.random.default_rng(seed).gamma(_START_EVENNESS, size=(WORD_BUCKETS, k))
+    for _ in range(_PASSES):
+        uses = _expected_uses(documents, uses)
+    # There is one row of leading words for each of the k topics.
+    described = _shares(documents, uses).join(F.broadcast(_leading_words(counts, uses)), "topic")
+    month = F.coalesce(month_label(F.col("month_no")), F.lit("unknown")).alias("month")
+    return described.select("topic", "top_words", "subreddit", month, "share")
+
+
+def _topics(uses: np.ndarray) -> np.ndarray:
+    """Turn each topic's uses of the buckets into its distribution over them."""
+    smoothed = uses + _BUCKET_PRIOR
+    return (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+
+
+def _expected_uses(documents: DataFrame, uses: np.ndarray) -> np.ndarray:
+    """Share out every use of a word among the topics, and add them up by bucket and topic."""
+    names = [f"topic_{n}" for n in range(uses.shape[1])]
+    schema = ", ".join(["bucket long", *(f"{name} double" for name in names)])
+    totals = (
+        documents.select("indices", "values")
+        .mapInArrow(partial(_count_uses, _topics(uses), names), schema)
+        .groupBy("bucket")
+        .sum(*names)
+        .toArrow()
     )
+    expected = np.zeros_like(uses)
+    expected[totals["bucket"].to_numpy()] = np.transpose(totals.columns[1:])
+    return expected
 
 
-def _fit(documents: DataFrame, k: int, seed: int) -> LDAModel:
-    """Train online: the updates make one pass over a large corpus, and more over a small one."""
-    rate = min(max(_FEWEST_DOCUMENTS_PER_UPDATE / documents.count(), 1 / _UPDATES), 1.0)
-    lda = LDA(k=k, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    return lda.fit(few_partitions(use_all_cores(documents, "group")))
+def _count_uses(
+    topics: np.ndarray, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(topics.T.shape)
+    for _, buckets, parts, _ in _shared_out(topics, batches):
+        for of_topic, part in zip(uses, parts.astype(np.float64), strict=True):
+            np.add.at(of_topic, buckets, part)
+    used = np.flatnonzero(uses.any(axis=0))
+    yield pa.record_batch([used, *uses[:, used]], ["bucket", *names])
 
 
-def _leading_words(model: LDAModel, words: Sequence[str]) -> list[str]:
-    """Describe each topic by words that are frequent in it and less so in the other topics."""
-    weights = model.topicsMatrix().toArray().T
-    in_topic = weights / weights.sum(axis=1, keepdims=True)
-    overall = weights.sum(axis=0) / weights.sum()
-    leading = np.argsort(-in_topic * np.log(in_topic / overall))[:, :_LEADING_WORDS]
-    return [" ".join(words[index] for index in topic) for topic in leading]
+def _shared_out(
+    topics: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield documents, their entries' buckets, and each topic's part of each entry and document."""
+    for batch in batches:
+        for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+            documents = batch.slice(first, _DOCUMENTS_AT_ONCE)
+            lengths = documents["indices"].value_lengths().to_numpy()
+            buckets = documents["indices"].flatten().to_numpy()
+            counts = documents["values"].flatten().to_numpy().astype(np.float32)
+            likelihoods = topics[buckets].T.copy()
+            mixtures = np.ones((topics.shape[1], len(documents)), np.float32)
+            for _ in range(_MIXTURE_STEPS):
+                parts = likelihoods * np.repeat(mixtures + _TOPIC_PRIOR, lengths, axis=1)
+                parts *= counts / parts.sum(axis=0)
+                mixtures = np.add.reduceat(parts, np.cumsum(lengths) - lengths, axis=1)
+            yield documents, buckets, parts, mixtures
 
 
-def _shares(mixtures: DataFrame, places: DataFrame) -> DataFrame:
-    n_words = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda a, b: a + b)
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
+def _shares(documents: DataFrame, uses: np.ndarray) -> DataFrame:
+    topics = _topics(uses)
+
+    def with_mixtures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, _, _, mixtures in _shared_out(topics, batches):
+            places = some.select(["subreddit", "month_no"])
+            yield places.append_column("mixture", pa.array(mixtures.T.tolist()))
+
     totals = (
-        mixtures.select("group", n_words.alias("n_words"), "topicDistribution")
-        .join(places, "group")
-        .select("subreddit", "month_no", "n_words", mixture)
+        documents.mapInArrow(with_mixtures, "subreddit string, month_no int, mixture array<double>")
+        .select("subreddit", "month_no", F.posexplode("mixture").alias("topic", "n_words"))
         .groupBy("subreddit", "month_no", "topic")
-        .agg(F.sum(F.col("n_words") * F.col("part")).alias("n_words"))
+        .agg(F.sum("n_words").alias("n_words"))
     )
     in_all_topics = F.sum("n_words").over(Window.partitionBy("subreddit", "month_no"))
     return totals.withColumn("share", F.col("n_words") / in_all_topics)
+
+
+def _leading_words(counts: DataFrame, uses: np.ndarray) -> DataFrame:
+    """Describe each topic by words that are frequent in it and less so in the other topics.
+
+    A word's uses are split among the topics like those of its bucket.
+    """
+    used = np.flatnonzero(uses.any(axis=1))
+    lifts = _topics(uses)[used] * uses.sum() / uses[used].sum(axis=1, keepdims=True)
+    merits = pa.array(list(lifts * np.log(lifts)), pa.list_(pa.float64()))
+    # One row per bucket at most, so its size is fixed.
+    by_bucket = counts.sparkSession.createDataFrame(pa.table({"bucket": used, "merits": merits}))
+    rated = (
+        counts.groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .join(F.broadcast(by_bucket), word_bucket() == F.col("bucket"))
+        .select("word", "n", F.posexplode("merits").alias("topic", "merit"))
+    )
+    best_first = [(F.col("n") * F.col("merit")).desc(), F.desc("n"), "word"]
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    leading = top_per_group(rated, "topic", best_first, _LEADING_WORDS)
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -1,11 +1,11 @@
-"""Bags of words as MLlib vectors, built without leaving the JVM."""
+"""Bags of words of a fixed width. Every word counts, and no vocabulary is ever gathered."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import lexemes
@@ -13,6 +13,8 @@ from forumlake.operators.frames import use_all_cores
 from forumlake.storage.scratch import intermediate_path, materialize
 from forumlake.tables import struct_of
 
+WORD_BUCKETS = 1 << 16
+
 
 def word_counts(comments: DataFrame, group: Column, stop_words: Collection[str]) -> DataFrame:
     """Return `(group, word, n)`: how many of each group's comments use each word."""
@@ -25,31 +27,30 @@ def word_counts(comments: DataFrame, group: Column, stop_words: Collection[str])
     )
 
 
-def shared_vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """Return `(word, n_groups, index)` for the `size` words that most groups use."""
-    widest_first = [F.desc("n_groups"), "word"]
-    usage = counts.groupBy("word").agg(F.count("*").alias("n_groups"))
-    # The window follows the limit, so it numbers no more than `size` rows.
-    index = F.row_number().over(Window.orderBy(*widest_first)) - 1
-    return materialize(usage.orderBy(*widest_first).limit(size).withColumn("index", index))
+def word_bucket() -> Column:
+    return F.pmod(F.hash("word"), F.lit(WORD_BUCKETS))
+
 
+def hashed_bags(entries: DataFrame, value: Column) -> DataFrame:
+    """Sum a value of `(group, word)` rows by bucket into `(group, indices, values)`, without zeros."""
+    sums = entries.groupBy("group", word_bucket().alias("index")).agg(
+        F.sum(value).cast("double").alias("value")
+    )
+    bag = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("bag")
+    bags = sums.where(F.col("value") != 0).groupBy("group").agg(bag)
+    return bags.select("group", "bag.index", "bag.value").toDF("group", "indices", "values")
 
-def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
-    """Gather `(group, index, value)` into `(group, features)`. A group has `size` entries at most.
+
+def sparse_vectors(bags: DataFrame) -> DataFrame:
+    """Turn hashed bags into `(group, features)`, without leaving the JVM.
 
     The vectors are written in MLlib's Parquet layout and read back as its vector type.
     """
-    grouped = entries.groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries")
-    )
     layout = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").cast("array<double>").alias("values"),
+        F.lit(0).cast("byte").alias("type"), F.lit(WORD_BUCKETS).alias("size"), "indices", "values"
     )
-    spark = entries.sparkSession
+    spark = bags.sparkSession
     path = intermediate_path(spark)
-    grouped.select("group", layout.alias("features")).write.parquet(path)
-    schema = struct_of({"group": entries.schema["group"].dataType, "features": VectorUDT()})
+    bags.select("group", layout.alias("features")).write.parquet(path)
+    schema = struct_of({"group": bags.schema["group"].dataType, "features": VectorUDT()})
     return spark.read.schema(schema).parquet(path)

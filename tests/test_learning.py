@@ -159,3 +159,31 @@ def test_topics_recover_two_separate_vocabularies(spark):
     assert len(leading) == 6
     for row in leading.itertuples():
         assert sorted(row.top_words.split()) == vocabularies[row.subreddit]
+
+
+@pytest.fixture(scope="module")
+def rare_word_comments(spark):
+    """Eight subreddits share 21,000 words. Only words of four, the rarest, tell two themes apart."""
+    shared = " ".join(f"w{n}" for n in range(21_000))
+    rows = []
+    for theme in ("cat", "car"):
+        own = " ".join(f"{theme}{n}" for n in range(300))
+        for name in (f"{theme}s{n}" for n in range(4)):
+            rows += [comment(name, subreddit=name, text=shared)]
+            rows += [comment(f"{name}!", subreddit=name, text=own, created_utc=0)]
+    return comments_of(spark, *rows)
+
+
+def test_the_rarest_words_count_for_clusters(rare_word_comments):
+    found = themes.cluster_subreddits(rare_word_comments, [], 2, 1).collect()
+    assert len({(row.subreddit[:3], row.cluster) for row in found}) == 2
+    assert {row.cluster for row in found} == {0, 1}
+
+
+def test_the_rarest_words_count_for_topics(rare_word_comments):
+    found = topics.topic_shares(rare_word_comments, [], 8).toPandas()
+    assert found.groupby(["subreddit", "month"]).ngroups == 16
+    undated = found[found.month == "unknown"].sort_values("share").groupby("subreddit").last()
+    assert undated.share.min() > 0.9
+    assert len(set(zip(undated.index.str[:3], undated.topic, strict=True))) == 2
+    assert undated.topic.nunique() == 2
