@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.analytics.counts import most_frequent
 from forumlake.functions.posts import has_subreddit
 from forumlake.functions.text import words
-from forumlake.operators.frames import few_partitions, use_all_cores
+from forumlake.operators.frames import merge_group, use_all_cores
 
 _HASHED_WORDS = 1 << 16
 
@@ -27,16 +28,22 @@ def busiest_subreddits(comments: DataFrame, k: int) -> list[str]:
 def train(comments: DataFrame, classes: Sequence[str]) -> PipelineModel:
     """Fit complement naive Bayes, which copes with one dominant class, to the words in use.
 
-    That takes one pass and no shuffle of the text, and hashing keeps the model's size fixed.
+    That takes one pass and no shuffle of the text, and hashing keeps the model's size fixed. The
+    model depends only on each class's word totals, so it is fitted to partial sums of them.
     """
     label = F.array_position(F.lit(list(classes)), F.col("subreddit")) - 1
     examples = _with_words(comments.where(F.col("subreddit").isin(*classes)))
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes)),
-    ]
-    return Pipeline(stages=stages).fit(few_partitions(examples).withColumn("label", label))
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+    )
+    sums = (
+        hasher.transform(examples)
+        .select(label.alias("label"), merge_group(comments).alias("group"), "features")
+        .groupBy("label", "group")
+        .agg(Summarizer.sum(F.col("features")).alias("features"))
+    )
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
+    return PipelineModel([hasher, NaiveBayes(modelType="complement").fit(sums), namer])
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:

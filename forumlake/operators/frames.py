@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BYTES_PER_CORE = 4 << 20
 _FEWEST_PARTITION_BYTES = 256 << 10
 _MOST_PARTITION_BYTES = 32 << 20
-_SKETCHES_PER_CORE = 4
+_BYTES_PER_SPLIT = 64 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +55,14 @@ def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = _BYTES_PER_CO
     return rows.repartition(partitions, key)
 
 
-def few_partitions(rows: DataFrame) -> DataFrame:
-    """Tie the number of partial sketches that one task merges to the cluster, not to the data."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism * _SKETCHES_PER_CORE)
+def merge_groups(rows: DataFrame) -> int:
+    """Count the groups in which to merge the tasks' summaries, before one task merges the groups'.
+
+    That is about the root of the number of tasks, so both levels stay small.
+    """
+    return math.isqrt(min(estimated_bytes(rows) // _BYTES_PER_SPLIT, 1 << 24)) + 1
+
+
+def merge_group(rows: DataFrame) -> Column:
+    """Return the one of those groups that a row's task belongs to."""
+    return F.spark_partition_id() % merge_groups(rows)

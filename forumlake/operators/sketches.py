@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import few_partitions
+from forumlake.operators.frames import merge_group, merge_groups
 
 _COUNTERS_PER_VALUE = 8
 _DISTINCT_SKETCH_BITS = 14
@@ -20,13 +20,19 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     No count is off by more than half that share of the rows.
     """
     most = math.ceil(2 / share)
-    values = rows.select(F.col(column).alias("value")).dropna()
-    summary = few_partitions(values).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"approx_top_k(value, {most}, {most * _COUNTERS_PER_VALUE})").alias("top"),
+    counters = most * _COUNTERS_PER_VALUE
+    summary = _summary(
+        rows,
+        column,
+        n_rows=(F.count("*"), F.sum("n_rows")),
+        sketch=(
+            F.expr(f"approx_top_k_accumulate(value, {counters})"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})"),
+        ),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {most})")
     return (
-        summary.select("n_rows", F.inline("top").alias("value", "n"))
+        summary.select("n_rows", F.inline(top).alias("value", "n"))
         .where(F.col("n") > F.col("n_rows") * share)
         .select("value", "n")
     )
@@ -48,13 +54,29 @@ def histogram_bounds(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     The outer bounds are exact. The others occur in the column, within about 0.02% of their rank.
     A column without values has no bounds.
     """
-    values = rows.select(F.col(column).alias("value")).dropna()
-    summary = few_partitions(values).agg(
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-        F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    summary = _summary(
+        rows,
+        column,
+        least=(F.min("value"), F.min("least")),
+        greatest=(F.max("value"), F.max("greatest")),
+        sketch=(
+            F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
+        ),
     )
     ranks = F.expr(f"array({', '.join(f'{n / buckets}d' for n in range(1, buckets))})")
     inner = F.kll_sketch_get_quantile_bigint("sketch", ranks.cast("array<double>"))
     bounds = F.concat(F.array("least"), inner, F.array("greatest"))
     return summary.dropna(subset="least").select(F.posexplode(bounds).alias("bound_no", "bound"))
+
+
+def _summary(rows: DataFrame, column: str, **measures: tuple[Column, Column]) -> DataFrame:
+    """Reduce a column's non-null values to one row, in two levels if there are many tasks.
+
+    Each measure is an aggregate of `value`, and one that merges such results.
+    """
+    first, second = ([pair[n].alias(name) for name, pair in measures.items()] for n in (0, 1))
+    values = rows.select(F.col(column).alias("value")).dropna()
+    if merge_groups(rows) == 1:
+        return values.agg(*first)
+    return values.withColumn("group", merge_group(rows)).groupBy("group").agg(*first).agg(*second)

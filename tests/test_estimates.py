@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from forumlake.analytics import estimates
+from forumlake.operators import frames
 from forumlake.plans.estimates import jobs
 from forumlake.sources.snapshot import Snapshot
 from tests.support import DAY, NEW_YEAR, assert_rows, comment, comments_of
@@ -81,6 +82,12 @@ def test_stored_sketches_take_more_comments_and_answer_ranges(spark, comments, f
     assert_rows(estimates.reach_between(warehouse, "1999-01", "1999-12"), [(0, 0)])
 
 
+@pytest.fixture(params=[1 << 40, 1 << 10], ids=["one level", "two levels"])
+def merge_levels(request, monkeypatch):
+    monkeypatch.setattr(frames, "_BYTES_PER_SPLIT", request.param)
+
+
+@pytest.mark.usefixtures("merge_levels")
 def test_histogram_bounds_occur_and_lie_within_a_thousandth_of_their_rank(spark, comments, folder):
     result = jobs.approx_column_histograms(spark, folder).toPandas().sort_values("bound_no")
     for name in ("score", "created_utc"):
@@ -94,6 +101,7 @@ def test_histogram_bounds_occur_and_lie_within_a_thousandth_of_their_rank(spark,
         assert (np.searchsorted(values, bounds, "right") >= targets - slack).all()
 
 
+@pytest.mark.usefixtures("merge_levels")
 def test_common_values_include_the_hot_ones_and_no_rare_one(spark, comments, folder):
     result = jobs.approx_common_values(spark, folder).collect()
     for name in ("subreddit", "author"):
