@@ -33,8 +33,10 @@ def coerce_epoch(token: Column) -> Column:
     Null and the empty string mean an unknown time and give 0. Text that is no number, or a number
     beyond 64 bits, gives null.
     """
+    # Digits beyond the nineteenth can't reach the whole seconds, except by being rounded up.
+    shortened = F.regexp_replace(token, r"(\.0*+\d{19})\d+", "$1")
     scientific = F.when(F.abs(token.try_cast("double")) < 1, 0).otherwise(
-        token.try_cast("decimal(38,19)").try_cast("long")
+        shortened.try_cast("decimal(38,19)").try_cast("long")
     )
     return (
         F.when(token.isNull() | (token == ""), 0)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import MapType, StructType
 
-from forumlake.tables import BOOLEAN, STRING, struct_of
+from forumlake.tables import STRING, struct_of
 
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -16,6 +18,9 @@ _OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Drawn anew in each run, so that no line can hold it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def with_object(
@@ -24,16 +29,29 @@ def with_object(
     """Add the column `name`: the parsed object, or null if the text doesn't fit `schema`.
 
     `from_json` stops at the end of the first value and would silently drop whatever follows, such
-    as a second record after a lost line end. So the text is parsed inside an envelope, which is
-    complete only if the text is one value and nothing more.
+    as a second record after a lost line end. So the text is parsed as the first entry of a map. The
+    map and its second entry are named by a seal, and both are found only if the text is one value.
     """
-    envelope = struct_of({"_values": ArrayType(schema), "_complete": BOOLEAN, "_corrupt": STRING})
-    wrapped = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
-    is_sound = F.col("_corrupt").isNull() & F.col("_complete") & (F.size("_values") == 1)
+    envelope = struct_of({_SEAL: MapType(STRING, schema), "_corrupt": STRING})
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    is_sound = F.isnull("_corrupt") & (F.get(F.map_keys(_SEAL), 1) == _SEAL)
 
     # Filters can't be pushed through a generator, so none of them parses the text a second time.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _OPTIONS))))
-    return parsed.select(*rows.columns, F.when(is_sound, F.get("_values", 0)).alias(name))
+    return parsed.select(*rows.columns, F.when(is_sound, F.get(F.map_values(_SEAL), 0)).alias(name))
+
+
+def as_spelled(sound_object: Column, keys: list[str]) -> Column:
+    """Return a struct of some keys' values as text, with every number spelled as in the object.
+
+    `from_json` alone would read `1.10` as `1.1`. Here each number is first made a sealed string,
+    which takes several passes over the text.
+    """
+    schema = struct_of(dict.fromkeys(keys, STRING))
+    sealed = F.regexp_replace(sound_object, _UP_TO_NUMBER, f'$1"{_SEAL}$2"')
+    values = F.to_json(F.from_json(sealed, schema, _OPTIONS))
+    unsealed = F.regexp_replace(values, rf'\\"{_SEAL}([^\\]+)\\"|{_SEAL}', "$1")
+    return F.from_json(unsealed, schema, _OPTIONS)
 
 
 def explode_keys(rows: DataFrame, text: Column) -> DataFrame:

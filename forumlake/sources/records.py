@@ -9,11 +9,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType
 
 from forumlake.functions.cleaning import coerce_epoch, strip_nul, strip_type_prefix
 from forumlake.sources.dumps import COMMENT_PREFIX, DUMP_ORDER, SUBMISSION_PREFIX, Dumps, has_prefix
-from forumlake.sources.json_lines import with_object
+from forumlake.sources.json_lines import as_spelled, with_object
 from forumlake.tables import BOOLEAN, COMMENT, DOUBLE, LONG, STRING, SUBMISSION, Table, struct_of
 
 # What becomes of a line. It is bad for the first of the three reasons that applies.
@@ -38,8 +38,11 @@ TYPED_ID = FieldType(STRING, "", lambda value: strip_type_prefix(strip_nul(value
 INTEGER = FieldType(LONG, 0)
 NUMBER = FieldType(DOUBLE, 0.0)
 FLAG = FieldType(BOOLEAN, False)
-# Times come as integers, fractions or strings. A variant keeps every digit of any of them.
-TIME = FieldType(VariantType(), "0", coerce_epoch)
+# Times come as integers, fractions or strings.
+TIME = FieldType(STRING, "0", coerce_epoch)
+
+# What Spark's parser may leave of a value that it respelled: a double, -0, or a list or object.
+_RESPELLED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|0|"?-?Infinity"?|[\[{]\D*+\d(?s:.*)[]}])\z'
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,6 +63,10 @@ class RecordKind:
     def json_schema(self) -> StructType:
         return struct_of({key: field_type.json_type for key, field_type in self.fields.items()})
 
+    @property
+    def string_keys(self) -> list[str]:
+        return [key for key, field_type in self.fields.items() if field_type.json_type == STRING]
+
     @property
     def time_keys(self) -> list[str]:
         return [key for key, field_type in self.fields.items() if field_type is TIME]
@@ -70,6 +77,28 @@ class RecordKind:
 
     # These take thousands of calls into the JVM to build, and every batch of a stream needs them.
 
+    @cached_property
+    def raw_columns(self) -> list[Column]:
+        """Each key's value: as `spelled` in the line if that was looked up, or from the `record`."""
+        return [
+            F.coalesce(f"spelled.{key}", f"record.{key}").alias(key)
+            if key in self.string_keys
+            else F.col(f"record.{key}")
+            for key in self.fields
+        ]
+
+    @cached_property
+    def may_be_respelled(self) -> Column:
+        """Whether a text or time of the parsed `record` may be spelled differently in its line."""
+        return reduce(or_, (_may_be_respelled(F.col(f"record.{key}")) for key in self.string_keys))
+
+    @cached_property
+    def may_clean_wrongly(self) -> Column:
+        """Whether such a difference could even change a cleaned value."""
+        tests = {key: _may_be_respelled for key in self.string_keys}
+        tests |= dict.fromkeys(self.time_keys, _may_be_another_second)
+        return reduce(or_, (test(F.col(f"record.{key}")) for key, test in tests.items()))
+
     @cached_property
     def cleaned_columns(self) -> list[Column]:
         """The table's values, from the raw values with their defaults filled in."""
@@ -152,10 +181,7 @@ def decode(dumps: Dumps, kind: RecordKind) -> DataFrame:
 
     Nothing is cleaned yet: absent keys are null, and times are their text.
     """
-    lines = dumps.where(has_prefix(kind.prefix)).lines()
-    records = with_object(lines, "record", F.col("line"), kind.json_schema)
-    raw = records.select(*DUMP_ORDER, "line", F.isnotnull("record").alias("is_decoded"), "record.*")
-    return raw.withColumns({key: F.col(key).cast("string") for key in kind.time_keys})
+    return _decode(dumps, kind, kind.may_be_respelled)
 
 
 def fill_defaults(decoded: DataFrame, kind: RecordKind) -> DataFrame:
@@ -165,7 +191,7 @@ def fill_defaults(decoded: DataFrame, kind: RecordKind) -> DataFrame:
 
 def judge(dumps: Dumps, kind: RecordKind) -> DataFrame:
     """Return each line of the kind's files with its `outcome` and its cleaned columns."""
-    filled = fill_defaults(decode(dumps, kind), kind)
+    filled = fill_defaults(_decode(dumps, kind, kind.may_clean_wrongly), kind)
     cleaned = filled.select(*DUMP_ORDER, "line", "is_decoded", *kind.cleaned_columns)
     return cleaned.withColumn("outcome", kind.outcome).drop("is_decoded")
 
@@ -184,3 +210,28 @@ def rejected(judged: DataFrame) -> DataFrame:
 def read_records(dumps: Dumps, kind: RecordKind) -> DataFrame:
     """Return the cleaned records of one kind, repeats included, and skip the bad lines."""
     return accepted(judge(dumps, kind), kind)
+
+
+def _decode(dumps: Dumps, kind: RecordKind, is_doubtful: Column) -> DataFrame:
+    """Parse every line once, and look up the exact spelling of the few that are doubtful."""
+    lines = dumps.where(has_prefix(kind.prefix)).lines()
+    parsed = with_object(lines, "parsed", F.col("line"), kind.json_schema)
+    # Generators keep each of the two structs from being computed again for every field.
+    records = parsed.select(*DUMP_ORDER, "line", F.explode(F.array("parsed")).alias("record"))
+    spelled = F.when(F.col("is_doubtful"), as_spelled(F.col("line"), kind.string_keys))
+    return (
+        records.withColumn("is_doubtful", is_doubtful)
+        .withColumn("spelled", F.explode(F.array(spelled)))
+        .select(*DUMP_ORDER, "line", F.isnotnull("record").alias("is_decoded"), *kind.raw_columns)
+    )
+
+
+def _may_be_respelled(value: Column) -> Column:
+    # The comparisons are far cheaper than the pattern, and rule out all that start with a letter.
+    is_no_word = (value < ":") | value.startswith("[") | value.startswith("{")
+    return is_no_word & value.rlike(_RESPELLED)
+
+
+def _may_be_another_second(time: Column) -> Column:
+    """A double keeps a time's whole seconds unless it is huge, or a run of nines rounds it up."""
+    return time.contains(".") & (F.col("line").contains("999") | time.rlike(r"E\d\d"))

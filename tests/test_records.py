@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from forumlake.ingest.audit import key_census
 from forumlake.sources import records
 from forumlake.sources.dumps import Dumps
+from forumlake.sources.json_lines import with_object
 from forumlake.sources.records import COMMENTS, SUBMISSIONS
 from tests.support import assert_rows, bag, dumps_of, plan_of
 
@@ -35,6 +36,12 @@ COMMENT_LINES = {
         '{"id":"a"}{"id":"b"}',
         '{"id":"a"},{"id":"b"}',
         '{"id":"a"}]}',
+        '{"id":"a"}],"_complete":true}',
+        '{"id":"a"}],"_complete":true} and more',
+        '{"id":"a"}],"x":[1',
+        '{"id":"a"},"more":null',
+        '{"id":"a"}},"x":{"y":1',
+        '{"id":"a"}}}',
         '{"id":"a\tb"}',
         '{"id":"a","x":NaN}',
         '{"id":"a","score":"7"}',
@@ -50,6 +57,7 @@ COMMENT_LINES = {
         '{"id":"a","created_utc":true}',
         '{"id":"a","created_utc":[1]}',
         '{"id":"a","created_utc":1e19}',
+        '{"id":"a","created_utc":{"a":1,"a":2}}',
     ],
 }
 SUBMISSION_LINES = {
@@ -92,6 +100,28 @@ def test_accepted_lines_are_cleaned(spark):
     )
 
 
+def test_numbers_in_text_keys_keep_their_spelling(spark):
+    spellings = ["1.10", "1.1", "12345678.0", "1e7", "-0", "0", "1E+999", '[1.50,{"2.0\\"":-2e0}]']
+    lines = [f'{{"body":"3.0\\\\","id":{value},"parent_id": {value}}}' for value in spellings]
+    cleaned = records.read_records(dumps_of(spark, {"RC_2022-01": lines}), COMMENTS)
+    expected = [(value, value, "3.0\\") for value in spellings]
+    assert_rows(cleaned.select("id", "parent_id", "text"), expected)
+
+
+def test_a_time_just_below_a_whole_second_is_never_rounded_up(spark):
+    times = ["1.6725312009999999999e9", f"1.672531200{'9' * 40}e9", f"1672531200.{'9' * 40}"]
+    lines = [f'{{"id":"a","created_utc":{t}}}' for time in times for t in (time, f'"{time}"')]
+    cleaned = records.read_records(dumps_of(spark, {"RS_2022-01": lines}), SUBMISSIONS)
+    assert_rows(cleaned.select("created_utc"), [1_672_531_200] * 6)
+
+
+def test_a_huge_time_keeps_every_digit_and_raw_times_their_spelling(spark):
+    times = ["9007199254740123.5", "1.50e3"]
+    dumps = dumps_of(spark, {"RC_2022-01": [f'{{"id":"a","created_utc":{t}}}' for t in times]})
+    assert_rows(records.decode(dumps, COMMENTS).select("created_utc"), times)
+    assert_rows(records.judge(dumps, COMMENTS).select("created_utc"), [9007199254740123, 1500])
+
+
 def test_a_wrong_type_counts_even_if_its_column_is_not_selected(spark):
     dumps = dumps_of(spark, {"RC_2022-01": ['{"id":"a"}', '{"id":"b","score":"7"}']})
     assert list(bag(records.read_records(dumps, COMMENTS), "id")) == ["a"]
@@ -104,12 +134,18 @@ def test_a_text_beyond_the_parsers_usual_limit_loads_whole(spark):
     assert_rows(records.read_records(dumps, COMMENTS).select(F.length("text")), [21_000_000])
 
 
-def test_each_line_is_parsed_once_and_in_the_jvm(spark):
-    dumps = dumps_of(spark, {"RS_2022-01": ["{}"]})
+def test_a_line_is_parsed_once_and_in_the_jvm_unless_a_number_was_respelled(spark):
+    usual = '{"id":"0a1","author":"[deleted]","created_utc":17.5,"upvote_ratio":0.50,"x":1.0}'
+    dumps = dumps_of(spark, {"RS_2022-01": [usual, '{"id":1.10}']})
     plan = plan_of(records.read_records(dumps, SUBMISSIONS).where("score > 1"))
-    assert plan.count("from_json") == 1
+    rarely, always = [step for step in plan.splitlines() if "from_json" in step]
+    assert always.count("from_json") == 1
+    assert rarely.count("from_json") == rarely.partition(" THEN ")[2].count("from_json") == 2
     assert "Python" not in plan
 
+    parsed = with_object(dumps.lines(), "record", F.col("line"), SUBMISSIONS.json_schema)
+    assert_rows(parsed.where(SUBMISSIONS.may_clean_wrongly).select("line"), ['{"id":1.10}'])
+
 
 def test_census_types_values_as_written_and_takes_a_repeated_key_once(spark):
     lines = [
