@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlake.functions.cleaning import flatten_text
+from forumlake.operators.frames import union_all
+from forumlake.operators.ranking import row_in_partition
+from forumlake.session import map_concurrently
+from forumlake.storage import files
+
+# How a bulk copy spells null. Flattened text has no backslash, so it can't look like this.
+NULL = "\\N"
+
+_BYTE_ORDER_MARK = "﻿"
 
 
 def flatten_strings(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -18,8 +28,8 @@ def flatten_strings(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def tsv_line(columns: Iterable[str]) -> Column:
-    """Join columns into one line. Strings must be flattened; null is left empty."""
-    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    """Join columns into one line. Strings must be flattened."""
+    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL)) for c in columns])
 
 
 def write_tsv(flat_rows: DataFrame, folder: str) -> None:
@@ -28,6 +38,35 @@ def write_tsv(flat_rows: DataFrame, folder: str) -> None:
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read such files. An empty text field is `''`; a line that doesn't fit fails the job."""
-    rows = spark.read.csv(folder, schema, sep="\t", quote="", lineSep="\n", mode="FAILFAST")
-    return rows.fillna("")
+    """Read such files, keeping null and `''` apart. A line that doesn't fit fails the job."""
+    fields = F.col("fields")
+    refusal = F.raise_error(F.concat_ws("\t", F.lit("This line doesn't fit the table:"), fields))
+    # The generator keeps the optimizer from splitting the line once for each column.
+    split = _lines(spark, folder).select(F.explode(F.array(F.split("value", "\t"))).alias("fields"))
+    values = [
+        F.when(F.size(fields) != len(schema), refusal)
+        .when(fields[n] != NULL, F.coalesce(fields[n].try_cast(field.dataType), refusal))
+        .alias(field.name)
+        for n, field in enumerate(schema)
+    ]
+    return split.select(values)
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all lines. Spark drops a U+FEFF that starts a file, so such files get theirs back."""
+
+    def read(*paths: str) -> DataFrame:
+        return spark.read.text(list(paths), lineSep="\n")
+
+    def is_marked(path: str) -> bool:
+        return files.starts_with(spark, path, _BYTE_ORDER_MARK.encode())
+
+    lines = read(folder)
+    paths = list(map(unquote, lines.inputFiles()))
+    marked = dict(zip(paths, map_concurrently(spark, is_marked, paths), strict=True))
+    if not any(marked.values()):
+        return lines
+    is_first = (F.col("_metadata.file_block_start") == 0) & (row_in_partition() == 0)
+    restored = F.concat_ws("", F.when(is_first, _BYTE_ORDER_MARK), "value").alias("value")
+    others = read(*(path for path in paths if not marked[path]))
+    return union_all([others, *(read(path).select(restored) for path in paths if marked[path])])

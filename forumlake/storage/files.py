@@ -24,6 +24,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """Spell a path as an absolute URI, with its special characters escaped."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -94,3 +100,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()

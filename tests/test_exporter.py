@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from forumlake.ingest.budget import ErrorBudgetExceeded
 from forumlake.ingest.exporter import copy_month, export_tsv
 from forumlake.sources.records import COMMENTS
 from forumlake.sources.tsv import read_tsv, write_tsv
-from forumlake.tables import COMMENT
-from tests.support import assert_rows, bag, dumps_of, frame, record
+from forumlake.tables import COMMENT, LONG, STRING, struct_of
+from tests.support import assert_rows, bag, comment, comments_of, dumps_of, frame, record, settings
 
 
 def written_text(folder) -> str:
@@ -32,6 +33,29 @@ def test_odd_values_survive_the_files(spark, tmp_path):
     assert_rows(read_tsv(spark, str(tmp_path / "out"), flat.schema).drop("n"), rows)
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_file_of_many_splits(spark, tmp_path):
+    texts = {"only": ["\ufeffx"], "plain": ["x"], "long": [f"\ufeff\ufeff{n}" for n in range(200)]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        rows = read_tsv(spark, str(tmp_path), struct_of({"text": STRING}))
+        assert_rows(rows, [line for lines in texts.values() for line in lines])
+
+
+def test_null_is_written_as_a_bulk_copy_spells_it(spark, tmp_path):
+    flat = frame(spark, [(None, None, "")], "a string, n long, b string")
+    write_tsv(flat, str(tmp_path / "out"))
+    assert written_text(tmp_path / "out") == "\\N\t\\N\t\n"
+    assert_rows(read_tsv(spark, str(tmp_path / "out"), flat.schema), [(None, None, "")])
+
+
+@pytest.mark.parametrize("line", ["a", "a\t1\tb", "a\tone"])
+def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, line):
+    (tmp_path / "rows").write_text(line)
+    with pytest.raises(SparkRuntimeException, match="doesn't fit"):
+        read_tsv(spark, str(tmp_path), struct_of({"a": STRING, "n": LONG})).collect()
+
+
 def test_the_budget_counts_per_file_and_a_refused_export_leaves_nothing(spark, tmp_path):
     files = {"RC_2022-01": ["?", "?", record("a")], "RC_2022-02": ["?", "?"]}
     export_tsv(dumps_of(spark, files), COMMENTS, str(tmp_path / "kept"), budget=2)
@@ -57,3 +81,11 @@ def test_a_bulk_copy_appends_each_flattened_id_once(spark, tmp_path, warehouse):
     assert bag(added, "id", "text") == {("a", "first"): 1}
     assert copy_month(dumps, "2022-01", warehouse, str(tmp_path / "second")).isEmpty()
     assert warehouse.read(COMMENT).count() == 1
+
+
+def test_a_bulk_copy_tells_an_id_from_the_same_id_after_a_byte_order_mark(spark, tmp_path, warehouse):
+    warehouse.replace(COMMENT, comments_of(spark, comment("x")))
+    dumps = dumps_of(spark, {"RC_2022-01": [record("\ufeffx")]})
+    for folder in ("first", "second"):
+        copy_month(dumps, "2022-01", warehouse, str(tmp_path / folder))
+    assert_rows(warehouse.read(COMMENT).select("id"), ["x", "\ufeffx"])
