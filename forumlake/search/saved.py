@@ -17,7 +17,7 @@ from forumlake.search.analysis import with_lexemes
 from forumlake.storage.scratch import materialize
 
 # As Parquet, which is room for about a million searches.
-_MOST_BROADCAST_BYTES = 16 << 20
+MOST_BROADCAST_BYTES = 16 << 20
 _LEXEME_SLICES = 64
 
 
@@ -26,22 +26,31 @@ def matches(
     searches: DataFrame,
     stop_words: Collection[str],
     *,
-    most_broadcast_bytes: int = _MOST_BROADCAST_BYTES,
+    most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
 ) -> DataFrame:
     """Pair each `(search_id, terms)` with every comment that has all its lexemes.
 
-    Returns `search_id`, `comment_id` and the comment's other columns but its text. `comments` may
-    be a stream, as long as the searches are few enough to broadcast.
+    Returns `search_id`, `comment_id` and the comment's other columns but its text.
     """
+    queries = parse_searches(searches, stop_words)
+    return match_parsed(comments, queries, stop_words, most_broadcast_bytes)
+
+
+def parse_searches(searches: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Store `(search_id, wanted)` for the searches that have any lexeme."""
     parsed = searches.select("search_id", lexemes(F.col("terms"), stop_words).alias("wanted"))
-    queries = materialize(parsed.where(F.size("wanted") > 0))
+    return materialize(parsed.where(F.size("wanted") > 0))
+
+
+def match_parsed(
+    comments: DataFrame, queries: DataFrame, stop_words: Collection[str], most_broadcast_bytes: int
+) -> DataFrame:
+    """Do the work of `matches` for searches that were parsed before."""
     vectors = with_lexemes(comments, stop_words)
     columns = ["search_id", *[name for name in comments.columns if name != "text"]]
 
     if estimated_bytes(queries) <= most_broadcast_bytes:
         hits = _match_in_place(vectors, queries).select(*columns)
-    elif comments.isStreaming:
-        raise ValueError("Too many searches for one stream; share them out over several")
     else:
         hits = _match_by_counting(vectors, queries, columns)
     return hits.withColumnRenamed("id", "comment_id")
@@ -108,5 +117,9 @@ def _match_by_counting(vectors: DataFrame, queries: DataFrame, columns: list[str
     wanted = queries.select(
         "search_id", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("lexeme")
     ).withColumn("slice", F.explode(F.lit(list(range(_LEXEME_SLICES)))))
-    shared = found.join(wanted, ["lexeme", "slice"]).groupBy(*columns, "n_wanted").count()
-    return shared.where(F.col("count") == F.col("n_wanted")).select(*columns)
+    shared = (
+        found.join(wanted, ["lexeme", "slice"])
+        .groupBy(*columns, "n_wanted")
+        .agg(F.count_distinct("lexeme").alias("n_found"))
+    )
+    return shared.where(F.col("n_found") == F.col("n_wanted")).select(*columns)

@@ -4,34 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumlake.search.saved import matches
+from forumlake.search.saved import MOST_BROADCAST_BYTES, match_parsed, parse_searches
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.records import COMMENTS, read_records
+from forumlake.storage.scratch import materialize, temporary_folder
 from forumlake.streaming.job import StreamJob
+from forumlake.streaming.sinks import AppendTable
+from forumlake.tables import LONG, STRING, struct_of
+
+_ALERT = struct_of({"search_id": LONG, "comment_id": STRING})
 
 
 class SearchAlerts(StreamJob):
     """One `(search_id, comment_id)` for each comment of which any version matches a search.
 
-    The state holds only the alerts that were raised, not the comments that were seen.
+    The only state is the alerts that were raised, not the comments that were seen.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+        super().__init__(spark, folder, interval)
+        self._alerts = AppendTable(spark, f"{folder}/alerts", _ALERT, lambda rows: rows, "comment_id")
+
     def start(
-        self, lines: DataFrame, searches: DataFrame, stop_words: Collection[str]
+        self,
+        lines: DataFrame,
+        searches: DataFrame,
+        stop_words: Collection[str],
+        *,
+        most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
     ) -> StreamingQuery:
-        """Follow a stream of dump lines."""
+        """Follow a stream of dump lines. Searches that are too many to broadcast are shuffled."""
+        queries = parse_searches(searches, stop_words)
+
+        def alert(batch: DataFrame, batch_id: int) -> None:
+            # Each version of a comment has to match on its own.
+            versions = batch.withColumn("version", F.xxhash64("text"))
+            hits = match_parsed(versions, queries, stop_words, most_broadcast_bytes)
+            with temporary_folder(self.spark, "alerts") as folder:
+                hits = materialize(hits.select(*_ALERT.names).distinct(), f"{folder}/hits")
+                raised = self._alerts.read_matching(hits, before=batch_id)
+                self._alerts.commit(batch_id, hits.join(raised, _ALERT.names, "left_anti"))
+
         comments = read_records(Dumps.from_lines(lines), COMMENTS).select("id", "text")
-        alerts = matches(comments, searches, stop_words).dropDuplicates()
-        return self._start(alerts.writeStream.format("parquet").option("path", self._alerts_path))
+        return self._start(comments.writeStream.foreachBatch(alert))
 
     def read(self) -> DataFrame:
         """Return all alerts so far."""
-        reader = self.spark.read.schema("search_id long, comment_id string")
-        return reader.parquet(self._alerts_path)
-
-    @property
-    def _alerts_path(self) -> str:
-        return f"{self.folder}/alerts"
+        return self._alerts.read()

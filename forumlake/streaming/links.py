@@ -2,7 +2,8 @@
 
 A comment may wait any length of time, so a stream-stream join could use no watermark. It would
 keep every comment in state for good, with a huge thread in a single state partition. Here the
-state is two narrow tables instead, and comments that link at once never enter it.
+state is two narrow tables instead, of which a batch reads only the part with its own threads.
+Comments that link at once never enter it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from forumlake.streaming.job import StreamJob
 from forumlake.streaming.sinks import AppendTable
 from forumlake.tables import LONG, STRING, struct_of
 
+_KEY = "submission_id"
 _THREAD = struct_of({"submission_id": STRING, "title": STRING, "opened_utc": LONG})
 _WAITING = struct_of({"comment_id": STRING, "submission_id": STRING, "written_utc": LONG})
 _LINKED = struct_of(
@@ -32,8 +34,8 @@ class CommentLinker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self._threads = AppendTable(spark, f"{folder}/threads", _THREAD, lambda rows: rows)
-        self._early = AppendTable(spark, f"{folder}/early", _WAITING, self._still_waiting)
+        self._threads = AppendTable(spark, f"{folder}/threads", _THREAD, lambda rows: rows, _KEY)
+        self._early = AppendTable(spark, f"{folder}/early", _WAITING, self._still_waiting, _KEY)
         self._linked = AppendTable(spark, f"{folder}/linked", _LINKED)
 
     def start(self, comments: DataFrame, submissions: DataFrame) -> StreamingQuery:
@@ -55,22 +57,21 @@ class CommentLinker(StreamJob):
         return self._still_waiting(self._early.read())
 
     def _still_waiting(self, early: DataFrame) -> DataFrame:
-        return lookup(early, self._threads.read(), "submission_id", "left_anti")
+        return lookup(early, self._threads.read(), _KEY, "left_anti")
 
     def _link(self, batch: DataFrame, batch_id: int) -> None:
         is_comment = F.isnotnull("comment_id")
         comments = batch.where(is_comment).select(*_WAITING.names)
-        offered = first_per_key(batch.where(~is_comment), "submission_id", ["opened_utc", "title"])
-        old_threads = self._threads.read(before=batch_id)
+        offered = first_per_key(batch.where(~is_comment), _KEY, ["opened_utc", "title"])
 
         with temporary_folder(self.spark, "links") as folder:
-            unseen = absent_from(offered.select(*_THREAD.names), old_threads, "submission_id")
-            new_threads = materialize(unseen, f"{folder}/threads")
+            old_threads = materialize(self._threads.read_matching(batch, batch_id), f"{folder}/old")
+            unseen = absent_from(offered.select(*_THREAD.names), old_threads, _KEY)
+            new_threads = materialize(unseen, f"{folder}/new")
             threads = old_threads.unionByName(new_threads).withColumn("is_known", F.lit(True))
-            arrived = lookup(comments, threads, "submission_id", "left")
-            arrived = materialize(arrived, f"{folder}/comments")
+            arrived = materialize(lookup(comments, threads, _KEY, "left"), f"{folder}/comments")
             # A thread is new in one batch only, so an early comment is released exactly once.
-            released = lookup(self._early.read(before=batch_id), new_threads, "submission_id")
+            released = lookup(self._early.read_matching(new_threads, batch_id), new_threads, _KEY)
             delay = F.col("written_utc") - F.col("opened_utc")
             linked = union_all([arrived.where("is_known"), released])
 

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from forumlake.tables import BOOLEAN, LONG, struct_of
 PARTS_PER_COMPACTION = 32
 
 _DONE = ".done"
+_KEY_BUCKETS = 16
+_MOST_KEYS_IN_FILTER = 1_000
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 class _Part(NamedTuple):
@@ -36,6 +39,7 @@ class AppendTable:
     Args:
         compact: Picks from all rows those still worth keeping. If given, the table is folded
             into one part every so many batches, which keeps reads short.
+        key: The column for `read_matching`. Parts are partitioned by its hash and sorted by it.
     """
 
     def __init__(
@@ -44,11 +48,13 @@ class AppendTable:
         folder: str,
         schema: StructType,
         compact: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._compact = compact
+        self._key = key
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows."""
@@ -56,19 +62,54 @@ class AppendTable:
         if self._compact and self.n_parts(batch_id) >= PARTS_PER_COMPACTION:
             rows, kind = self._compact(rows.unionByName(self.read(batch_id))), "whole"
         path = f"{self._folder}/{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        if self._key:
+            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            bucketed.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(path)
+        else:
+            rows.write.parquet(path)
         files.write_text(self._spark, path + _DONE)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the rows of all batches, or of those before the given one."""
-        paths = [part.path for part in self._parts(before)]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self._read_folders([part.path for part in self._parts(before)])
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Return the rows whose key is among those of `wanted`, which is read more than once.
+
+        Only the keys' partitions are opened, and in them only the pages that can hold the keys. No
+        stored row is shuffled unless there are over a million keys.
+        """
+        key, parts = F.col(self._key), self._parts(before)
+        if not parts:
+            return self._read_folders([])
+        keys = wanted.select(key).dropna().distinct()
+        extent = keys.agg(F.count("*"), F.min(key), F.max(key), F.collect_set(self._bucket()))
+        n_keys, least, greatest, buckets = extent.first()
+        names = {f"bucket={bucket}" for bucket in buckets}
+        rows = self._read_folders(
+            [
+                f"{part.path}/{name}"
+                for part in parts
+                for name in names.intersection(files.list_names(self._spark, part.path))
+            ]
+        )
+        if n_keys <= _MOST_KEYS_IN_FILTER:
+            return rows.where(key.isin([row[0] for row in keys.collect()]))
+        keys = F.broadcast(keys) if n_keys <= _MOST_BROADCAST_KEYS else keys
+        matching = rows.where(key.between(least, greatest)).join(keys, self._key, "left_semi")
+        return matching.select(*self._schema.names)
 
     def n_parts(self, before: int | None = None) -> int:
         """Count the folders that a read has to combine."""
         return len(self._parts(before))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(_KEY_BUCKETS))
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
+
     def _parts(self, before: int | None) -> list[_Part]:
         parts: dict[int, _Part] = {}
         for name in files.list_names(self._spark, self._folder):

@@ -88,6 +88,47 @@ def test_batches_and_restarts_do_not_matter(spark, source, inbox, job_class, inp
     support.assert_same_table(job.read().toArrow(), in_one_go)
 
 
+def test_searches_too_many_to_broadcast_raise_the_same_alerts(spark, source, inbox, no_broadcast):
+    lines = pq.read_table(source.path("dump_lines")).to_pylist()
+    searches = source.read("saved_searches"), source.stop_words()
+    job = SearchAlerts(spark, f"{inbox.folder}/job")
+    for delivery in (lines[::2], lines):
+        hand_in(inbox, "dump_lines", delivery)
+        job.start(inbox.stream("dump_lines"), *searches, most_broadcast_bytes=0).awaitTermination()
+        forget_last_batch(job)
+    expected = support.duck(source.folder).sql(plain_sql("stream_search_alerts")).to_arrow_table()
+    support.assert_same_table(job.read().toArrow(), expected)
+
+
+def test_two_versions_of_a_comment_do_not_add_up_to_a_match(spark, inbox):
+    texts = [("a", "red"), ("a", "fox"), ("b", "red"), ("b", "red"), *[("c", "red fox")] * 2]
+    lines = support.numbered({"RC_2022-01": [record(id, body=text) for id, text in texts]})
+    hand_in(inbox, "dump_lines", lines)
+    searches = frame(spark, [(1, "red fox")], SCHEMAS["saved_searches"])
+    job = SearchAlerts(spark, f"{inbox.folder}/job")
+    job.start(inbox.stream("dump_lines"), searches, [], most_broadcast_bytes=0).awaitTermination()
+    assert_rows(job.read(), [(1, "c")])
+
+
+def test_state_is_read_only_where_the_keys_of_a_batch_can_be(spark, tmp_path, no_broadcast):
+    def keys(numbers):
+        return frame(spark, [(f"{n:04d}",) for n in numbers], "key string")
+
+    table = sinks.AppendTable(spark, str(tmp_path), struct_of({"key": STRING}), key="key")
+    table.commit(0, keys(range(3_000)))
+    table.commit(1, keys(range(3_000, 6_000)))
+
+    few = table.read_matching(keys([7, 7]))
+    assert len({Path(file).parent.name for file in few.inputFiles()}) == 1
+    assert "EqualTo(key,0007)" in support.plan_of(few)
+    assert_rows(few, ["0007"])
+
+    many = table.read_matching(keys(range(2_500, 4_000)), before=1)
+    assert "GreaterThanOrEqual(key,2500)" in support.plan_of(many)
+    assert "BroadcastHashJoin" in support.plan_of(many)
+    assert many.count() == 500
+
+
 def test_a_late_comment_joins_two_sessions(spark, inbox):
     job = AuthorSessions(spark, f"{inbox.folder}/job")
     steps = [
