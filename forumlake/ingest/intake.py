@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import union_all
+from forumlake.operators.joins import lookup
 from forumlake.operators.keys import first_per_key
 from forumlake.sources import records
 from forumlake.sources.dumps import DUMP_ORDER, Dumps, has_prefix, is_dump_file
@@ -70,7 +71,8 @@ def warn_about_other_files(dumps: Dumps) -> None:
     """Log the files that no table takes, since a misnamed dump would otherwise go unnoticed."""
     others = dumps.names.where(~is_dump_file()).distinct().orderBy("file_name")
     if names := [row.file_name for row in others.take(_NAMES_IN_WARNING)]:
-        _log.warning("Skipping files that aren't named like dumps, such as %s", ", ".join(names))
+        total = len(names) if len(names) < _NAMES_IN_WARNING else others.count()
+        _log.warning("Skipping %d files not named like dumps, such as %s", total, ", ".join(names))
 
 
 def as_subreddits(submission_records: DataFrame) -> DataFrame:
@@ -108,5 +110,7 @@ def separate(dumps: Dumps, warehouse: Warehouse, accepted_folder: str) -> None:
 def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
     """Keep bad lines for inspection, except those that an earlier run kept from the same file."""
     warehouse.create(REJECTED_LINE)
-    unseen = rejected.join(warehouse.read(REJECTED_LINE), ["file_name", "line"], "left_anti")
+    key = F.struct("file_name", "line").alias("key")
+    seen = warehouse.read(REJECTED_LINE).select(key).distinct()
+    unseen = lookup(rejected.select("*", key), seen, "key", "left_anti")
     warehouse.append(REJECTED_LINE, unseen.hint("rebalance"))

@@ -26,7 +26,7 @@ from forumlake.ingest.intake import (
     warn_about_other_files,
 )
 from forumlake.operators.keys import first_per_key
-from forumlake.session import map_concurrently
+from forumlake.session import map_concurrently, meanwhile
 from forumlake.sources.dumps import DUMP_ORDER, Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import SUBMISSIONS, read_records
@@ -136,14 +136,22 @@ def refresh_subreddits(dumps: Dumps, warehouse: Warehouse) -> DataFrame:
 def _screened(
     dumps: Dumps, tables: Sequence[Table], warehouse: Warehouse, budget: int
 ) -> Iterator[Intake]:
-    """Parse the files that feed the tables, quarantine their bad lines and check the budget."""
-    warn_about_other_files(dumps)
-    with take_in(dumps, list(dict.fromkeys(FED_BY[table] for table in tables))) as intake:
+    """Parse the files that feed the tables, check the budget and quarantine the bad lines.
+
+    The quarantine is written while the block loads the tables, and is complete when it ends.
+    """
+    kinds = list(dict.fromkeys(FED_BY[table] for table in tables))
+    warning = meanwhile(dumps.spark, lambda: warn_about_other_files(dumps))
+    with warning, take_in(dumps, kinds) as intake:
         warehouse.create(REJECTED_LINE)
-        if intake.n_bad:
-            quarantine(intake.rejected(), warehouse)
-        check_run_budget(intake.n_bad, budget)
-        yield intake
+
+        def set_aside() -> None:
+            if intake.n_bad:
+                quarantine(intake.rejected(), warehouse)
+
+        with meanwhile(dumps.spark, set_aside):
+            check_run_budget(intake.n_bad, budget)
+            yield intake
 
 
 def _write_subreddits_first(
