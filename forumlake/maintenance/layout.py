@@ -1,14 +1,26 @@
-"""Arrange copies of the tables so that lookups skip most of the data, as indexes would."""
+"""Arrange copies of the tables so that lookups skip most of the data, as indexes would.
+
+A lookup always gives its table's answer. It scans the files that were loaded since its copy was last
+updated, and the whole table if that was rewritten.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.operators.keys import absent_from
+from forumlake.session import map_concurrently
+from forumlake.storage.coverage import Coverage
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import (
+    COMMENT,
     COMMENT_BY_AUTHOR,
     COMMENT_BY_SUBREDDIT,
     COMMENT_PARTITIONED,
@@ -27,6 +39,8 @@ CLUSTERED_COPIES = {
     SUBMISSION_BY_AUTHOR: ("author",),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def partition_comments(
     comments: DataFrame, subreddits: Sequence[str], warehouse: Warehouse
@@ -36,21 +50,8 @@ def partition_comments(
     Partitions are numbered by list position, because names such as `0042` or the empty one don't
     survive as folder names. No shuffle is needed: each task writes its own share of a partition.
     """
-    position = F.array_position(F.lit(list(subreddits)).cast("array<string>"), F.col("subreddit"))
-    partition_no = F.coalesce(position, F.lit(UNLISTED_PARTITION)).cast("int")
-    numbered = comments.withColumn("partition_no", partition_no)
-    return warehouse.replace(COMMENT_PARTITIONED, numbered, subreddits=list(subreddits))
-
-
-def read_subreddit_partition(warehouse: Warehouse, subreddit: str) -> DataFrame:
-    """Return a subreddit's comments, reading only the partition that holds them."""
-    listed = warehouse.properties(COMMENT_PARTITIONED)["subreddits"]
-    partition_no = listed.index(subreddit) + 1 if subreddit in listed else UNLISTED_PARTITION
-    return (
-        warehouse.read(COMMENT_PARTITIONED)
-        .where((F.col("partition_no") == partition_no) & (F.col("subreddit") == subreddit))
-        .drop("partition_no")
-    )
+    _build(warehouse, COMMENT_PARTITIONED, comments, {"subreddits": list(subreddits)})
+    return warehouse.read(COMMENT_PARTITIONED)
 
 
 def cluster_copies(contents: Mapping[Table, DataFrame], warehouse: Warehouse) -> None:
@@ -60,21 +61,82 @@ def cluster_copies(contents: Mapping[Table, DataFrame], warehouse: Warehouse) ->
     the others by their statistics. The key ends the order, which lets a large subreddit or a busy
     author span many files.
     """
-    warehouse.replace_all(
-        {
-            copy: contents[copy.index_of].orderBy(*order, copy.index_of.key)
-            for copy, order in CLUSTERED_COPIES.items()
-            if copy.index_of in contents
-        }
+    copies = [copy for copy in CLUSTERED_COPIES if copy.index_of in contents]
+    map_concurrently(
+        warehouse.spark, lambda copy: _build(warehouse, copy, contents[copy.index_of], {}), copies
     )
 
 
+def update_copies(warehouse: Warehouse) -> None:
+    """Add to each existing copy the rows that its table has gained, reading only the new files.
+
+    An interrupted update doubles no row. The copies of a rewritten table are built anew.
+    """
+
+    def update(copy: Table) -> None:
+        coverage, settings = Coverage(warehouse, copy), warehouse.properties(copy)
+        if coverage.is_stale:
+            _build(warehouse, copy, warehouse.read(copy.index_of), settings)
+        elif coverage.new_files:
+            rows = coverage.new_rows()
+            if coverage.was_interrupted:
+                rows = absent_from(rows, warehouse.read(copy), copy.index_of.key)
+            with coverage.updating():
+                warehouse.append(copy, _arranged(copy, rows, settings))
+
+    copies = filter(warehouse.exists, [*CLUSTERED_COPIES, COMMENT_PARTITIONED])
+    map_concurrently(warehouse.spark, update, copies)
+
+
 def look_up(warehouse: Warehouse, table: Table, **values: str) -> DataFrame:
-    """Return a table's rows with the given `subreddit`, `author` or both, from the fitting copy."""
-    for copy, order in CLUSTERED_COPIES.items():
-        if copy.index_of is table and set(order[: len(values)]) == set(values):
-            rows = warehouse.read(copy)
-            for column, value in values.items():
-                rows = rows.where(F.col(column) == value)
-            return rows
-    raise ValueError(f"No copy of {table.name} is arranged by {', '.join(values)}")
+    """Return a table's rows with the given `subreddit`, `author` or both.
+
+    They come from the fitting sorted copy, or else the partitioned one, or else the table.
+    """
+    fitting = [
+        copy
+        for copy, order in CLUSTERED_COPIES.items()
+        if copy.index_of is table and set(order[: len(values)]) == set(values)
+    ]
+    if not values or not fitting:
+        raise ValueError(f"No copy of {table.name} is arranged by {', '.join(values) or 'nothing'}")
+    wanted = reduce(and_, (F.col(column) == value for column, value in values.items()))
+    if warehouse.exists(fitting[0]):
+        return _current(warehouse, fitting[0], warehouse.read(fitting[0]), wanted)
+    if table is COMMENT and "subreddit" in values and warehouse.exists(COMMENT_PARTITIONED):
+        return read_subreddit_partition(warehouse, values["subreddit"]).where(wanted)
+    return warehouse.read(table).where(wanted)
+
+
+def read_subreddit_partition(warehouse: Warehouse, subreddit: str) -> DataFrame:
+    """Return a subreddit's comments, reading only the partition that holds them."""
+    listed = warehouse.properties(COMMENT_PARTITIONED)["subreddits"]
+    partition_no = listed.index(subreddit) + 1 if subreddit in listed else UNLISTED_PARTITION
+    partition = warehouse.read(COMMENT_PARTITIONED).where(F.col("partition_no") == partition_no)
+    return _current(warehouse, COMMENT_PARTITIONED, partition, F.col("subreddit") == subreddit)
+
+
+def _build(warehouse: Warehouse, copy: Table, rows: DataFrame, settings: dict[str, Any]) -> None:
+    warehouse.replace(copy, _arranged(copy, rows, settings), **settings)
+    Coverage(warehouse, copy).record(rows.inputFiles())
+
+
+def _arranged(copy: Table, rows: DataFrame, settings: dict[str, Any]) -> DataFrame:
+    if copy in CLUSTERED_COPIES:
+        return rows.orderBy(*CLUSTERED_COPIES[copy], copy.index_of.key)
+    listed = F.lit(settings["subreddits"]).cast("array<string>")
+    position = F.coalesce(F.array_position(listed, F.col("subreddit")), F.lit(UNLISTED_PARTITION))
+    return rows.withColumn("partition_no", position.cast("int"))
+
+
+def _current(warehouse: Warehouse, copy: Table, copied: DataFrame, wanted: Column) -> DataFrame:
+    """Return the wanted rows among the copied ones, and those that the copy doesn't have yet."""
+    table, coverage = copy.index_of, Coverage(warehouse, copy)
+    if coverage.is_stale:
+        _log.warning("Scanning %s, which was rewritten after %s", table.name, copy.name)
+        return warehouse.read(table).where(wanted)
+    found = copied.where(wanted).select(*table.columns)
+    if not coverage.new_files:
+        return found
+    new = coverage.new_rows().where(wanted)
+    return found.union(absent_from(new, found, table.key) if coverage.was_interrupted else new)

@@ -2,6 +2,7 @@
 
 BUSY_SUBREDDIT = "AskZorvia"
 MIDSIZE_SUBREDDIT = "kelmball"
-PARTITIONED_SUBREDDITS = (BUSY_SUBREDDIT, "brindlenews", MIDSIZE_SUBREDDIT, "0042")
+NEWS_SUBREDDIT = "brindlenews"
+PARTITIONED_SUBREDDITS = (BUSY_SUBREDDIT, NEWS_SUBREDDIT, MIDSIZE_SUBREDDIT, "0042")
 AUTHOR = "Brindle_Voxmoth"
 HIGH_SCORE = 100

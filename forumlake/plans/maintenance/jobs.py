@@ -7,19 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.maintenance import layout, statistics, trial
+from forumlake.functions.times import has_time
+from forumlake.ingest.loader import load
+from forumlake.maintenance import layout, planning, statistics, trial, upkeep
 from forumlake.operators.frames import union_all
 from forumlake.plans.defaults import (
     AUTHOR,
     BUSY_SUBREDDIT,
+    HIGH_SCORE,
     MIDSIZE_SUBREDDIT,
+    NEWS_SUBREDDIT,
     PARTITIONED_SUBREDDITS,
 )
 from forumlake.plans.workspace import new_warehouse
 from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import Snapshot
+from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, COMMENT_TRIAL, CORE_TABLES, SUBMISSION
 
+_LOOKUPS = {
+    "comment_subreddit": (COMMENT, {"subreddit": MIDSIZE_SUBREDDIT}),
+    "comment_author": (COMMENT, {"author": AUTHOR}),
+    "comment_both": (COMMENT, {"subreddit": BUSY_SUBREDDIT, "author": AUTHOR}),
+    "submission_subreddit": (SUBMISSION, {"subreddit": MIDSIZE_SUBREDDIT}),
+    "submission_author": (SUBMISSION, {"author": AUTHOR}),
+}
+_LOOKED_UP = ("id", "subreddit", "author", "score")
+
 
 def partition_by_subreddit(
     spark: SparkSession, data_dir: str, subreddits: Sequence[str] = PARTITIONED_SUBREDDITS
@@ -34,18 +48,65 @@ def cluster_for_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse = new_warehouse(data)
     layout.cluster_copies(data.core_tables, warehouse)
-    lookups = {
-        "comment_subreddit": (COMMENT, {"subreddit": MIDSIZE_SUBREDDIT}),
-        "comment_author": (COMMENT, {"author": AUTHOR}),
-        "comment_both": (COMMENT, {"subreddit": BUSY_SUBREDDIT, "author": AUTHOR}),
-        "submission_subreddit": (SUBMISSION, {"subreddit": MIDSIZE_SUBREDDIT}),
-        "submission_author": (SUBMISSION, {"author": AUTHOR}),
+    return union_all(
+        _labelled(name, layout.look_up(warehouse, table, **values))
+        for name, (table, values) in _LOOKUPS.items()
+    )
+
+
+def lookups_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dumps with all copies in place, add the new rows to those, and answer six lookups."""
+    data, tables = Snapshot(spark, data_dir), (COMMENT, SUBMISSION)
+    warehouse = new_warehouse(data, *tables)
+    layout.cluster_copies({table: warehouse.read(table) for table in tables}, warehouse)
+    layout.partition_comments(warehouse.read(COMMENT), PARTITIONED_SUBREDDITS, warehouse)
+    inserted = load(data.dumps, warehouse, tables).inserted
+    layout.update_copies(warehouse)
+
+    partition = layout.read_subreddit_partition(warehouse, NEWS_SUBREDDIT)
+    answers = {COMMENT: [_labelled("comment_partition", partition)], SUBMISSION: []}
+    for name, (table, values) in _LOOKUPS.items():
+        answers[table].append(_labelled(name, layout.look_up(warehouse, table, **values)))
+    marked = union_all(
+        union_all(found).join(inserted[table].select("id", F.lit(True).alias("new")), "id", "left")
+        for table, found in answers.items()
+    )
+    return marked.select("lookup", *_LOOKED_UP, F.isnotnull("new").alias("is_new"))
+
+
+def repair_comment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in unknown times from the dumps, and return all comments with whether they were repaired."""
+    data = Snapshot(spark, data_dir)
+    warehouse = new_warehouse(data, COMMENT)
+    repairs = upkeep.repair_times(data.dumps, warehouse).toDF("id", "found")
+    comments = warehouse.read(COMMENT).join(repairs, "id", "left")
+    return comments.select(*COMMENT.columns, F.isnotnull("found").alias("repaired"))
+
+
+def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather planner statistics, and compare the rows expected of eight requests with the true ones.
+
+    This takes a session of its own, so that it changes the plans of no other job.
+    """
+    data = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark.newSession(), new_warehouse(data, *CORE_TABLES).root)
+    planning.analyze(warehouse)
+    requests = {table.name: warehouse.read(table) for table in CORE_TABLES}
+    comments = requests[COMMENT.name]
+    requests |= {
+        "high_score": comments.where(F.col("score") > HIGH_SCORE),
+        "known_time": comments.where(has_time()),
+        "comment_authors": comments.select("author").distinct(),
+        "comment_subreddits": comments.select("subreddit").distinct(),
+        "submission_subreddits": requests[SUBMISSION.name].select("subreddit").distinct(),
     }
     return union_all(
-        layout.look_up(warehouse, table, **values).select(
-            F.lit(name).alias("lookup"), "id", "subreddit", "author", "score"
+        rows.agg(
+            F.lit(name).alias("request"),
+            F.count("*").alias("n_rows"),
+            F.lit(planning.expected_rows(rows)).cast("long").alias("est_rows"),
         )
-        for name, (table, values) in lookups.items()
+        for name, rows in requests.items()
     )
 
 
@@ -76,3 +137,7 @@ def sample_trial_table(
     data = Snapshot(spark, data_dir)
     sample = trial.sample_threads(data.comments, fraction, seed)
     return new_warehouse(data).replace(COMMENT_TRIAL, sample)
+
+
+def _labelled(lookup: str, found: DataFrame) -> DataFrame:
+    return found.select(F.lit(lookup).alias("lookup"), *_LOOKED_UP)

@@ -14,7 +14,7 @@ from forumlake.operators.joins import lookup
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.records import SUBMISSIONS, read_records
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import COMMENT_LINKED, COMMENT_ORPHAN
+from forumlake.tables import COMMENT_CHECKED, COMMENT_LINKED
 
 
 def with_parent_flag(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
@@ -52,14 +52,14 @@ def split_linked_comments(
     """Rewrite `comment_linked` and `comment_orphan`, and return the former.
 
     A comment is linked if both its submission and its subreddit are stored. Running this again
-    after a load moves over the orphans whose parents have arrived.
+    after a load moves over the orphans whose parents have arrived. The two tables are partitions of
+    `comment_checked`, so they are written in one pass and switch to their new rows together.
     """
     flagged = with_parent_flag(comments, "subreddit", subreddits.select("name"), "has_community")
     flagged = with_parent_flag(flagged, "submission_id", submissions.select("id"), "has_thread")
     is_linked = F.col("has_thread") & F.col("has_community")
-    warehouse.replace_all(
-        {COMMENT_LINKED: flagged.where(is_linked), COMMENT_ORPHAN: flagged.where(~is_linked)}
-    )
+    state = F.when(is_linked, "linked").otherwise("orphan")
+    warehouse.replace(COMMENT_CHECKED, flagged.withColumn("state", state))
     return warehouse.read(COMMENT_LINKED)
 
 

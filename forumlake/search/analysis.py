@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +41,24 @@ def store_with_lexemes(
 
 
 def posting_lists(comments: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Return `(lexeme, ids)`: for each bounded block of comments, those that have each lexeme.
+    """Return `(lexeme, ids, file_tag)`: which comments of a block of one file have each lexeme.
 
     Lists are several times cheaper to shuffle and sort than a row for every id.
     """
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         analyzer = Analyzer(stop_words)
-        for block in in_blocks(batches, _COMMENTS_PER_BLOCK):
-            text_numbers, codes, vocabulary = analyzer.occurrences(block["text"])
-            ids = sets_per_owner(codes, len(vocabulary), text_numbers, block["id"])
-            yield pa.record_batch({"lexeme": vocabulary, "ids": ids})
+        for mixed in in_blocks(batches, _COMMENTS_PER_BLOCK):
+            for tag in mixed["file_tag"].unique():
+                block = mixed.filter(pc.equal(mixed["file_tag"], tag))
+                text_numbers, codes, vocabulary = analyzer.occurrences(block["text"])
+                ids = sets_per_owner(codes, len(vocabulary), text_numbers, block["id"])
+                tags = pa.repeat(tag, len(ids))
+                yield pa.record_batch({"lexeme": vocabulary, "ids": ids, "file_tag": tags})
 
     texts = use_all_cores(comments, "id").withColumn("text", Analyzer.prepare(F.col("text")))
-    return texts.select("id", "text").mapInArrow(invert, "lexeme string, ids array<string>")
+    schema = "lexeme string, ids array<string>, file_tag long"
+    return texts.select("id", "text", "file_tag").mapInArrow(invert, schema)
 
 
 def lexemes_of(spark: SparkSession, terms: str, stop_words: Collection[str]) -> list[str]:

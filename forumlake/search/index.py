@@ -1,22 +1,25 @@
 """The stored inverted index from lexeme to comment.
 
 Postings are partitioned into shards by a hash of the lexeme, and sorted within their files. A
-lookup opens one shard per lexeme, and in it only the pages whose range holds that lexeme.
+lookup opens one shard per lexeme, and in it only the pages whose range holds that lexeme. Each
+posting is tagged with the file that holds its comment, so a search opens only the files with hits.
 """
 
 from __future__ import annotations
 
-import json
+import logging
 import math
 import zlib
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.frames import estimated_bytes
+from forumlake.operators.keys import absent_from
 from forumlake.search.analysis import lexemes_of, posting_lists, scan_for
-from forumlake.storage import files
+from forumlake.storage.coverage import Coverage
 from forumlake.storage.scratch import materialize_measured
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, POSTING
@@ -25,14 +28,10 @@ _FEWEST_SHARDS = 8
 _MOST_SHARDS = 4_096
 _SHARD_SCALE_BYTES = 256 << 10
 _MOST_IDS_IN_FILTER = 1_000
+# The tag of rows that don't come straight from files.
+_UNTAGGED = -1
 
-# The index logs each update: an empty file as it begins, then the comment files now covered.
-_BEGUN = ".begun"
-_COVERED = ".covered"
-
-
-class StaleIndexError(RuntimeError):
-    """The index was built on comment files that the comment table no longer has."""
+_log = logging.getLogger(__name__)
 
 
 class SearchIndex:
@@ -44,7 +43,6 @@ class SearchIndex:
         self._warehouse = warehouse
         self._stop_words = frozenset(settings["stop_words"])
         self._shards = settings["shards"]
-        self._log = f"{warehouse.folder(POSTING)}/_updates"
 
     @classmethod
     def build(
@@ -60,11 +58,10 @@ class SearchIndex:
         """
         by_size = math.isqrt(estimated_bytes(comments) // _SHARD_SCALE_BYTES)
         shards = shards or min(max(by_size, _FEWEST_SHARDS), _MOST_SHARDS)
-        rows = _arrange(posting_lists(comments, stop_words), shards)
+        rows = _arrange(posting_lists(_tagged(comments), stop_words), shards)
         warehouse.replace(POSTING, rows, shards=shards, stop_words=sorted(stop_words))
-        index = cls(warehouse)
-        index._record(_COVERED, comments.inputFiles())
-        return index
+        Coverage(warehouse, POSTING).record(comments.inputFiles())
+        return cls(warehouse)
 
     def update(self) -> DataFrame:
         """Index what the comment table has gained since last time, and return the new postings.
@@ -72,63 +69,85 @@ class SearchIndex:
         Only the new files are read. After an interrupted update, postings that it had already
         written are left out.
         """
-        entries = files.list_names(self._spark, self._log)
-        present = self._warehouse.read(COMMENT).inputFiles()
-        new = posting_lists(self._unindexed_comments(), self._stop_words)
-        if not entries or entries[-1].endswith(_BEGUN):
-            missing = new.select("lexeme", F.explode("ids").alias("id")).subtract(self.postings())
-            new = missing.select("lexeme", F.array("id").alias("ids"))
-        self._record(_BEGUN)
-        added = self._warehouse.append(POSTING, _arrange(new, self._shards))
-        self._record(_COVERED, present)
-        return added.drop("shard")
+        coverage = Coverage(self._warehouse, POSTING)
+        new = posting_lists(_tagged(coverage.new_rows()), self._stop_words)
+        if coverage.was_interrupted:
+            single = new.select("lexeme", F.explode("ids").alias("id"), "file_tag")
+            missing = single.join(self.postings(), ["lexeme", "id"], "left_anti")
+            new = missing.select("lexeme", F.array("id").alias("ids"), "file_tag")
+        with coverage.updating():
+            added = self._warehouse.append(POSTING, _arrange(new, self._shards))
+        return added.select("lexeme", "id")
+
+    def refresh(self) -> None:
+        """Update the index, or build it anew with the same settings if the table was rewritten."""
+        if Coverage(self._warehouse, POSTING).is_stale:
+            comments = self._warehouse.read(COMMENT)
+            self.build(comments, self._stop_words, self._warehouse, self._shards)
+        else:
+            self.update()
 
     def postings(self) -> DataFrame:
         """Return the whole index as `(lexeme, id)`."""
-        return self._warehouse.read(POSTING).drop("shard")
+        return self._warehouse.read(POSTING).select("lexeme", "id")
 
     def matching_ids(self, terms: str) -> DataFrame:
-        """Return the ids of the comments that have every lexeme of `terms`, if it has any."""
+        """Return `(id, file_tag)` of the comments with every lexeme of `terms`, if it has any."""
         wanted = lexemes_of(self._spark, terms, self._stop_words)
         shards = [zlib.crc32(lexeme.encode()) % self._shards for lexeme in wanted]
         hits = self._warehouse.read(POSTING).where(
             F.col("shard").isin(shards) & F.col("lexeme").isin(wanted)
         )
         if len(wanted) > 1:
-            hits = hits.groupBy("id").count().where(F.col("count") == len(wanted))
-        return hits.select("id")
+            hits = hits.groupBy("id", "file_tag").count().where(F.col("count") == len(wanted))
+        return hits.select("id", "file_tag")
 
     def search(self, terms: str, comments: DataFrame | None = None) -> DataFrame:
-        """Fetch the comments that match `terms`.
+        """Fetch the comments that match `terms`, from just the files that hold any.
 
-        A few hits become a filter that skips buckets and pages of the comment table. More hits
-        are joined, by broadcast if their written size allows it.
+        A few hits also become a filter that skips pages of those files. More hits are joined, by
+        broadcast if their written size allows it.
 
         Args:
             comments: The rows that were indexed, if they aren't the warehouse's comment table.
                 That table's rows are scanned as far as they came after the last update.
         """
-        ids = self.matching_ids(terms)
-        if comments is None:
-            comments, unindexed = self._warehouse.read(COMMENT), self._unindexed_comments()
-            ids = ids.union(scan_for(unindexed, terms, self._stop_words).select("id"))
-        ids, found = materialize_measured(ids, n=F.count("*"))
+        if comments is not None:
+            return self._fetch(terms, comments)
+        comments, coverage = self._warehouse.read(COMMENT), Coverage(self._warehouse, POSTING)
+        if coverage.is_stale:
+            _log.warning("Scanning the comments, which were rewritten after they were indexed")
+            return scan_for(comments, terms, self._stop_words)
+        found = self._fetch(terms, comments)
+        if not coverage.new_files:
+            return found
+        new = scan_for(coverage.new_rows(), terms, self._stop_words)
+        return found.union(absent_from(new, found, "id") if coverage.was_interrupted else new)
+
+    def _fetch(self, terms: str, comments: DataFrame) -> DataFrame:
+        hits, found = materialize_measured(
+            self.matching_ids(terms),
+            n=F.count("*"),
+            tags=F.collect_set(F.coalesce("file_tag", F.lit(_UNTAGGED))),
+        )
+        if _UNTAGGED not in found["tags"]:
+            tags = F.from_json(F.lit(str([_UNTAGGED, *found["tags"]])), "array<long>")
+            comments = comments.where(F.array_contains(tags, _file_tag(comments)))
         if found["n"] <= _MOST_IDS_IN_FILTER:
-            return comments.where(F.col("id").isin([row.id for row in ids.collect()]))
-        return comments.join(ids, "id", "left_semi")
+            return comments.where(F.col("id").isin([row.id for row in hits.collect()]))
+        return comments.join(hits.select("id"), "id", "left_semi")
+
+
+def _file_tag(comments: DataFrame) -> Column:
+    """Hash the name of a row's file. Spark applies a filter on this before it opens any file."""
+    try:
+        return F.crc32(comments.metadataColumn("_metadata")["file_name"])
+    except AnalysisException:
+        return F.lit(_UNTAGGED).cast("long")
 
-    def _unindexed_comments(self) -> DataFrame:
-        entries = files.list_names(self._spark, self._log)
-        finished = [f"{self._log}/{name}" for name in entries if name.endswith(_COVERED)]
-        covered = set(json.loads(files.read_text(self._spark, finished[-1]))) if finished else set()
-        if not covered.issubset(self._warehouse.read(COMMENT).inputFiles()):
-            raise StaleIndexError("The comment table was rewritten; build the index anew")
-        return self._warehouse.read_added(COMMENT, covered)
 
-    def _record(self, suffix: str, comment_files: Iterable[str] = ()) -> None:
-        number = len(files.list_names(self._spark, self._log))
-        entry = f"{self._log}/{number:06d}{suffix}"
-        files.write_text(self._spark, entry, json.dumps(sorted(comment_files)))
+def _tagged(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("file_tag", _file_tag(comments))
 
 
 def _arrange(lists: DataFrame, shards: int) -> DataFrame:
@@ -141,6 +160,6 @@ def _arrange(lists: DataFrame, shards: int) -> DataFrame:
         lists.withColumn("shard", shard)
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard", "lexeme")
-        .select("lexeme", F.explode("ids").alias("id"), "shard")
+        .select("lexeme", F.explode("ids").alias("id"), "file_tag", "shard")
         .sortWithinPartitions("shard", "lexeme")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.operators.keys import absent_from
 from forumlake.session import map_concurrently
 from forumlake.storage import files
-from forumlake.tables import ALL_TABLES, Table
+from forumlake.tables import ALL_TABLES, NAMED_PARTITIONS, Table
 
 _READY = ".ready"
 _DROPPED = ".dropped"
@@ -67,6 +67,8 @@ class Warehouse:
         return [table for table in ALL_TABLES if table.name in names and self.exists(table)]
 
     def exists(self, table: Table) -> bool:
+        if table.partition_of:
+            return self.exists(table.partition_of[0])
         return self._current_version(table) is not None
 
     def sql_name(self, table: Table) -> str:
@@ -75,6 +77,9 @@ class Warehouse:
 
     def folder(self, table: Table) -> str:
         """Return the folder that holds the table's current rows."""
+        if table.partition_of:
+            whole, partition = table.partition_of
+            return f"{self.folder(whole)}/{partition}"
         version = self._current_version(table)
         if version is None:
             raise MissingTableError(f"{self.root} has no table {table.name}")
@@ -86,9 +91,13 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows. Later appends may show in them, but later versions never do."""
+        self.refresh(table)
+        return self.spark.table(self.sql_name(table))
+
+    def refresh(self, table: Table) -> None:
+        """Make the table's SQL name show its present rows."""
         self._sync_catalog(table)
         self.spark.catalog.refreshTable(self.sql_name(table))
-        return self.spark.table(self.sql_name(table))
 
     def read_added(self, table: Table, files_before: Collection[str]) -> DataFrame:
         """Return the rows added since the table consisted of the given `DataFrame.inputFiles`."""
@@ -144,6 +153,8 @@ class Warehouse:
         return folders
 
     def _home(self, table: Table) -> str:
+        if table.partition_of:
+            raise ValueError(f"{table.name} changes only with {table.partition_of[0].name}")
         return f"{self.root}/{table.name}"
 
     def _current_version(self, table: Table) -> str | None:
@@ -185,22 +196,30 @@ class Warehouse:
         if self._registered.get(table) != state:
             self._register(table, folder, self.sql_name(table))
             self._registered[table] = state
+            for named in NAMED_PARTITIONS:
+                if named.partition_of[0] is table:
+                    self._sync_catalog(named)
 
     def _register(self, table: Table, folder: str, name: str) -> None:
         layout = ""
         if table.partition_by:
             layout = f"PARTITIONED BY ({table.partition_by})"
-        elif buckets := self._properties_in(folder)["buckets"]:
+        elif table.bucketed and (buckets := self._properties_in(folder)["buckets"]):
             layout = f"CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets:d} BUCKETS"
         columns = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in table.columns.items())
 
-        self._unregister(name)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder",
-            {"folder": folder},
-        )
+        # An entry that is still right is left alone, so that it keeps its statistics.
+        stamp = hashlib.sha256(f"{folder} {columns} {layout}".encode()).hexdigest()
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name) or catalog.getTable(name).description != stamp:
+            self._unregister(name)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet {layout}"
+                f" COMMENT '{stamp}' LOCATION :folder",
+                {"folder": folder},
+            )
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            catalog.recoverPartitions(name)
 
     def _unregister(self, name: str) -> None:
         """Free a name in the catalog, unless that would delete the files of a managed table."""

@@ -38,6 +38,7 @@ class Table:
         bucketed: Whether files are bucketed by `key`, in a warehouse that uses buckets.
         partition_by: The last column, if it names the table's sub-folders.
         index_of: The table whose lookups this one speeds up.
+        partition_of: The table and the sub-folder of it that this table is a read-only name for.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     bucketed: bool = False
     partition_by: str | None = None
     index_of: Table | None = None
+    partition_of: tuple[Table, str] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -120,8 +122,16 @@ REJECTED_SUBMISSION = Table(
 # Variants of the comment table.
 
 COMMENT_TRIAL = Table("comment_trial", COMMENT.columns, key="id")
-COMMENT_LINKED = Table("comment_linked", COMMENT.columns, key="id")
-COMMENT_ORPHAN = Table("comment_orphan", COMMENT.columns, key="id")
+COMMENT_CHECKED = Table(
+    "comment_checked", COMMENT.columns | {"state": STRING}, key="id", partition_by="state"
+)
+COMMENT_LINKED = Table(
+    "comment_linked", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "state=linked")
+)
+COMMENT_ORPHAN = Table(
+    "comment_orphan", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "state=orphan")
+)
+COMMENT_UNPLACED = Table("comment_unplaced", COMMENT.columns, key="id")
 COMMENT_SEARCHABLE = Table(
     "comment_searchable", COMMENT.columns | {"tsv": ArrayType(STRING)}, key="id"
 )
@@ -130,7 +140,7 @@ COMMENT_SEARCHABLE = Table(
 
 POSTING = Table(
     "posting",
-    {"lexeme": STRING, "id": STRING, "shard": INT},
+    {"lexeme": STRING, "id": STRING, "file_tag": LONG, "shard": INT},
     partition_by="shard",
     index_of=COMMENT,
 )
@@ -165,14 +175,28 @@ MONTHLY_AUTHORS = Table(
     "monthly_authors", {"month_no": INT, "n_comments": LONG, "authors": BinaryType()}
 )
 SUGGESTION = Table("suggestion", {"author": STRING, "position": INT, "subreddit": STRING})
+THREAD_ENTRY = Table(
+    "thread_entry",
+    {
+        "submission_id": STRING,
+        "position": LONG,
+        "indent": INT,
+        "id": STRING,
+        "author": STRING,
+        "score": LONG,
+        "text": STRING,
+        "title": STRING,
+    },
+    key="id",
+)
 
 ALL_TABLES = (
     *CORE_TABLES,
     REJECTED_LINE,
     REJECTED_SUBMISSION,
     COMMENT_TRIAL,
-    COMMENT_LINKED,
-    COMMENT_ORPHAN,
+    COMMENT_CHECKED,
+    COMMENT_UNPLACED,
     COMMENT_SEARCHABLE,
     POSTING,
     COMMENT_PARTITIONED,
@@ -183,4 +207,6 @@ ALL_TABLES = (
     COLUMN_PROFILE,
     MONTHLY_AUTHORS,
     SUGGESTION,
+    THREAD_ENTRY,
 )
+NAMED_PARTITIONS = (COMMENT_LINKED, COMMENT_ORPHAN)

@@ -6,18 +6,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from forumlake.maintenance import layout, statistics, trial
-from forumlake.plans.maintenance.jobs import sample_trial_table, storage_report
+from forumlake.maintenance import layout, planning, statistics, trial, upkeep
+from forumlake.plans.maintenance.jobs import analyze_tables, sample_trial_table, storage_report
 from forumlake.quality.constraints import merge_submissions
 from forumlake.quality.foreign_keys import split_linked_comments
 from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import SCHEMAS, Snapshot
+from forumlake.storage.coverage import Coverage
+from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import (
     COMMENT,
     COMMENT_BY_AUTHOR,
+    COMMENT_BY_SUBREDDIT,
+    COMMENT_LINKED,
     COMMENT_ORPHAN,
+    COMMENT_PARTITIONED,
     COMMENT_TRIAL,
+    POSTING,
     REJECTED_SUBMISSION,
     SUBMISSION,
     SUBMISSION_FLAGS,
@@ -27,6 +35,19 @@ from tests import support
 from tests.support import assert_rows, bag, comment, comments_of, frame, plan_of, submission
 
 PETS = [("pets", "t5_a", 1, "public")]
+COMMENT_COPIES = (COMMENT_BY_AUTHOR, COMMENT_BY_SUBREDDIT, COMMENT_PARTITIONED)
+
+
+def store_with_copies(warehouse, *rows: dict) -> None:
+    comments = warehouse.replace(COMMENT, comments_of(warehouse.spark, *rows))
+    layout.cluster_copies({COMMENT: comments}, warehouse)
+    layout.partition_comments(comments, ["pets"], warehouse)
+
+
+def assert_every_lookup_gives(warehouse, column: str, expected) -> None:
+    assert_rows(layout.look_up(warehouse, COMMENT, author="ann").select(column), expected)
+    assert_rows(layout.look_up(warehouse, COMMENT, subreddit="pets").select(column), expected)
+    assert_rows(layout.read_subreddit_partition(warehouse, "pets").select(column), expected)
 
 
 def test_a_listed_subreddit_is_read_from_its_own_partition(spark, warehouse):
@@ -62,6 +83,85 @@ def test_a_clustered_copy_has_every_row_in_files_with_separate_ranges(
         layout.look_up(warehouse, COMMENT, score="1")
 
 
+def test_lookups_follow_a_load_and_an_update_reads_only_the_new_files(spark, warehouse, tmp_path):
+    store_with_copies(warehouse, comment("a"), comment("x", author="bo", subreddit="cars"))
+    # The old files are deliberately corrupted for the test, so that reading one would fail.
+    for file in tmp_path.rglob("comment/*/*.parquet"):
+        file.write_bytes(b"?" * file.stat().st_size)
+    warehouse.append(COMMENT, comments_of(spark, comment("b")))
+    assert_every_lookup_gives(warehouse, "id", "ab")
+
+    for _ in range(2):
+        layout.update_copies(warehouse)
+    assert_every_lookup_gives(warehouse, "id", "ab")
+    for copy in COMMENT_COPIES:
+        assert_rows(warehouse.read(copy).select("id"), "abx")
+
+
+def test_an_interrupted_update_of_the_copies_loses_and_doubles_no_row(spark, warehouse, monkeypatch):
+    store_with_copies(warehouse, comment("a"))
+    append = warehouse.append
+
+    def append_one_then_stop(table, rows):
+        append(table, rows.where("id = 'b'"))
+        raise InterruptedError
+
+    append(COMMENT, comments_of(spark, comment("b"), comment("c")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "append", append_one_then_stop)
+        layout.update_copies(warehouse)
+    assert_every_lookup_gives(warehouse, "id", "abc")
+    layout.update_copies(warehouse)
+    assert_every_lookup_gives(warehouse, "id", "abc")
+
+
+def test_lookups_and_searches_give_repaired_times_even_after_a_stop(spark, warehouse, monkeypatch):
+    store_with_copies(warehouse, comment("a", created_utc=0), comment("b", created_utc=5))
+    SearchIndex.build(warehouse.read(COMMENT), [], warehouse)
+    lines = [support.record(id, created_utc=time) for time in (0, 7, 8) for id in "ab"]
+    dumps = support.dumps_of(spark, {"RC_2022-01": lines})
+    with monkeypatch.context() as patch:
+        patch.setattr(upkeep, "refresh_indexes", lambda _: None)
+        assert_rows(upkeep.repair_times(dumps, warehouse), [("a", 7)])
+    assert_every_lookup_gives(warehouse, "created_utc", [7, 5])
+    assert_rows(SearchIndex(warehouse).search("hello").select("created_utc"), [7, 5])
+
+    version = warehouse.folder(COMMENT)
+    assert upkeep.repair_times(dumps, warehouse).isEmpty()
+    assert warehouse.folder(COMMENT) == version
+    assert not any(Coverage(warehouse, table).is_stale for table in [*COMMENT_COPIES, POSTING])
+    assert_every_lookup_gives(warehouse, "created_utc", [7, 5])
+
+
+def test_the_planner_expects_about_the_true_row_counts(spark, data_dir):
+    found = {request: counts for request, *counts in analyze_tables(spark, data_dir).collect()}
+    assert len(found) == 8
+    for request, (n_rows, expected) in found.items():
+        is_grouping = request.endswith(("_authors", "_subreddits"))
+        n_table = n_rows if "_" not in request else found["comment"][0]
+        assert abs(expected - n_rows) <= 2 + (n_rows / 5 if is_grouping else n_table / 100), request
+
+
+def test_statistics_outlive_a_reopening_and_are_replaced_after_a_load(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    warehouse.create(COMMENT)
+    for n, id in enumerate("ab", 1):
+        warehouse.append(COMMENT, comments_of(warehouse.spark, comment(id)))
+        planning.analyze(warehouse, [COMMENT])
+        assert planning.expected_rows(Warehouse(warehouse.spark, str(tmp_path)).read(COMMENT)) == n
+
+
+def test_long_texts_are_told_apart_by_their_digests(spark):
+    texts = ["x" * 31, "x" * 32, "x" * 5_000, "x" * 5_000, "x" * 4_999 + "y", None]
+    rows = frame(spark, zip(texts, [0.0, -0.0] * 3, strict=True), "text string, ratio double")
+    profile = statistics.column_profile(rows.repartition(2))
+    assert "sha2" in plan_of(profile)
+    assert_rows(
+        profile.select("column_name", "n_null", "n_distinct", "max_text"),
+        [("text", 1, 4, texts[4]), ("ratio", 0, 1, None)],
+    )
+
+
 def test_the_storage_report_agrees_with_the_file_system(spark, warehouse, tmp_path):
     comments = warehouse.replace(COMMENT, comments_of(spark, comment("a"), comment("b")))
     warehouse.create(SUBMISSION)
@@ -114,6 +214,19 @@ def test_an_orphan_moves_to_the_linked_table_once_its_submission_is_there(spark,
         assert_rows(warehouse.read(COMMENT_ORPHAN).select("id"), orphans)
 
 
+def test_a_failed_rerun_leaves_each_comment_in_exactly_one_table(spark, warehouse):
+    comments = comments_of(spark, comment("a"), comment("b", submission_id="s2")).repartition(2)
+    subreddits = frame(spark, PETS, SUBREDDIT.schema)
+    first, second = (frame(spark, [submission(id)], SUBMISSION.schema) for id in ("s1", "s2"))
+    split_linked_comments(comments, first, subreddits, warehouse)
+
+    failing = comments.withColumn("score", F.when(F.col("id") == "b", F.raise_error("lost")))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        split_linked_comments(failing, second, subreddits, warehouse)
+    assert_rows(spark.table(warehouse.sql_name(COMMENT_LINKED)).select("id"), "a")
+    assert_rows(spark.table(warehouse.sql_name(COMMENT_ORPHAN)).select("id"), "b")
+
+
 def test_a_merge_sets_unsound_rows_aside_once_and_with_their_reasons(spark, warehouse):
     def staged(id, **values):
         return submission(id) | dict.fromkeys(SUBMISSION_FLAGS, 1) | values

@@ -12,8 +12,9 @@ from forumlake.functions.stemmer import stem
 from forumlake.plans.plain_sql import plain_sql
 from forumlake.search import saved
 from forumlake.search.analysis import english_stop_words, scan_for
-from forumlake.search.index import SearchIndex, StaleIndexError
+from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import Snapshot
+from forumlake.storage.coverage import StaleIndexError
 from forumlake.tables import COMMENT
 from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of
 
@@ -58,6 +59,18 @@ def test_a_lookup_opens_one_shard_whose_files_are_sorted(spark, data_dir, wareho
     assert many_hits == bag(scan_for(comments, "the", []))
 
 
+@pytest.mark.parametrize("n_hits", [3, 1_200])
+def test_a_search_opens_only_the_comment_files_with_hits(spark, warehouse, tmp_path, n_hits):
+    warehouse.replace(COMMENT, texts_of(spark, {f"{n}x": "dogs" for n in range(n_hits)}))
+    without_hits = list(tmp_path.rglob("*.parquet"))
+    warehouse.append(COMMENT, texts_of(spark, {str(n): "cats" for n in range(n_hits)}))
+    index = SearchIndex.build(warehouse.read(COMMENT), [], warehouse)
+    # These files are deliberately corrupted for the test, so that opening one would fail.
+    for file in without_hits:
+        file.write_bytes(b"?" * file.stat().st_size)
+    assert_rows(index.search("cat").select("text"), ["cats"] * n_hits)
+
+
 def test_new_comments_are_found_at_once_and_an_update_indexes_only_them(spark, index, warehouse):
     warehouse.append(COMMENT, texts_of(spark, {"f": "the ponies' cats"}))
     assert_rows(index.search("cat").select("id"), "abcf")
