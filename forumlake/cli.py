@@ -12,21 +12,24 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlake.analytics import reading_order
 from forumlake.analytics.counts import table_sizes
-from forumlake.ingest import audit, exporter, loader
+from forumlake.ingest import audit, exporter, extracts, loader
 from forumlake.ingest.budget import DEFAULT_BUDGET, ErrorBudgetExceeded
-from forumlake.maintenance import layout, statistics
+from forumlake.maintenance import layout, planning, statistics, upkeep
+from forumlake.operators.frames import shuffle_partitions
 from forumlake.plans.catalog import all_jobs
 from forumlake.quality.foreign_keys import broken_links
 from forumlake.search.analysis import english_stop_words, scan_for
-from forumlake.search.index import SearchIndex, StaleIndexError
+from forumlake.search.index import SearchIndex
 from forumlake.session import build_session
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import KINDS
+from forumlake.storage.coverage import StaleIndexError
 from forumlake.storage.warehouse import MissingTableError, Warehouse
 from forumlake.streaming.ingest import DumpWatcher
-from forumlake.tables import ALL_TABLES, COMMENT, CORE_TABLES, POSTING, Table
+from forumlake.tables import ALL_TABLES, COMMENT, CORE_TABLES, POSTING, SUBMISSION, Table
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -62,6 +65,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the dumps' new comments, submissions and subreddits, and count them."""
     warehouse = _open(spark, args)
     result = loader.load_folder(args.dumps, warehouse, month=args.month, budget=args.budget)
+    upkeep.refresh_indexes(warehouse)
     return table_sizes(result.inserted).withColumnRenamed("n", "n_inserted")
 
 
@@ -91,9 +95,23 @@ def copy_month(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append one month's new comments by way of tab-separated files, and count them."""
     dumps, warehouse = Dumps.at(spark, args.dumps), _open(spark, args)
     added = exporter.copy_month(dumps, args.month, warehouse, args.tsv, budget=args.budget)
+    upkeep.refresh_indexes(warehouse)
     return table_sizes({COMMENT: added}).withColumnRenamed("n", "n_inserted")
 
 
+def extract(spark: SparkSession, args: Namespace) -> None:
+    """Cut the listed subreddits out of the dumps, and print the dump folder of each."""
+    dumps = _dumps(spark, args)
+    folders = extracts.extract_subreddits(dumps, args.subreddits, args.extracts, budget=args.budget)
+    for subreddit, folder in folders.items():
+        print(f"{subreddit}: {folder}")
+
+
+def repair_times(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill in the stored comments' unknown times from the dumps, and list the repairs."""
+    return upkeep.repair_times(_dumps(spark, args), _open(spark, args))
+
+
 def dry_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show per file what a load would do with its lines."""
     warehouse = _open(spark, args)
@@ -146,9 +164,35 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     layout.partition_comments(warehouse.read(COMMENT), args.subreddits, warehouse)
 
 
+def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the rows of a subreddit, an author or both, from a fitting copy if there is one."""
+    given = {"subreddit": args.subreddit, "author": args.author}
+    values = {name: value for name, value in given.items() if value is not None}
+    if not values:
+        raise SystemExit("forumlake: give --subreddit, --author or both")
+    return layout.look_up(_open(spark, args), _KIND_NAMED[args.kind].table, **values)
+
+
+def refresh_indexes(spark: SparkSession, args: Namespace) -> None:
+    """Bring the lookup copies and the search index up to date."""
+    upkeep.refresh_indexes(_open(spark, args))
+
+
+def assemble(spark: SparkSession, args: Namespace) -> None:
+    """Store every thread in reading order."""
+    warehouse = _open(spark, args)
+    reading_order.store_threads(warehouse.read(COMMENT), warehouse.read(SUBMISSION), warehouse)
+
+
+def thread(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch one thread in reading order, as it was last assembled."""
+    return reading_order.fetch_thread(_open(spark, args), args.submission)
+
+
 def analyze(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compute and store exact statistics for every column of the core tables."""
+    """Gather the planner's statistics, and store exact ones for every column of the core tables."""
     warehouse = _open(spark, args)
+    planning.analyze(warehouse)
     return statistics.store_profiles(_core_tables(warehouse), warehouse)
 
 
@@ -189,7 +233,9 @@ def job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _open(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, buckets=getattr(args, "buckets", None))
+    buckets = getattr(args, "buckets", None)
+    buckets = shuffle_partitions(spark) if buckets is None else buckets
+    return Warehouse(spark, args.warehouse, buckets=buckets)
 
 
 def _dumps(spark: SparkSession, args: Namespace) -> Dumps:
@@ -213,6 +259,8 @@ def _parser() -> ArgumentParser:
         "warehouse": {"help": "the warehouse's folder"},
         "progress": {"help": "a folder in which to remember the files that are loaded"},
         "tsv": {"help": "a new folder for the tab-separated files"},
+        "extracts": {"help": "the folder in which to keep the extracts"},
+        "submission": {"help": "the id of the thread's submission"},
         "url": {"help": "the database's JDBC URL"},
         "month": {"type": _month, "help": "the month to copy, as YYYY-MM"},
         "terms": {"help": "one or more words"},
@@ -223,11 +271,13 @@ def _parser() -> ArgumentParser:
         "data": {"help": "a data folder of Parquet tables"},
         "--month": {"type": _month, "help": "take only the files of this YYYY-MM"},
         "--budget": {"type": int, "default": DEFAULT_BUDGET, "help": "the most bad lines to skip"},
-        "--buckets": {"type": int, "help": "key buckets for tables that have to be created"},
+        "--buckets": {"type": int, "help": "key buckets for new tables, or 0 for none"},
         "--interval": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
         "--properties": {"type": Path, "help": "a JSON file of JDBC properties, e.g. the login"},
         "--connections": {"type": int, "default": 8, "help": "the most connections per table"},
-        "--kind": {"choices": _KIND_NAMED, "default": COMMENT.name, "help": "what to export"},
+        "--kind": {"choices": _KIND_NAMED, "default": COMMENT.name, "help": "which records"},
+        "--subreddit": {"help": "the subreddit's exact name"},
+        "--author": {"help": "the author's exact name"},
         "--zero-time": {"action": "store_true", "help": "write 0 for every created_utc"},
         "--rebuild": {"action": "store_true", "help": "index all comments anew"},
     }
@@ -237,6 +287,8 @@ def _parser() -> ArgumentParser:
         load_database: "dumps warehouse url --properties --connections --month --budget",
         export: "dumps tsv --kind --month --zero-time --budget",
         copy_month: "dumps warehouse month tsv --budget --buckets",
+        extract: "dumps extracts subreddits --month --budget",
+        repair_times: "dumps warehouse --month",
         dry_run: "dumps warehouse --month",
         refresh_subreddits: "dumps warehouse --month",
         orphans: "warehouse",
@@ -244,6 +296,10 @@ def _parser() -> ArgumentParser:
         search: "warehouse terms",
         cluster: "warehouse",
         partition: "warehouse subreddits",
+        lookup: "warehouse --kind --subreddit --author",
+        refresh_indexes: "warehouse",
+        assemble: "warehouse",
+        thread: "warehouse submission",
         analyze: "warehouse",
         storage: "warehouse",
         truncate: "warehouse table",

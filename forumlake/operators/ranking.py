@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.storage.scratch import checkpoint
+from forumlake.storage.scratch import checkpoint, materialize
 
 
 def row_in_partition() -> Column:
@@ -27,6 +27,26 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def with_running_total(
+    rows: DataFrame, group: str, order: Sequence[Column | str], value: str
+) -> DataFrame:
+    """Add `total`: the sum of `value` up to each row, within its non-null group and in a strict order.
+
+    A large group spans many ranges. Each is summed on its own, after the totals of those before it.
+    """
+    ranges = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges)
+    up_to_range = F.sum("_sum").over(Window.partitionBy(group).orderBy("_range"))
+    starts = (
+        ranges.groupBy(group, "_range")
+        .agg(F.sum(value).alias("_sum"))
+        .select(group, "_range", (up_to_range - F.col("_sum")).alias("total"))
+    )
+    within = F.sum(value).over(Window.partitionBy(group, "_range").orderBy(*order))
+    started = ranges.join(starts, [group, "_range"])
+    return started.withColumn("total", F.col("total") + within).drop("_range")
+
+
 def sort_with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows and add their `position`, from 1 without gaps.
 

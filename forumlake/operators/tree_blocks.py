@@ -77,7 +77,8 @@ def _climb(nodes: pa.RecordBatch, block: int) -> pa.RecordBatch:
     up = np.where(is_root, -1, pc.index_in(nodes["parent"], nodes["id"]).fill_null(-1).to_numpy())
 
     top = np.where(up < 0, slots, up)
-    steps = (up >= 0).astype(np.int64)
+    lengths = nodes["length"].to_numpy().astype(np.int64)
+    steps = lengths * (up >= 0)
     for _ in range(len(nodes).bit_length()):
         steps += steps[top]
         top = top[top]
@@ -93,7 +94,7 @@ def _climb(nodes: pa.RecordBatch, block: int) -> pa.RecordBatch:
             "up": up,
             "weight": nodes["weight"],
             "anchor": way_out.take(pa.array(top, mask=loops)),
-            "steps": steps + ~rooted,
+            "steps": steps + lengths[top] * ~rooted,
             "rooted": rooted,
         }
     )

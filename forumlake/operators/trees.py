@@ -34,10 +34,13 @@ class Forest:
 
     Args:
         nodes: A unique string `id`, `parent`, `is_root` (then `parent` is ignored), an integer
-            `weight`, and `locality`: any value that a node usually shares with its parent.
+            `weight`, and `locality`: any value that a node usually shares with its parent. An
+            integer `length`, by default 1, tells how far each node lies below its parent.
     """
 
     def __init__(self, nodes: DataFrame, block_rows: int = _BLOCK_ROWS) -> None:
+        if "length" not in nodes.columns:
+            nodes = nodes.withColumn("length", F.lit(1))
         # Ids count up, so within a large tree this order keeps a reply close to its parent.
         ordered = nodes.orderBy("locality", F.length("id"), "id").drop("locality")
         self._nodes = materialize(
@@ -52,13 +55,16 @@ class Forest:
 
     def depths(self) -> DataFrame:
         """Return `(id, root_id, depth)` for every node, with nulls where no root is reached."""
+        return self.distances().select("id", "root_id", F.col("distance").cast("int").alias("depth"))
+
+    def distances(self) -> DataFrame:
+        """Return the same with a 64-bit `distance`, for links of any length."""
         settled = self._nodes.where(F.col("rooted") | F.isnull("anchor")).select(
             "id", "anchor", F.when(F.col("rooted"), F.col("steps"))
         )
         above = self._rooted_gateways.toDF("anchor", "next", "further")
         leaving = lookup(self._leaving.select("id", "anchor", "steps"), above, "anchor", "left")
-        depths = settled.union(_jump(leaving)).toDF("id", "root_id", "depth")
-        return depths.withColumn("depth", F.col("depth").cast("int"))
+        return settled.union(_jump(leaving)).toDF("id", "root_id", "distance")
 
     def subtrees(self) -> DataFrame:
         """Return `(id, n_children, n_descendants, height, weight)` for nodes that reach a root.

@@ -29,13 +29,9 @@ def archive_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-unpack each zstd archive, and report its lines and its bytes packed and unpacked."""
     files = Snapshot(spark, data_dir).read("dump_archives")
     packed = files.where(F.col("file_name").endswith(archives.ZSTD_SUFFIX))
-    unpacked = (
-        archives.unpack(use_all_cores(packed, "file_name"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("line_bytes"))
-    )
+    unpacked = archives.measure(use_all_cores(packed, "file_name"))
     sizes = packed.select("file_name", F.length("content").cast("long").alias("packed_bytes"))
-    return sizes.join(unpacked, "file_name", "left").fillna(0)
+    return sizes.join(unpacked, "file_name")
 
 
 def file_routes(spark: SparkSession, data_dir: str) -> DataFrame:

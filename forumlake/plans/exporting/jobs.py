@@ -1,16 +1,24 @@
-"""Exports to tab-separated files. Each job returns what it reads back from them."""
+"""Exports to tab-separated or dump files. Each job returns what it reads back from them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlake.ingest import exporter
+from forumlake.ingest.audit import file_kind
+from forumlake.ingest.extracts import extract_subreddits
+from forumlake.operators.frames import union_all
+from forumlake.operators.ranking import with_running_total
+from forumlake.plans.defaults import PARTITIONED_SUBREDDITS
 from forumlake.plans.workspace import new_warehouse
-from forumlake.sources.dumps import Dumps
+from forumlake.sources.dumps import DUMP_ORDER, Dumps
 from forumlake.sources.records import COMMENTS, SUBMISSIONS
 from forumlake.sources.snapshot import Snapshot
 from forumlake.sources.tsv import flatten_strings, read_tsv, write_tsv
-from forumlake.storage.scratch import new_path
+from forumlake.storage.scratch import materialize, new_path
 from forumlake.tables import COMMENT, STRING, SUBMISSION, struct_of
 
 
@@ -30,7 +38,7 @@ def export_submissions_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored comment table. Null text comes back empty, and a null number null."""
+    """Export the stored comment table, with its texts flattened and its nulls kept."""
     folder = new_path(spark, "tsv")
     write_tsv(flatten_strings(Snapshot(spark, data_dir).comments, COMMENT.schema), folder)
     return read_tsv(spark, folder, COMMENT.schema)
@@ -41,3 +49,19 @@ def copy_month_via_tsv(spark: SparkSession, data_dir: str, month: str = "2023-01
     data = Snapshot(spark, data_dir)
     warehouse = new_warehouse(data, COMMENT)
     return exporter.copy_month(data.dumps, month, warehouse, new_path(spark, "tsv"))
+
+
+def extract_subreddit_dumps(
+    spark: SparkSession, data_dir: str, subreddits: Sequence[str] = PARTITIONED_SUBREDDITS
+) -> DataFrame:
+    """Cut subreddits out of the archives into dumps of their own, and number each extract's lines."""
+    archives = Dumps.from_archives(Snapshot(spark, data_dir).read("dump_archives"))
+    folders = extract_subreddits(archives, subreddits, new_path(spark, "extracts"))
+    lines = union_all(
+        Dumps.at(spark, folder).lines().withColumn("subreddit", F.lit(name))
+        for name, folder in folders.items()
+    )
+    extract = F.struct("subreddit", file_kind().alias("kind")).alias("extract")
+    lines = materialize(lines.select(extract, *DUMP_ORDER, "line", F.lit(1).alias("one")))
+    numbered = with_running_total(lines, "extract", DUMP_ORDER, "one")
+    return numbered.select("extract.*", F.col("total").alias("position"), "line")

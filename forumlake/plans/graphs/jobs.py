@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.analytics import replies, threads
+from forumlake.analytics import reading_order, replies, threads
+from forumlake.plans.workspace import new_warehouse
 from forumlake.sources.snapshot import Snapshot
 
 
@@ -32,3 +33,9 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_reply_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the circles of authors that two-way conversations connect."""
     return replies.circles(Snapshot(spark, data_dir).comments)
+
+
+def assemble_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every thread in reading order: replies under their parents, the best first."""
+    data = Snapshot(spark, data_dir)
+    return reading_order.store_threads(data.comments, data.submissions, new_warehouse(data))

@@ -49,8 +49,13 @@ def unpack(archives: DataFrame) -> DataFrame:
 
     Lines end at LF only and are numbered from 1. Bytes that aren't UTF-8 become U+FFFD.
     """
-    source = "content" if "content" in archives.columns else "path"
-    return archives.select("file_name", source).mapInArrow(_unpack_batches, LINE_SCHEMA)
+    return _sources(archives).mapInArrow(_unpack_batches, LINE_SCHEMA)
+
+
+def measure(archives: DataFrame) -> DataFrame:
+    """Unpack files as `unpack` does, but return only `(file_name, n_lines, unpacked_bytes)`."""
+    schema = "file_name string, n_lines long, unpacked_bytes long"
+    return _sources(archives).mapInArrow(_measure_batches, schema)
 
 
 def unpack_for_parsing(archives: DataFrame) -> DataFrame:
@@ -77,25 +82,49 @@ def unpack_for_parsing(archives: DataFrame) -> DataFrame:
     return unpack_evenly(archives.where(~is_large)).unionByName(dealt_out)
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """Find one of Spark's URIs from inside a task."""
+    # Hadoop leaves non-ASCII letters unescaped and has its own schemes for S3.
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
+
+
+def _sources(archives: DataFrame) -> DataFrame:
+    return archives.select("file_name", "content" if "content" in archives.columns else "path")
+
+
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, chunks in _contents(batches):
+        yield from _number_lines(name, _split_lines(chunks))
+
+
+def _measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, chunks in _contents(batches):
+        n_bytes, n_line_ends, is_inside_line = 0, 0, False
+        for chunk in filter(None, chunks):
+            n_bytes += len(chunk)
+            n_line_ends += chunk.count(b"\n")
+            is_inside_line = not chunk.endswith(b"\n")
+        sizes = {"n_lines": [n_line_ends + is_inside_line], "unpacked_bytes": [n_bytes]}
+        yield pa.record_batch({"file_name": [name], **sizes})
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Yield each file's name and its unpacked bytes, which must be read before the next file."""
     decompressor = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW_BYTES)
     for batch in batches:
         for archive in batch.to_pylist():
             name = archive["file_name"]
             with _open(archive) as stream:
                 if name.endswith(ZSTD_SUFFIX):
-                    chunks = _decompress(stream, decompressor, name)
+                    yield name, _decompress(stream, decompressor, name)
                 else:
-                    chunks = iter(partial(stream.read, _BATCH_BYTES), b"")
-                yield from _number_lines(name, _split_lines(chunks))
+                    yield name, iter(partial(stream.read, _BATCH_BYTES), b"")
 
 
 def _open(archive: dict[str, Any]) -> BinaryIO:
     if "content" in archive:
         return io.BytesIO(archive["content"])
-    # Hadoop leaves non-ASCII letters unescaped and has its own schemes for S3.
-    uri = re.sub(r"^s3[an]:", "s3:", quote(archive["path"], safe=string.punctuation))
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = locate(archive["path"])
     return file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
 
 

@@ -14,6 +14,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from forumlake.plans.decoding.jobs import archive_sizes, unpack_dump_archives
+from forumlake.plans.defaults import PARTITIONED_SUBREDDITS
+from forumlake.plans.exporting.jobs import extract_subreddit_dumps
 from forumlake.plans.loading.jobs import backfill_from_archives
 from forumlake.plans.plain_sql import plain_sql
 from forumlake.sources import archives
@@ -39,18 +41,26 @@ def lines_in_order(dumps: Dumps) -> dict[str, list[str]]:
 
 
 @pytest.fixture(scope="module")
-def sample_files(data_dir) -> dict[str, list[str]]:
-    """The sample archives' lines, unpacked whole and in memory."""
+def sample_bytes(data_dir) -> dict[str, tuple[bytes, bytes]]:
+    """The sample archives, as they are and unpacked whole in memory."""
     files = {}
     for row in pq.read_table(f"{data_dir}/dump_archives.parquet").to_pylist():
         stream = io.BytesIO(row["content"])
         if row["file_name"].endswith(".zst"):
             decompressor = zstandard.ZstdDecompressor(max_window_size=2**31)
             stream = io.BufferedReader(decompressor.stream_reader(stream, read_across_frames=True))
-        files[row["file_name"]] = [line.decode().removesuffix("\n") for line in stream]
+        files[row["file_name"]] = row["content"], stream.read()
     return files
 
 
+@pytest.fixture(scope="module")
+def sample_files(sample_bytes) -> dict[str, list[str]]:
+    return {
+        name: [line.decode().removesuffix("\n") for line in io.BytesIO(text)]
+        for name, (_, text) in sample_bytes.items()
+    }
+
+
 def test_compression_and_framing_do_not_change_the_lines(spark):
     assert zstandard.get_frame_parameters(FRAME).window_size == 2**31
     inside_a_character = TEXT.index("猫".encode()) + 1
@@ -119,13 +129,15 @@ def test_a_plain_file_keeps_its_order_across_splits(spark, tmp_path):
         assert lines_in_order(Dumps.at(spark, str(tmp_path))) == {"RC_2022-01": lines}
 
 
-def test_the_sample_archives_unpack_as_they_do_in_memory(spark, data_dir, sample_files):
+def test_the_sample_archives_unpack_as_they_do_in_memory(
+    spark, data_dir, sample_bytes, sample_files
+):
     assert_rows(unpack_dump_archives(spark, data_dir), numbered(sample_files))
     assert_rows(
-        archive_sizes(spark, data_dir).drop("packed_bytes"),
+        archive_sizes(spark, data_dir),
         [
-            (name, len(lines), len("".join(lines).encode()))
-            for name, lines in sample_files.items()
+            (name, len(packed), len(sample_files[name]), len(text))
+            for name, (packed, text) in sample_bytes.items()
             if name.endswith(".zst")
         ],
     )
@@ -137,3 +149,18 @@ def test_a_backfill_adds_what_a_load_of_the_unpacked_lines_would(spark, data_dir
     connection.from_arrow(lines).create_view("dump_lines")
     expected = connection.sql(plain_sql("incremental_load")).to_arrow_table()
     support.assert_same_table(backfill_from_archives(spark, data_dir).toArrow(), expected)
+
+
+def test_the_sample_extracts_hold_the_listed_subreddits_lines(spark, data_dir, sample_files):
+    connection = support.duck(data_dir)
+    lines = support.arrow_table(numbered(sample_files), archives.LINE_SCHEMA)
+    connection.from_arrow(lines).create_view("dump_lines")
+    expected = []
+    for kind in ("comment", "submission"):
+        accepted = connection.sql(plain_sql(f"normalize_{kind}s"))
+        places = sorted(accepted.select("file_name, line_no, subreddit").fetchall())
+        for listed in PARTITIONED_SUBREDDITS:
+            own = [sample_files[file][n - 1] for file, n, name in places if name == listed]
+            expected += [(listed, kind, *entry) for entry in enumerate(own, 1)]
+    assert expected
+    assert_rows(extract_subreddit_dumps(spark, data_dir), expected)
