@@ -55,48 +55,15 @@ class Ftrl:
     epochs: int = 2
     passes: int = 2
 
-    def fit(
-        self,
-        labelled: DataFrame,
-        examples_of: Callable[[pa.Array, list[float]], Iterable[Example]],
-        n_features: int,
-    ) -> np.ndarray:
-        """Return the weights learned from `(text, label)`. Without rows they are all 0."""
-        size = labelled.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
-        shards = labelled.withColumn("draw", F.xxhash64("text")).withColumn(
-            "shard", F.pmod("draw", F.lit(size // _SHARD_BYTES + 1))
-        )
-        state = np.zeros((2, n_features))
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("draw")
-            examples = list(examples_of(shard["text"].combine_chunks(), shard["label"].to_pylist()))
-            z, n = state.copy()
-            for example in examples * self.passes:
-                self._update(z, n, example)
-            changed = np.flatnonzero(n != state[1])
-            return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
-
-        with prompt_shuffle_cleanup(labelled.sparkSession):
-            for _ in range(self.epochs):
-                mixed = (
-                    shards.groupBy("shard")
-                    .applyInArrow(train_shard, "feature long, z double, n double")
-                    .groupBy("feature")
-                    .agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
-                    .toArrow()
-                )
-                state[:, mixed["feature"].to_numpy()] = mixed["z"].to_numpy(), mixed["n"].to_numpy()
-        return self._weights(*state)
-
-    def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Solve for the weights, given the adjusted gradient sums z and the squared sums n."""
         beyond_l1 = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -beyond_l1 / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def _update(self, z: np.ndarray, n: np.ndarray, example: Example) -> None:
+    def update(self, z: np.ndarray, n: np.ndarray, example: Example) -> None:
         features, values = example.vector
         old_z, old_n = z[features], n[features]
-        weights = self._weights(old_z, old_n)
+        weights = self.weights(old_z, old_n)
         margin = weights @ values
         slope = margin if example.label is None else _sigmoid(margin) - example.label
         gradient = example.weight * slope * values
@@ -104,6 +71,41 @@ class Ftrl:
         z[features] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
 
 
+def train(
+    trainer: Ftrl,
+    labelled: DataFrame,
+    examples_of: Callable[[pa.Array, list[float]], Iterable[Example]],
+    n_features: int,
+) -> np.ndarray:
+    """Return the weights learned from `(text, label)`. Without rows they are all 0."""
+    size = labelled.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
+    shards = labelled.withColumn("draw", F.xxhash64("text")).withColumn(
+        "shard", F.pmod("draw", F.lit(size // _SHARD_BYTES + 1))
+    )
+    state = np.zeros((2, n_features))
+
+    def train_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        examples = list(examples_of(shard["text"].combine_chunks(), shard["label"].to_pylist()))
+        z, n = state.copy()
+        for example in examples * trainer.passes:
+            trainer.update(z, n, example)
+        changed = np.flatnonzero(n != state[1])
+        return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
+
+    with prompt_shuffle_cleanup(labelled.sparkSession):
+        for _ in range(trainer.epochs):
+            mixed = (
+                shards.groupBy("shard")
+                .applyInArrow(train_shard, "feature long, z double, n double")
+                .groupBy("feature")
+                .agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
+                .toArrow()
+            )
+            state[:, mixed["feature"].to_numpy()] = mixed["z"].to_numpy(), mixed["n"].to_numpy()
+    return trainer.weights(*state)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Return `(text, label)` for at most `max_examples` of the labelled ids, chosen by hash.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from forumlake.llm import hashing
-from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, probability
+from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, probability, train
 
 _MOST_BUCKETS = 1 << 22
 # Stands for any token that equals the one before it, so that stutter is learned once for all words.
@@ -46,7 +46,7 @@ class QualityClassifier:
             return map(Example, _vectors(buckets, texts), labels)
 
         labelled = labelled_texts(docs, labels, max_examples)
-        return cls(trainer.fit(labelled, examples_of, buckets + 1))
+        return cls(train(trainer, labelled, examples_of, buckets + 1))
 
     def score(self, text: Column | str) -> Column:
         """Return the probability that a whole text is good. Null and empty texts get the bias's."""

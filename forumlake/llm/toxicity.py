@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm import hashing
-from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, probability
+from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, probability, train
 
 # Neutral English words for groups of people. Those of one row can stand in for each other.
 IDENTITY_TERMS = (
@@ -74,7 +74,7 @@ class ToxicityClassifier:
         vocabulary = hashing.distinct(np.concatenate([_telling_words(labelled), *groups]))
         swaps = _swaps([vocabulary.searchsorted(group) for group in groups]) if pairing else []
         examples_of = partial(_examples, vocabulary, swaps, pairing)
-        return cls(vocabulary, trainer.fit(labelled, examples_of, len(vocabulary) + 1))
+        return cls(vocabulary, train(trainer, labelled, examples_of, len(vocabulary) + 1))
 
     def score(self, text: Column | str) -> Column:
         """Return the probability that a whole text is toxic. Null and empty texts get the bias's."""

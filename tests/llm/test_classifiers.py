@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from forumlake.llm import ftrl
-from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts
+from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, train
 from forumlake.llm.quality_classifier import QualityClassifier
 from forumlake.llm.toxicity import ToxicityClassifier
 from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, prose, with_columns_named
@@ -48,7 +48,7 @@ def test_two_updates_worked_out_by_hand(spark):
     norm = math.sqrt(0.25 + gradient**2)
     z = -0.5 + gradient - (norm - 0.5) * weight
     trainer = Ftrl(alpha=1, beta=1, l1=0.1, l2=0.2, epochs=2, passes=1)
-    learned = trainer.fit(frame(spark, [("", 1.0)], "text string, label double"), one_feature, 2)
+    learned = train(trainer, frame(spark, [("", 1.0)], "text string, label double"), one_feature, 2)
     assert list(learned) == pytest.approx([(-z - 0.1) / (1 + norm + 0.2), 0])
 
 
