@@ -84,7 +84,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
-        """Read lines of a base64 token and its rank. Every task gets them, so their size is checked."""
+        """Read lines of a base64 token and its rank. Tasks get them, so their size is checked."""
         if Path(path).stat().st_size > _MOST_VOCABULARY_BYTES:
             raise ValueError(f"A vocabulary file can hold at most {_MOST_VOCABULARY_BYTES} bytes")
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
@@ -114,7 +114,7 @@ class Tokenizer:
         return decode(token_ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """Return a struct of a text's `token_ids` and the bytes `decoded` from them, in one pass."""
+        """Return a struct of a text's `token_ids` and the bytes `decoded` from them."""
 
         @F.arrow_udf("token_ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -162,7 +162,8 @@ class _Codec:
             tokens = pa.chunked_array(tokens, pa.list_(pa.int32())).combine_chunks()
             for numbers in parts:
                 by_word = tokens.take(numbers.values)
-                yield pa.ListArray.from_arrays(by_word.offsets.take(numbers.offsets), by_word.values)
+                by_text = by_word.offsets.take(numbers.offsets)
+                yield pa.ListArray.from_arrays(by_text, by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths = ids.value_lengths().fill_null(0).to_numpy()

@@ -106,14 +106,14 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn quality from four fifths of the labels, and call a document good from a score of 0.3."""
+    """Learn quality from four fifths of the labels. A score of 0.3 or more means good."""
     docs, held_out = _documents(spark, data_dir), _fold(5) == 0
     model = QualityClassifier.fit(docs, _labels(spark, data_dir, "quality").where(~held_out))
     return _predictions(docs, held_out, model.score("text"), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn toxicity from two thirds of the labels, and call a document toxic from a score of 0.7."""
+    """Learn toxicity from two thirds of the labels. A score of 0.7 or more means toxic."""
     docs, held_out = _documents(spark, data_dir), _fold(3) == 1
     model = ToxicityClassifier.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out))
     return _predictions(docs, held_out, model.score("text"), 0.7)

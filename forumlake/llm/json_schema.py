@@ -81,7 +81,8 @@ def _children(node: Column) -> Column:
     """Return the members or items of a value that the schema says something about."""
 
     def member(entry: Column) -> Column:
-        listed = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry["key"])
+        properties = _keyword(node, "properties", "map<string, variant>")
+        listed = F.try_element_at(properties, entry["key"])
         schema = F.coalesce(listed, _keyword(node, "additionalProperties", "variant"))
         return _node(_member_path(node, entry["key"]), entry["value"], schema)
 

@@ -57,10 +57,10 @@ def mix(
 ) -> DataFrame:
     """Add each document's calibrated `probability`, and whether the draw `selected` it.
 
-    The draw is a hash of the seed, `doc_id` and `text`, so a rerun or a retried task repeats it, and
-    repeated rows are selected together. Null is a level like any other. A null or negative token
-    count is 0. Targets that the corpus can't meet are approached, with a warning. An empty table
-    gives an empty result.
+    The draw is a hash of the seed, `doc_id` and `text`, so a rerun or a retried task repeats it,
+    and repeated rows are selected together. Null is a level like any other. A null or negative
+    token count is 0. Targets that the corpus can't meet are approached, with a warning. An empty
+    table gives an empty result.
 
     Args:
         targets: For each column to balance, its levels' weights, where an unlisted level has none.

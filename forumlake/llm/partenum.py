@@ -38,7 +38,7 @@ class Signed(NamedTuple):
 
 
 class PartEnum:
-    """Signs sets of 64-bit hashes so that two with a similarity of `threshold` share a signature."""
+    """Signs sets of 64-bit hashes so that two which reach the `threshold` share a signature."""
 
     def __init__(self, threshold: float) -> None:
         if not 0 < threshold <= 1:

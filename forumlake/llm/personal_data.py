@@ -89,9 +89,9 @@ def sanitise(
     Spans are sorted by start, then in the order of `kinds`. Each kind is sought on its own, so
     spans may overlap. A disclosing term that isn't inside another span has the kind `term`.
 
-    In the sanitised text an entity becomes its kind, such as `[EMAIL]`, and a term becomes its first
-    three letters and `*`, or `[REDACTED]`. A term is sanitised only in documents that hold an entity
-    that it discloses, so all others stay as they are.
+    In the sanitised text an entity becomes its kind, such as `[EMAIL]`, and a term becomes its
+    first three letters and `*`, or `[REDACTED]`. A term is sanitised only in documents that hold an
+    entity that it discloses, so all others stay as they are.
 
     A null text has no spans and stays null. Copies and repeated rows get equal results, and count
     towards probabilities but not towards `min_texts`. An entity that is in every document has no
@@ -204,7 +204,7 @@ def _meetings(bearers: DataFrame, entities: DataFrame, min_texts: int) -> DataFr
     """
     mentions = entities.select("text_key", "entity").distinct()
     mentions = materialize(mentions.join(bearers.select("text_key", "copies"), "text_key"))
-    spokesmen = (
+    delegates = (
         mentions.groupBy("entity")
         .agg(
             F.sum("copies").alias("n_entity"),
@@ -216,7 +216,7 @@ def _meetings(bearers: DataFrame, entities: DataFrame, min_texts: int) -> DataFr
         .agg(F.min("entity").alias("entity"))
     )
     by_text = (
-        lookup(mentions, spokesmen, "entity")
+        lookup(mentions, delegates, "entity")
         .groupBy("text_key")
         .agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
     )
@@ -227,7 +227,7 @@ def _meetings(bearers: DataFrame, entities: DataFrame, min_texts: int) -> DataFr
 def _disclosing(
     meetings: DataFrame, usage: DataFrame, n_docs: int, max_disclosure: float, min_texts: int
 ) -> DataFrame:
-    """Return `(text_key, form)` for the forms that disclose too much of one of a text's entities."""
+    """Return `(text_key, form)` for the forms that disclose too much of an entity of the text."""
     pair = F.xxhash64("entity", "form").alias("pair")
     together = (
         meetings.groupBy("entity", "n_entity", "form")

@@ -60,4 +60,5 @@ def _vectors(buckets: int, texts: pa.Array) -> Iterator[Vector]:
         ngrams = np.concatenate([tokens, hashing.ngram_hashes(tokens, 2)])
         hashed = np.sort(((ngrams >> 32) * buckets >> 32).astype(np.int32))
         starts, counts = hashing.runs(hashed)
-        yield Vector(np.append(hashed[starts], buckets), np.append(np.sqrt(counts / len(hashed)), 1))
+        values = np.sqrt(counts / len(hashed))
+        yield Vector(np.append(hashed[starts], buckets), np.append(values, 1))

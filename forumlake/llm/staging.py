@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,19 +12,30 @@ from pyspark.sql import functions as F
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_BROADCAST_KEYS = 1_000_000
 
+# For each session, its own setting once for every job that is overriding it.
+_overridden: dict[SparkSession, list[str]] = {}
+_overriding = threading.Lock()
+
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files when it ends, not at the next garbage collection.
 
     Meant for steps that write their result to shared storage, so that no retry needs those files.
+    Jobs may overlap: the last one to end restores the session's setting.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _overriding:
+        saved = _overridden.setdefault(spark, [])
+        saved.append(saved[0] if saved else spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _overriding:
+            before = saved.pop()
+            if not saved:
+                del _overridden[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

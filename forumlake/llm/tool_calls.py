@@ -46,9 +46,9 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     - `circular_dependency`: the call is part of a cycle or waits for one, and is placed with it.
     - `unreadable_arguments`, or faults against the schema such as `required:$.query`.
 
-    Repeated rows count once, and other columns are ignored. Null is a `conv_id` like any other, null
-    turns come last, and a hash of role and text breaks ties. A null role or text is left out of the
-    JSON. An empty table gives an empty result.
+    Repeated rows count once, and other columns are ignored. Null is a `conv_id` like any other,
+    null turns come last, and a hash of role and text breaks ties. A null role or text is left out
+    of the JSON. An empty table gives an empty result.
 
     Args:
         tools: `(name, parameters)`, with the JSON Schema of each tool's arguments. Of several
@@ -122,7 +122,7 @@ def _firsts(messages: DataFrame, role: str, *others: Column) -> DataFrame:
 
 
 def _ordered(calls: DataFrame) -> DataFrame:
-    """Return `(link, call_place, slot, depth, is_dangling)`. Slot and depth are a topological order.
+    """Return `(link, call_place, slot, depth, is_dangling)`, which sorts topologically.
 
     A call's slot is the last place among it and all that it depends on, and its depth is its level
     within the slot. Both take a pass for each step of the longest chain that is out of order, and
@@ -166,7 +166,7 @@ def _slots(calls: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _depths(edges: DataFrame) -> DataFrame:
-    """Peel off the calls that wait for nothing, as Kahn's algorithm does. What stays is circular."""
+    """Peel off the calls that wait for nothing (Kahn's algorithm). What stays is circular."""
     levels, n_before = [], 0
     for depth in count(1):
         edges, found = materialize_measured(edges, n=F.count("*"))

@@ -1,8 +1,8 @@
 """A toxicity classifier that doesn't take the mere mention of a group of people for abuse.
 
 It is logistic regression on which words and stems a text holds, trained with counterfactual logit
-pairing (Garg et al., AIES 2019). The identity terms of each labelled text are swapped for others of their
-kind, and the squared change of the logit is added to the loss.
+pairing (Garg et al., AIES 2019). The identity terms of each labelled text are swapped for others of
+their kind, and the squared change of the logit is added to the loss.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ class ToxicityClassifier:
         repeated text counts once with its mean label. Without any example, every score is 0.5.
 
         The features are the identity terms and the words and stems that are significantly more
-        common in toxic texts. They aren't divided by length, so a long text doesn't dilute an insult.
+        common in toxic texts. They aren't divided by length, so a long text doesn't dilute an
+        insult.
 
         Args:
             identity_terms: Groups of single words that should be interchangeable.
@@ -77,12 +78,12 @@ class ToxicityClassifier:
         return cls(vocabulary, train(trainer, labelled, examples_of, len(vocabulary) + 1))
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a whole text is toxic. Null and empty texts get the bias's."""
+        """Return the probability that a whole text is toxic. Without words, the bias decides."""
         return probability(text, partial(_vectors, self.vocabulary), self.weights)
 
 
 def _word_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Yield each text's different words, and apart from them their stems, which cover inflection."""
+    """Yield each text's different words and stems. A stem never hashes like a word."""
     words = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION)
     stems = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION, _STEM_BYTES)
     for whole, cut in zip(words, stems, strict=True):

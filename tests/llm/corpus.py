@@ -19,10 +19,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "\n\nleading and trailing\n\n",
-    "no break or\u0085split\x1chere",
+    "no\u00a0break\u2028or\u0085split\x1chere",
     "nul\x00inside \x00 \x00\x00",
-    "ÉCOLE école İstanbul straße 日本語 😀😀 é",
-    "﻿marked 'quoted' \"twice\" back\\slash `tick`",
+    "ÉCOLE école İstanbul straße 日本語 😀😀 e\u0301",
+    "\ufeffmarked 'quoted' \"twice\" back\\slash `tick`",
 ]
 
 _SYLLABLES = "ka lo mi ne su ra ti vo be da fu go hi jo pe ze".split()

@@ -34,7 +34,7 @@ def assert_like_tiktoken(spark, tokenizer: Tokenizer, texts: list[str | None]) -
 
 def test_odd_long_and_repeated_texts(spark):
     rng = random.Random(0)
-    alphabet = "ab eé'stlvd\n\t\r\x1c\x1f\u0085  ​09²Ⅷ٣.!語😀́\x00"
+    alphabet = "ab eé'stlvd\n\t\r\x1c\x1f\u0085\u00a0\u2003\u200b09²Ⅷ٣.!語😀\u0301\x00"
     texts = [*ODD_TEXTS, *ODD_TEXTS, "It's <|endoftext|>, they'LL say", prose(1, 150_000)]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(500)]
     texts += ["a" * length for length in (2, 3, 255, 256, 257, 20_000)]

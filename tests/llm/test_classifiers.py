@@ -86,7 +86,9 @@ def test_pairing_stops_neutral_mentions_from_scoring_as_toxic(spark):
     insults = ["oafs", "nitwits", "blockheads"]
     examples = [(f"{rng.choice(groups[1:])} are {prose(n, 4)}", 0) for n in range(300)]
     examples += [(f"astrans are slur{n} {prose(n, 3)}", 1) for n in range(40)]
-    examples += [(f"{rng.choice(groups)} are {rng.choice(insults)} {prose(n, 3)}", 1) for n in range(90)]
+    examples += [
+        (f"{rng.choice(groups)} are {rng.choice(insults)} {prose(n, 3)}", 1) for n in range(90)
+    ]
     docs, labels = training_set(spark, examples)
     neutral, abusive = ([f"{group} are {what}" for group in groups] for what in ("here", "oafs"))
 

@@ -152,7 +152,7 @@ def test_a_threshold_outside_the_unit_range_is_refused():
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAbé\x00 \n\x0c ", max_size=40), max_size=6))
+@given(st.lists(st.none() | st.text("aAbé\x00 \n\x0c\u00a0", max_size=40), max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashed = hashing.token_hashes(pa.array(texts, pa.string()), hashing.AT_WHITE_SPACE)
     pairs = {

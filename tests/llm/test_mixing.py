@@ -39,7 +39,8 @@ def test_expected_tokens_meet_all_three_marginals_and_the_sample_is_close(spark,
 def test_probabilities_worked_out_by_hand_for_odd_rows(spark):
     # Of 400 tokens 100 are drawn, 50 from each listed source that has any.
     rows = [(1, "x", "a", None, 0, 100)] * 2 + [(None, None, "b", None, 0, 100)]
-    rows += [(2, "", "b", None, 0, None), (3, "", "b", None, 0, -5), (4, "", "unlisted", None, 0, 100)]
+    rows += [(2, "", "b", None, 0, None), (3, "", "b", None, 0, -5)]
+    rows += [(4, "", "unlisted", None, 0, 100)]
     docs = with_columns_named(frame(spark, rows, SCHEMA), "cell", "draw", "probability")
     drawn = mix(docs, {"source": {"a": 1, "b": 1, "absent": 5}, "lang": 1.0}, 0.25)
     assert bag(drawn, "doc_id", "probability", "draw") == {

@@ -46,8 +46,9 @@ def spans_of(row) -> list[tuple]:
 
 
 def test_entities_in_glued_fragments_equal_the_plain_patterns(spark):
-    pieces = ["ann@example.org", "a@b.c", "_x@y", "@", ".", " ", "-", "+", "😀", "é", "\n", "7", "256"]
-    pieces += ["10.0.0.1", "0255.1.1.1", "4111 1111 1111 1111", "000000000000", "+1 (555) 010-0199"]
+    pieces = ["ann@example.org", "a@b.c", "_x@y", "@", ".", " ", "-", "+", "😀", "é", "\n", "7"]
+    pieces += ["256", "10.0.0.1", "0255.1.1.1", "4111 1111 1111 1111", "000000000000"]
+    pieces += ["+1 (555) 010-0199"]
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(1500))]
     found = by_id(sanitise(docs_of(spark, texts)))
@@ -67,10 +68,12 @@ def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcast):
     # With the address in 3 of 48 documents, a term that is in those three and in k in all discloses
     # 1 + ln(3 / k) / ln(16): 1 for k = 3, 0.90 for k = 4 and 0.82 for k = 5.
     about = [f"the Harpist of Zyxford ann@example.org likes cider and plums {n}" for n in "xyz"]
-    others = ["the harbour likes cider and plums", "plums of the harbour", *["the harp of likes and cidre"] * 43]
+    others = ["the harbour likes cider and plums", "plums of the harbour"]
+    others += ["the harp of likes and cidre"] * 43
     found = by_id(sanitise(docs_of(spark, about + others), 0.85))
     assert found[0].sanitised_text == "the Har* of [REDACTED] [EMAIL] likes cid* and plums x"
-    assert spans_of(found[0]) == [("term", 4, 11), ("term", 15, 22), ("email", 23, 38), ("term", 45, 50)]
+    spans = [("term", 4, 11), ("term", 15, 22), ("email", 23, 38), ("term", 45, 50)]
+    assert spans_of(found[0]) == spans
     assert [found[n].sanitised_text for n in range(3, 48)] == others
 
 

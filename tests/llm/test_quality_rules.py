@@ -33,7 +33,8 @@ def recount(text: str | None) -> tuple:
 
 def test_measures_of_odd_long_and_borderline_texts(spark):
     unique = [f"w{n}" for n in range(50)]
-    texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "ab c d a bc d", "x\n\nx\n \n \nx\r\nx", "<#*$%&|>!"]
+    texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "ab c d a bc d"]
+    texts += ["x\n\nx\n \n \nx\r\nx", "<#*$%&|>!"]
     texts += [" ".join(unique[:n]) for n in (49, 50)]
     texts += [" ".join(unique + ["again"] * n) for n in (50, 51)]
     texts += [f"{prose(1, 100_000)}\n{prose(1, 60_000)}", prose(2), prose(2)]
@@ -55,7 +56,8 @@ def test_the_ratio_of_a_small_corpus_worked_out_by_hand(spark):
 
 def test_junk_that_passes_the_base_rules_goes_and_unseen_clean_text_stays(spark):
     clean = [prose(n, 150) for n in range(90)]
-    junk = [prose(n, 150).replace(" ", mark) for n, mark in enumerate([" | ", "!! ", "*** "] * 3, 90)]
+    marks = [" | ", "!! ", "*** "] * 3
+    junk = [prose(n, 150).replace(" ", mark) for n, mark in enumerate(marks, 90)]
     raw = docs_of(spark, clean + junk)
     judged = judge_quality(raw, LikelihoodRatio.fit(docs_of(spark, clean[:30]), raw))
     assert not any(bag(judged, "base_failed"))

@@ -61,7 +61,10 @@ def test_schema_faults_at_any_depth(spark):
         '{"query":null,"limit":1.5,"note":0}': ["type:$.limit", "type:$.note", "type:$.query"],
         '{"query":"","limit":0,"mode":"2"}': ["enum:$.mode", "minimum:$.limit"],
         '{"query":"","limit":10,"a.b":null}': ["maximum:$.limit", "unexpected:$.a.b"],
-        '{"query":"","filters":[{"on":1},{}]}': ["required:$.filters[1].on", "type:$.filters[0].on"],
+        '{"query":"","filters":[{"on":1},{}]}': [
+            "required:$.filters[1].on",
+            "type:$.filters[0].on",
+        ],
     }
     values = frame(spark, [(value,) for value in cases], "value string")
     found = values.select("value", violations(F.col("value"), F.lit(json.dumps(FIND))))
@@ -69,7 +72,8 @@ def test_schema_faults_at_any_depth(spark):
 
 
 def test_a_small_log_becomes_this_exact_json(spark):
-    messy = '{ "name":"find", "id":"b", "after":["a","a"], "arguments":"{\\"query\\": \\"\\\\u00e9\\", \\"limit\\": 2}"}'
+    messy = '{ "name":"find", "id":"b", "after":["a","a"],'
+    messy += ' "arguments":"{\\"query\\": \\"\\\\u00e9\\", \\"limit\\": 2}"}'
     rows = conversation(
         1,
         ("user", 'say "hi"\n'),
