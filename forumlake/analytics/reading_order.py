@@ -1,8 +1,8 @@
 """Put discussions into reading order: each reply under its parent, and the best first.
 
 A comment lies as many places after its parent as its earlier siblings' subtrees have comments, plus
-one. Its position is the sum of those distances on its way to the top, so no thread is ever walked in
-one task, however wide or deep it is.
+one. Its position is the sum of those distances on its way to the top, so no thread is ever walked
+in one task, however wide or deep it is.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def store_threads(comments: DataFrame, submissions: DataFrame, warehouse: Wareho
     """
     places = materialize(reading_places(comments))
     titles = submissions.select(F.col("id").alias("submission_id"), "title")
-    entries = lookup(comments.join(places, "id"), titles, "submission_id", "left", keys_like=comments)
+    placed = comments.join(places, "id")
+    entries = lookup(placed, titles, "submission_id", "left", keys_like=comments)
     unplaced = comments.select("id").join(places, "id", "left_anti")
     warehouse.replace_all(
         {
@@ -60,7 +61,7 @@ def reading_places(comments: DataFrame) -> DataFrame:
 
 
 def _replies(comments: DataFrame) -> DataFrame:
-    """Name each comment within its thread, and hang it below its parent or else the thread itself."""
+    """Name each comment within its thread, and hang it below its parent or else the thread."""
     thread = F.concat_ws(":", F.length("submission_id"), "submission_id")
 
     def node(comment_id: str) -> Column:
@@ -82,4 +83,5 @@ def _forest(replies: DataFrame) -> Forest:
     below = materialize(replies.select("id", "parent", "thread", "length"))
     tops = below.select("thread").distinct().select("thread", F.lit(None), "thread", F.lit(0))
     nodes = below.union(tops).withColumnRenamed("thread", "locality")
-    return Forest(nodes.withColumns({"is_root": F.isnull("parent"), "weight": F.lit(0).cast("long")}))
+    nodes = nodes.withColumns({"is_root": F.isnull("parent"), "weight": F.lit(0).cast("long")})
+    return Forest(nodes)

@@ -32,7 +32,7 @@ def word_bucket() -> Column:
 
 
 def hashed_bags(entries: DataFrame, value: Column) -> DataFrame:
-    """Sum a value of `(group, word)` rows by bucket into `(group, indices, values)`, without zeros."""
+    """Sum `(group, word)` rows by bucket into `(group, indices, values)`, without zeros."""
     sums = entries.groupBy("group", word_bucket().alias("index")).agg(
         F.sum(value).cast("double").alias("value")
     )

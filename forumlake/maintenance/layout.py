@@ -1,7 +1,7 @@
 """Arrange copies of the tables so that lookups skip most of the data, as indexes would.
 
-A lookup always gives its table's answer. It scans the files that were loaded since its copy was last
-updated, and the whole table if that was rewritten.
+A lookup always gives its table's answer. It scans the files that were loaded since its copy was
+last updated, and the whole table if that was rewritten.
 """
 
 from __future__ import annotations

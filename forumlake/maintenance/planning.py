@@ -23,7 +23,7 @@ _SETTINGS = {
 
 
 def analyze(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES) -> None:
-    """Replace the tables' statistics, and turn cost-based planning on in the warehouse's session."""
+    """Replace the tables' statistics, and turn cost-based planning on in their session."""
     for name, value in _SETTINGS.items():
         warehouse.spark.conf.set(name, value)
 

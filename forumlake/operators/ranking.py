@@ -30,7 +30,7 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
 def with_running_total(
     rows: DataFrame, group: str, order: Sequence[Column | str], value: str
 ) -> DataFrame:
-    """Add `total`: the sum of `value` up to each row, within its non-null group and in a strict order.
+    """Add `total`: the sum of `value` up to each row, in a strict order of its non-null group.
 
     A large group spans many ranges. Each is summed on its own, after the totals of those before it.
     """

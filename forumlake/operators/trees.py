@@ -55,7 +55,8 @@ class Forest:
 
     def depths(self) -> DataFrame:
         """Return `(id, root_id, depth)` for every node, with nulls where no root is reached."""
-        return self.distances().select("id", "root_id", F.col("distance").cast("int").alias("depth"))
+        depth = F.col("distance").cast("int").alias("depth")
+        return self.distances().select("id", "root_id", depth)
 
     def distances(self) -> DataFrame:
         """Return the same with a 64-bit `distance`, for links of any length."""

@@ -54,7 +54,7 @@ def copy_month_via_tsv(spark: SparkSession, data_dir: str, month: str = "2023-01
 def extract_subreddit_dumps(
     spark: SparkSession, data_dir: str, subreddits: Sequence[str] = PARTITIONED_SUBREDDITS
 ) -> DataFrame:
-    """Cut subreddits out of the archives into dumps of their own, and number each extract's lines."""
+    """Cut subreddits out of the archives into dumps of their own, and number the lines."""
     archives = Dumps.from_archives(Snapshot(spark, data_dir).read("dump_archives"))
     folders = extract_subreddits(archives, subreddits, new_path(spark, "extracts"))
     lines = union_all(

@@ -36,6 +36,6 @@ def author_reply_circles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every thread in reading order: replies under their parents, the best first."""
+    """Store and return every thread in reading order: replies under their parents, best first."""
     data = Snapshot(spark, data_dir)
     return reading_order.store_threads(data.comments, data.submissions, new_warehouse(data))

@@ -55,7 +55,7 @@ def cluster_for_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookups_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dumps with all copies in place, add the new rows to those, and answer six lookups."""
+    """Load the dumps with all copies in place, bring those up to date, and answer six lookups."""
     data, tables = Snapshot(spark, data_dir), (COMMENT, SUBMISSION)
     warehouse = new_warehouse(data, *tables)
     layout.cluster_copies({table: warehouse.read(table) for table in tables}, warehouse)
@@ -75,7 +75,7 @@ def lookups_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_comment_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in unknown times from the dumps, and return all comments with whether they were repaired."""
+    """Fill in unknown times from the dumps, and return all comments, the repaired marked."""
     data = Snapshot(spark, data_dir)
     warehouse = new_warehouse(data, COMMENT)
     repairs = upkeep.repair_times(data.dumps, warehouse).toDF("id", "found")
@@ -84,7 +84,7 @@ def repair_comment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather planner statistics, and compare the rows expected of eight requests with the true ones.
+    """Gather planner statistics, and compare the expected and true rows of eight requests.
 
     This takes a session of its own, so that it changes the plans of no other job.
     """

@@ -79,7 +79,7 @@ class RecordKind:
 
     @cached_property
     def raw_columns(self) -> list[Column]:
-        """Each key's value: as `spelled` in the line if that was looked up, or from the `record`."""
+        """Each key's value: as `spelled` in the line if looked up, or else from the `record`."""
         return [
             F.coalesce(f"spelled.{key}", f"record.{key}").alias(key)
             if key in self.string_keys

@@ -18,7 +18,7 @@ from forumlake.storage import files
 # How a bulk copy spells null. Flattened text has no backslash, so it can't look like this.
 NULL = "\\N"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def flatten_strings(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -27,7 +27,9 @@ class SearchAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self._alerts = AppendTable(spark, f"{folder}/alerts", _ALERT, lambda rows: rows, "comment_id")
+        self._alerts = AppendTable(
+            spark, f"{folder}/alerts", _ALERT, compact=lambda rows: rows, key="comment_id"
+        )
 
     def start(
         self,

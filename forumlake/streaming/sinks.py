@@ -64,7 +64,8 @@ class AppendTable:
         path = f"{self._folder}/{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
         if self._key:
             bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-            bucketed.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(path)
+            ordered = bucketed.sortWithinPartitions("bucket", self._key)
+            ordered.write.partitionBy("bucket").parquet(path)
         else:
             rows.write.parquet(path)
         files.write_text(self._spark, path + _DONE)

@@ -83,7 +83,7 @@ def test_a_bulk_copy_appends_each_flattened_id_once(spark, tmp_path, warehouse):
     assert warehouse.read(COMMENT).count() == 1
 
 
-def test_a_bulk_copy_tells_an_id_from_the_same_id_after_a_byte_order_mark(spark, tmp_path, warehouse):
+def test_a_bulk_copy_keeps_the_byte_order_mark_of_an_id(spark, tmp_path, warehouse):
     warehouse.replace(COMMENT, comments_of(spark, comment("x")))
     dumps = dumps_of(spark, {"RC_2022-01": [record("\ufeffx")]})
     for folder in ("first", "second"):

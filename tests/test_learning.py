@@ -163,7 +163,7 @@ def test_topics_recover_two_separate_vocabularies(spark):
 
 @pytest.fixture(scope="module")
 def rare_word_comments(spark):
-    """Eight subreddits share 21,000 words. Only words of four, the rarest, tell two themes apart."""
+    """Eight subreddits share 21,000 words. Only the rarest words tell two themes apart."""
     shared = " ".join(f"w{n}" for n in range(21_000))
     rows = []
     for theme in ("cat", "car"):

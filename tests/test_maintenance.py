@@ -98,7 +98,7 @@ def test_lookups_follow_a_load_and_an_update_reads_only_the_new_files(spark, war
         assert_rows(warehouse.read(copy).select("id"), "abx")
 
 
-def test_an_interrupted_update_of_the_copies_loses_and_doubles_no_row(spark, warehouse, monkeypatch):
+def test_an_interrupted_update_loses_and_doubles_no_row(spark, warehouse, monkeypatch):
     store_with_copies(warehouse, comment("a"))
     append = warehouse.append
 
