@@ -7,7 +7,7 @@ their kind, and the squared change of the logit is added to the loss.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,8 +41,9 @@ _TRAINER = Ftrl(alpha=10.0, beta=1.0, l1=1.5, l2=0.0, epochs=3, passes=4)
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The sorted hashes of the words that matter, and their weights, with the bias as the last."""
+    """Hashes of the identity terms and of all features, and their weights, with the bias last."""
 
+    identities: np.ndarray
     vocabulary: np.ndarray
     weights: np.ndarray
 
@@ -71,22 +72,31 @@ class ToxicityClassifier:
             pairing: The weight of the counterfactual penalty beside the log loss. 0 turns it off.
         """
         groups = [_identity_hashes(group) for group in identity_terms]
+        identities = np.concatenate([np.empty(0, np.uint64), *groups])
         labelled = labelled_texts(docs, labels, max_examples)
-        vocabulary = hashing.distinct(np.concatenate([_telling_words(labelled), *groups]))
+        vocabulary = np.union1d(_telling_words(labelled, identities), identities)
         swaps = _swaps([vocabulary.searchsorted(group) for group in groups]) if pairing else []
-        examples_of = partial(_examples, vocabulary, swaps, pairing)
-        return cls(vocabulary, train(trainer, labelled, examples_of, len(vocabulary) + 1))
+        examples_of = partial(_examples, partial(_vectors, identities, vocabulary), swaps, pairing)
+        weights = train(trainer, labelled, examples_of, len(vocabulary) + 1)
+        return cls(identities, vocabulary, weights)
 
     def score(self, text: Column | str) -> Column:
         """Return the probability that a whole text is toxic. Without words, the bias decides."""
-        return probability(text, partial(_vectors, self.vocabulary), self.weights)
+        return probability(text, partial(_vectors, self.identities, self.vocabulary), self.weights)
 
 
-def _word_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Yield each text's different words and stems. A stem never hashes like a word."""
+def _word_sets(texts: pa.Array, identities: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield each text's different words and stems. A stem never hashes like a word.
+
+    An identity term has no stem, which would stay behind when the term is swapped.
+    """
+    may_be_identity = np.zeros(1 << 16, bool)
+    may_be_identity[identities >> 48] = True
     words = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION)
     stems = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION, _STEM_BYTES)
     for whole, cut in zip(words, stems, strict=True):
+        if may_be_identity[whole >> 48].any():
+            cut = cut[~np.isin(whole, identities)]
         yield hashing.distinct(np.concatenate([whole, ~cut]))
 
 
@@ -97,12 +107,13 @@ def _identity_hashes(group: Sequence[str]) -> np.ndarray:
     return np.concatenate(hashes)
 
 
-def _telling_words(labelled: DataFrame) -> np.ndarray:
+def _telling_words(labelled: DataFrame, identities: np.ndarray) -> np.ndarray:
     """Return the hashes of the words that a G-test finds to be more common in toxic texts."""
 
     @F.arrow_udf("array<long>")
     def word_set(texts: pa.Array) -> pa.Array:
-        return pa.array([words.view(np.int64) for words in _word_sets(texts)], pa.list_(pa.int64()))
+        sets = [words.view(np.int64) for words in _word_sets(texts, identities)]
+        return pa.array(sets, pa.list_(pa.int64()))
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.zeroifnull(k * F.log(F.try_divide(k, total))) for k in (toxic, total - toxic))
@@ -128,9 +139,9 @@ def _telling_words(labelled: DataFrame) -> np.ndarray:
     return telling["word"].to_numpy().view(np.uint64)
 
 
-def _vectors(vocabulary: np.ndarray, texts: pa.Array) -> Iterator[Vector]:
+def _vectors(identities: np.ndarray, vocabulary: np.ndarray, texts: pa.Array) -> Iterator[Vector]:
     with_bias = np.append(vocabulary, np.uint64(0))
-    for words in _word_sets(texts):
+    for words in _word_sets(texts, identities):
         places = vocabulary.searchsorted(words)
         features = np.append(places[with_bias[places] == words], len(vocabulary))
         yield Vector(features, np.ones(len(features)))
@@ -149,14 +160,14 @@ def _swaps(groups: list[np.ndarray]) -> list[dict[int, int]]:
 
 
 def _examples(
-    vocabulary: np.ndarray,
+    vectors_of: Callable[[pa.Array], Iterator[Vector]],
     swaps: list[dict[int, int]],
     pairing: float,
     texts: pa.Array,
     labels: list[float],
 ) -> Iterator[Example]:
     """Yield each text with its label, and its difference from each counterfactual without one."""
-    for vector, label in zip(_vectors(vocabulary, texts), labels, strict=True):
+    for vector, label in zip(vectors_of(texts), labels, strict=True):
         yield Example(vector, label)
         held = set(vector.features.tolist())
         for swap in swaps:
