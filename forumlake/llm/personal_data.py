@@ -80,7 +80,7 @@ def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.95,
     *,
-    min_texts: int = 2,
+    min_texts: int = 1,
     kinds: Mapping[str, EntityKind] = KINDS,
 ) -> DataFrame:
     """Add each document's `spans` and its `sanitised_text`.
@@ -99,7 +99,8 @@ def sanitise(
 
     Args:
         max_disclosure: A term is sanitised if it discloses this share of an entity or more.
-        min_texts: In how many different texts a term must meet an entity for it to be no accident.
+        min_texts: In how many different texts a term must meet an entity. With 1, a term
+            that only the entity's text has discloses it, as a search for the term finds that text.
     """
     spark = docs.sparkSession
     texts = docs.select(text_or_empty().alias("text"))
@@ -228,19 +229,22 @@ def _disclosing(
     meetings: DataFrame, usage: DataFrame, n_docs: int, max_disclosure: float, min_texts: int
 ) -> DataFrame:
     """Return `(text_key, form)` for the forms that disclose too much of an entity of the text."""
-    pair = F.xxhash64("entity", "form").alias("pair")
-    together = (
-        meetings.groupBy("entity", "n_entity", "form")
+
+    def discloses(n_both: str) -> Column:
+        information = F.log(n_docs / F.col("n_entity"))
+        mutual_information = information + F.log(F.col(n_both) / F.col("n_form"))
+        return (information > 0) & (mutual_information >= information * max_disclosure)
+
+    # Most forms are too common to disclose an entity even if all its documents had them.
+    suspects = lookup(meetings, usage, "form").where(discloses("n_entity"))
+    suspects = materialize(suspects.withColumn("pair", F.xxhash64("entity", "form")).drop("entity"))
+    risky = (
+        suspects.groupBy("pair", "n_entity", "n_form")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where((F.col("n_texts") >= min_texts) & (F.col("n_entity") < n_docs))
-    )
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_form"))
-    risky = lookup(materialize(together), usage, "form").where(
-        mutual_information >= information * max_disclosure
+        .where((F.col("n_texts") >= min_texts) & discloses("n_both"))
     )
-    met = meetings.select("text_key", "form", pair)
-    return lookup(met, materialize(risky.select(pair)), "pair", "left_semi").drop("pair").distinct()
+    met = lookup(suspects, risky.select("pair"), "pair", "left_semi")
+    return met.select("text_key", "form").distinct()
 
 
 def _terms(bearers: DataFrame, disclosing: DataFrame, order: int) -> DataFrame:

@@ -70,18 +70,24 @@ def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcast):
     about = [f"the Harpist of Zyxford ann@example.org likes cider and plums {n}" for n in "xyz"]
     others = ["the harbour likes cider and plums", "plums of the harbour"]
     others += ["the harp of likes and cidre"] * 43
-    found = by_id(sanitise(docs_of(spark, about + others), 0.85))
+    found = by_id(sanitise(docs_of(spark, about + others), 0.85, min_texts=2))
     assert found[0].sanitised_text == "the Har* of [REDACTED] [EMAIL] likes cid* and plums x"
     spans = [("term", 4, 11), ("term", 15, 22), ("email", 23, 38), ("term", 45, 50)]
     assert spans_of(found[0]) == spans
     assert [found[n].sanitised_text for n in range(3, 48)] == others
 
 
+def test_a_term_that_only_the_entitys_text_has_discloses_it(spark):
+    texts = ["ask Quillfeather at ann@example.org", "ask quietly at home", "Zyxford"]
+    found = by_id(sanitise(docs_of(spark, texts)))
+    assert [found[n].sanitised_text for n in range(3)] == ["ask Qui* at [EMAIL]", *texts[1:]]
+
+
 def test_copies_are_no_evidence_and_odd_rows_keep_their_columns(spark):
     text = "rare +4111111111119 or 10.0.0.1@e.org, said Quill"
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "plain")]
     docs = with_columns_named(frame(spark, rows, DOCS), "edits", "spans", "text_key")
-    result = sanitise(docs, kinds=KINDS | {"name": EntityKind(r"\bQuill\b")})
+    result = sanitise(docs, min_texts=2, kinds=KINDS | {"name": EntityKind(r"\bQuill\b")})
     masked = "rare [PHONE] or [EMAIL], said [NAME]"
     assert bag(result, "doc_id", "sanitised_text", "edits") == {
         (1, masked, "edits"): 2,
