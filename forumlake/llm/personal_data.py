@@ -11,6 +11,7 @@ Only the texts that hold an entity are shuffled, each of them once however many
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -281,9 +282,15 @@ def _edits(spans: DataFrame) -> DataFrame:
 
 
 def _rewritten(text: Column, edits: Column) -> Column:
-    def up_to_end(edit: Column) -> Column:
-        gap = text.substr(edit["covered"] + 1, edit["start"] - edit["covered"])
-        return F.when(edit["end"] > edit["covered"], F.concat(gap, edit["replacement"]))
+    """Cut the gaps from the text in UTF-32, where finding an offset takes no scan."""
+
+    def edited(wide: Column) -> Column:
+        def up_to_end(edit: Column) -> Column:
+            gap = wide.substr(edit["covered"] * 4 + 1, (edit["start"] - edit["covered"]) * 4)
+            kept = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), gap), "UTF-32")
+            return F.when(edit["end"] > edit["covered"], F.concat(kept, edit["replacement"]))
+
+        return F.array_join(F.transform(edits, up_to_end), "")
 
     rest = F.substr(text, F.array_max(edits["end"]) + 1)
-    return F.concat(F.array_join(F.transform(edits, up_to_end), ""), rest)
+    return F.concat(F.transform(F.array(F.encode(text, "UTF-32")), edited)[0], rest)

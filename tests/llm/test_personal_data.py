@@ -60,7 +60,8 @@ def test_entities_in_glued_fragments_equal_the_plain_patterns(spark):
 def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark):
     runs = ["a" * 500_000, "1" * 200_000, "1-" * 100_000, "b@c" + ".d" * 50_000]
     found = by_id(sanitise(docs_of(spark, [f"{run}, z{n}@e.org" for n, run in enumerate(runs)])))
-    assert [len(found[n].spans) for n in range(4)] == [1, 1, 1, 2]
+    assert [len(found[n].spans) for n in range(4)] == [2, 2, 100_001, 2]
+    assert found[2].sanitised_text == "[REDACTED]-" * 100_000 + ", [EMAIL]"
     assert found[3].sanitised_text == "[EMAIL], [EMAIL]"
 
 
@@ -78,9 +79,10 @@ def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcast):
 
 
 def test_a_term_that_only_the_entitys_text_has_discloses_it(spark):
-    texts = ["ask Quillfeather at ann@example.org", "ask quietly at home", "Zyxford"]
+    texts = ["\ufeffask Quillfeather at 😀 ann@example.org", "ask quietly at home", "Zyxford"]
     found = by_id(sanitise(docs_of(spark, texts)))
-    assert [found[n].sanitised_text for n in range(3)] == ["ask Qui* at [EMAIL]", *texts[1:]]
+    assert found[0].sanitised_text == "\ufeffask Qui* at 😀 [EMAIL]"
+    assert [found[n].sanitised_text for n in (1, 2)] == texts[1:]
 
 
 def test_copies_are_no_evidence_and_odd_rows_keep_their_columns(spark):
