@@ -8,18 +8,19 @@ bucket counts are shuffled, and judging is a plain projection.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.columns import (
-    WORD,
     carry,
     computed_once,
     has_words,
     matches,
     release,
+    split_words,
     text_or_empty,
 )
 from forumlake.storage.scratch import materialize_measured
@@ -27,21 +28,22 @@ from forumlake.storage.scratch import materialize_measured
 # Runs of punctuation are tokens of their own, so that decoration shows whatever words it is on.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = "[#*$%&|<>]"
+_END = ""
 _WINDOW_WORDS = 3
-_MOST_BUCKETS = 1 << 18
+_MOST_BUCKET_BITS = 18
 # Ratios are whole numbers of this unit, so that a document's sum has no rounding error.
 _UNITS_PER_NAT = 10_000
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each hash bucket, the log of its trusted probability over its raw probability."""
+    """For each of 2^n hash buckets, the log of its trusted over its raw probability."""
 
     units: tuple[int, ...]
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 15, smoothing: float = 5.0
+        cls, trusted: DataFrame, raw: DataFrame, bucket_bits: int = 15, smoothing: float = 5.0
     ) -> LikelihoodRatio:
         """Count the n-grams of every `text` of both tables.
 
@@ -49,10 +51,10 @@ class LikelihoodRatio:
         corpus, so a bucket with little evidence has a ratio near 0. If either table has no tokens,
         all ratios are 0.
         """
-        if not 0 < buckets <= _MOST_BUCKETS or smoothing <= 0:
-            raise ValueError(f"Use 1 to {_MOST_BUCKETS} buckets and a positive smoothing")
-        both = _bucket_counts(trusted, buckets, "trusted").join(
-            _bucket_counts(raw, buckets, "raw"), "bucket", "full"
+        if not 0 < bucket_bits <= _MOST_BUCKET_BITS or smoothing <= 0:
+            raise ValueError(f"Use 1 to {_MOST_BUCKET_BITS} bits and a positive smoothing")
+        both = _bucket_counts(trusted, bucket_bits, "trusted").join(
+            _bucket_counts(raw, bucket_bits, "raw"), "bucket", "full"
         )
         counts, total = materialize_measured(
             both.fillna(0), trusted=F.sum("trusted"), raw=F.sum("raw")
@@ -62,17 +64,20 @@ class LikelihoodRatio:
         expected = F.col("raw") * (total["trusted"] / total["raw"])
         ratio = F.log((F.col("trusted") + smoothing) / (expected + smoothing))
         seen = dict(counts.select("bucket", F.round(ratio * _UNITS_PER_NAT).cast("int")).collect())
-        return cls(tuple(seen.get(bucket, 0) for bucket in range(buckets)))
+        return cls(tuple(seen.get(bucket, 0) for bucket in range(1 << bucket_bits)))
 
     def mean_over(self, tokens: Column) -> Column:
         """Return the ratio per n-gram in nats, or 0 without tokens."""
-        table = F.from_json(F.lit(json.dumps(self.units)), "array<int>")
+        if not any(self.units):
+            return F.lit(0.0)
+        table = F.from_json(F.lit(json.dumps(self.units)), "array<long>")
 
-        def both_ratios(token: Column, place: Column) -> Column:
-            unigram, bigram = _buckets(tokens, token, place, len(self.units))
+        def both_ratios(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, len(self.units).bit_length() - 1)
             return table[unigram] + table[bigram]
 
-        total = F.aggregate(F.transform(tokens, both_ratios), F.lit(0).cast("long"), _add)
+        ratios = F.zip_with(tokens, _rest(F.array_append(tokens, _END)), both_ratios)
+        total = F.aggregate(ratios, F.lit(0).cast("long"), _add)
         return total / (2.0 * _UNITS_PER_NAT) / F.greatest(F.size(tokens), F.lit(1))
 
 
@@ -99,20 +104,22 @@ def judge_quality(
     """
     text, words = F.col("text"), F.col("words")
     rows = carry(docs, text=text_or_empty())
-    rows = computed_once(rows, words=matches(text, WORD), tokens=matches(text, _TOKEN))
+    rows = computed_once(rows, words=split_words(text), tokens=matches(text, _TOKEN))
     rows = computed_once(
         rows,
         log_ratio=ratio.mean_over(F.col("tokens")),
         lines=F.filter(F.split(text, "\n"), has_words),
-        windows=_windows(words),
+        pairs=_paired_hashes(words),
     )
+    # Two overlapping pairs of words make a window of three.
+    rows = computed_once(rows, windows=_paired_hashes(F.col("pairs")))
     rows = computed_once(
         rows,
         n_words=F.size(words).cast("long"),
         word_chars=F.length(F.concat_ws("", words)).cast("long"),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        sorted_windows=F.sort_array("windows"),
+        sorted_windows=_sorted_if_any_repeats(F.col("windows")),
     )
     rows = computed_once(rows, n_repeat_words=_repeated_words(F.col("sorted_windows")))
     n_words = F.col("n_words")
@@ -130,39 +137,46 @@ def _add(total: Column, value: Column) -> Column:
     return total + value
 
 
-def _buckets(tokens: Column, token: Column, place: Column, buckets: int) -> list[Column]:
-    """Hash the unigram and the bigram that start at a place. The last bigram ends in nothing."""
-    following = F.coalesce(F.get(tokens, place + 1), F.lit(""))
-    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [token, following])]
+def _rest(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
 
 
-def _bucket_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
+def _neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item with the next. That is far cheaper than indexing inside a lambda."""
+    all_but_last = F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0)))
+    return F.zip_with(all_but_last, _rest(items), combine)
+
+
+def _buckets(token: Column, following: Column, bits: int) -> list[Column]:
+    """Hash the unigram and the bigram that start with a token."""
+    ngrams = [token], [token, following]
+    return [F.shiftrightunsigned(F.hash(*ngram), 32 - bits) for ngram in ngrams]
+
+
+def _bucket_counts(docs: DataFrame, bits: int, name: str) -> DataFrame:
     tokens = computed_once(docs.select("text"), tokens=matches("text", _TOKEN))
     placed = tokens.select("tokens", F.posexplode("tokens").alias("place", "token"))
-    hashed = F.array(*_buckets(F.col("tokens"), F.col("token"), F.col("place"), buckets))
-    ngrams = placed.select(F.explode(hashed).alias("bucket"))
-    return ngrams.groupBy("bucket").agg(F.count("*").alias(name))
+    following = F.coalesce(F.get("tokens", F.col("place") + 1), F.lit(_END))
+    buckets = F.explode(F.array(*_buckets(F.col("token"), following, bits)))
+    return placed.select(buckets.alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
 
-def _windows(words: Column) -> Column:
-    """Return the hash and the start of each window of words."""
+def _paired_hashes(items: Column) -> Column:
+    return _neighbours(items, lambda first, second: F.xxhash64(first, second))
 
-    def window(last: Column, start: Column) -> Column:
-        earlier = (words[start + offset] for offset in range(_WINDOW_WORDS - 1))
-        return F.struct(F.xxhash64(*earlier, last).alias("hash"), start.alias("start"))
 
-    return F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), window)
+def _sorted_if_any_repeats(windows: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.size(windows))
+    placed = F.arrays_zip(windows.alias("hash"), starts.alias("start"))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed))
 
 
 def _repeated_words(windows: Column) -> Column:
     """Count the words that the repeated ones among the sorted windows cover."""
 
-    def repeats(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
-        return window["hash"].eqNullSafe(before) | window["hash"].eqNullSafe(after)
-
-    def covered(window: Column) -> Column:
-        return F.array(*(window["start"] + offset for offset in range(_WINDOW_WORDS)))
+    def covered(first: Column, second: Column) -> Column:
+        places = (one["start"] + n for one in (first, second) for n in range(_WINDOW_WORDS))
+        return F.when(first["hash"] == second["hash"], F.array(*places))
 
-    places = F.flatten(F.transform(F.filter(windows, repeats), covered))
-    return F.size(F.array_distinct(places)).cast("long")
+    places = F.flatten(F.array_compact(_neighbours(windows, covered)))
+    return F.zeroifnull(F.array_size(F.array_distinct(places))).cast("long")
