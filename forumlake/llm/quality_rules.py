@@ -43,13 +43,13 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, bucket_bits: int = 15, smoothing: float = 5.0
+        cls, trusted: DataFrame, raw: DataFrame, bucket_bits: int = 15, smoothing: float = 20.0
     ) -> LikelihoodRatio:
         """Count the n-grams of every `text` of both tables.
 
-        Each trusted bucket gets `smoothing` more n-grams, and each raw one the same share of its
-        corpus, so a bucket with little evidence has a ratio near 0. If either table has no tokens,
-        all ratios are 0.
+        Each bucket of the smaller table gets `smoothing` more n-grams, and each of the other the
+        same share of its own. So a bucket with little evidence, such as a few copies of one text,
+        has a ratio near 0. If either table has no tokens, all ratios are 0.
         """
         if not 0 < bucket_bits <= _MOST_BUCKET_BITS or smoothing <= 0:
             raise ValueError(f"Use 1 to {_MOST_BUCKET_BITS} bits and a positive smoothing")
@@ -61,8 +61,9 @@ class LikelihoodRatio:
         )
         if not total["trusted"] or not total["raw"]:
             return cls((0,))
-        expected = F.col("raw") * (total["trusted"] / total["raw"])
-        ratio = F.log((F.col("trusted") + smoothing) / (expected + smoothing))
+        scale = total["trusted"] / total["raw"]
+        prior = smoothing * max(scale, 1.0)
+        ratio = F.log((F.col("trusted") + prior) / (F.col("raw") * scale + prior))
         seen = dict(counts.select("bucket", F.round(ratio * _UNITS_PER_NAT).cast("int")).collect())
         return cls(tuple(seen.get(bucket, 0) for bucket in range(1 << bucket_bits)))
 
