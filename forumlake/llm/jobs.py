@@ -17,10 +17,9 @@ from forumlake.llm.mixing import mix, with_topics
 from forumlake.llm.personal_data import KINDS, sanitise
 from forumlake.llm.quality_classifier import QualityClassifier
 from forumlake.llm.quality_rules import LikelihoodRatio, judge_quality
-from forumlake.llm.staging import prefiltered
+from forumlake.llm.staging import with_ids
 from forumlake.llm.toxicity import ToxicityClassifier
 from forumlake.operators.frames import use_all_cores
-from forumlake.operators.joins import lookup
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -44,8 +43,7 @@ def default_tokenizer(folder: str | None = None) -> Tokenizer:
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return `(doc_id, text)` of the documents that a label marks as good."""
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return lookup(prefiltered(docs, good, "doc_id"), good.distinct(), "doc_id", "left_semi")
+    return with_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), good)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.operators.joins import lookup
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_BROADCAST_KEYS = 1_000_000
 
@@ -38,6 +40,13 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep the documents with the given `doc_id`s. For up to a million, no text is shuffled."""
+    if ids.count() <= _MOST_BROADCAST_KEYS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    return lookup(docs, ids.distinct(), "doc_id", "left_semi")
+
+
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows that a join with `wanted` would drop, before their texts are shuffled for it.
 
