@@ -1,16 +1,36 @@
 """Check JSON values against JSON Schemas that are themselves data, with built-in functions only.
 
-The keywords are those that tool definitions use: `type`, `enum`, `minimum`, `maximum`, `required`,
-`properties`, `additionalProperties` and `items`, to any depth. Other keywords are ignored.
+The keywords are those that tool definitions use, to any depth: `type`, `enum`, `const`, `required`,
+`properties`, `additionalProperties`, `items`, and the bounds of numbers, strings and arrays. Any
+other constraint is reported as `unchecked`, so that its value doesn't pass for valid.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 _KIND_BY_INITIAL = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# For each bound, the kind of value that it applies to and how it compares with one that breaks it.
+_BOUNDS = {
+    "minimum": ("number", operator.gt),
+    "maximum": ("number", operator.lt),
+    "exclusiveMinimum": ("number", operator.ge),
+    "exclusiveMaximum": ("number", operator.le),
+    "minLength": ("string", operator.gt),
+    "maxLength": ("string", operator.lt),
+    "minItems": ("array", operator.gt),
+    "maxItems": ("array", operator.lt),
+}
+# The other keywords by which JSON Schema constrains a value.
+_UNCHECKED = """
+    $ref $dynamicRef allOf anyOf oneOf not if pattern multipleOf prefixItems contains uniqueItems
+    unevaluatedItems patternProperties propertyNames minProperties maxProperties dependentRequired
+    dependentSchemas unevaluatedProperties
+""".split()
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -64,13 +84,21 @@ def _faults(node: Column) -> Column:
     )
     is_whole = (number % 1).eqNullSafe(0) & F.array_contains(types, "integer")
     choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one))
+    sizes = {
+        "number": number,
+        "string": F.when(spelled.startswith('"'), F.length(node["value"].cast("string"))),
+        "array": F.json_array_length(spelled),
+    }
+    keywords = F.map_keys(F.try_variant_get(node["schema"], "$", "map<string, variant>"))
     broken = {
+        "unchecked": F.exists(keywords, lambda name: name.isin(_UNCHECKED)),
         "unexpected": F.to_json(node["schema"]) == "false",
         "type": ~(F.array_contains(types, _kind(spelled)) | is_whole),
         "enum": ~F.array_contains(choices, spelled),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
+        "const": F.to_json(_keyword(node, "const", "variant")) != spelled,
     }
+    for name, (kind, breaks) in _BOUNDS.items():
+        broken[name] = breaks(_keyword(node, name, "double"), sizes[kind])
     own = (F.when(test, F.concat(F.lit(f"{name}:"), node["path"])) for name, test in broken.items())
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
     missing = F.transform(absent, lambda key: F.concat(F.lit("required:"), _member_path(node, key)))

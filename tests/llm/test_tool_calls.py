@@ -71,6 +71,32 @@ def test_schema_faults_at_any_depth(spark):
     assert dict(found.collect()) == cases
 
 
+def test_bounds_hold_for_their_own_kind_and_other_constraints_are_reported(spark):
+    short = {"minLength": 2, "maxLength": 3, "minItems": 1, "maxItems": 2}
+    inside = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}
+    cases = [
+        (short, "😀😀😀", []),
+        (short, "😀", ["minLength:$"]),
+        (short, "[1,2,3]", ["maxLength:$"]),
+        (short, ["long", "words"], []),
+        (short, [], ["minItems:$"]),
+        (short, [1, 2, 3], ["maxItems:$"]),
+        (short, 12345, []),
+        (inside, 0.5, []),
+        (inside, 0, ["exclusiveMinimum:$"]),
+        (inside, 1, ["exclusiveMaximum:$"]),
+        (inside, "1", []),
+        ({"const": {"a": 1, "b": None}}, {"b": None, "a": 1}, []),
+        ({"const": None}, 0, ["const:$"]),
+        ({"items": {"$ref": "#/$defs/tag"}}, ["a"], ["unchecked:$[0]"]),
+        ({"description": "not", "properties": {"pattern": True}}, {"pattern": "("}, []),
+    ]
+    rows = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
+    values = frame(spark, rows, "n int, schema string, value string")
+    found = values.select("n", violations(F.col("value"), F.col("schema")))
+    assert dict(found.collect()) == {n: faults for n, (_, _, faults) in enumerate(cases)}
+
+
 def test_a_small_log_becomes_this_exact_json(spark):
     messy = '{ "name":"find", "id":"b", "after":["a","a"],'
     messy += ' "arguments":"{\\"query\\": \\"\\\\u00e9\\", \\"limit\\": 2}"}'
