@@ -60,7 +60,9 @@ def jaccard_components(
         task_shingles: The shingles whose signatures one task sieves. It needs 50 bytes for each.
         block_classes: Half the number of different texts that one task compares at a time.
     """
-    verdicts = _verdicts(docs, shingle_words, threshold, task_shingles, block_classes)
+    verdicts = _verdicts(
+        docs, shingle_words, threshold, task_shingles, block_classes, count_links=True
+    )
     rows = carry(docs, row_key=row_key())
     rows = lookup(rows, verdicts.distinct(), "row_key", keys_like=verdicts)
     return release(
@@ -88,9 +90,15 @@ def drop_near_duplicates(
 
 
 def _verdicts(
-    docs: DataFrame, width: int, threshold: float, task_shingles: int, block_classes: int
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    task_shingles: int,
+    block_classes: int,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Return `(row_key, n_shingles, first_row, n_links)` for each row."""
+    """Return `(row_key, n_shingles, first_row)` for each row, and `n_links` if they are counted."""
     spark, scheme = docs.sparkSession, PartEnum(threshold)
     docs = use_all_cores(docs.select("doc_id", "text"), "doc_id")
 
@@ -114,13 +122,16 @@ def _verdicts(
         shared = shared_signatures(docs, partial(_sign, scheme, width), n_tasks, f"{folder}/shared")
         holders = materialize(_rarest_signatures(shared, classes), f"{folder}/holders")
         verify = partial(_similar_pairs, scheme, width)
-        groups = linked_groups(docs, classes.drop("entries"), holders, verify, block_classes)
+        groups = linked_groups(
+            docs, classes.drop("entries"), holders, verify, block_classes, count_links=count_links
+        )
+        counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
         return materialize(
             lookup(profiles, groups, "digest", "left").select(
                 "row_key",
                 "n_shingles",
                 F.coalesce("first_row", "row_key").alias("first_row"),
-                F.zeroifnull("n_links").alias("n_links"),
+                *counts,
             )
         )
 

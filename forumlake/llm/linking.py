@@ -5,6 +5,11 @@ shared buckets connect form a neighbourhood. A small neighbourhood is verified a
 one is cut into blocks, and each pair of blocks is a tile with just the classes that share a bucket
 across it. So every pair is judged in one tile at most, no tile outgrows two blocks, and a tile
 returns a row per class instead of its pairs.
+
+On its own, that would cost the square of a large group of near copies. So a neighbourhood of many
+blocks is first verified along a chain, each block with the next. More than a block of classes that
+this connects are a clan. No further link inside a clan can change a group, so its members are then
+compared with outsiders only.
 """
 
 from __future__ import annotations
@@ -16,12 +21,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.columns import row_key
 from forumlake.llm.staging import prefiltered
 from forumlake.operators.components import component_leaders, least_connected
+from forumlake.operators.frames import union_all
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize, materialize_measured
 
@@ -30,6 +36,8 @@ Verifier = Callable[[list[dict], np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_CLASSES = 500
 _BLOCK_BYTES = 4 << 20
+# Up to here, all pairs of blocks cost hardly more than a chain of them.
+_FEW_BLOCKS = 4
 _ROWS_AT_ONCE = 256
 _TILE = ("neighbourhood", "low_block", "high_block")
 _LINKED = pa.schema({"digest": pa.binary(), "root": pa.binary(), "n_links": pa.int64()})
@@ -48,63 +56,113 @@ def copy_classes(profiles: DataFrame, *features: str) -> DataFrame:
 
 
 def linked_groups(
-    docs: DataFrame, classes: DataFrame, holders: DataFrame, verify: Verifier, block_classes: int
+    docs: DataFrame,
+    classes: DataFrame,
+    holders: DataFrame,
+    verify: Verifier,
+    block_classes: int,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Return `(digest, first_row, n_links)` for each class.
-
-    `first_row` is the least row key that links reach. `n_links` counts the other documents in the
-    class and in the classes that `verify` links it to.
+    """Return `(digest, first_row)` for each class, with the least row key that links reach.
 
     Args:
         classes: The stored result of `copy_classes`. Its columns and `text` are given to `verify`.
         holders: Stored rows `(key, bucket, hub)`. A hub is a key that its whole bucket agrees on.
+        count_links: Add `n_links`, the other documents in the class and in those that `verify`
+            links it to. For that, the pairs inside a clan have to be judged too.
     """
-    seats = materialize(_seats(classes, holders, block_classes).join(classes, "key"))
-    texts = prefiltered(docs.select(row_key().alias("row_key"), "text"), seats, "row_key")
-    tiles = seats.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key")
-    linked = materialize(
-        tiles.repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInArrow(partial(_verify_tiles, verify), "digest binary, root binary, n_links long")
-    )
-
-    leaders = component_leaders(linked.select("digest", "root").toDF("a", "b"))
-    links = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    grouped = materialize(
-        classes.select("digest", "row_key", "copies")
-        .join(leaders.toDF("digest", "leader"), "digest", "left")
-        .join(links, "digest", "left")
-        .select(
-            "digest",
-            "row_key",
-            F.coalesce("leader", "digest").alias("leader"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    blocks, most_blocks = _blocks(_neighbourhoods(classes, holders), block_classes)
+    blocks = blocks.withColumn("is_split", F.col("n_blocks") > 1)
+    passes = []
+    if most_blocks > _FEW_BLOCKS and not count_links:
+        chained = _chained_seats(blocks.where(F.col("n_blocks") > _FEW_BLOCKS))
+        passes.append(_verified(docs, classes, chained, verify))
+        blocks, _ = _blocks(_with_clans(blocks, classes, passes[0], block_classes), block_classes)
+    passes.append(_verified(docs, classes, _seats(blocks, holders, most_blocks > 1), verify))
+
+    linked = union_all(passes)
+    grouped = _with_leaders(classes.select("digest", "row_key", "copies"), linked)
+    if count_links:
+        links = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        n_links = F.zeroifnull("n_links") + F.col("copies") - 1
+        grouped = grouped.join(links, "digest", "left").withColumn("n_links", n_links)
+    grouped = materialize(grouped.drop("copies"))
     firsts = grouped.groupBy("leader").agg(F.min("row_key").alias("first_row"))
-    return materialize(lookup(grouped, firsts, "leader").select("digest", "first_row", "n_links"))
+    return materialize(lookup(grouped, firsts, "leader").drop("leader", "row_key"))
 
 
-def _seats(classes: DataFrame, holders: DataFrame, block_classes: int) -> DataFrame:
-    """Return each candidate's key and block, once for every tile in which it is compared."""
+def _neighbourhoods(classes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Return `(key, neighbourhood, n_bytes, clan)` for the candidates. None has a clan yet."""
     edges = holders.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    members = materialize(
+    return materialize(
         component_leaders(edges)
         .toDF("key", "neighbourhood")
         .join(classes.groupBy("key").agg(F.sum("n_bytes").alias("n_bytes")), "key")
+        .withColumn("clan", F.lit(None).cast("long"))
     )
+
+
+def _n_blocks(block_classes: int) -> Column:
     load = F.greatest(F.count("*") / block_classes, F.sum("n_bytes") / _BLOCK_BYTES)
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(load).alias("n_blocks"))
+    return F.ceil(load).alias("n_blocks")
+
+
+def _blocks(members: DataFrame, block_classes: int) -> tuple[DataFrame, int]:
+    """Cut each clan, and the rest of each neighbourhood, into `n_blocks` of its own.
+
+    Returns the members with their `block`, and the greatest `n_blocks`.
+    """
+    members = members.withColumn("part", F.coalesce("clan", "neighbourhood"))
+    sizes = members.groupBy("part").agg(_n_blocks(block_classes))
+    block = F.pmod(F.xxhash64("key"), F.col("n_blocks")).bitwiseXOR(F.zeroifnull("clan"))
     blocks, found = materialize_measured(
-        lookup(members, sizes, "neighbourhood").withColumn(
-            "block", F.pmod(F.xxhash64("key"), F.col("n_blocks"))
-        ),
-        any_split=F.bool_or(F.col("n_blocks") > 1),
+        lookup(members, sizes, "part").withColumn("block", block).drop("part"),
+        most=F.zeroifnull(F.max("n_blocks")),
     )
+    return blocks, found["most"]
+
+
+def _with_leaders(classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add as `leader` one digest that stands for all the classes that the links connect."""
+    leaders = component_leaders(linked.select("digest", "root").toDF("a", "b"))
+    led = classes.join(leaders.toDF("digest", "leader"), "digest", "left")
+    return led.withColumn("leader", F.coalesce("leader", "digest"))
 
-    visits = blocks.select("key", "neighbourhood", "block", F.col("block").alias("other"))
-    if found["any_split"]:
-        visits = visits.unionByName(_visits(blocks.where(F.col("n_blocks") > 1), holders))
+
+def _with_clans(
+    members: DataFrame, classes: DataFrame, linked: DataFrame, block_classes: int
+) -> DataFrame:
+    """Give a `clan` to the members that the links connect with more than a block of others."""
+    sized = members.select("key", "neighbourhood", "is_split").join(
+        classes.select("key", "digest", "n_bytes"), "key"
+    )
+    led = materialize(_with_leaders(sized, linked).drop("digest"))
+    clans = (
+        led.groupBy("leader")
+        .agg(_n_blocks(block_classes))
+        .where(F.col("n_blocks") > 1)
+        .select("leader", F.xxhash64("leader").alias("clan"))
+    )
+    return materialize(lookup(led, clans, "leader", "left").drop("leader"))
+
+
+def _chained_seats(blocks: DataFrame) -> DataFrame:
+    """Seat each block in a tile with the one before it, and in another with the one after it."""
+    block = F.col("block")
+    return (
+        blocks.withColumn("block", F.explode(F.array(block - 1, block)))
+        .where(block.between(0, F.col("n_blocks") - 2))
+        .select("key", "neighbourhood", "block", *(block.alias(name) for name in _TILE[1:]))
+    )
+
+
+def _seats(blocks: DataFrame, holders: DataFrame, any_split: bool) -> DataFrame:
+    """Return each candidate's key and block, once for every tile in which it is compared."""
+    at_home = blocks.where(F.isnull("clan"))
+    visits = at_home.select("key", "neighbourhood", "block", F.col("block").alias("other"))
+    if any_split:
+        visits = visits.unionByName(_visits(blocks.where("is_split"), holders))
     return visits.select(
         "key",
         "neighbourhood",
@@ -115,12 +173,21 @@ def _seats(classes: DataFrame, holders: DataFrame, block_classes: int) -> DataFr
 
 
 def _visits(blocks: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pair each class with the other blocks in which one of its buckets has a holder."""
-    own = ("key", "neighbourhood", "block")
-    held = materialize(holders.join(blocks, "key").select(*own, "bucket"))
-    reached = held.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    """Pair each class with the other blocks, outside its clan, that hold one of its buckets."""
+
+    def is_foreign(other: Column) -> Column:
+        return F.isnull("clan") | ~other["clan"].eqNullSafe(F.col("clan"))
+
+    own, origin = ("key", "neighbourhood", "block"), F.struct("bucket", "clan").alias("origin")
+    held = materialize(holders.join(blocks, "key").select(*own, "bucket", "clan"))
+    reached = (
+        held.groupBy("bucket")
+        .agg(F.sort_array(F.collect_set(F.struct("clan", "block"))).alias("holding"))
+        .withColumn("clan", F.explode(F.array_distinct("holding.clan")))
+        .select(origin, F.filter("holding", is_foreign)["block"].alias("blocks"))
+    )
     return (
-        lookup(held, reached, "bucket")
+        lookup(held.select(*own, origin), reached, "origin")
         .select(*own, "blocks")
         .distinct()
         .select(*own, F.explode("blocks").alias("other"))
@@ -129,6 +196,18 @@ def _visits(blocks: DataFrame, holders: DataFrame) -> DataFrame:
     )
 
 
+def _verified(docs: DataFrame, classes: DataFrame, seats: DataFrame, verify: Verifier) -> DataFrame:
+    """Return `(digest, root, n_links)` for each class and each tile in which it has links."""
+    seats = materialize(seats.join(classes, "key"))
+    texts = prefiltered(docs.select(row_key().alias("row_key"), "text"), seats, "row_key")
+    tiles = seats.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key")
+    return materialize(
+        tiles.repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
+        .mapInArrow(partial(_verify_tiles, verify), "digest binary, root binary, n_links long")
+    )
+
+
 def _verify_tiles(verify: Verifier, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row

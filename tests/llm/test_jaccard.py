@@ -118,6 +118,12 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == Counter([7, 3, 4, 5])
 
 
+def test_dropping_from_a_crowd_of_many_blocks_keeps_the_exact_firsts(spark):
+    texts = varied_texts()
+    kept = drop_near_duplicates(docs_of(spark, texts), block_classes=8)
+    assert bag(kept, "doc_id") == Counter({least for _, _, least, _ in brute_force(texts)})
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(docs_of(spark, [])).isEmpty()
 
