@@ -94,6 +94,8 @@ def _rake(
     probability = F.least("rate", F.lit(1.0))
 
     def margin(rows: DataFrame, n: int, value: Column) -> DataFrame:
+        # Few cells fit into one task, where their sums need no shuffle.
+        rows = rows.coalesce(1) if few else rows
         return rows.groupBy(_level(n).alias("level")).agg(value.alias("value"))
 
     def beside(rows: DataFrame, n: int, by_level: DataFrame) -> DataFrame:
