@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 from functools import reduce
@@ -20,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """Return a constant array. Unlike `lit`, this takes one call however long the list is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

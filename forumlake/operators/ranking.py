@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.operators.frames import array_literal
+from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import checkpoint, materialize
 
 
@@ -47,6 +48,42 @@ def with_running_total(
     return started.withColumn("total", F.col("total") + within).drop("_range")
 
 
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], tie_breakers: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Store rows with their `position` in an order, from 1 without gaps, and return them unsorted.
+
+    Args:
+        tie_breakers: The end of the order. It doesn't decide which task numbers a row, so long
+            values in it aren't sampled for the tasks' ranges.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order, *tie_breakers)
+        .withColumns({"_range": F.spark_partition_id(), "position": row_in_partition()})
+    )
+    start = _range_starts(ranges, F.col("_range"))
+    return ranges.withColumn("position", start + F.col("position")).drop("_range")
+
+
+def with_position_in_group(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column | str],
+    tie_breakers: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Add each row's `position` from 1 in its non-null group, and the `group_size`.
+
+    Unlike a window, this spreads a large group over many tasks.
+    """
+    placed = with_position(rows, [group, *order], tie_breakers)
+    groups = placed.groupBy(group).agg(
+        F.min("position").alias("_first"), F.count("*").alias("group_size")
+    )
+    grouped = lookup(placed, materialize(groups), group)
+    return grouped.withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
+
+
 def sort_with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows and add their `position`, from 1 without gaps.
 
@@ -54,8 +91,12 @@ def sort_with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     from a random sample, so they are checkpointed before they are counted.
     """
     ranges = checkpoint(rows.orderBy(*order))
-    sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-
-    start = F.get(F.lit(np.fromiter(starts, np.int64)), F.spark_partition_id())
+    start = _range_starts(ranges, F.spark_partition_id())
     return ranges.withColumn("position", start + row_in_partition())
+
+
+def _range_starts(ranges: DataFrame, range_no: Column) -> Column:
+    """Return the position of the first row in a row's range."""
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    return F.get(array_literal(list(starts), "long"), range_no)
