@@ -9,6 +9,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CARRIED = "input#"
+_COMPUTED = "output#"
 
 
 def text_or_empty() -> Column:
@@ -51,7 +52,10 @@ def release(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
         for carried, name in inputs.items()
         if name.lower() not in added
     )
-    return rows.select(*kept, *names, *_named(computed))
+    # Beside the restored names, a lambda could mistake an input column for a working one.
+    results = {f"{_COMPUTED}{name}": column for name, column in computed.items()}
+    restored = (F.col(f"`{_COMPUTED}{name}`").alias(name) for name in computed)
+    return rows.select("*", *_named(results)).select(*kept, *names, *restored)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
