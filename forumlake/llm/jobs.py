@@ -1,6 +1,7 @@
 """Ready-made jobs of the form `(spark, data_dir) -> DataFrame`, with production settings.
 
-The data folder holds `documents.parquet` and, for the jobs that learn, `labels.parquet`.
+The data folder holds `documents.parquet` or `embeddings.parquet` and, for the jobs that learn from
+labels, `labels.parquet`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from forumlake.llm.boilerplate import remove_boilerplate
 from forumlake.llm.bpe import Tokenizer
 from forumlake.llm.jaccard import jaccard_components
 from forumlake.llm.mixing import mix, with_topics
+from forumlake.llm.neighbours import NeighbourIndex
 from forumlake.llm.personal_data import KINDS, sanitise
 from forumlake.llm.quality_classifier import QualityClassifier
 from forumlake.llm.quality_rules import LikelihoodRatio, judge_quality
@@ -117,6 +119,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, held_out, model.score("text"), 0.7)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest of each one whose id is a multiple of 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return NeighbourIndex.build(vectors, 5).search(vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
