@@ -2,8 +2,8 @@
 
 Dumps are compressed with a zstd window of up to 2 GiB, which Spark's own codec refuses. They are
 therefore unpacked in Python, a bounded batch at a time, so a file's text can be far larger than
-memory. A task holds one window outside the JVM heap: allow for it in
-`spark.executor.memoryOverhead`.
+memory. Windows lie outside the JVM heap, and an executor fills only a few at once (see `windows`):
+allow for those in `spark.executor.memoryOverhead`.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 import io
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
+from itertools import chain
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -23,6 +25,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.sources import windows
+
 LINE_SCHEMA = "file_name string, line_no long, line string"
 ZSTD_SUFFIX = ".zst"
 # The largest zstd window that dumps are compressed with: 2 GiB.
@@ -49,13 +53,15 @@ def unpack(archives: DataFrame) -> DataFrame:
 
     Lines end at LF only and are numbered from 1. Bytes that aren't UTF-8 become U+FFFD.
     """
-    return _sources(archives).mapInArrow(_unpack_batches, LINE_SCHEMA)
+    n_slots = windows.slots_per_executor(archives.sparkSession)
+    return _sources(archives).mapInArrow(partial(_unpack_batches, n_slots=n_slots), LINE_SCHEMA)
 
 
 def measure(archives: DataFrame) -> DataFrame:
     """Unpack files as `unpack` does, but return only `(file_name, n_lines, unpacked_bytes)`."""
     schema = "file_name string, n_lines long, unpacked_bytes long"
-    return _sources(archives).mapInArrow(_measure_batches, schema)
+    n_slots = windows.slots_per_executor(archives.sparkSession)
+    return _sources(archives).mapInArrow(partial(_measure_batches, n_slots=n_slots), schema)
 
 
 def unpack_for_parsing(archives: DataFrame) -> DataFrame:
@@ -92,13 +98,13 @@ def _sources(archives: DataFrame) -> DataFrame:
     return archives.select("file_name", "content" if "content" in archives.columns else "path")
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, chunks in _contents(batches):
+def _unpack_batches(batches: Iterable[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
+    for name, chunks in _contents(batches, n_slots):
         yield from _number_lines(name, _split_lines(chunks))
 
 
-def _measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, chunks in _contents(batches):
+def _measure_batches(batches: Iterable[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
+    for name, chunks in _contents(batches, n_slots):
         n_bytes, n_line_ends, is_inside_line = 0, 0, False
         for chunk in filter(None, chunks):
             n_bytes += len(chunk)
@@ -108,15 +114,16 @@ def _measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"file_name": [name], **sizes})
 
 
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+def _contents(
+    batches: Iterable[pa.RecordBatch], n_slots: int
+) -> Iterator[tuple[str, Iterator[bytes]]]:
     """Yield each file's name and its unpacked bytes, which must be read before the next file."""
-    decompressor = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW_BYTES)
     for batch in batches:
         for archive in batch.to_pylist():
             name = archive["file_name"]
             with _open(archive) as stream:
                 if name.endswith(ZSTD_SUFFIX):
-                    yield name, _decompress(stream, decompressor, name)
+                    yield name, _decompress(stream, name, n_slots)
                 else:
                     yield name, iter(partial(stream.read, _BATCH_BYTES), b"")
 
@@ -128,23 +135,38 @@ def _open(archive: dict[str, Any]) -> BinaryIO:
     return file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
 
 
-def _decompress(
-    stream: BinaryIO, decompressor: zstandard.ZstdDecompressor, name: str
-) -> Iterator[bytes]:
+def _decompress(stream: BinaryIO, name: str, n_slots: int) -> Iterator[bytes]:
     """Yield the text of all frames. They are followed one by one to notice an unfinished one."""
-    frame = None
     unread = b""
-    while data := unread or stream.read(_COMPRESSED_READ_BYTES):
-        frame = frame or decompressor.decompressobj()
-        try:
-            yield frame.decompress(data)
-        except zstandard.ZstdError as error:
-            raise DamagedArchiveError(f"{name} is damaged: {error}") from error
-        unread = frame.unused_data
+    try:
+        while start := unread + stream.read(_COMPRESSED_READ_BYTES - len(unread)):
+            # The frame's decoder, and so its window, is gone before its slot is given back.
+            with ExitStack() as held:
+                unread = yield from _decompress_frame(start, stream, held, n_slots)
+    except zstandard.ZstdError as error:
+        raise DamagedArchiveError(f"{name} is damaged: {error}") from error
+
+
+def _decompress_frame(
+    start: bytes, stream: BinaryIO, held: ExitStack, n_slots: int
+) -> Generator[bytes, None, bytes]:
+    """Yield one frame's text, and return the bytes that were read beyond its end."""
+    frame = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW_BYTES).decompressobj()
+    n_bytes = 0
+    for data in chain([start], iter(partial(stream.read, _COMPRESSED_READ_BYTES), b"")):
+        text = frame.decompress(data)
+        yield text
         if frame.eof:
-            frame = None
-    if frame is not None:
-        raise DamagedArchiveError(f"{name} is damaged: it ends inside a frame")
+            return frame.unused_data
+        has_just_outgrown = n_bytes <= windows.FREE_BYTES < n_bytes + len(text)
+        if has_just_outgrown and _window_bytes(start) > windows.FREE_BYTES:
+            held.enter_context(windows.window_slot(n_slots))
+        n_bytes += len(text)
+    raise zstandard.ZstdError("it ends inside a frame")
+
+
+def _window_bytes(frame_start: bytes) -> int:
+    return zstandard.get_frame_parameters(frame_start).window_size
 
 
 def _split_lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:

@@ -91,7 +91,7 @@ def test_a_large_archive_is_unpacked_in_bounded_memory():
     megabyte = b"".join(b"%1023d\n" % n for n in range(1_024))
     batch = pa.record_batch({"file_name": ["big.zst"], "content": [zstd_frame(megabyte, 20) * 500]})
     tracemalloc.start()
-    last_numbers = [lines["line_no"][-1].as_py() for lines in archives._unpack_batches([batch])]
+    last_numbers = [lines["line_no"][-1].as_py() for lines in archives._unpack_batches([batch], 1)]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert last_numbers[-1] == 500 * 1_024
