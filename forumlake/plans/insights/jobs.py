@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.analytics import authors, browse, communities, overlap, sessions, threads
+from forumlake.analytics import authors, browse, communities, overlap, reposts, sessions, threads
 from forumlake.sources.snapshot import Snapshot
 
 
@@ -40,6 +40,11 @@ def top_link_domains(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return communities.top_link_domains(Snapshot(spark, data_dir).submissions, k)
 
 
+def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every link through its reposts: where it spread, how soon, and how it fared there."""
+    return reposts.trace_reposts(Snapshot(spark, data_dir).submissions)
+
+
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each author's activity, votes, home subreddit and active period."""
     data = Snapshot(spark, data_dir)

@@ -37,7 +37,7 @@ def write_awkward_archive(folder: Path) -> None:
     _write(
         folder,
         forum_comments=[_comment(rng, n) for n in range(400)] + lone,
-        forum_submissions=[_submission(rng, f"s{n}") for n in range(8)],
+        forum_submissions=[_submission(rng, f"s{n}") for n in range(8)] + _link_posts(),
         forum_subreddits=[
             ("AskZorvia", "t5_a", 10, "public"),
             ("kelmball", None, None, None),
@@ -91,6 +91,16 @@ def _submission(rng: random.Random, id: str | None) -> dict:
     )
 
 
+def _link_posts() -> list[dict]:
+    rng = random.Random(8)
+    links = ["http://a.example", "http://A.example", "http://a.example ", "", None]
+    return [
+        _submission(rng, f"link{n}")
+        | {"url": rng.choice([*links, f"once{n}"]), "url_overridden_by_dest": rng.choice(links[2:])}
+        for n in range(90)
+    ]
+
+
 def _staged(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(90):
