@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +13,7 @@ from pyspark.sql.types import StructType
 from forumlake.functions.cleaning import flatten_text
 from forumlake.operators.frames import union_all
 from forumlake.operators.ranking import row_in_partition
-from forumlake.session import map_concurrently
-from forumlake.storage import files
+from forumlake.sources.archives import locate
 
 # How a bulk copy spells null. Flattened text has no backslash, so it can't look like this.
 NULL = "\\N"
@@ -54,19 +54,29 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read all lines. Spark drops a U+FEFF that starts a file, so such files get theirs back."""
-
-    def read(*paths: str) -> DataFrame:
-        return spark.read.text(list(paths), lineSep="\n")
-
-    def is_marked(path: str) -> bool:
-        return files.starts_with(spark, path, _BYTE_ORDER_MARK.encode())
-
-    lines = read(folder)
-    paths = list(map(unquote, lines.inputFiles()))
-    marked = dict(zip(paths, map_concurrently(spark, is_marked, paths), strict=True))
-    if not any(marked.values()):
+    lines, marked = spark.read.text(folder, lineSep="\n"), _marked_files(spark, folder)
+    if not marked:
         return lines
     is_first = (F.col("_metadata.file_block_start") == 0) & (row_in_partition() == 0)
     restored = F.concat_ws("", F.when(is_first, _BYTE_ORDER_MARK), "value").alias("value")
-    others = read(*(path for path in paths if not marked[path]))
-    return union_all([others, *(read(path).select(restored) for path in paths if marked[path])])
+    others = lines.where(~F.col("_metadata.file_path").isin(marked))
+    alone = (spark.read.text(unquote(uri), lineSep="\n").select(restored) for uri in marked)
+    return union_all([others, *alone])
+
+
+def _marked_files(spark: SparkSession, folder: str) -> list[str]:
+    """Return the URIs of the rare files that start with U+FEFF. Tasks look at their first bytes."""
+
+    @F.arrow_udf("boolean")
+    def is_marked(uris: pa.Array) -> pa.Array:
+        mark = _BYTE_ORDER_MARK.encode()
+        return pa.array([_first_bytes(uri, len(mark)) == mark for uri in uris.to_pylist()], "bool")
+
+    uris = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
+    return [uri for (uri,) in uris.where(is_marked("file_path")).collect()]
+
+
+def _first_bytes(uri: str, count: int) -> bytes:
+    file_system, path = locate(uri)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read(count)
