@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import logging
 import re
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ from forumlake.analytics import reading_order
 from forumlake.analytics.counts import table_sizes
 from forumlake.ingest import audit, exporter, extracts, loader
 from forumlake.ingest.budget import DEFAULT_BUDGET, ErrorBudgetExceeded
-from forumlake.maintenance import layout, planning, statistics, upkeep
+from forumlake.maintenance import compaction, erasure, layout, planning, space, statistics, upkeep
 from forumlake.operators.frames import shuffle_partitions
 from forumlake.plans.catalog import all_jobs
 from forumlake.quality.foreign_keys import broken_links
@@ -27,6 +29,7 @@ from forumlake.sources.dumps import Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import KINDS
 from forumlake.storage.coverage import StaleIndexError
+from forumlake.storage.log import ConcurrentWriteError
 from forumlake.storage.warehouse import MissingTableError, Warehouse
 from forumlake.streaming.ingest import DumpWatcher
 from forumlake.tables import ALL_TABLES, COMMENT, CORE_TABLES, POSTING, SUBMISSION, Table
@@ -35,8 +38,10 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _USER_ERRORS = (
     AnalysisException,
+    ConcurrentWriteError,
     ErrorBudgetExceeded,
     FileExistsError,
+    planning.MissingStatisticsError,
     MissingTableError,
     StaleIndexError,
 )
@@ -72,7 +77,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the dump files that have arrived since last time, or keep doing so."""
     watcher = DumpWatcher(spark, args.progress, args.interval)
-    watcher.start(args.dumps, _open(spark, args), args.budget).awaitTermination()
+    stream = watcher.start(args.dumps, _open(spark, args), args.budget, args.compact_every)
+    stream.awaitTermination()
 
 
 def load_database(spark: SparkSession, args: Namespace) -> None:
@@ -173,8 +179,14 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     return layout.look_up(_open(spark, args), _KIND_NAMED[args.kind].table, **values)
 
 
+def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch comments or submissions by id, from just the files that can hold them."""
+    ids = spark.createDataFrame(pa.table({"id": args.ids}))
+    return _open(spark, args).fetch(_KIND_NAMED[args.kind].table, ids)
+
+
 def refresh_indexes(spark: SparkSession, args: Namespace) -> None:
-    """Bring the lookup copies and the search index up to date."""
+    """Bring the lookup copies, the search index and the statistics up to date."""
     upkeep.refresh_indexes(_open(spark, args))
 
 
@@ -190,24 +202,53 @@ def thread(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def analyze(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Gather the planner's statistics, and store exact ones for every column of the core tables."""
+    """Gather the planner's statistics, which later loads keep current, and report them."""
     warehouse = _open(spark, args)
     planning.analyze(warehouse)
+    return planning.describe(warehouse)
+
+
+def describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the stored statistics of the core tables, without reading their rows."""
+    return planning.describe(_open(spark, args))
+
+
+def profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute and store exact statistics for every column of the core tables."""
+    warehouse = _open(spark, args)
     return statistics.store_profiles(_core_tables(warehouse), warehouse)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge small files. The replaced ones stay until you remove them; see `unused`."""
+    for done in compaction.compact(_open(spark, args), round(args.target_mb * 2**20)):
+        unused_bytes = sum(file.size for file in done.replaced.left)
+        counts = f"{done.n_files_before} files before, {done.n_files_after} now"
+        print(f"{done.table.name}: {counts}, {unused_bytes} bytes newly unused")
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete authors' rows everywhere. Fails, and prints them, while old files may hold any."""
+    done = erasure.erase_authors(_open(spark, args), args.authors)
+    for table, n_rows in done.n_deleted.items():
+        print(f"{table.name}: {n_rows} rows deleted", file=sys.stderr)
+    if not done.is_complete:
+        print(*(file.path for file in done.left), sep="\n")
+        raise SystemExit(f"forumlake: remove these {len(done.left)} files to complete the erasure")
+
+
 def storage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the rows and bytes of every table."""
     return statistics.storage_report(_open(spark, args))
 
 
 def truncate(spark: SparkSession, args: Namespace) -> None:
-    """Empty a table. Its old files stay until you remove them."""
+    """Empty a table with its copies and index. The old files stay until you remove them."""
     _open(spark, args).truncate(_TABLE_NAMED[args.table])
 
 
 def drop(spark: SparkSession, args: Namespace) -> None:
-    """Drop a table. Its old files stay until you remove them."""
+    """Drop a table with its copies and index. The old files stay until you remove them."""
     _open(spark, args).drop(_TABLE_NAMED[args.table])
 
 
@@ -217,6 +258,12 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the size and path of each file that nothing reads any more, and change nothing."""
+    for file in space.unused_files(_open(spark, args)):
+        print(file.size, file.path, sep="\t")
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse's tables, by their plain names."""
     previous = spark.catalog.currentDatabase()
@@ -254,6 +301,7 @@ def _month(text: str) -> str:
 
 
 def _parser() -> ArgumentParser:
+    target_mb = compaction.TARGET_FILE_BYTES >> 20
     arguments = {
         "dumps": {"help": "a folder of dump files, or a .parquet table of their lines or bytes"},
         "warehouse": {"help": "the warehouse's folder"},
@@ -265,6 +313,8 @@ def _parser() -> ArgumentParser:
         "month": {"type": _month, "help": "the month to copy, as YYYY-MM"},
         "terms": {"help": "one or more words"},
         "subreddits": {"nargs": "+", "help": "the subreddits that get a partition each"},
+        "ids": {"nargs": "+", "help": "one or more ids"},
+        "authors": {"nargs": "+", "help": "the authors' exact names"},
         "table": {"choices": _TABLE_NAMED, "metavar": "table", "help": "one of %(choices)s"},
         "query": {"help": "a Spark SQL query"},
         "name": {"choices": sorted(all_jobs()), "metavar": "name", "help": "one of %(choices)s"},
@@ -273,6 +323,8 @@ def _parser() -> ArgumentParser:
         "--budget": {"type": int, "default": DEFAULT_BUDGET, "help": "the most bad lines to skip"},
         "--buckets": {"type": int, "help": "key buckets for new tables, or 0 for none"},
         "--interval": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
+        "--compact-every": {"type": int, "help": "merge small files after so many batches"},
+        "--target-mb": {"type": float, "default": target_mb, "help": "the size of a merged file"},
         "--properties": {"type": Path, "help": "a JSON file of JDBC properties, e.g. the login"},
         "--connections": {"type": int, "default": 8, "help": "the most connections per table"},
         "--kind": {"choices": _KIND_NAMED, "default": COMMENT.name, "help": "which records"},
@@ -283,7 +335,7 @@ def _parser() -> ArgumentParser:
     }
     usage: dict[Command, str] = {
         load: "dumps warehouse --month --budget --buckets",
-        watch: "dumps warehouse progress --interval --budget --buckets",
+        watch: "dumps warehouse progress --interval --budget --buckets --compact-every",
         load_database: "dumps warehouse url --properties --connections --month --budget",
         export: "dumps tsv --kind --month --zero-time --budget",
         copy_month: "dumps warehouse month tsv --budget --buckets",
@@ -297,14 +349,20 @@ def _parser() -> ArgumentParser:
         cluster: "warehouse",
         partition: "warehouse subreddits",
         lookup: "warehouse --kind --subreddit --author",
+        fetch: "warehouse ids --kind",
         refresh_indexes: "warehouse",
         assemble: "warehouse",
         thread: "warehouse submission",
         analyze: "warehouse",
+        describe: "warehouse",
+        profile: "warehouse",
+        compact: "warehouse --target-mb",
+        erase: "warehouse authors",
         storage: "warehouse",
         truncate: "warehouse table",
         drop: "warehouse table",
         superseded: "warehouse",
+        unused: "warehouse",
         sql: "warehouse query",
         job: "name data",
     }

@@ -51,7 +51,7 @@ def export_tsv(
         flat.select(text, pile).write.mode("append").partitionBy("pile").text(pending)
         if files.exists(spark, bad):
             check_file_budget(spark.read.text(bad).toDF("file_name"), budget)
-        files.publish_folder(spark, rows, folder)
+        files.publish(spark, rows, folder)
 
 
 def copy_month(

@@ -42,6 +42,10 @@ class Intake:
     def rejected(self) -> DataFrame:
         return records.rejected(self.judged)
 
+    def offers(self, table: Table) -> DataFrame:
+        """Return every row that the dumps offer a table, repeats included."""
+        return _offers(self.accepted(FED_BY[table]), table)
+
     def first_offers(self, table: Table) -> DataFrame:
         """Return the row that the dumps offer first for each key of a table."""
         return first_offers(self.accepted(FED_BY[table]), table)
@@ -92,8 +96,11 @@ def first_offers(accepted: DataFrame, table: Table) -> DataFrame:
 
     Subreddits are drawn from all submission records, so a repeated one can still bring a name.
     """
-    offers = as_subreddits(accepted) if table is SUBREDDIT else accepted
-    return first_per_key(offers, table.key, DUMP_ORDER).select(*table.columns)
+    return first_per_key(_offers(accepted, table), table.key, DUMP_ORDER).select(*table.columns)
+
+
+def _offers(accepted: DataFrame, table: Table) -> DataFrame:
+    return as_subreddits(accepted) if table is SUBREDDIT else accepted
 
 
 def separate(dumps: Dumps, warehouse: Warehouse, accepted_folder: str) -> None:

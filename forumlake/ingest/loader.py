@@ -11,9 +11,8 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.ingest.budget import DEFAULT_BUDGET, check_run_budget
@@ -33,8 +32,6 @@ from forumlake.sources.records import SUBMISSIONS, read_records
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, CORE_TABLES, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
 
-Written = TypeVar("Written")
-
 _log = logging.getLogger(__name__)
 
 
@@ -70,21 +67,43 @@ def load(
         ErrorBudgetExceeded: If there are more than `budget` bad lines. They are then in the
             quarantine, and no other table has changed.
     """
-    with _screened(dumps, tables, warehouse, budget) as intake:
-        warehouse.create(*tables)
-
-        def insert(table: Table) -> DataFrame:
-            inserted = warehouse.insert_absent(table, intake.first_offers(table))
-            on_table_written(table)
-            return inserted
-
+    with screened(dumps, tables, warehouse, budget) as intake:
         return LoadResult(
-            inserted=_write_subreddits_first(warehouse.spark, tables, insert),
+            inserted=insert(intake, warehouse, tables, on_table_written),
             n_offered={table: intake.n_accepted[FED_BY[table]] for table in tables},
             n_bad=intake.n_bad,
         )
 
 
+def insert(
+    intake: Intake,
+    warehouse: Warehouse,
+    tables: Sequence[Table],
+    on_table_written: Callable[[Table], None] = _log_progress,
+) -> dict[Table, DataFrame]:
+    """Add the new rows of `screened` dumps to the tables, and return them as stored.
+
+    All tables' files are written side by side, but no submission counts before its subreddit does.
+    """
+    spark, inserted = warehouse.spark, {}
+    warehouse.create(*tables)
+
+    def write(table: Table, before_commit: Callable[[], object] = lambda: None) -> None:
+        if table in tables:
+            rows, offers = intake.first_offers(table), intake.offers(table)
+            inserted[table] = warehouse.insert_absent(
+                table, rows, keys_like=offers, before_commit=before_commit
+            )
+            on_table_written(table)
+
+    with (
+        meanwhile(spark, lambda: write(COMMENT)),
+        meanwhile(spark, lambda: write(SUBREDDIT)) as subreddits,
+    ):
+        write(SUBMISSION, before_commit=subreddits.result)
+    return {table: inserted[table] for table in tables}
+
+
 def load_folder(
     dump_path: str, warehouse: Warehouse, *, month: str | None = None, budget: int = DEFAULT_BUDGET
 ) -> LoadResult:
@@ -100,13 +119,16 @@ def load_database(
 
     The warehouse only keeps the quarantine.
     """
-    with _screened(dumps, CORE_TABLES, warehouse, budget) as intake:
+    with screened(dumps, CORE_TABLES, warehouse, budget) as intake:
         database.create(*CORE_TABLES)
-        return _write_subreddits_first(
-            database.spark,
-            CORE_TABLES,
-            lambda table: database.insert_absent(table, intake.first_offers(table)),
-        )
+
+        def write_in_turn(chain: Sequence[Table]) -> dict[Table, int]:
+            return {t: database.insert_absent(t, intake.first_offers(t)) for t in chain}
+
+        # No submission may be stored before its subreddit. Comments needn't wait.
+        chains = [(SUBREDDIT, SUBMISSION), (COMMENT,)]
+        posts, comments = map_concurrently(database.spark, write_in_turn, chains)
+        return posts | comments
 
 
 def refresh_subreddits(dumps: Dumps, warehouse: Warehouse) -> DataFrame:
@@ -133,8 +155,8 @@ def refresh_subreddits(dumps: Dumps, warehouse: Warehouse) -> DataFrame:
 
 
 @contextmanager
-def _screened(
-    dumps: Dumps, tables: Sequence[Table], warehouse: Warehouse, budget: int
+def screened(
+    dumps: Dumps, tables: Sequence[Table], warehouse: Warehouse, budget: int = DEFAULT_BUDGET
 ) -> Iterator[Intake]:
     """Parse the files that feed the tables, check the budget and quarantine the bad lines.
 
@@ -152,15 +174,3 @@ def _screened(
         with meanwhile(dumps.spark, set_aside):
             check_run_budget(intake.n_bad, budget)
             yield intake
-
-
-def _write_subreddits_first(
-    spark: SparkSession, tables: Sequence[Table], write: Callable[[Table], Written]
-) -> dict[Table, Written]:
-    """Write the tables, storing no submission before its subreddit. Comments needn't wait."""
-
-    def write_in_turn(chain: Sequence[Table]) -> dict[Table, Written]:
-        return {table: write(table) for table in chain if table in tables}
-
-    posts, comments = map_concurrently(spark, write_in_turn, [(SUBREDDIT, SUBMISSION), (COMMENT,)])
-    return posts | comments

@@ -1,7 +1,7 @@
 """Arrange copies of the tables so that lookups skip most of the data, as indexes would.
 
-A lookup always gives its table's answer. It scans the files that were loaded since its copy was
-last updated, and the whole table if that was rewritten.
+A lookup always gives its table's answer. It takes from the table the rows that were loaded or
+changed since its copy was last updated, and scans the whole table if that was replaced.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.keys import absent_from
 from forumlake.session import map_concurrently
-from forumlake.storage.coverage import Coverage
+from forumlake.storage.coverage import Coverage, covering
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import (
     COMMENT,
@@ -31,13 +30,13 @@ from forumlake.tables import (
 
 UNLISTED_PARTITION = 0
 
-# Each copy's sort order. A copy serves lookups by any leading part of it.
-CLUSTERED_COPIES = {
-    COMMENT_BY_SUBREDDIT: ("subreddit", "author"),
-    COMMENT_BY_AUTHOR: ("author",),
-    SUBMISSION_BY_SUBREDDIT: ("subreddit", "author"),
-    SUBMISSION_BY_AUTHOR: ("author",),
-}
+# A copy serves lookups by any leading part of its sort order.
+CLUSTERED_COPIES = (
+    COMMENT_BY_SUBREDDIT,
+    COMMENT_BY_AUTHOR,
+    SUBMISSION_BY_SUBREDDIT,
+    SUBMISSION_BY_AUTHOR,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -54,35 +53,35 @@ def partition_comments(
     return warehouse.read(COMMENT_PARTITIONED)
 
 
-def cluster_copies(contents: Mapping[Table, DataFrame], warehouse: Warehouse) -> None:
-    """Write the sorted copies of the given tables.
+def cluster_copies(
+    contents: Mapping[Table, DataFrame],
+    warehouse: Warehouse,
+    copies: Sequence[Table] = CLUSTERED_COPIES,
+) -> None:
+    """Write the sorted copies of the given tables, by default all of them.
 
     Each Parquet row group and page then covers a narrow range of values, so that a lookup skips
     the others by their statistics. The key ends the order, which lets a large subreddit or a busy
     author span many files.
     """
-    copies = [copy for copy in CLUSTERED_COPIES if copy.index_of in contents]
+    copies = [copy for copy in copies if copy.index_of in contents]
     map_concurrently(
         warehouse.spark, lambda copy: _build(warehouse, copy, contents[copy.index_of], {}), copies
     )
 
 
 def update_copies(warehouse: Warehouse) -> None:
-    """Add to each existing copy the rows that its table has gained, reading only the new files.
+    """Have each existing copy follow its table, reading only the table's new and changed files.
 
-    An interrupted update doubles no row. The copies of a rewritten table are built anew.
+    A stopped update loses and doubles no row. The copies of a replaced table are built anew.
     """
 
     def update(copy: Table) -> None:
         coverage, settings = Coverage(warehouse, copy), warehouse.properties(copy)
         if coverage.is_stale:
             _build(warehouse, copy, warehouse.read(copy.index_of), settings)
-        elif coverage.new_files:
-            rows = coverage.new_rows()
-            if coverage.was_interrupted:
-                rows = absent_from(rows, warehouse.read(copy), copy.index_of.key)
-            with coverage.updating():
-                warehouse.append(copy, _arranged(copy, rows, settings))
+        elif not coverage.is_current:
+            coverage.catch_up(lambda rows: _arranged(copy, rows, settings))
 
     copies = filter(warehouse.exists, [*CLUSTERED_COPIES, COMMENT_PARTITIONED])
     map_concurrently(warehouse.spark, update, copies)
@@ -95,14 +94,14 @@ def look_up(warehouse: Warehouse, table: Table, **values: str) -> DataFrame:
     """
     fitting = [
         copy
-        for copy, order in CLUSTERED_COPIES.items()
-        if copy.index_of is table and set(order[: len(values)]) == set(values)
+        for copy in CLUSTERED_COPIES
+        if copy.index_of is table and set(copy.sorted_by[: len(values)]) == set(values)
     ]
     if not values or not fitting:
         raise ValueError(f"No copy of {table.name} is arranged by {', '.join(values) or 'nothing'}")
     wanted = reduce(and_, (F.col(column) == value for column, value in values.items()))
     if warehouse.exists(fitting[0]):
-        return _current(warehouse, fitting[0], warehouse.read(fitting[0]), wanted)
+        return _current(warehouse, fitting[0], F.lit(True), wanted)
     if table is COMMENT and "subreddit" in values and warehouse.exists(COMMENT_PARTITIONED):
         return read_subreddit_partition(warehouse, values["subreddit"]).where(wanted)
     return warehouse.read(table).where(wanted)
@@ -112,31 +111,28 @@ def read_subreddit_partition(warehouse: Warehouse, subreddit: str) -> DataFrame:
     """Return a subreddit's comments, reading only the partition that holds them."""
     listed = warehouse.properties(COMMENT_PARTITIONED)["subreddits"]
     partition_no = listed.index(subreddit) + 1 if subreddit in listed else UNLISTED_PARTITION
-    partition = warehouse.read(COMMENT_PARTITIONED).where(F.col("partition_no") == partition_no)
+    partition = F.col("partition_no") == partition_no
     return _current(warehouse, COMMENT_PARTITIONED, partition, F.col("subreddit") == subreddit)
 
 
 def _build(warehouse: Warehouse, copy: Table, rows: DataFrame, settings: dict[str, Any]) -> None:
-    warehouse.replace(copy, _arranged(copy, rows, settings), **settings)
-    Coverage(warehouse, copy).record(rows.inputFiles())
+    notes = covering(warehouse, copy.index_of, rows)
+    warehouse.replace(copy, _arranged(copy, rows, settings), notes=notes, **settings)
 
 
 def _arranged(copy: Table, rows: DataFrame, settings: dict[str, Any]) -> DataFrame:
     if copy in CLUSTERED_COPIES:
-        return rows.orderBy(*CLUSTERED_COPIES[copy], copy.index_of.key)
+        return rows.orderBy(*copy.file_order)
     listed = F.lit(settings["subreddits"]).cast("array<string>")
     position = F.coalesce(F.array_position(listed, F.col("subreddit")), F.lit(UNLISTED_PARTITION))
     return rows.withColumn("partition_no", position.cast("int"))
 
 
-def _current(warehouse: Warehouse, copy: Table, copied: DataFrame, wanted: Column) -> DataFrame:
-    """Return the wanted rows among the copied ones, and those that the copy doesn't have yet."""
+def _current(warehouse: Warehouse, copy: Table, part: Column, wanted: Column) -> DataFrame:
+    """Return the wanted rows from a part of a copy, as far as that is up to date, or the table."""
     table, coverage = copy.index_of, Coverage(warehouse, copy)
     if coverage.is_stale:
         _log.warning("Scanning %s, which was rewritten after %s", table.name, copy.name)
         return warehouse.read(table).where(wanted)
-    found = copied.where(wanted).select(*table.columns)
-    if not coverage.new_files:
-        return found
-    new = coverage.new_rows().where(wanted)
-    return found.union(absent_from(new, found, table.key) if coverage.was_interrupted else new)
+    found = coverage.index_rows().where(part & wanted).select(*table.columns)
+    return coverage.corrected(found, lambda rows: rows.where(wanted))

@@ -1,38 +1,98 @@
-"""Give Spark's cost-based optimizer the statistics that it plans queries by name with.
+"""Keep the statistics that Spark's cost-based optimizer plans queries by name with.
 
-They are kept in the session's catalog, so they outlive the application if that is a metastore. A
-load discards those of the tables that it changes.
+Each file of a table is summarised once, in the `file_summary` table. A table's statistics are the
+merged summaries of its present files, so an update reads only the files that are new, and counts
+every row once wherever an earlier update stopped. The result is stored in the table's log, from
+where any application that opens the warehouse hands it to its planner. A write that changes the
+table's files withdraws it until the next update.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forumlake.maintenance import summaries
+from forumlake.operators.frames import union_all
 from forumlake.session import map_concurrently
-from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import CORE_TABLES, Table
+from forumlake.storage.catalog import STATISTICS
+from forumlake.storage.warehouse import Warehouse, file_name
+from forumlake.tables import CORE_TABLES, FILE_SUMMARY, LONG, Table
 
-_SETTINGS = {
-    "spark.sql.cbo.enabled": "true",
-    "spark.sql.cbo.joinReorder.enabled": "true",
-    "spark.sql.statistics.histogram.enabled": "true",
-    "spark.sql.statistics.histogram.numBins": "500",
-}
+# The note in which `file_summary` lists the tables whose statistics are kept.
+_ANALYZED = "analyzed"
+_REPORT = pa.schema(
+    dict.fromkeys(["table_name", "column_name"], pa.string())
+    | dict.fromkeys(["n_rows", "n_null", "min_value", "max_value", "est_distinct"], pa.int64())
+)
 
 
-def analyze(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES) -> None:
-    """Replace the tables' statistics, and turn cost-based planning on in their session."""
-    for name, value in _SETTINGS.items():
-        warehouse.spark.conf.set(name, value)
+class MissingStatisticsError(LookupError):
+    """A table was never analyzed, or has changed since its statistics were last updated."""
 
-    def gather(table: Table) -> None:
-        warehouse.refresh(table)
-        name = warehouse.sql_name(table)
-        warehouse.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-    map_concurrently(warehouse.spark, gather, tables)
+def analyze(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> None:
+    """Give some of the core tables statistics of all their rows, and keep them from now on."""
+    if others := [table.name for table in tables if table not in CORE_TABLES]:
+        raise ValueError(f"Only the core tables have statistics, not {', '.join(others)}")
+    warehouse.create(FILE_SUMMARY)
+    if not set(tables) <= set(before := _analyzed(warehouse)):
+        warehouse.note(FILE_SUMMARY, **{_ANALYZED: sorted({t.name for t in [*before, *tables]})})
+    update_statistics(warehouse)
+
+
+def update_statistics(warehouse: Warehouse) -> None:
+    """Bring the analyzed tables' statistics up to date, if any, without rereading older files."""
+    analyzed = {t: warehouse.manifest(t) for t in _analyzed(warehouse) if warehouse.exists(t)}
+    due = {table: found for table, found in analyzed.items() if STATISTICS not in found.notes}
+    if not due:
+        return
+    known = {n for (n,) in warehouse.read(FILE_SUMMARY).select("file_name").distinct().collect()}
+    new = [
+        summaries.summarise(table, warehouse.read_files(table, files).select("*", file_name()))
+        for table, manifest in due.items()
+        if (files := [file for file in manifest.files if file.name not in known])
+    ]
+    if new:
+        warehouse.append(FILE_SUMMARY, union_all(new).hint("rebalance"))
+
+    names = [file.name for manifest in analyzed.values() for file in manifest.files]
+    in_use = warehouse.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    current = warehouse.read(FILE_SUMMARY).join(in_use, "file_name", "left_semi")
+    if len(known.difference(names)) >= max(len(names), 1):
+        current = warehouse.replace(FILE_SUMMARY, current, notes=_notes(warehouse))
+    merged = summaries.merge(current.where(F.col("table_name").isin([t.name for t in due]))).collect()
+
+    def store(table: Table) -> None:
+        own = [row for row in merged if row.table_name == table.name]
+        statistics = summaries.for_planner(table, due[table].size, own)
+        if warehouse.manifest(table) == due[table]:
+            warehouse.note(table, **{STATISTICS: statistics})
+
+    map_concurrently(warehouse.spark, store, due)
+
+
+def describe(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
+    """Report the stored statistics, one row per table and column, without reading any table.
+
+    `n_rows` and `n_null` are exact, and so are `min_value` and `max_value`, which only integer
+    columns have. `est_distinct` estimates the different values other than null.
+    """
+    rows = []
+    for table in tables:
+        statistics = warehouse.manifest(table).notes.get(STATISTICS)
+        if statistics is None:
+            raise MissingStatisticsError(f"{table.name} has no current statistics; analyze it")
+        for name, column in statistics["colStats"].items():
+            has_extremes = table.columns[name] == LONG and "min" in column
+            extremes = (int(column[end]) if has_extremes else None for end in ("min", "max"))
+            counts = (statistics["rowCount"], column["nullCount"])
+            values = (table.name, name, *counts, *extremes, column["distinctCount"])
+            rows.append(dict(zip(_REPORT.names, values, strict=True)))
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT))
 
 
 def expected_rows(query: DataFrame) -> int | None:
@@ -46,3 +106,12 @@ def expected_rows(query: DataFrame) -> int | None:
     finally:
         sessions.setActiveSession(active)
     return int(count.get()) if count.isDefined() else None
+
+
+def _notes(warehouse: Warehouse) -> dict:
+    return warehouse.manifest(FILE_SUMMARY).notes if warehouse.exists(FILE_SUMMARY) else {}
+
+
+def _analyzed(warehouse: Warehouse) -> list[Table]:
+    names = _notes(warehouse).get(_ANALYZED, [])
+    return [table for table in CORE_TABLES if table.name in names]

@@ -1,41 +1,45 @@
-"""Correct stored rows, and keep the search index and the lookup copies in step with the tables."""
+"""Correct stored rows, and keep all that is derived from the tables in step with them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forumlake.functions.times import has_time, known_time
 from forumlake.maintenance.layout import update_copies
+from forumlake.maintenance.planning import update_statistics
+from forumlake.operators.joins import narrowed_to
 from forumlake.operators.keys import first_per_key
 from forumlake.search.index import SearchIndex
+from forumlake.session import map_concurrently
 from forumlake.sources.dumps import DUMP_ORDER, Dumps
 from forumlake.sources.records import COMMENTS, read_records
+from forumlake.storage.row_changes import update_rows
 from forumlake.storage.scratch import materialize
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, POSTING
 
 
 def refresh_indexes(warehouse: Warehouse) -> None:
-    """Bring those lookup copies that exist, and the search index if it does, up to date."""
-    update_copies(warehouse)
-    if warehouse.exists(POSTING):
-        SearchIndex(warehouse).refresh()
+    """Bring the lookup copies, the search index and the statistics up to date, where they exist."""
+    updates = (update_copies, _update_search_index, update_statistics)
+    map_concurrently(warehouse.spark, lambda update: update(warehouse), updates)
 
 
 def repair_times(dumps: Dumps, warehouse: Warehouse) -> DataFrame:
     """Give each stored comment without a known time the first known one that the dumps have for it.
 
-    Returns the repaired comments' `(id, created_utc)`. The table switches to its new rows in one
-    step, and isn't rewritten if there is nothing to repair.
+    Returns the repaired comments' `(id, created_utc)`. Only the files that hold one are rewritten,
+    in the table and in each copy. The search index doesn't depend on times, and keeps its files.
     """
-    comments = warehouse.read(COMMENT)
-    undated = comments.where(known_time().isNull()).select("id")
-    dated = first_per_key(read_records(dumps, COMMENTS).where(has_time()), "id", DUMP_ORDER)
-    repairs = materialize(dated.select("id", "created_utc").join(undated, "id", "left_semi"))
-    if not repairs.isEmpty():
-        found = comments.join(repairs.toDF("id", "found"), "id", "left")
-        repaired = found.withColumn("created_utc", F.coalesce("found", "created_utc"))
-        warehouse.replace(COMMENT, repaired)
+    undated = materialize(warehouse.read(COMMENT).where(known_time().isNull()).select("id"))
+    dated = read_records(dumps, COMMENTS).where(has_time()).select("id", "created_utc", *DUMP_ORDER)
+    firsts = first_per_key(narrowed_to(dated, undated), "id", DUMP_ORDER)
+    repairs = materialize(firsts.select("id", "created_utc").join(undated, "id", "left_semi"))
+    update_rows(warehouse, COMMENT, repairs)
     refresh_indexes(warehouse)
     return repairs
+
+
+def _update_search_index(warehouse: Warehouse) -> None:
+    if warehouse.exists(POSTING):
+        SearchIndex(warehouse).refresh()

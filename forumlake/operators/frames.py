@@ -26,6 +26,17 @@ def array_literal(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def count_up_to(ascending: list, element_type: str, value: Column) -> Column:
+    """Count the entries of a sorted list that are at most `value`, by binary search."""
+    entries = array_literal(ascending, element_type)
+    strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(entries, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(array_literal(strides, "int"), F.lit(0), advance)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the optimizer's size estimate, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,8 +1,9 @@
-"""The subreddits and the author that the ready-made lookups ask about unless told otherwise."""
+"""The subreddits and the authors that the ready-made jobs deal with unless told otherwise."""
 
 BUSY_SUBREDDIT = "AskZorvia"
 MIDSIZE_SUBREDDIT = "kelmball"
 NEWS_SUBREDDIT = "brindlenews"
 PARTITIONED_SUBREDDITS = (BUSY_SUBREDDIT, NEWS_SUBREDDIT, MIDSIZE_SUBREDDIT, "0042")
 AUTHOR = "Brindle_Voxmoth"
+BOT = "Thread_Warden_zq"
 HIGH_SCORE = 100

@@ -21,6 +21,7 @@ from forumlake.plans.defaults import (
 )
 from forumlake.plans.workspace import new_warehouse
 from forumlake.search.index import SearchIndex
+from forumlake.session import private_session
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, COMMENT_TRIAL, CORE_TABLES, SUBMISSION
@@ -89,7 +90,7 @@ def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     This takes a session of its own, so that it changes the plans of no other job.
     """
     data = Snapshot(spark, data_dir)
-    warehouse = Warehouse(spark.newSession(), new_warehouse(data, *CORE_TABLES).root)
+    warehouse = Warehouse(private_session(spark), new_warehouse(data, *CORE_TABLES).root)
     planning.analyze(warehouse)
     requests = {table.name: warehouse.read(table) for table in CORE_TABLES}
     comments = requests[COMMENT.name]
@@ -110,6 +111,20 @@ def analyze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statistics_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyze the tables, load the dumps, and describe every column from the updated statistics.
+
+    The update reads only the new rows. The description comes from a session that has just opened
+    the warehouse, and reads no rows at all.
+    """
+    data = Snapshot(private_session(spark), data_dir)
+    warehouse = new_warehouse(data, *CORE_TABLES)
+    planning.analyze(warehouse)
+    load(data.dumps, warehouse)
+    upkeep.refresh_indexes(warehouse)
+    return planning.describe(Warehouse(private_session(spark), warehouse.root))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store exact statistics for every column of the three core tables."""
     data = Snapshot(spark, data_dir)

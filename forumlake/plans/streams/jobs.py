@@ -4,30 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.plans.workspace import digest, new_warehouse
+from forumlake.maintenance.layout import cluster_copies
+from forumlake.plans.workspace import digest, new_warehouse, store_digest
+from forumlake.search.index import SearchIndex
+from forumlake.session import meanwhile
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.scratch import new_path, temporary_folder
+from forumlake.storage.warehouse import Warehouse
 from forumlake.streaming.activity import DailyActivity, SubredditTotals
 from forumlake.streaming.alerts import SearchAlerts
 from forumlake.streaming.ingest import DumpWatcher
 from forumlake.streaming.links import CommentLinker
 from forumlake.streaming.sessions import AuthorSessions
-from forumlake.tables import CORE_TABLES
+from forumlake.tables import (
+    COMMENT,
+    COMMENT_BY_AUTHOR,
+    COMMENT_BY_SUBREDDIT,
+    CORE_TABLES,
+    POSTING,
+    SUBMISSION,
+    SUBMISSION_BY_AUTHOR,
+    SUBMISSION_BY_SUBREDDIT,
+)
+
+_STORES = {
+    "comment": COMMENT,
+    "submission": SUBMISSION,
+    "comment_subreddit": COMMENT_BY_SUBREDDIT,
+    "comment_author": COMMENT_BY_AUTHOR,
+    "comment_both": COMMENT_BY_SUBREDDIT,
+    "submission_subreddit": SUBMISSION_BY_SUBREDDIT,
+    "submission_author": SUBMISSION_BY_AUTHOR,
+    "index": POSTING,
+}
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand a watcher the dumps month by month, restarting it each time, and list the new rows."""
     data = Snapshot(spark, data_dir)
     warehouse = new_warehouse(data, *CORE_TABLES, many_loads=True)
-    files_before = {table: warehouse.read(table).inputFiles() for table in CORE_TABLES}
-    with temporary_folder(spark, "watch") as folder:
-        inbox = f"{folder}/inbox.parquet"
-        for month in data.dumps.months():
-            data.dumps.of_month(month).lines().write.mode("append").parquet(inbox)
-            DumpWatcher(spark, folder).start(inbox, warehouse).awaitTermination()
+    files_before = {table: warehouse.manifest(table) for table in CORE_TABLES}
+    _watch_month_by_month(data, warehouse)
     return digest({table: warehouse.read_added(table, old) for table, old in files_before.items()})
 
 
+def stream_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the dumps with lookup copies and a search index in place, and list what each gains.
+
+    The copy that is sorted by subreddit and then author serves two lookups, and is listed for both.
+    """
+    data, tables = Snapshot(spark, data_dir), (COMMENT, SUBMISSION)
+    warehouse = new_warehouse(data, *tables, many_loads=True)
+    contents = {table: warehouse.read(table) for table in tables}
+    with meanwhile(spark, lambda: cluster_copies(contents, warehouse)):
+        SearchIndex.build(contents[COMMENT], data.stop_words(), warehouse)
+    before = {table: warehouse.manifest(table) for table in _STORES.values()}
+    _watch_month_by_month(data, warehouse)
+    return store_digest({name: warehouse.read_added(t, before[t]) for name, t in _STORES.items()})
+
+
 def stream_subreddit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each subreddit's comment count, total score and latest time current."""
     job = SubredditTotals(spark, new_path(spark, "stream"))
@@ -64,3 +99,11 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = AuthorSessions(spark, new_path(spark, "stream"))
     job.start(Snapshot(spark, data_dir).stream("forum_comments")).awaitTermination()
     return job.read()
+
+
+def _watch_month_by_month(data: Snapshot, warehouse: Warehouse) -> None:
+    with temporary_folder(data.spark, "watch") as folder:
+        inbox = f"{folder}/inbox.parquet"
+        for month in data.dumps.months():
+            data.dumps.of_month(month).lines().write.mode("append").parquet(inbox)
+            DumpWatcher(data.spark, folder).start(inbox, warehouse).awaitTermination()

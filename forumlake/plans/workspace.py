@@ -20,7 +20,9 @@ _DIGEST_COLUMNS = {
 }
 
 
-def new_warehouse(data: Snapshot, *copied: Table, many_loads: bool = False) -> Warehouse:
+def new_warehouse(
+    data: Snapshot, *copied: Table, many_loads: bool = False, sort_by_key: bool = False
+) -> Warehouse:
     """Start a warehouse in the shared folder, holding copies of the given stored tables.
 
     Bucketing the copies costs one shuffle. That pays off for `many_loads`, unless the stored keys
@@ -28,7 +30,8 @@ def new_warehouse(data: Snapshot, *copied: Table, many_loads: bool = False) -> W
     """
     is_bucketed = many_loads and not fits_broadcast(data.comments.select(COMMENT.key))
     buckets = shuffle_partitions(data.spark) if is_bucketed else None
-    warehouse = Warehouse(data.spark, new_path(data.spark, "warehouse"), buckets=buckets)
+    root = new_path(data.spark, "warehouse")
+    warehouse = Warehouse(data.spark, root, buckets=buckets, sort_by_key=sort_by_key)
     warehouse.replace_all({table: data.stored(table) for table in copied})
     return warehouse
 
@@ -45,3 +48,20 @@ def digest(contents: Mapping[Table, DataFrame]) -> DataFrame:
         )
         for table, rows in contents.items()
     )
+
+
+def store_digest(contents: Mapping[str, DataFrame]) -> DataFrame:
+    """List named stores of posts or postings in one shape: `(store, id, author, amount)`.
+
+    A post gives its author and score. An index gives no author, and counts each id's postings.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        if "lexeme" in rows.columns:
+            return rows.groupBy("id").agg(F.lit(None).cast("string"), F.count("*"))
+        return rows.select("id", "author", "score")
+
+    return union_all(
+        entries(rows).select(F.lit(store), "*").toDF("store", "id", "author", "amount")
+        for store, rows in contents.items()
+    )

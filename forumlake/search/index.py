@@ -3,6 +3,7 @@
 Postings are partitioned into shards by a hash of the lexeme, and sorted within their files. A
 lookup opens one shard per lexeme, and in it only the pages whose range holds that lexeme. Each
 posting is tagged with the file that holds its comment, so a search opens only the files with hits.
+If that file was rewritten since, the table's log tells which one took its rows over.
 """
 
 from __future__ import annotations
@@ -16,10 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import estimated_bytes
-from forumlake.operators.keys import absent_from
+from forumlake.operators.frames import array_literal, estimated_bytes
 from forumlake.search.analysis import lexemes_of, posting_lists, scan_for
-from forumlake.storage.coverage import Coverage
+from forumlake.storage.coverage import Coverage, covering
 from forumlake.storage.scratch import materialize_measured
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, POSTING
@@ -59,29 +59,25 @@ class SearchIndex:
         by_size = math.isqrt(estimated_bytes(comments) // _SHARD_SCALE_BYTES)
         shards = shards or min(max(by_size, _FEWEST_SHARDS), _MOST_SHARDS)
         rows = _arrange(posting_lists(_tagged(comments), stop_words), shards)
-        warehouse.replace(POSTING, rows, shards=shards, stop_words=sorted(stop_words))
-        Coverage(warehouse, POSTING).record(comments.inputFiles())
+        notes = covering(warehouse, COMMENT, comments)
+        warehouse.replace(POSTING, rows, notes=notes, shards=shards, stop_words=sorted(stop_words))
         return cls(warehouse)
 
     def update(self) -> DataFrame:
         """Index what the comment table has gained since last time, and return the new postings.
 
-        Only the new files are read. After an interrupted update, postings that it had already
-        written are left out.
+        Only the new files are read. The postings of deleted comments go. A stopped update loses and
+        doubles nothing.
         """
-        coverage = Coverage(self._warehouse, POSTING)
-        new = posting_lists(_tagged(coverage.new_rows()), self._stop_words)
-        if coverage.was_interrupted:
-            single = new.select("lexeme", F.explode("ids").alias("id"), "file_tag")
-            missing = single.join(self.postings(), ["lexeme", "id"], "left_anti")
-            new = missing.select("lexeme", F.array("id").alias("ids"), "file_tag")
-        with coverage.updating():
-            added = self._warehouse.append(POSTING, _arrange(new, self._shards))
-        return added.select("lexeme", "id")
+
+        def postings_of(comments: DataFrame) -> DataFrame:
+            return _arrange(posting_lists(_tagged(comments), self._stop_words), self._shards)
+
+        return self._coverage().catch_up(postings_of).select("lexeme", "id")
 
     def refresh(self) -> None:
         """Update the index, or build it anew with the same settings if the table was rewritten."""
-        if Coverage(self._warehouse, POSTING).is_stale:
+        if self._coverage().is_stale:
             comments = self._warehouse.read(COMMENT)
             self.build(comments, self._stop_words, self._warehouse, self._shards)
         else:
@@ -93,14 +89,7 @@ class SearchIndex:
 
     def matching_ids(self, terms: str) -> DataFrame:
         """Return `(id, file_tag)` of the comments with every lexeme of `terms`, if it has any."""
-        wanted = lexemes_of(self._spark, terms, self._stop_words)
-        shards = [zlib.crc32(lexeme.encode()) % self._shards for lexeme in wanted]
-        hits = self._warehouse.read(POSTING).where(
-            F.col("shard").isin(shards) & F.col("lexeme").isin(wanted)
-        )
-        if len(wanted) > 1:
-            hits = hits.groupBy("id", "file_tag").count().where(F.col("count") == len(wanted))
-        return hits.select("id", "file_tag")
+        return self._matching(terms, self._warehouse.read(POSTING))
 
     def search(self, terms: str, comments: DataFrame | None = None) -> DataFrame:
         """Fetch the comments that match `terms`, from just the files that hold any.
@@ -112,26 +101,39 @@ class SearchIndex:
             comments: The rows that were indexed, if they aren't the warehouse's comment table.
                 That table's rows are scanned as far as they came after the last update.
         """
+        coverage = self._coverage()
         if comments is not None:
-            return self._fetch(terms, comments)
-        comments, coverage = self._warehouse.read(COMMENT), Coverage(self._warehouse, POSTING)
+            return self._fetch(self._matching(terms, coverage.index_rows()), comments)
+        comments = self._warehouse.read(COMMENT)
         if coverage.is_stale:
             _log.warning("Scanning the comments, which were rewritten after they were indexed")
             return scan_for(comments, terms, self._stop_words)
-        found = self._fetch(terms, comments)
-        if not coverage.new_files:
-            return found
-        new = scan_for(coverage.new_rows(), terms, self._stop_words)
-        return found.union(absent_from(new, found, "id") if coverage.was_interrupted else new)
+        found = self._fetch(self._matching(terms, coverage.index_rows()), comments)
+        return coverage.corrected(found, lambda rows: scan_for(rows, terms, self._stop_words))
+
+    def _coverage(self) -> Coverage:
+        return Coverage(self._warehouse, POSTING, ["text"])
+
+    def _matching(self, terms: str, postings: DataFrame) -> DataFrame:
+        wanted = lexemes_of(self._spark, terms, self._stop_words)
+        shards = [zlib.crc32(lexeme.encode()) % self._shards for lexeme in wanted]
+        hits = postings.where(F.col("shard").isin(shards) & F.col("lexeme").isin(wanted))
+        if len(wanted) > 1:
+            hits = hits.groupBy("id", "file_tag").count().where(F.col("count") == len(wanted))
+        return hits.select("id", "file_tag")
+
+    def _with_successors(self, tags: set[int]) -> set[int]:
+        """Add the tags of the comment files that took over rows of the tagged ones."""
+        files = self._warehouse.manifest(COMMENT).files if self._warehouse.exists(COMMENT) else ()
+        lineages = ({zlib.crc32(n.encode()) for n in (file.name, *file.replaced)} for file in files)
+        return tags.union(*(lineage for lineage in lineages if lineage & tags))
 
-    def _fetch(self, terms: str, comments: DataFrame) -> DataFrame:
+    def _fetch(self, hits: DataFrame, comments: DataFrame) -> DataFrame:
         hits, found = materialize_measured(
-            self.matching_ids(terms),
-            n=F.count("*"),
-            tags=F.collect_set(F.coalesce("file_tag", F.lit(_UNTAGGED))),
+            hits, n=F.count("*"), tags=F.collect_set(F.coalesce("file_tag", F.lit(_UNTAGGED)))
         )
         if _UNTAGGED not in found["tags"]:
-            tags = F.from_json(F.lit(str([_UNTAGGED, *found["tags"]])), "array<long>")
+            tags = array_literal([_UNTAGGED, *self._with_successors(set(found["tags"]))], "long")
             comments = comments.where(F.array_contains(tags, _file_tag(comments)))
         if found["n"] <= _MOST_IDS_IN_FILTER:
             return comments.where(F.col("id").isin([row.id for row in hits.collect()]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """Return a session with the same settings, in which changing them affects no other job."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -46,9 +51,9 @@ def map_concurrently(
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run `job` beside the block. It has ended by the time the block has, even if that raises."""
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(job))
-        yield
+        yield running
     running.result()

@@ -1,71 +1,128 @@
-"""Track which files of a table its search index or one of its copies has taken in."""
+"""Let a search index or a lookup copy follow its table.
+
+An index commits, together with its own files, which write of the table it reflects. The table's log
+tells what came later: files of new rows, and the keys of rows that were altered or deleted. Merging
+files changes no row, and so concerns no index. An update is safe to stop at any point, and until it
+is done an answer from the index can be corrected from the table.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from forumlake.storage import files
-from forumlake.storage.warehouse import Warehouse
+from forumlake.storage.log import DataFile, RowChange
+from forumlake.storage.row_changes import delete_from_index
+from forumlake.storage.warehouse import COVERS, Warehouse, position_of
 from forumlake.tables import Table
 
-# Each update is logged by an empty file as it begins, and then by the files that it took in.
-_BEGUN = ".begun"
-_COVERED = ".covered"
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class StaleIndexError(RuntimeError):
-    """An index or copy was built on files that its table no longer has."""
+    """An index or copy was built on a version that its table no longer has."""
+
+
+def covering(warehouse: Warehouse, table: Table, rows: DataFrame) -> dict[str, Any]:
+    """Return the notes for an index of `rows`, which cover the table if they are read from it."""
+    if warehouse.exists(table):
+        manifest = warehouse.manifest(table)
+        if {file.name for file in manifest.files} <= files.input_names(rows):
+            return {COVERS: position_of(manifest)}
+    return {}
 
 
 class Coverage:
     """How far an index or copy had come when this object was made.
 
+    An index whose table isn't in the warehouse serves rows that no load changes, and is current.
+
+    Args:
+        columns: Those of the table that the index is made from, if not all.
+
     Attributes:
-        was_interrupted: The last update didn't finish, so part of its rows may be there.
-        is_stale: The table was rewritten since.
-        new_files: The table's files that are still to be taken in.
+        last_write: The last write of the table that the index reflects.
+        is_stale: The table was replaced since, so the index has to be built anew.
+        new_files: The table's files whose rows are still to be taken in.
+        changes: The later writes that deleted rows, or altered them in a way that matters.
     """
 
-    def __init__(self, warehouse: Warehouse, index: Table) -> None:
-        self._warehouse, self._index = warehouse, index
-        self._log = f"{warehouse.folder(index)}/_updates"
-        entries = files.list_names(warehouse.spark, self._log)
-        self._covered = {
-            file
-            for name in entries
-            if name.endswith(_COVERED)
-            for file in json.loads(files.read_text(warehouse.spark, f"{self._log}/{name}"))
-        }
-        # An index may serve rows that are kept outside the warehouse, and that no load changes.
-        present = self._covered
-        if warehouse.exists(index.index_of):
-            present = set(warehouse.read(index.index_of).inputFiles())
-        self.was_interrupted = not entries or entries[-1].endswith(_BEGUN)
-        self.is_stale = not self._covered <= present
-        self.new_files = present - self._covered
-
-    def new_rows(self) -> DataFrame:
-        """Read just the new files."""
+    def __init__(
+        self, warehouse: Warehouse, index: Table, columns: Collection[str] | None = None
+    ) -> None:
+        self._warehouse, self._index, self._table = warehouse, index, index.index_of
+        self._index_manifest = warehouse.manifest(index)
+        version, self.last_write = self._index_manifest.notes.get(COVERS, (None, 0))
+        self.is_stale = False
+        self.new_files: list[DataFile] = []
+        self.changes: list[RowChange] = []
+        if not warehouse.exists(self._table):
+            return
+        self._manifest = manifest = warehouse.manifest(self._table)
+        self.new_files = [file for file in manifest.files if file.last_load > self.last_write]
+        is_mixed = any(file.first_load <= self.last_write for file in self.new_files)
+        self.is_stale = is_mixed or version != position_of(manifest)[0]
+        matter = set(columns or self._table.columns)
+        self.changes = [
+            change
+            for change in manifest.changes
+            if change.write > self.last_write and (not change.columns or matter & {*change.columns})
+        ]
+
+    @property
+    def is_current(self) -> bool:
+        return not (self.is_stale or self.new_files or self.changes)
+
+    def index_rows(self) -> DataFrame:
+        """Read the index as it was then, even if it has been updated since."""
+        return self._warehouse.read(self._index, self._index_manifest)
+
+    def corrected(self, found: DataFrame, find: Transform) -> DataFrame:
+        """Turn rows that were found through the index into what `find` gives on the whole table."""
+        if self.changes:
+            found = found.join(self._changed_keys(), self._table.key, "left_anti")
+        return found.unionByName(find(self._missing_rows())) if self._lacks_rows() else found
+
+    def catch_up(self, arrange: Transform) -> DataFrame:
+        """Bring the index up to date, and return what it gained: the missing rows, arranged.
+
+        Entries of changed rows go first. That leaves the index as far behind as it was, so answers
+        stay right if the update stops there.
+        """
+        warehouse, index = self._warehouse, self._index
         if self.is_stale:
-            table = self._index.index_of.name
-            raise StaleIndexError(f"The {table} table was rewritten; build {self._index.name} anew")
-        return self._warehouse.read_added(self._index.index_of, self._covered)
-
-    @contextmanager
-    def updating(self) -> Iterator[None]:
-        """Log an update that appends the new rows inside the block."""
-        self._write(_BEGUN, [])
-        yield
-        self.record(self.new_files)
-
-    def record(self, taken_in: Iterable[str]) -> None:
-        self._write(_COVERED, sorted(taken_in))
-
-    def _write(self, suffix: str, paths: list[str]) -> None:
-        spark = self._warehouse.spark
-        number = len(files.list_names(spark, self._log))
-        files.write_text(spark, f"{self._log}/{number:06d}{suffix}", json.dumps(paths))
+            table = self._table.name
+            raise StaleIndexError(f"The {table} table was rewritten; build {index.name} anew")
+        if self.changes:
+            delete_from_index(warehouse, index, self._changed_keys())
+        if self._lacks_rows():
+            notes = {COVERS: position_of(self._manifest)}
+            return warehouse.append(index, arrange(self._missing_rows()), notes=notes)
+        if warehouse.exists(self._table) and self.last_write < self._last_change():
+            warehouse.note(index, **{COVERS: position_of(self._manifest)})
+        return warehouse.read_files(index, [])
+
+    def _last_change(self) -> int:
+        return max((change.write for change in self._manifest.changes), default=0)
+
+    def _has_altered_rows(self) -> bool:
+        return any(change.columns for change in self.changes)
+
+    def _lacks_rows(self) -> bool:
+        return bool(self.new_files) or self._has_altered_rows()
+
+    def _changed_keys(self) -> DataFrame:
+        folders = [self._manifest.keys_folder(change.write) for change in self.changes]
+        keys = self._warehouse.spark.read.schema(self._table.schema).parquet(*folders)
+        return keys.select(self._table.key).distinct()
+
+    def _missing_rows(self) -> DataFrame:
+        rows = self._warehouse.read_files(self._table, self.new_files)
+        if not self._has_altered_rows():
+            return rows
+        rewritten = [f for f in self._manifest.files if f.last_load <= self.last_write < f.written]
+        altered = self._warehouse.read_files(self._table, rewritten)
+        return rows.unionByName(altered.join(self._changed_keys(), self._table.key, "left_semi"))

@@ -5,16 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _FILE_UTIL_CLASS = "org.apache.hadoop.fs.FileUtil"
 _SCALA_CLASS = "scala.runtime.ScalaRunTime"
 
+# The table files that this application wrote, and so the only ones that it ever removes.
+_own_files: set[str] = set()
+
+
+@lru_cache(maxsize=16)
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, _PATH_CLASS)(path)
+    location = _java_class(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,10 +49,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
+    paths = _java_class(spark._jvm, _FILE_UTIL_CLASS).stat2Paths(file_system.listStatus(location))
+    return sorted(_last_parts(spark, paths))
+
+
+def input_names(rows: DataFrame) -> set[str]:
+    """Return the names of the files that Spark has listed for a DataFrame."""
+    return set(_last_parts(rows.sparkSession, rows._jdf.inputFiles()))
+
+
+def _last_parts(spark: SparkSession, java_paths) -> Iterator[str]:
     # Joined in the JVM, because fetching entries one by one takes three calls for each.
-    paths = getattr(spark._jvm, _FILE_UTIL_CLASS).stat2Paths(file_system.listStatus(location))
-    listing = getattr(spark._jvm, _SCALA_CLASS).genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    listing = _java_class(spark._jvm, _SCALA_CLASS).genericWrapArray(java_paths).mkString("\0")
+    return (path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def sizes_under(spark: SparkSession, folder: str, skip_hidden: bool = False) -> dict[str, int]:
+    """Return the size of each file below a folder, if that exists, by its relative path."""
+    file_system, location = _resolve(spark, folder)
+    sizes = {}
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = entry.getPath().getName()
+        if skip_hidden and name.startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            inside = sizes_under(spark, f"{folder}/{name}", skip_hidden)
+            sizes |= {f"{name}/{path}": n_bytes for path, n_bytes in inside.items()}
+        else:
+            sizes[name] = entry.getLen()
+    return sizes
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -73,8 +112,8 @@ def subfolder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
     return folder
 
 
-def publish_folder(spark: SparkSession, finished: str, destination: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+def publish(spark: SparkSession, finished: str, destination: str) -> None:
+    """Give a finished file or folder its final name, which must be free, in an existing folder."""
     file_system, location = _resolve(spark, destination)
     if file_system.exists(location):
         raise FileExistsError(f"{destination} exists already")
@@ -82,6 +121,22 @@ def publish_folder(spark: SparkSession, finished: str, destination: str) -> None
         raise OSError(f"Could not move {finished} to {destination}")
 
 
+def record_as_own(path: str) -> None:
+    """Remember a file that this application has just made."""
+    _own_files.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file if this application made it, and tell whether it did."""
+    if path not in _own_files:
+        return False
+    file_system, location = _resolve(spark, path)
+    if not file_system.delete(location, False) and file_system.exists(location):
+        raise OSError(f"Could not remove {path}")
+    _own_files.discard(path)
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. Fails if the path exists."""
     file_system, location = _resolve(spark, path)
@@ -100,12 +155,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readNBytes(len(prefix))) == prefix
-    finally:
-        stream.close()

@@ -1,9 +1,10 @@
 """Parquet tables under one folder, known by name to Spark SQL.
 
-A table's rows live in a numbered version folder, such as `comment/000002`. Appends add files to
-the current version. Replacing, truncating or dropping a table starts a new version, which counts
-only once its marker file exists. So a stopped job leaves the old rows readable, and no stored
-file is ever deleted; `Warehouse.superseded_folders` lists what a retention policy may remove.
+A table's rows live in a numbered version folder, such as `comment/000002`. Appending rows, and
+rewriting some files, commit through that folder's log. Replacing, truncating or dropping a table
+starts a new version, which counts only once its marker file exists. So every change takes effect
+in one step, and a stopped job leaves the old rows readable. No change deletes a stored file;
+`maintenance.space` deals with those that are no longer used.
 
 A table takes one writer at a time.
 """
@@ -12,34 +13,71 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Collection, Mapping
-from typing import Any
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forumlake.operators.frames import fits_broadcast
+from forumlake.operators.joins import lookup
 from forumlake.operators.keys import absent_from
 from forumlake.session import map_concurrently
-from forumlake.storage import files
-from forumlake.tables import ALL_TABLES, NAMED_PARTITIONS, Table
+from forumlake.storage import files, key_ranges
+from forumlake.storage.catalog import STATISTICS, Catalog, is_file_among
+from forumlake.storage.log import DataFile, Manifest, RowChange, TableLog, Write
+from forumlake.tables import ALL_TABLES, Table
 
-_READY = ".ready"
-_DROPPED = ".dropped"
+# The note in which an index or copy names the version and the write of its table that it reflects.
+COVERS = "covers"
+
+_READY, _DROPPED, _STOPPED = ".ready", ".dropped", ".stopped"
 _PROPERTIES = "_properties.json"
+_FEW_FILES = 32
+_MOST_KEYS_IN_FILTER = 100
 
 
 class MissingTableError(LookupError):
     """The warehouse doesn't hold the table."""
 
 
+class _Version(NamedTuple):
+    log: TableLog
+    properties: dict[str, Any]
+
+    @property
+    def buckets(self) -> int | None:
+        return self.properties["buckets"]
+
+
+def file_name() -> Column:
+    """Return, as `_file`, the name of the file that a stored row is read from."""
+    return F.col("_metadata.file_name").alias("_file")
+
+
+def position_of(manifest: Manifest) -> list:
+    """Return what the `COVERS` note of an index says once it reflects this state of its table."""
+    return [manifest.folder.rpartition("/")[2], manifest.number]
+
+
+def _proceed() -> None:
+    """Let a write commit at once."""
+
+
 class Warehouse:
-    """The tables stored under `root`, registered as external tables of one catalog database.
+    """The tables stored under `root`, registered in one catalog database.
+
+    Opening a warehouse hands its stored statistics to the planner, and then turns cost-based
+    planning on unless the session has turned it off.
 
     Args:
         database: The name that SQL uses, as in `forum.comment`. By default it derives from `root`.
         buckets: How many key buckets newly created comment and submission tables get. With
             buckets, a load checks its keys against the stored ones without shuffling those.
-            Existing tables keep the number that they were created with.
+        sort_by_key: Without buckets, have each write to those tables sort its rows by key, so that
+            a key leads to just one of its files. Existing tables keep the layout that they have.
     """
 
     def __init__(
@@ -49,23 +87,26 @@ class Warehouse:
         *,
         database: str | None = None,
         buckets: int | None = None,
+        sort_by_key: bool = False,
     ) -> None:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.database = database or f"forum_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        self._buckets = buckets
-        self._registered: dict[Table, tuple[str, int]] = {}
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", {"root": self.root}
-        )
+        self._layout = {"buckets": buckets, "sort_by_key": sort_by_key}
+        self._versions: dict[str, _Version] = {}
+        self._catalog = Catalog(spark, self.database, self.root)
         for table in self.tables():
-            self._sync_catalog(table)
+            self.read(table)
 
     def tables(self) -> list[Table]:
         """List the tables that exist."""
         names = files.list_names(self.spark, self.root)
         return [table for table in ALL_TABLES if table.name in names and self.exists(table)]
 
+    def indexes_of(self, table: Table) -> list[Table]:
+        """List the table's search index and lookup copies that exist."""
+        return [index for index in ALL_TABLES if index.index_of is table and self.exists(index)]
+
     def exists(self, table: Table) -> bool:
         if table.partition_of:
             return self.exists(table.partition_of[0])
@@ -73,13 +114,10 @@ class Warehouse:
 
     def sql_name(self, table: Table) -> str:
         """Return the name under which `spark.sql` and `spark.table` find the table."""
-        return f"`{self.database}`.{table.name}"
+        return self._catalog.name(table)
 
     def folder(self, table: Table) -> str:
-        """Return the folder that holds the table's current rows."""
-        if table.partition_of:
-            whole, partition = table.partition_of
-            return f"{self.folder(whole)}/{partition}"
+        """Return the folder of the table's current version. It may hold unused files too."""
         version = self._current_version(table)
         if version is None:
             raise MissingTableError(f"{self.root} has no table {table.name}")
@@ -87,69 +125,189 @@ class Warehouse:
 
     def properties(self, table: Table) -> dict[str, Any]:
         """Return the settings that the table's rows were written with."""
-        return self._properties_in(self.folder(table))
+        return self._version(table).properties
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table's rows. Later appends may show in them, but later versions never do."""
-        self.refresh(table)
-        return self.spark.table(self.sql_name(table))
+    def manifest(self, table: Table) -> Manifest:
+        """Return the files that the table consists of, and what is noted about them."""
+        return self._version(table).log.manifest()
 
-    def refresh(self, table: Table) -> None:
-        """Make the table's SQL name show its present rows."""
-        self._sync_catalog(table)
-        self.spark.catalog.refreshTable(self.sql_name(table))
+    def read(self, table: Table, as_of: Manifest | None = None) -> DataFrame:
+        """Return the table's present rows, or those of an earlier manifest.
 
-    def read_added(self, table: Table, files_before: Collection[str]) -> DataFrame:
-        """Return the rows added since the table consisted of the given `DataFrame.inputFiles`."""
-        stored = self.read(table)
-        added = sorted(set(stored.inputFiles()).difference(files_before))
-        if not added:
-            return stored.limit(0)
-        reader = self.spark.read.schema(table.schema).option("basePath", self.folder(table))
-        return reader.parquet(*map(unquote, added))
+        Later writes don't change the result, for as long as the files that they replace are there.
+        """
+        if table.partition_of:
+            whole, value = table.partition_of
+            return self.read(whole).where(F.col(whole.partition_by) == value).select(*table.columns)
+        version = self._version(table)
+        manifest = version.log.manifest()
+        rows = self._catalog.show(table, manifest, version.buckets)
+        return rows if as_of in (None, manifest) else self._read_paths(table, as_of, as_of.files)
+
+    def read_files(self, table: Table, chosen: Sequence[DataFile]) -> DataFrame:
+        """Return the rows of some of the table's files."""
+        manifest = self.manifest(table)
+        if {file.path for file in chosen} == {file.path for file in manifest.files}:
+            return self.read(table, manifest)
+        return self._read_paths(table, manifest, chosen)
+
+    def read_added(self, table: Table, since: Manifest) -> DataFrame:
+        """Return the rows appended since an earlier manifest, unless they were compacted since."""
+        added = [file for file in self.manifest(table).files if file.last_load > since.number]
+        if self.folder(table) != since.folder or any(f.first_load <= since.number for f in added):
+            raise ValueError(f"The new rows of {table.name} aren't stored apart any more")
+        return self.read_files(table, added)
+
+    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Return part of the table that has all its rows with the given values of its key.
+
+        Files are skipped by their key ranges, and for a few keys also the pages inside the others.
+        """
+        keys, version = keys.select(table.key), self._version(table)
+        manifest = version.log.manifest()
+        chosen, n_keys = key_ranges.files_for(manifest.files, keys, version.buckets)
+        if n_keys <= _MOST_KEYS_IN_FILTER:
+            wanted = [key for (key,) in keys.dropna().collect()]
+            return self.read_files(table, chosen).where(F.col(table.key).isin(wanted))
+        if version.buckets and 0 < len(chosen) < len(manifest.files):
+            # Spark knows of the buckets only if the files are read by the table's name.
+            return self.read(table, manifest).where(is_file_among(file.name for file in chosen))
+        return self.read_files(table, chosen)
+
+    def fetch(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Return the stored rows with the given values of the table's key, each once."""
+        return self.read_around(table, keys).join(keys.select(table.key), table.key, "left_semi")
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, empty. Those that exist stay as they are."""
         for table in tables:
             if not self.exists(table):
-                self._publish(table, None, {})
+                self._publish(table, None, {}, {})
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as read back from the new files."""
-        files_before = self.read(table).inputFiles()
-        self._insert(table, rows, self.sql_name(table), self.properties(table))
-        return self.read_added(table, files_before)
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        notes: Mapping[str, Any] | None = None,
+        before_commit: Callable[[], object] = _proceed,
+    ) -> DataFrame:
+        """Add rows to a table in one step, and return them as read back from the new files.
+
+        Args:
+            before_commit: Called once the files are written. It may wait, or raise to discard them.
+        """
+        with self._writing(table) as write:
+            self._stage(table, rows, write, self._version(table))
+            write.notes.update(notes or {})
+            before_commit()
+        return self.read_files(table, list(write.added.values()))
+
+    def insert_absent(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        keys_like: DataFrame | None = None,
+        before_commit: Callable[[], object] = _proceed,
+    ) -> DataFrame:
+        """Append and return the rows whose key is not stored yet. `rows` has one row per key.
 
-    def insert_absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append and return the rows whose key is not stored yet. `rows` has one row per key."""
-        return self.append(table, absent_from(rows, self.read(table), table.key))
+        Of a table that isn't small, only the files that can hold one of the keys are read.
 
-    def replace(self, table: Table, rows: DataFrame, **properties: Any) -> DataFrame:
+        Args:
+            keys_like: Where to find all the keys, if `rows` is expensive to compute twice.
+        """
+        stored = self.read(table)
+        if len(self.manifest(table).files) > _FEW_FILES or not fits_broadcast(stored):
+            stored = self.read_around(table, rows if keys_like is None else keys_like)
+        return self.append(table, absent_from(rows, stored, table.key), before_commit=before_commit)
+
+    def rewrite(
+        self,
+        table: Table,
+        groups: Sequence[list[DataFile]],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        changed_keys: DataFrame | None = None,
+        changed_columns: Sequence[str] = (),
+    ) -> None:
+        """Replace each group of files by one file, all in one step, and keep the other files.
+
+        Args:
+            groups: Each lies within one partition and bucket, and is written by one task.
+            change: Alters or drops rows. It keeps their key, partition and any extra column.
+            changed_keys: The keys of those rows, which the table's indexes will have to follow.
+            changed_columns: What was altered in them, or nothing if they were dropped.
+        """
+        replaced = [file for group in groups for file in group]
+        numbers = [number for number, group in enumerate(groups) for _ in group]
+        group_of = {"_file": [file.name for file in replaced], "_group": pa.array(numbers, "int32")}
+        with self._writing(table) as write:
+            present = {file.name: file.path for file in write.before.files}
+            if len(present) < len(write.before.files):
+                raise ValueError(f"{table.name} has files of the same name; write it anew first")
+            if any(present.get(file.name) != file.path for file in replaced):
+                raise ValueError(f"{table.name} no longer has all the files to rewrite")
+
+            rows = self.read_files(table, replaced).select("*", file_name())
+            rows = lookup(rows, self.spark.createDataFrame(pa.table(group_of)), "_file")
+            (
+                change(rows.drop("_file"))
+                .select(*(name for name in table.columns if name != table.partition_by), "_group")
+                .repartitionById(len(groups), "_group")
+                .sortWithinPartitions("_group", *table.file_order)
+                .write.parquet(write.staging, partitionBy="_group")
+            )
+            for staged in self._staged_files(table, write, self._version(table)):
+                write.add(staged, groups[int(staged.partition.rstrip("/").partition("=")[2])])
+            write.removed += replaced
+            if changed_keys is not None and self.indexes_of(table):
+                self._record_change(write, changed_keys.select(table.key), changed_columns)
+
+    def note(self, table: Table, **notes: Any) -> None:
+        """Store small JSON values with a table's present files."""
+        with self._writing(table) as write:
+            write.notes.update(notes)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        notes: Mapping[str, Any] | None = None,
+        before_commit: Callable[[], object] = _proceed,
+        **properties: Any,
+    ) -> DataFrame:
         """Make `rows` the whole table in one step, and return it. `rows` may read the old table."""
-        self._publish(table, rows, properties)
-        return self.read(table)
+        return self._publish(table, rows, properties, notes or {}, before_commit)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side. Each one switches over on its own."""
         map_concurrently(self.spark, lambda table: self.replace(table, contents[table]), contents)
 
     def truncate(self, table: Table) -> None:
-        """Empty a table and keep its layout."""
-        self._publish(table, None, self.properties(table))
+        """Empty a table, its lookup copies and its search index, and keep their layouts."""
+        self._publish(table, None, self.properties(table), {})
+        covered = {COVERS: position_of(self.manifest(table))}
+        for index in self.indexes_of(table):
+            self._publish(index, None, self.properties(index), covered)
 
     def drop(self, table: Table) -> None:
-        """Take a table out of the warehouse, if it is there."""
-        if self.exists(table):
-            files.write_text(self.spark, self._next_folder(table) + _DROPPED)
-        self._unregister(self.sql_name(table))
-
-    def superseded_folders(self) -> list[str]:
-        """List the version folders that a later version or a drop has made obsolete."""
+        """Take a table, its lookup copies and its search index out of the warehouse, if there."""
+        for dropped in (*self.indexes_of(table), table):
+            if self.exists(dropped):
+                files.write_text(self.spark, self._next_folder(dropped) + _DROPPED)
+            self._catalog.forget(dropped)
+
+    def superseded_folders(self, tables: Sequence[Table] = ALL_TABLES) -> list[str]:
+        """List the version folders that a later version, a drop or a stop has made obsolete."""
         folders = []
-        for table in ALL_TABLES:
+        for table in tables:
             names = files.list_names(self.spark, self._home(table))
             newest = _last_marker(names).partition(".")[0]
-            folders += [f"{self._home(table)}/{n}" for n in names if n.isdigit() and n < newest]
+            obsolete = (n for n in names if n.isdigit() and (n < newest or n + _STOPPED in names))
+            folders += [f"{self._home(table)}/{name}" for name in obsolete]
         return folders
 
     def _home(self, table: Table) -> str:
@@ -166,77 +324,90 @@ class Warehouse:
         last = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         return f"{self._home(table)}/{last + 1:06d}"
 
-    def _properties_in(self, folder: str) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{folder}/{_PROPERTIES}"))
-
-    def _buckets_of(self, table: Table) -> int | None:
+    def _version(self, table: Table) -> _Version:
+        folder = self.folder(table)
+        if folder not in self._versions:
+            properties = json.loads(files.read_text(self.spark, f"{folder}/{_PROPERTIES}"))
+            self._versions[folder] = _Version(TableLog(self.spark, folder), properties)
+        return self._versions[folder]
+
+    def _read_paths(
+        self, table: Table, manifest: Manifest, chosen: Sequence[DataFile]
+    ) -> DataFrame:
+        if not chosen:
+            return self.read(table).where("false")
+        reader = self.spark.read.schema(table.schema).option("basePath", manifest.folder)
+        return reader.parquet(*(f"{manifest.folder}/{file.path}" for file in chosen))
+
+    def _layout_of(self, table: Table) -> dict[str, Any]:
         if not table.bucketed:
-            return None
-        return self.properties(table)["buckets"] if self.exists(table) else self._buckets
-
-    def _publish(self, table: Table, rows: DataFrame | None, properties: Mapping[str, Any]) -> None:
-        """Fill a new version under a passing name, then switch the table over to it."""
-        properties = {"buckets": self._buckets_of(table), **properties}
+            return {"buckets": None}
+        layout = self.properties(table) if self.exists(table) else self._layout
+        return {name: layout.get(name) for name in self._layout}
+
+    @contextmanager
+    def _writing(self, table: Table) -> Iterator[Write]:
+        with self._version(table).log.writing() as write:
+            yield write
+            if write.added or write.removed:
+                write.notes[STATISTICS] = None
+        self.read(table)
+
+    def _publish(
+        self,
+        table: Table,
+        rows: DataFrame | None,
+        properties: Mapping[str, Any],
+        notes: Mapping[str, Any],
+        before_commit: Callable[[], object] = _proceed,
+    ) -> DataFrame:
+        """Fill a new version, then switch the table over to it."""
         folder = self._next_folder(table)
-        files.write_text(self.spark, f"{folder}/{_PROPERTIES}", json.dumps(properties))
-        if rows is not None:
-            pending = f"{self.sql_name(table)}_pending"
-            self._register(table, folder, pending)
-            try:
-                self._insert(table, rows, pending, properties)
-            finally:
-                self._unregister(pending)
+        version = _Version(TableLog(self.spark, folder), {**self._layout_of(table), **properties})
+        files.write_text(self.spark, f"{folder}/{_PROPERTIES}", json.dumps(version.properties))
+        try:
+            if rows is not None or notes:
+                with version.log.writing() as write:
+                    write.notes.update(notes)
+                    if rows is not None:
+                        self._stage(table, rows, write, version)
+            before_commit()
+        except BaseException:
+            files.write_text(self.spark, folder + _STOPPED)
+            raise
         files.write_text(self.spark, folder + _READY)
-        self._sync_catalog(table)
+        self._versions[folder] = version
+        return self.read(table)
 
-    def _sync_catalog(self, table: Table) -> None:
-        """Point the table's name at its current version, which any session may have changed."""
-        folder = self.folder(table)
-        state = (folder, len(files.list_names(self.spark, folder)) if table.partition_by else 0)
-        if self._registered.get(table) != state:
-            self._register(table, folder, self.sql_name(table))
-            self._registered[table] = state
-            for named in NAMED_PARTITIONS:
-                if named.partition_of[0] is table:
-                    self._sync_catalog(named)
-
-    def _register(self, table: Table, folder: str, name: str) -> None:
-        layout = ""
-        if table.partition_by:
-            layout = f"PARTITIONED BY ({table.partition_by})"
-        elif table.bucketed and (buckets := self._properties_in(folder)["buckets"]):
-            layout = f"CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets:d} BUCKETS"
-        columns = ", ".join(f"`{c}` {kind.simpleString()}" for c, kind in table.columns.items())
-
-        # An entry that is still right is left alone, so that it keeps its statistics.
-        stamp = hashlib.sha256(f"{folder} {columns} {layout}".encode()).hexdigest()
-        catalog = self.spark.catalog
-        if not catalog.tableExists(name) or catalog.getTable(name).description != stamp:
-            self._unregister(name)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet {layout}"
-                f" COMMENT '{stamp}' LOCATION :folder",
-                {"folder": folder},
-            )
-        if table.partition_by:
-            catalog.recoverPartitions(name)
-
-    def _unregister(self, name: str) -> None:
-        """Free a name in the catalog, unless that would delete the files of a managed table."""
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} isn't a table of this warehouse; use another database")
-        self.spark.sql(f"DROP TABLE {name}")
-
-    @staticmethod
-    def _insert(table: Table, rows: DataFrame, name: str, properties: Mapping[str, Any]) -> None:
-        rows = rows.select(*table.columns)
-        if properties["buckets"]:
-            rows = rows.repartition(properties["buckets"], table.key)
-        # A stream's batches belong to a copy of the session, which caches tables separately.
-        rows.sparkSession.catalog.refreshTable(name)
-        rows.write.insertInto(name)
+    def _stage(self, table: Table, rows: DataFrame, write: Write, version: _Version) -> None:
+        rows = rows.select(*table.columns).to(table.schema)
+        if version.buckets:
+            self._catalog.write_bucketed(table, rows, write.staging, version.buckets)
+        else:
+            rows = rows.orderBy(table.key) if version.properties.get("sort_by_key") else rows
+            rows.write.parquet(write.staging, partitionBy=table.partition_by)
+        for staged in self._staged_files(table, write, version):
+            write.add(staged)
+
+    def _staged_files(self, table: Table, write: Write, version: _Version) -> list[DataFile]:
+        """List what Spark wrote. Files of the large tables get key ranges, or go if empty."""
+        folder = write.staging
+        sizes = sorted(files.sizes_under(self.spark, folder).items())
+        staged = [DataFile(path, size) for path, size in sizes if path.endswith(".parquet")]
+        if not table.bucketed or not staged:
+            return staged
+        below_folder = "/".join(folder.split("/")[-2:]) + "/"
+        path = F.substring_index("_metadata.file_path", below_folder, -1).alias("_file")
+        keys = self.spark.read.schema(table.schema).parquet(folder).select(table.key, path)
+        ranges = key_ranges.measure(keys, table.key, version.buckets)
+        return [f._replace(key_ranges=ranges[f.path]) for f in staged if f.path in ranges]
+
+    def _record_change(self, write: Write, keys: DataFrame, columns: Sequence[str]) -> None:
+        folder = write.before.keys_folder(write.number)
+        keys.write.parquet(folder)
+        for path in files.sizes_under(self.spark, folder):
+            files.record_as_own(f"{folder}/{path}")
+        write.changes.append(RowChange(write.number, list(columns)))
 
 
 def _last_marker(names: list[str]) -> str:

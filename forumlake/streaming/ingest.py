@@ -1,4 +1,4 @@
-"""Watch for new dumps and load them as they arrive."""
+"""Watch for new dumps, load them as they arrive, and keep the warehouse's indexes current."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forumlake.ingest.budget import DEFAULT_BUDGET
 from forumlake.ingest.loader import load
+from forumlake.maintenance.compaction import compact
+from forumlake.maintenance.upkeep import refresh_indexes
 from forumlake.sources.archives import LINE_SCHEMA
 from forumlake.sources.dumps import Dumps, is_table_path, scanned_file_name
 from forumlake.storage.warehouse import Warehouse
@@ -25,21 +27,33 @@ class DumpWatcher(StreamJob):
 
     The saved progress only spares old files from being read again. The tables are the real state:
     a load skips stored keys, so a batch that is repeated after a crash adds just what is missing.
+    A batch ends only once the lookup copies, the search index and the statistics, where they exist,
+    have taken in all that the tables' logs show as new. So a repeat finishes their update too.
     """
 
     def start(
-        self, dump_path: str, warehouse: Warehouse, budget: int = DEFAULT_BUDGET
+        self,
+        dump_path: str,
+        warehouse: Warehouse,
+        budget: int = DEFAULT_BUDGET,
+        compact_every: int | None = None,
     ) -> StreamingQuery:
         """Watch a folder of dump files, or a `.parquet` table of their lines.
 
         Files must appear whole, so download them elsewhere and move them in. The budget of bad
         lines covers all batches of this run.
+
+        Args:
+            compact_every: Merge the small files after each so many batches.
         """
         arrivals, as_dumps = _arrivals(self.spark, dump_path)
 
-        def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal budget
             budget -= load(as_dumps(batch), warehouse, budget=budget).n_bad
+            refresh_indexes(warehouse)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact(warehouse)
 
         return self._start(arrivals.writeStream.foreachBatch(load_batch))
 

@@ -35,16 +35,19 @@ class Table:
 
     Attributes:
         key: The column whose values are unique. Parquet enforces nothing, so writers keep it so.
-        bucketed: Whether files are bucketed by `key`, in a warehouse that uses buckets.
+        bucketed: Whether rows are found by `key`. The files then have key ranges, and are bucketed
+            or sorted by it in a warehouse that does so.
+        sorted_by: The columns that the table is arranged by, if not its key.
         partition_by: The last column, if it names the table's sub-folders.
         index_of: The table whose lookups this one speeds up.
-        partition_of: The table and the sub-folder of it that this table is a read-only name for.
+        partition_of: The table and the partition of it that this table is a read-only name for.
     """
 
     name: str
     columns: dict[str, DataType]
     key: str | None = None
     bucketed: bool = False
+    sorted_by: tuple[str, ...] = ()
     partition_by: str | None = None
     index_of: Table | None = None
     partition_of: tuple[Table, str] | None = None
@@ -53,10 +56,20 @@ class Table:
     def schema(self) -> StructType:
         return struct_of(self.columns)
 
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        """The order of the rows in a sorted file. A key ends it, if there is one."""
+        key = (self.index_of or self).key
+        return (*self.sorted_by, key) if key else self.sorted_by
+
     def __repr__(self) -> str:
         return f"Table({self.name})"
 
 
+def _sorted_copy(table: Table, *order: str) -> Table:
+    return Table(f"{table.name}_by_{order[0]}", table.columns, sorted_by=order, index_of=table)
+
+
 # The archive itself. Times are epoch seconds, and 0 stands for an unknown time.
 
 COMMENT = Table(
@@ -126,10 +139,10 @@ COMMENT_CHECKED = Table(
     "comment_checked", COMMENT.columns | {"state": STRING}, key="id", partition_by="state"
 )
 COMMENT_LINKED = Table(
-    "comment_linked", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "state=linked")
+    "comment_linked", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "linked")
 )
 COMMENT_ORPHAN = Table(
-    "comment_orphan", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "state=orphan")
+    "comment_orphan", COMMENT.columns, key="id", partition_of=(COMMENT_CHECKED, "orphan")
 )
 COMMENT_UNPLACED = Table("comment_unplaced", COMMENT.columns, key="id")
 COMMENT_SEARCHABLE = Table(
@@ -141,6 +154,7 @@ COMMENT_SEARCHABLE = Table(
 POSTING = Table(
     "posting",
     {"lexeme": STRING, "id": STRING, "file_tag": LONG, "shard": INT},
+    sorted_by=("lexeme",),
     partition_by="shard",
     index_of=COMMENT,
 )
@@ -150,10 +164,10 @@ COMMENT_PARTITIONED = Table(
     partition_by="partition_no",
     index_of=COMMENT,
 )
-COMMENT_BY_SUBREDDIT = Table("comment_by_subreddit", COMMENT.columns, index_of=COMMENT)
-COMMENT_BY_AUTHOR = Table("comment_by_author", COMMENT.columns, index_of=COMMENT)
-SUBMISSION_BY_SUBREDDIT = Table("submission_by_subreddit", SUBMISSION.columns, index_of=SUBMISSION)
-SUBMISSION_BY_AUTHOR = Table("submission_by_author", SUBMISSION.columns, index_of=SUBMISSION)
+COMMENT_BY_SUBREDDIT = _sorted_copy(COMMENT, "subreddit", "author")
+COMMENT_BY_AUTHOR = _sorted_copy(COMMENT, "author")
+SUBMISSION_BY_SUBREDDIT = _sorted_copy(SUBMISSION, "subreddit", "author")
+SUBMISSION_BY_AUTHOR = _sorted_copy(SUBMISSION, "author")
 
 # Stored results.
 
@@ -171,6 +185,24 @@ COLUMN_PROFILE = Table(
         "max_number": DOUBLE,
     },
 )
+FILE_SUMMARY = Table(
+    "file_summary",
+    {
+        "table_name": STRING,
+        "file_name": STRING,
+        "column_name": STRING,
+        "n_rows": LONG,
+        "n_null": LONG,
+        "least": LONG,
+        "greatest": LONG,
+        "least_number": DOUBLE,
+        "greatest_number": DOUBLE,
+        "n_bytes": LONG,
+        "most_bytes": LONG,
+        "values": BinaryType(),
+        "numbers": BinaryType(),
+    },
+)
 MONTHLY_AUTHORS = Table(
     "monthly_authors", {"month_no": INT, "n_comments": LONG, "authors": BinaryType()}
 )
@@ -188,6 +220,7 @@ THREAD_ENTRY = Table(
         "title": STRING,
     },
     key="id",
+    sorted_by=("submission_id", "position"),
 )
 
 ALL_TABLES = (
@@ -205,6 +238,7 @@ ALL_TABLES = (
     SUBMISSION_BY_SUBREDDIT,
     SUBMISSION_BY_AUTHOR,
     COLUMN_PROFILE,
+    FILE_SUMMARY,
     MONTHLY_AUTHORS,
     SUGGESTION,
     THREAD_ENTRY,

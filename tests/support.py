@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,7 +22,8 @@ from pyspark.sql.types import StructType
 from forumlake.sources.archives import LINE_SCHEMA
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.snapshot import SCHEMAS
-from forumlake.tables import BOOLEAN, COMMENT, DOUBLE, LONG, STRING, SUBMISSION
+from forumlake.storage import files
+from forumlake.tables import BOOLEAN, COMMENT, DOUBLE, LONG, STRING, SUBMISSION, Table
 
 # 2022-01-01 00:00 UTC.
 NEW_YEAR = 1_640_995_200
@@ -56,12 +60,12 @@ def comments_of(spark, *rows: dict) -> DataFrame:
     return frame(spark, rows, COMMENT.schema)
 
 
-def numbered(files: dict[str, list[str]]) -> list[tuple]:
-    return [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+def numbered(dumps: dict[str, list[str]]) -> list[tuple]:
+    return [(name, n, line) for name, lines in dumps.items() for n, line in enumerate(lines, 1)]
 
 
-def dumps_of(spark, files: dict[str, list[str]]) -> Dumps:
-    return Dumps.from_lines(frame(spark, numbered(files)[::-1], LINE_SCHEMA))
+def dumps_of(spark, dumps: dict[str, list[str]]) -> Dumps:
+    return Dumps.from_lines(frame(spark, numbered(dumps)[::-1], LINE_SCHEMA))
 
 
 def deliver(folder: Path, rows, schema: StructType | str) -> None:
@@ -103,6 +107,40 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(table: Table, after: int = 0):
+    """Stop a write to the table when its files are in place and only its commit is missing."""
+    publish, commits = files.publish, count()
+
+    def publish_or_stop(spark, finished: str, destination: str) -> None:
+        if re.search(rf"/{table.name}/\d+/_log/", destination) and next(commits) == after:
+            raise InterruptedError("stopped for the test")
+        publish(spark, finished, destination)
+
+    with patch.object(files, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def folder_of(warehouse, table: Table) -> Path:
+    return Path(warehouse.folder(table).removeprefix("file:"))
+
+
+def files_of(warehouse, table: Table) -> set[Path]:
+    return {folder_of(warehouse, table) / file.path for file in warehouse.manifest(table).files}
+
+
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupt files for the length of a block, so that opening one would fail."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

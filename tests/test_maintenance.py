@@ -98,17 +98,10 @@ def test_lookups_follow_a_load_and_an_update_reads_only_the_new_files(spark, war
         assert_rows(warehouse.read(copy).select("id"), "abx")
 
 
-def test_an_interrupted_update_loses_and_doubles_no_row(spark, warehouse, monkeypatch):
+def test_an_interrupted_update_loses_and_doubles_no_row(spark, warehouse):
     store_with_copies(warehouse, comment("a"))
-    append = warehouse.append
-
-    def append_one_then_stop(table, rows):
-        append(table, rows.where("id = 'b'"))
-        raise InterruptedError
-
-    append(COMMENT, comments_of(spark, comment("b"), comment("c")))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "append", append_one_then_stop)
+    warehouse.append(COMMENT, comments_of(spark, comment("b"), comment("c")))
+    with support.stop_at_commit(COMMENT_BY_AUTHOR):
         layout.update_copies(warehouse)
     assert_every_lookup_gives(warehouse, "id", "abc")
     layout.update_copies(warehouse)

@@ -15,8 +15,8 @@ from forumlake.search.analysis import english_stop_words, scan_for
 from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.coverage import StaleIndexError
-from forumlake.tables import COMMENT
-from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of
+from forumlake.tables import COMMENT, POSTING
+from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of, stop_at_commit
 
 STOP_WORDS = ["the", "were"]
 TEXTS = {
@@ -81,19 +81,12 @@ def test_new_comments_are_found_at_once_and_an_update_indexes_only_them(spark, i
     assert bag(rebuilt.postings()) == updated
 
 
-def test_an_interrupted_update_doubles_no_posting(spark, index, warehouse, monkeypatch):
-    append = warehouse.append
-
-    def append_then_stop(table, rows):
-        append(table, rows.where("lexeme = 'poni'"))
-        raise InterruptedError
-
-    append(COMMENT, texts_of(spark, {"f": "ponies trot"}))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "append", append_then_stop)
+def test_an_interrupted_update_doubles_no_posting(spark, index, warehouse):
+    warehouse.append(COMMENT, texts_of(spark, {"f": "ponies trot"}))
+    with stop_at_commit(POSTING):
         index.update()
     assert_rows(index.search("pony").select("id"), "f")
-    assert_rows(index.update(), [("trot", "f")])
+    assert_rows(index.update(), [("poni", "f"), ("trot", "f")])
     assert set(bag(index.postings()).values()) == {1}
 
 

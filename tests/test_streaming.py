@@ -14,18 +14,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forumlake.maintenance import planning
 from forumlake.plans.plain_sql import plain_sql
 from forumlake.sources.snapshot import SCHEMAS, Snapshot
+from forumlake.storage.coverage import Coverage
+from forumlake.storage.warehouse import Warehouse
 from forumlake.streaming import sinks
 from forumlake.streaming.activity import DailyActivity, SubredditTotals
 from forumlake.streaming.alerts import SearchAlerts
 from forumlake.streaming.ingest import DumpWatcher
 from forumlake.streaming.links import CommentLinker
 from forumlake.streaming.sessions import AuthorSessions
-from forumlake.tables import COMMENT, LONG, REJECTED_LINE, STRING, SUBREDDIT, struct_of
+from forumlake.tables import COMMENT, LONG, POSTING, REJECTED_LINE, STRING, SUBREDDIT, struct_of
 from tests import support
 from tests.awkward_archive import write_awkward_archive
 from tests.support import assert_rows, comment, deliver, frame, record, submission, zstd_frame
+from tests.test_commits import reopened
+from tests.test_housekeeping import INDEXES, assert_found, store_indexed
 
 DELIVERIES = 4
 
@@ -159,6 +164,33 @@ def test_an_orphan_waits_in_a_running_stream_until_its_submission_arrives(spark,
     assert job.waiting().isEmpty()
 
 
+def test_no_file_is_uncovered_after_a_stream_that_stopped_before_its_index_write(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    store_indexed(warehouse, [comment("a")])
+    planning.analyze(warehouse, [COMMENT])
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+
+    def watch(name: str, ids: str, **options) -> None:
+        lines = [record(id, body="hello", author="ann", subreddit="pets") for id in ids]
+        (dumps / name).write_bytes(zstd_frame("\n".join(lines).encode()))
+        watcher = DumpWatcher(warehouse.spark, str(tmp_path / "job"))
+        watcher.start(str(dumps), reopened(warehouse), **options).awaitTermination()
+
+    with support.stop_at_commit(POSTING):
+        watch("RC_2022-01.zst", "ab")
+    assert not Coverage(warehouse, POSTING).is_current
+    watch("RC_2022-02.zst", "bc", compact_every=2)
+
+    assert all(Coverage(warehouse, index).is_current for index in INDEXES)
+    assert not warehouse.superseded_folders()
+    for index in INDEXES:
+        assert_rows(warehouse.read(index).select("id"), "abc")
+    assert len(warehouse.manifest(COMMENT).files) == 1
+    assert planning.expected_rows(warehouse.read(COMMENT)) == 3
+    assert_found(warehouse, "abc")
+
+
 def test_the_watcher_loads_real_files_as_they_arrive(spark, warehouse, tmp_path):
     dumps = tmp_path / "dumps"
     dumps.mkdir()
