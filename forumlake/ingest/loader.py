@@ -163,11 +163,14 @@ def screened(
     The quarantine is written while the block loads the tables, and is complete when it ends.
     """
     kinds = list(dict.fromkeys(FED_BY[table] for table in tables))
-    warning = meanwhile(dumps.spark, lambda: warn_about_other_files(dumps))
-    with warning, take_in(dumps, kinds) as intake:
-        warehouse.create(REJECTED_LINE)
+    with (
+        meanwhile(dumps.spark, lambda: warn_about_other_files(dumps)),
+        meanwhile(dumps.spark, lambda: warehouse.create(REJECTED_LINE)) as creation,
+        take_in(dumps, kinds) as intake,
+    ):
 
         def set_aside() -> None:
+            creation.result()
             if intake.n_bad:
                 quarantine(intake.rejected(), warehouse)
 

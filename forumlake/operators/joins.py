@@ -42,7 +42,7 @@ class Salting:
         """Put each row of a hot key in one slice. A retried task picks the same one."""
         if not self.hot_hashes:
             return rows
-        own_slice = F.pmod(F.hash(*rows.columns), F.lit(self.slices))
+        own_slice = F.pmod(F.hash("*"), F.lit(self.slices))
         return rows.withColumn(_SALT, F.when(self._is_hot(), own_slice).otherwise(0))
 
     def replicate(self, unique_rows: DataFrame) -> DataFrame:
