@@ -3,19 +3,24 @@
 A line's spread is first estimated with a HyperLogLog sketch of its sites, which stays small however
 often the line occurs. Only lines whose estimate is too near the threshold to call have their sites
 counted exactly. Lines travel as 64-bit hashes.
+
+The widespread lines are far fewer than the documents. Up to a checked number they go to every task,
+which cleans its texts where they are. Beyond that, the texts are joined with their lines to cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.columns import WHITE_SPACE, carry, computed_once, release, row_key
 from forumlake.llm.staging import prompt_shuffle_cleanup
+from forumlake.operators.frames import array_literal
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize, temporary_folder
 
 _DOUBTFUL_STANDARD_ERRORS = 6
+_HASHES_PER_SLOT = 8
 
 
 def remove_boilerplate(
@@ -25,6 +30,7 @@ def remove_boilerplate(
     *,
     keep_first: bool = False,
     sketch_bits: int = 10,
+    most_shared_lines: int = 200_000,
 ) -> DataFrame:
     """Rewrite `text` without the lines found on `min_sites` sites or more.
 
@@ -33,36 +39,37 @@ def remove_boilerplate(
 
     A null site is no evidence of spread, but its documents are cleaned like the others. Repeated
     rows add no site. A null text stays null and has no lines. A text that loses every line becomes
-    empty. An empty table gives an empty result.
+    empty. A text may be of any length. An empty table gives an empty result, and other columns pass
+    through whatever their names.
 
     Args:
         site: The column that names a document's site.
         keep_first: Leave each line in the document with the least `doc_id` that has it, so that an
             article which many sites copied survives once.
         sketch_bits: A sketch has at most 2 to the power of this many registers.
+        most_shared_lines: The most widespread lines to give to every task. The result is the same.
     """
-    spark = docs.sparkSession
+    spark, text = docs.sparkSession, F.col("text")
+    rows = carry(docs, row_key=row_key(), text=text)
     with prompt_shuffle_cleanup(spark), temporary_folder(spark, "lines") as folder:
         lines = materialize(_hashed_lines(docs, site), f"{folder}/lines")
-        widespread = materialize(widespread_lines(lines, min_sites, sketch_bits))
-        hits = lookup(lines.drop("site"), widespread.select("line"), "line")
+        widespread = materialize(widespread_lines(lines, min_sites, sketch_bits).select("line"))
         if keep_first:
-            hits = materialize(hits, f"{folder}/hits")
-            firsts = hits.groupBy("line").agg(F.min("row_key").alias("first_row"))
-            hits = lookup(hits, materialize(firsts), "line")
-            hits = hits.where(F.col("row_key") != F.col("first_row"))
-        cuts = materialize(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
-
-    text = F.col("text")
-    rows = lookup(carry(docs, row_key=row_key(), text=text), cuts, "row_key", "left")
-    rows = computed_once(rows, lines=F.split(text, "\n"))
+            hits = lookup(lines, widespread, "line", "left_semi")
+            widespread = materialize(hits.groupBy("line").agg(F.min("row_key").alias("first_row")))
+        if widespread.count() <= most_shared_lines:
+            rows = _cut_in_place(rows, widespread)
+        else:
+            rows = _cut_by_join(rows, lines, widespread)
+
+    n_removed = F.zeroifnull(F.array_size("cut"))
     places = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cut")
     rewritten = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
     return release(
         rows,
-        text=F.when(F.col("cut").isNull(), text).otherwise(rewritten),
+        text=F.when(n_removed == 0, text).otherwise(rewritten),
         n_lines=F.zeroifnull(F.array_size("lines")).cast("long"),
-        n_removed_lines=F.zeroifnull(F.array_size("cut")).cast("long"),
+        n_removed_lines=n_removed.cast("long"),
     )
 
 
@@ -89,6 +96,42 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     return estimates.where(is_certain).withColumn("is_exact", F.lit(False)).unionByName(counted)
 
 
+def _cut_in_place(rows: DataFrame, widespread: DataFrame) -> DataFrame:
+    """Add each text's `lines` and the places to `cut`, without moving any row."""
+    has_firsts = "first_row" in widespread.columns
+    spared = F.xxhash64("line", F.xxhash64("first_row")) if has_firsts else F.lit(None).cast("long")
+    hashes = widespread.select("line", spared.alias("spared")).toArrow()
+
+    def place_to_cut(line: Column, place: Column) -> Column:
+        is_spared = _is_among(hashes["spared"].drop_null().to_pylist(), F.xxhash64(line, "owner"))
+        return F.when(_is_among(hashes["line"].to_pylist(), line) & ~is_spared, place)
+
+    rows = computed_once(rows, lines=F.split("text", "\n"), owner=F.xxhash64("row_key"))
+    hashed = F.transform("lines", lambda line: F.xxhash64(_content(line)))
+    return computed_once(rows, cut=F.array_compact(F.transform(hashed, place_to_cut)))
+
+
+def _cut_by_join(rows: DataFrame, lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    hits = lookup(lines.drop("site"), widespread, "line")
+    if "first_row" in widespread.columns:
+        hits = hits.where(F.col("row_key") != F.col("first_row"))
+    cuts = materialize(hits.groupBy("row_key").agg(F.collect_set("place").alias("cut")))
+    return computed_once(lookup(rows, cuts, "row_key", "left"), lines=F.split("text", "\n"))
+
+
+def _is_among(hashes: list[int], value: Column) -> Column:
+    """Look a hash up in a constant hash table."""
+    slots = [[] for _ in range(len(hashes) // _HASHES_PER_SLOT + 1)]
+    for known in hashes:
+        slots[known % len(slots)].append(known)
+    slot = array_literal(slots, "array<long>")[F.pmod(value, F.lit(len(slots)))]
+    return F.array_contains(slot, value)
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     keyed = docs.select(
         row_key().alias("row_key"),
@@ -98,5 +141,5 @@ def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     lines = keyed.select(
         "row_key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line")
     )
-    content = F.btrim("line", F.lit(WHITE_SPACE))
+    content = _content(F.col("line"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))

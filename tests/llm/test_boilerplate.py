@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from forumlake.llm.boilerplate import remove_boilerplate, widespread_lines
 from forumlake.llm.columns import WHITE_SPACE
 from tests.llm.corpus import ODD_TEXTS, with_columns_named
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 SITED = "doc_id long, text string, source string"
+BOTH_WAYS = pytest.mark.parametrize("most_shared_lines", [0, 1_000])
 
 
 def brute_force(rows: list[tuple], min_sites: int) -> Counter:
@@ -29,7 +31,10 @@ def brute_force(rows: list[tuple], min_sites: int) -> Counter:
     return cleaned
 
 
-def test_odd_rows_a_hot_line_and_a_hot_site_equal_brute_force(spark, no_broadcast):
+@BOTH_WAYS
+def test_odd_rows_a_hot_line_and_a_hot_site_equal_brute_force(
+    spark, no_broadcast, most_shared_lines
+):
     rng = random.Random(3)
     lines = [*(f"line {n}" for n in range(150)), *["menu"] * 80, " menu\r", "Menu", "", " \t"]
     sites = [*"abcdefg", "", None, *["hot"] * 5]
@@ -40,14 +45,21 @@ def test_odd_rows_a_hot_line_and_a_hot_site_equal_brute_force(spark, no_broadcas
     rows += [(500 + n, text, site) for n, text in enumerate(ODD_TEXTS) for site in "abcd"]
     rows += [(900, "\n".join(f"own {n}\nmenu" for n in range(30_000)), "a"), *rows[:20]]
     docs = with_columns_named(frame(spark, rows, SITED), "line", "cut", "site", "n_lines")
-    result = remove_boilerplate(docs, min_sites=4)
+    docs = docs.withColumn("lines", F.array(F.lit("not the text")))
+    result = remove_boilerplate(docs, min_sites=4, most_shared_lines=most_shared_lines)
+    assert ("Exchange" in plan_of(result)) == (most_shared_lines == 0)
     assert bag(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, 4)
     assert set(result.columns) == {*docs.columns, "n_removed_lines"}
 
 
-def test_a_line_that_one_site_repeats_stays_and_the_first_copy_can_be_spared(spark):
+@BOTH_WAYS
+def test_a_line_that_one_site_repeats_stays_and_the_first_copy_can_be_spared(
+    spark, most_shared_lines
+):
     rows = [(n, f"ours\nshared\nown {n}", "a") for n in (3, 4, 5)] + [(None, "shared", "b")]
-    result = remove_boilerplate(frame(spark, rows, SITED), min_sites=2, keep_first=True)
+    result = remove_boilerplate(
+        frame(spark, rows, SITED), min_sites=2, keep_first=True, most_shared_lines=most_shared_lines
+    )
     assert dict(result.select("doc_id", "text").collect()) == {
         3: "ours\nshared\nown 3",
         4: "ours\nown 4",
