@@ -25,7 +25,7 @@ from forumlake.llm.columns import carry, release, row_key
 from forumlake.llm.linking import BLOCK_CLASSES, copy_classes, linked_groups
 from forumlake.llm.partenum import PartEnum, Signed
 from forumlake.llm.sieve import shared_signatures
-from forumlake.llm.staging import prompt_shuffle_cleanup
+from forumlake.llm.staging import by_keys, prompt_shuffle_cleanup
 from forumlake.operators.frames import use_all_cores
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize, materialize_measured, temporary_folder
@@ -42,6 +42,7 @@ def jaccard_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     task_shingles: int = 2_000_000,
     block_classes: int = BLOCK_CLASSES,
 ) -> DataFrame:
@@ -54,20 +55,22 @@ def jaccard_components(
 
     A null text, or one without words, has no shingles and links with nothing. Repeated rows link
     with each other. A null id links like any other but never names a component, so a component
-    without any id has a null `component_id`. An empty table gives an empty result.
+    without any id has a null `component_id`. A text of any length is compared whole. An empty table
+    gives an empty result, and other columns pass through whatever their names.
 
     Args:
+        count_links: Whether to add `n_links`. That takes all pairs of a crowd of near copies, where
+            the same components take work in proportion to the crowd.
         task_shingles: The shingles whose signatures one task sieves. It needs 50 bytes for each.
         block_classes: Half the number of different texts that one task compares at a time.
     """
     verdicts = _verdicts(
-        docs, shingle_words, threshold, task_shingles, block_classes, count_links=True
+        docs, shingle_words, threshold, task_shingles, block_classes, count_links=count_links
     )
     rows = carry(docs, row_key=row_key())
     rows = lookup(rows, verdicts.distinct(), "row_key", keys_like=verdicts)
-    return release(
-        rows, "n_shingles", component_id=F.col("first_row.doc_id"), n_links=F.col("n_links")
-    )
+    counted = {"n_links": F.col("n_links")} if count_links else {}
+    return release(rows, "n_shingles", component_id=F.col("first_row.doc_id"), **counted)
 
 
 def drop_near_duplicates(
@@ -82,11 +85,22 @@ def drop_near_duplicates(
 
     Null ids come last, and the text's hash breaks ties. Of rows with the same id and text, any one
     stays. Documents without words all stay, unless they are such repeats.
+
+    Which rows go is decided on their keys alone, so the texts that stay needn't be shuffled.
     """
     verdicts = _verdicts(docs, shingle_words, threshold, task_shingles, block_classes)
-    firsts = verdicts.select(F.col("first_row").alias("row_key")).distinct()
-    rows = carry(docs, row_key=row_key()).dropDuplicates(["row_key"])
-    return release(rows.join(firsts, "row_key", "left_semi"))
+    affected, found = materialize_measured(
+        verdicts.groupBy("row_key", (F.col("row_key") == F.col("first_row")).alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1)),
+        any_repeated=F.bool_or("is_first"),
+    )
+    rows = carry(docs, row_key=row_key())
+    kept = by_keys(rows, affected.select("row_key"), "left_anti")
+    if found["any_repeated"]:
+        repeated = by_keys(rows, affected.where("is_first").select("row_key"), "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["row_key"]))
+    return release(kept)
 
 
 def _verdicts(

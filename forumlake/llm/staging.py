@@ -42,9 +42,15 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the documents with the given `doc_id`s. For up to a million, no text is shuffled."""
-    if ids.count() <= _MOST_BROADCAST_KEYS:
-        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    return lookup(docs, ids.distinct(), "doc_id", "left_semi")
+    return by_keys(docs, ids, "left_semi")
+
+
+def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join rows with a column of keys, which is broadcast if it has up to a million."""
+    (key,) = keys.columns
+    if keys.count() <= _MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, how)
+    return lookup(rows, keys.distinct(), key, how)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forumlake.llm import hashing
+from forumlake.llm import hashing, staging
 from forumlake.llm.jaccard import drop_near_duplicates, jaccard_components
 from forumlake.llm.partenum import PartEnum
 from forumlake.llm.sieve import shared_signatures
@@ -26,7 +26,7 @@ from tests.llm.corpus import (
     with_columns_named,
     words,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -109,7 +109,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert "N_LINKS" not in result.columns
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("most_keys", [0, 10])
+def test_one_row_of_each_group_stays(spark, no_broadcast, monkeypatch, most_keys):
+    monkeypatch.setattr(staging, "_MOST_BROADCAST_KEYS", most_keys)
     text = prose(1)
     rows = [(None, text), (7, text), (7, text), (9, f"{text} more"), (3, None), (4, ""), (5, "")]
     docs = with_columns_named(frame(spark, rows, DOCS), "row_key")
@@ -121,6 +123,7 @@ def test_one_row_of_each_group_stays(spark):
 def test_dropping_from_a_crowd_of_many_blocks_keeps_the_exact_firsts(spark):
     texts = varied_texts()
     kept = drop_near_duplicates(docs_of(spark, texts), block_classes=8)
+    assert "hashpartitioning" not in plan_of(kept)
     assert bag(kept, "doc_id") == Counter({least for _, _, least, _ in brute_force(texts)})
 
 
