@@ -12,33 +12,32 @@ one that it depends on. No step gathers a conversation in one task, so it may be
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.llm.call_order import CIRCULAR, ordered_calls
+from forumlake.llm.json_numbers import sealed, unsealed
 from forumlake.llm.json_schema import violations
 from forumlake.llm.staging import prompt_shuffle_cleanup
-from forumlake.operators.frames import union_all
 from forumlake.operators.joins import lookup
-from forumlake.storage.scratch import materialize, materialize_measured
+from forumlake.storage.scratch import materialize
 
 CALL = "tool_call"
 RESULT = "tool_result"
 
 _LAST = 2**63 - 1
-_CIRCULAR = 2**31 - 1
 _BLOCK_TURN_BITS = 10
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """Return `(conv_id, position, turn, role, call_id, tool, problems, json)` for each message.
+    """Return `(conv_id, position, turn, role, call_id, tool, problems, json, is_last)` per message.
 
     `position` counts from 0 in each conversation. Messages keep the order of their turns, except
     that a call moves behind those it depends on, and a result to directly behind its call. `json`
     has sorted keys, no white space and no null fields of its own, so equal messages have equal
-    bytes. `problems` lists what is wrong, and no message is dropped for having any:
+    bytes. A number that Spark couldn't hold exactly keeps its spelling. `problems` lists what is
+    wrong, and no message is dropped for having any:
 
     - `malformed`: a call or result isn't a JSON object with an id. It is kept as plain content.
     - `repeated_id`: an earlier call, or an earlier result, of the conversation has this id.
@@ -48,7 +47,7 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
 
     Repeated rows count once, and other columns are ignored. Null is a `conv_id` like any other,
     null turns come last, and a hash of role and text breaks ties. A null role or text is left out
-    of the JSON. An empty table gives an empty result.
+    of the JSON. Texts may be of any length. An empty table gives an empty result.
 
     Args:
         tools: `(name, parameters)`, with the JSON Schema of each tool's arguments. Of several
@@ -66,25 +65,27 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         linked = lookup(messages, links, "link", "left")
         judged = materialize(_judged(lookup(linked, schemas, "tool", "left", keys_like=messages)))
     return _numbered(judged).select(
-        "conv_id", "position", "turn", "role", "call_id", "tool", "problems", "json"
+        "conv_id", "position", "turn", "role", "call_id", "tool", "problems", "json", "is_last"
     )
 
 
 def transcripts(messages: DataFrame, part_messages: int = 512) -> DataFrame:
-    """Join linked messages into `(conv_id, part, n_messages, n_calls, problems, json)`.
+    """Join linked messages into `(conv_id, part, n_messages, n_calls, problems, json, continues)`.
 
     `json` is `{"messages":[…]}`. A conversation of over `part_messages` messages goes on in further
-    parts, so that no row grows without bound.
+    parts, so that no row grows without bound; all but its last have `continues`. A part that would
+    end on a call takes that call's result too.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    return messages.groupBy(
-        "conv_id", F.floor(F.col("position") / part_messages).alias("part")
-    ).agg(
+    follows_its_call = F.col("role").eqNullSafe(RESULT) & (F.size("problems") == 0)
+    part = F.floor((F.col("position") - follows_its_call.cast("int")) / part_messages)
+    return messages.groupBy("conv_id", part.alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("role") == CALL).alias("n_calls"),
         problems.alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+        (~F.bool_or("is_last")).alias("continues"),
     )
 
 
@@ -96,21 +97,22 @@ def _parsed(turns: DataFrame) -> DataFrame:
     def field(name: str, kind: str, *roles: str) -> Column:
         return F.when(F.col("role").isin(*roles), F.try_variant_get("payload", f"$.{name}", kind))
 
-    call_id = field("id", "string", CALL, RESULT)
+    call_id = unsealed(field("id", "string", CALL, RESULT))
+    payload = F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json(sealed(F.col("text"))))
     turn = F.coalesce(F.col("turn"), F.lit(_LAST))
     after = F.array_distinct(F.array_compact(field("after", "array<string>", CALL)))
     return (
         turns.select("conv_id", "turn", "role", "text")
         .distinct()
-        .withColumn("payload", F.when(F.col("role").isin(CALL, RESULT), F.try_parse_json("text")))
+        .withColumn("payload", payload)
         .select(
             *("conv_id", "turn", "role"),
             F.when(call_id.isNull(), F.col("text")).alias("text"),
             F.struct(turn.alias("turn"), F.xxhash64("role", "text").alias("tie")).alias("place"),
             _link(F.col("conv_id"), call_id).alias("link"),
-            field("name", "string", CALL).alias("tool"),
-            field("arguments", "string", CALL).alias("arguments"),
-            F.sort_array(after).alias("after"),
+            unsealed(field("name", "string", CALL)).alias("tool"),
+            unsealed(field("arguments", "string", CALL)).alias("arguments"),
+            F.sort_array(F.transform(after, unsealed)).alias("after"),
             F.to_json(field("content", "variant", RESULT)).alias("content"),
         )
     )
@@ -122,60 +124,9 @@ def _firsts(messages: DataFrame, role: str, *others: Column) -> DataFrame:
 
 
 def _ordered(calls: DataFrame) -> DataFrame:
-    """Return `(link, call_place, slot, depth, is_dangling)`, which sorts topologically.
-
-    A call's slot is the last place among it and all that it depends on, and its depth is its level
-    within the slot. Both take a pass for each step of the longest chain that is out of order, and
-    none for chains that are logged in order.
-    """
-    dependencies = calls.select("link", F.explode("after").alias("id")).select(
-        "link", _link(F.col("link.conv_id"), F.col("id")).alias("needs")
-    )
-    known = calls.select(F.col("link").alias("needs"), F.lit(True).alias("is_known"))
-    dependencies = materialize(lookup(materialize(dependencies), known, "needs", "left"))
-    edges = dependencies.where("is_known").drop("is_known")
-
-    slots = _slots(calls, edges)
-    ends = lookup(edges.join(slots, "link"), slots.toDF("needs", "other"), "needs", keys_like=edges)
-    depths = _depths(ends.where(F.col("slot") == F.col("other")).select("link", "needs"))
-    dangling = dependencies.where(F.isnull("is_known")).select("link").distinct()
-    return (
-        calls.select("link", F.col("place").alias("call_place"))
-        .join(slots, "link")
-        .join(depths, "link", "left")
-        .join(dangling.withColumn("is_dangling", F.lit(True)), "link", "left")
-    )
-
-
-def _slots(calls: DataFrame, edges: DataFrame) -> DataFrame:
-    slots = moved = calls.select("link", F.col("place").alias("slot"))
-    while True:
-        pushes = lookup(edges, moved.toDF("needs", "push"), "needs")
-        pushed = slots.join(pushes.groupBy("link").agg(F.max("push").alias("push")), "link", "left")
-        pushed, found = materialize_measured(
-            pushed.select(
-                "link",
-                F.greatest("slot", "push").alias("slot"),
-                (F.col("push") > F.col("slot")).alias("moved"),
-            ),
-            any_moved=F.bool_or("moved"),
-        )
-        slots, moved = pushed.drop("moved"), pushed.where("moved").drop("moved")
-        if not found["any_moved"]:
-            return slots
-
-
-def _depths(edges: DataFrame) -> DataFrame:
-    """Peel off the calls that wait for nothing (Kahn's algorithm). What stays is circular."""
-    levels, n_before = [], 0
-    for depth in count(1):
-        edges, found = materialize_measured(edges, n=F.count("*"))
-        is_stuck = found["n"] in (0, n_before)
-        levels.append(edges.select("link", F.lit(_CIRCULAR if is_stuck else depth).alias("depth")))
-        if is_stuck:
-            return union_all(levels).groupBy("link").agg(F.max("depth").alias("depth"))
-        waiting = edges.select(F.col("link").alias("needs")).distinct()
-        edges, n_before = lookup(edges, waiting, "needs", "left_semi"), found["n"]
+    dependencies = calls.select("link", "place", F.explode("after").alias("id"))
+    needs = _link(F.col("link.conv_id"), F.col("id"))
+    return ordered_calls(calls.drop("after"), dependencies.withColumn("needs", needs).drop("id"))
 
 
 def _judged(messages: DataFrame) -> DataFrame:
@@ -184,7 +135,7 @@ def _judged(messages: DataFrame) -> DataFrame:
     is_call, is_result = (identified & (F.col("role") == role) for role in (CALL, RESULT))
     is_first = place == F.when(is_call, F.col("call_place")).otherwise(F.col("result_place"))
     spelled_arguments = F.when(is_call, F.coalesce("arguments", F.lit("{}")))
-    arguments = F.try_parse_json(spelled_arguments)
+    arguments = F.try_parse_json(sealed(spelled_arguments))
 
     flags = {
         "malformed": F.col("role").isin(CALL, RESULT) & ~identified,
@@ -192,7 +143,7 @@ def _judged(messages: DataFrame) -> DataFrame:
         "no_call": is_result & F.isnull("call_place"),
         "no_result": is_call & F.isnull("result_place"),
         "unknown_dependency": is_call & is_first & F.col("is_dangling"),
-        "circular_dependency": is_call & is_first & (F.col("depth") == _CIRCULAR),
+        "circular_dependency": is_call & is_first & (F.col("depth") == CIRCULAR),
         "unknown_tool": is_call & F.isnull("schema"),
         "unreadable_arguments": is_call & arguments.isNull(),
     }
@@ -220,18 +171,23 @@ def _judged(messages: DataFrame) -> DataFrame:
         rank.alias("rank"),
         problems.alias("problems"),
         F.to_json(canonical, _WITHOUT_NULLS).alias("json"),
-    )
+    ).withColumn("json", unsealed(F.col("json")))
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
     """Number the messages within blocks of turns, and add the sizes of the blocks before."""
     span = F.shiftright("rank.slot.turn", _BLOCK_TURN_BITS).alias("span")
     blocked = messages.withColumn("block", F.struct("conv_id", span))
-    up_to_block = Window.partitionBy("block.conv_id").orderBy("block.span")
+    conversation = Window.partitionBy("block.conv_id")
+    before = F.sum("count").over(conversation.orderBy("block.span")) - F.col("count")
     offsets = (
         blocked.groupBy("block")
         .count()
-        .select("block", (F.sum("count").over(up_to_block) - F.col("count")).alias("offset"))
+        .select("block", before.alias("offset"), F.sum("count").over(conversation).alias("length"))
     )
     within = F.row_number().over(Window.partitionBy("block").orderBy("rank"))
-    return blocked.join(offsets, "block").withColumn("position", F.col("offset") + within - 1)
+    return (
+        blocked.join(offsets, "block")
+        .withColumn("position", F.col("offset") + within - 1)
+        .withColumn("is_last", F.col("position") == F.col("length") - 1)
+    )

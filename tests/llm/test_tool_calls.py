@@ -10,6 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from forumlake.llm import call_order
 from forumlake.llm.jobs import SCHEMAS
 from forumlake.llm.json_schema import violations
 from forumlake.llm.tool_calls import CALL, RESULT, link_tool_calls, transcripts
@@ -165,7 +166,9 @@ def test_shuffled_dependencies_come_out_in_topological_order(spark, no_broadcast
     rng.shuffle(messages)
     ordered = linked(spark, [(1, 40 * turn, *message) for turn, message in enumerate(messages)])
     parts = transcripts(ordered, 128).orderBy("part").collect()
-    assert [(part.n_messages, part.problems) for part in parts] == [(128, []), (128, []), (44, [])]
+    assert [(part.problems, part.continues) for part in parts] == [([], n < 2) for n in range(3)]
+    assert sum(part.n_messages for part in parts) == len(messages)
+    assert all(abs(part.n_messages - 128) <= 1 for part in parts[:2])
 
     found = [message for part in parts for message in json.loads(part.json)["messages"]]
     place = {(message["role"], message.get("id")): n for n, message in enumerate(found)}
@@ -175,5 +178,72 @@ def test_shuffled_dependencies_come_out_in_topological_order(spark, no_broadcast
     assert [message["content"] for message in found if message["role"] == "user"] == spoken
 
 
+def plain_order(needs: list[list[int]]) -> list[tuple[int, bool]]:
+    """Order calls, numbered by their turns, and tell which of them are circular."""
+
+    def reached(start: int) -> set[int]:
+        seen, todo = {start}, [start]
+        while todo:
+            found = set(needs[todo.pop()]) - seen
+            seen |= found
+            todo += found
+        return seen
+
+    slots = [max(reached(n)) for n in range(len(needs))]
+    depths: dict[int, int] = {}
+    for _ in needs:
+        for n, others in enumerate(needs):
+            waits = [depths.get(other) for other in others if slots[other] == slots[n]]
+            if None not in waits:
+                depths[n] = max(waits, default=-1) + 1
+    order = sorted(range(len(needs)), key=lambda n: (slots[n], depths.get(n, len(needs)), n))
+    return [(n, n not in depths) for n in order]
+
+
+def test_random_graphs_and_a_reversed_chain_take_few_passes_to_the_plain_order(spark, monkeypatch):
+    rng = random.Random(3)
+    graphs = [[rng.sample(range(12), rng.choice([0, 1, 1, 2])) for _ in range(12)] for _ in range(60)]
+    graphs += [[[n + 1] for n in range(199)] + [[]], [[]] + [[n] for n in range(199)]]
+    rows = [
+        (conv_id, n, *call(str(n), *map(str, others)))
+        for conv_id, needs in enumerate(graphs)
+        for n, others in enumerate(needs)
+    ]
+    passes, measured = [], call_order.materialize_measured
+    monkeypatch.setattr(
+        call_order, "materialize_measured", lambda *a, **k: passes.append(1) or measured(*a, **k)
+    )
+    found = linked(spark, rows).orderBy("conv_id", "position").collect()
+    expected = [entry for needs in graphs for entry in plain_order(needs)]
+    assert [(row.turn, "circular_dependency" in row.problems) for row in found] == expected
+    assert len(passes) <= 20
+
+
+def test_no_part_ends_between_a_call_and_its_result(spark):
+    rows = conversation(1, ("user", "hi"), call("a"), result("a"), call("b"), result("b"))
+    parts = transcripts(linked(spark, rows), 2).orderBy("part").collect()
+    assert [(p.part, p.n_messages, p.continues) for p in parts] == [(0, 3, True), (1, 2, False)]
+
+
+def test_numbers_that_a_double_would_change_keep_their_spelling(spark):
+    huge = "1234567890" * 4 + "12"
+    numbers = f"[1e400, -{huge}, 1.2345678901234567890e5, 2.5e-999, 1e2, \"1e400\", 1.50]"
+    exact = f'[1e400,-{huge},1.2345678901234567890e5,2.5e-999,100,"1e400",1.5]'
+    rows = conversation(
+        1,
+        (CALL, f'{{"id": {huge}, "name": "any", "arguments": {{"n": {numbers}}}}}'),
+        (RESULT, f'{{"id": "{huge}", "content": {numbers}}}'),
+        call("b", name="find", arguments='{"query": "q", "limit": 1e400}'),
+    )
+    found = linked(spark, rows).orderBy("position").collect()
+    assert [row.json for row in found] == [
+        f'{{"arguments":{{"n":{exact}}},"id":"{huge}","name":"any","role":"tool_call"}}',
+        f'{{"content":{exact},"id":"{huge}","role":"tool_result"}}',
+        '{"arguments":{"limit":1e400,"query":"q"},"id":"b","name":"find","role":"tool_call"}',
+    ]
+    assert found[0].problems == found[1].problems == []
+    assert "maximum:$.limit" in found[2].problems
+
+
 def test_an_empty_log_has_no_transcripts(spark):
     assert transcripts(linked(spark, [])).isEmpty()
