@@ -32,7 +32,8 @@ def ordered_calls(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
     edges = lookup(materialize(dependencies), calls.toDF("needs", "their_place"), "needs", "left")
     edges = materialize(edges.withColumn("conversation", F.struct("link.conv_id")))
     dangling = edges.where(F.isnull("their_place")).select("link", F.lit(True).alias("is_dangling"))
-    unsettled = edges.where(F.col("their_place") >= F.col("place")).select("conversation").distinct()
+    backward = edges.where(F.col("their_place") >= F.col("place"))
+    unsettled = backward.select("conversation").distinct()
     edges = lookup(edges.dropna(subset="their_place"), unsettled, "conversation", "left_semi")
     edges = materialize(edges)
 
@@ -42,8 +43,9 @@ def ordered_calls(calls: DataFrame, dependencies: DataFrame) -> DataFrame:
         progress="has_risen",
     ).select("link", F.col("value").alias("slot"))
     ends = lookup(edges.join(slots, "link"), slots.toDF("needs", "theirs"), "needs", "left")
+    within_slots = ends.where(F.col("slot") == F.coalesce("theirs", "their_place"))
     depths = _contracted(
-        ends.where(F.col("slot") == F.coalesce("theirs", "their_place")).withColumn("value", _one()),
+        within_slots.withColumn("value", _one()),
         lambda theirs, steps: theirs + steps,
         progress="waits_for_fewer",
     ).select("link", F.when(_is_waiting(), CIRCULAR).otherwise(F.col("value")).alias("depth"))

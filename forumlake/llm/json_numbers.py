@@ -15,6 +15,7 @@ _SEAL = f"number_{secrets.token_hex(8)}_"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SAFE_NUMBER = r"-?(?:[0-9.]{1,38}+|[0-9.]{1,15}+[eE][+-]?[0-9]{1,2}+)(?![0-9.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_OVERFLOWING = r"[1-9][0-9.]*+[eE]\+?0*+(?:309|3[1-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3,})"
 _UP_TO_UNSAFE = rf'\G((?:{_STRING}|[^"0-9-]++|{_SAFE_NUMBER})*+)({_ANY_NUMBER})'
 
 
@@ -27,3 +28,8 @@ def unsealed(text: Column) -> Column:
     """Turn the marked strings of a JSON text, or one taken out of it, back into their numbers."""
     restored = F.regexp_replace(text, f'"{_SEAL}([^"]+)"|{_SEAL}', "$1")
     return F.when(text.contains(_SEAL), restored).otherwise(text)
+
+
+def clamped(json: Column) -> Column:
+    """Bring the numbers that a double can't reach into its range, so that they stay numbers."""
+    return unsealed(F.regexp_replace(sealed(json), f'"{_SEAL}(-?){_OVERFLOWING}"', r"$1\1e308"))

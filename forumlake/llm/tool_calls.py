@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.llm.call_order import CIRCULAR, ordered_calls
-from forumlake.llm.json_numbers import sealed, unsealed
+from forumlake.llm.json_numbers import clamped, sealed, unsealed
 from forumlake.llm.json_schema import violations
 from forumlake.llm.staging import prompt_shuffle_cleanup
 from forumlake.operators.joins import lookup
@@ -147,7 +147,7 @@ def _judged(messages: DataFrame) -> DataFrame:
         "unknown_tool": is_call & F.isnull("schema"),
         "unreadable_arguments": is_call & arguments.isNull(),
     }
-    faults = F.when(arguments.isNotNull(), violations(spelled_arguments, F.col("schema")))
+    faults = F.when(arguments.isNotNull(), violations(clamped(spelled_arguments), F.col("schema")))
     problems = F.concat(
         F.array_compact(F.array(*(F.when(test, name) for name, test in flags.items()))),
         F.coalesce(faults, F.array()),

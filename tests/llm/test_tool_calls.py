@@ -202,7 +202,8 @@ def plain_order(needs: list[list[int]]) -> list[tuple[int, bool]]:
 
 def test_random_graphs_and_a_reversed_chain_take_few_passes_to_the_plain_order(spark, monkeypatch):
     rng = random.Random(3)
-    graphs = [[rng.sample(range(12), rng.choice([0, 1, 1, 2])) for _ in range(12)] for _ in range(60)]
+    calls = range(12)
+    graphs = [[rng.sample(calls, rng.choice([0, 1, 1, 2])) for _ in calls] for _ in range(60)]
     graphs += [[[n + 1] for n in range(199)] + [[]], [[]] + [[n] for n in range(199)]]
     rows = [
         (conv_id, n, *call(str(n), *map(str, others)))
