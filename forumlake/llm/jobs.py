@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.boilerplate import remove_boilerplate
 from forumlake.llm.bpe import Tokenizer
+from forumlake.llm.ftrl import labelled_texts
 from forumlake.llm.jaccard import jaccard_components
 from forumlake.llm.mixing import mix, with_topics
 from forumlake.llm.neighbours import NeighbourIndex
@@ -20,7 +21,7 @@ from forumlake.llm.personal_data import KINDS, sanitise
 from forumlake.llm.quality_classifier import QualityClassifier
 from forumlake.llm.quality_rules import LikelihoodRatio, judge_quality
 from forumlake.llm.staging import with_ids
-from forumlake.llm.toxicity import ToxicityClassifier
+from forumlake.llm.toxicity import MAX_EXAMPLES, ToxicityClassifier
 from forumlake.operators.frames import use_all_cores
 
 SCHEMAS = {
@@ -63,8 +64,8 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    linked = jaccard_components(read_table(spark, data_dir, "documents"))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = jaccard_components(read_table(spark, data_dir, "documents"), count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +113,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, held_out, model.score("text"), 0.3)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn toxicity from two thirds of the labels. A score of 0.7 or more means toxic."""
-    docs, held_out = _documents(spark, data_dir), _fold(3) == 1
-    model = ToxicityClassifier.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out))
-    return _predictions(docs, held_out, model.score("text"), 0.7)
+def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return `(text, label)` for a bounded sample of the two thirds of labels to learn from."""
+    labels = _labels(spark, data_dir, "toxic").where(_fold(3) != 1)
+    return labelled_texts(_documents(spark, data_dir), labels, MAX_EXAMPLES)
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """Learn toxicity from examples, by default the folder's. A score of 0.7 or more means toxic."""
+    examples = toxicity_examples(spark, data_dir) if examples is None else examples
+    score = ToxicityClassifier.fit_examples(examples).score("text")
+    return _predictions(_documents(spark, data_dir), _fold(3) == 1, score, 0.7)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

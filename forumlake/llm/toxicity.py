@@ -1,15 +1,18 @@
 """A toxicity classifier that doesn't take the mere mention of a group of people for abuse.
 
-It is logistic regression on which words and stems a text holds, trained with counterfactual logit
+It is logistic regression on the words and stems of a text, trained with counterfactual logit
 pairing (Garg et al., AIES 2019). The identity terms of each labelled text are swapped for others of
 their kind, and the squared change of the logit is added to the loss.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +35,14 @@ IDENTITY_TERMS = (
     ("young", "teenage", "elderly", "blind", "deaf", "disabled", "autistic"),
 )
 
+MAX_EXAMPLES = 50_000
+
 # The G statistic that a word unrelated to the label exceeds one time in two hundred.
 _SIGNIFICANT = 7.88
-_STEM_BYTES = 4
+_STEM_BYTES = (3, 5, 7)
+_PASSAGE_WORDS = 1_000
 _MOST_WORDS = 1 << 20
-_TRAINER = Ftrl(alpha=10.0, beta=1.0, l1=1.5, l2=0.0, epochs=3, passes=4)
+_TRAINER = Ftrl(alpha=1.5, beta=1.0, l1=1.5, l2=0.0, epochs=3, passes=4)
 
 
 @dataclass(frozen=True)
@@ -49,23 +55,32 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
+        cls, docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES, **options: Any
+    ) -> ToxicityClassifier:
+        """Learn from at most `max_examples` labelled texts, be they sentences or whole documents.
+
+        `labels` has `doc_id` and `label`, where 1 is toxic. Null ids and labels are ignored, and so
+        are other columns. A repeated text counts once with its mean label. Without any example,
+        every score is 0.5. The `options` are those of `fit_examples`.
+        """
+        return cls.fit_examples(labelled_texts(docs, labels, max_examples), **options)
+
+    @classmethod
+    def fit_examples(
         cls,
-        docs: DataFrame,
-        labels: DataFrame,
+        labelled: DataFrame,
         *,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing: float = 1.0,
-        max_examples: int = 50_000,
         trainer: Ftrl = _TRAINER,
     ) -> ToxicityClassifier:
-        """Learn from at most `max_examples` labelled texts, be they sentences or whole documents.
-
-        `labels` has `doc_id` and `label`, where 1 is toxic. Null ids and labels are ignored, and a
-        repeated text counts once with its mean label. Without any example, every score is 0.5.
+        """Learn from a sample `(text, label)` such as `ftrl.labelled_texts` draws.
 
         The features are the identity terms and the words and stems that are significantly more
-        common in toxic texts. They aren't divided by length, so a long text doesn't dilute an
-        insult.
+        common in toxic texts. Each counts fully from its first occurrence, and more with the
+        logarithm of its count per thousand words. So however long a text is, its length neither
+        dilutes an insult nor counts against it. Scores are those for even prior odds, so they don't
+        depend on how rare toxic texts happen to be in the sample.
 
         Args:
             identity_terms: Groups of single words that should be interchangeable.
@@ -73,11 +88,13 @@ class ToxicityClassifier:
         """
         groups = [_identity_hashes(group) for group in identity_terms]
         identities = np.concatenate([np.empty(0, np.uint64), *groups])
-        labelled = labelled_texts(docs, labels, max_examples)
-        vocabulary = np.union1d(_telling_words(labelled, identities), identities)
+        n_toxic, n_texts = labelled.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
+        vocabulary = np.union1d(_telling_words(labelled, identities, n_toxic, n_texts), identities)
         swaps = _swaps([vocabulary.searchsorted(group) for group in groups]) if pairing else []
         examples_of = partial(_examples, partial(_vectors, identities, vocabulary), swaps, pairing)
         weights = train(trainer, labelled, examples_of, len(vocabulary) + 1)
+        if 0 < n_toxic < n_texts:
+            weights[-1] += math.log((n_texts - n_toxic) / n_toxic)
         return cls(identities, vocabulary, weights)
 
     def score(self, text: Column | str) -> Column:
@@ -85,19 +102,21 @@ class ToxicityClassifier:
         return probability(text, partial(_vectors, self.identities, self.vocabulary), self.weights)
 
 
-def _word_sets(texts: pa.Array, identities: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield each text's different words and stems. A stem never hashes like a word.
+def _word_counts(texts: pa.Array, identities: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield each text's different words and stems, and their counts. No stem hashes like a word.
 
-    An identity term has no stem, which would stay behind when the term is swapped.
+    An identity term has no stems, which would stay behind when the term is swapped.
     """
     may_be_identity = np.zeros(1 << 16, bool)
     may_be_identity[identities >> 48] = True
-    words = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION)
-    stems = hashing.token_hashes(texts, hashing.DROP_PUNCTUATION, _STEM_BYTES)
-    for whole, cut in zip(words, stems, strict=True):
+    hashes_of = partial(hashing.token_hashes, texts, hashing.DROP_PUNCTUATION)
+    for whole, *cut in zip(hashes_of(), *map(hashes_of, _STEM_BYTES), strict=True):
+        stems = np.array(cut) + np.array(_STEM_BYTES, np.uint64)[:, None]
         if may_be_identity[whole >> 48].any():
-            cut = cut[~np.isin(whole, identities)]
-        yield hashing.distinct(np.concatenate([whole, ~cut]))
+            stems = stems[:, ~np.isin(whole, identities)]
+        words = np.sort(np.append(whole, stems))
+        starts, counts = hashing.runs(words)
+        yield words[starts], counts
 
 
 def _identity_hashes(group: Sequence[str]) -> np.ndarray:
@@ -107,18 +126,20 @@ def _identity_hashes(group: Sequence[str]) -> np.ndarray:
     return np.concatenate(hashes)
 
 
-def _telling_words(labelled: DataFrame, identities: np.ndarray) -> np.ndarray:
+def _telling_words(
+    labelled: DataFrame, identities: np.ndarray, n_toxic: float, n_texts: int
+) -> np.ndarray:
     """Return the hashes of the words that a G-test finds to be more common in toxic texts."""
 
     @F.arrow_udf("array<long>")
     def word_set(texts: pa.Array) -> pa.Array:
-        sets = [words.view(np.int64) for words in _word_sets(texts, identities)]
+        sets = [words.view(np.int64) for words, _ in _word_counts(texts, identities)]
         return pa.array(sets, pa.list_(pa.int64()))
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         return sum(F.zeroifnull(k * F.log(F.try_divide(k, total))) for k in (toxic, total - toxic))
 
-    all_toxic, all_texts = map(F.lit, labelled.agg(F.sum("label"), F.count("*")).first())
+    all_toxic, all_texts = F.lit(n_toxic), F.lit(n_texts)
     toxic, texts = F.col("toxic"), F.col("texts")
     g_statistic = 2 * (
         log_likelihood(toxic, texts)
@@ -141,10 +162,12 @@ def _telling_words(labelled: DataFrame, identities: np.ndarray) -> np.ndarray:
 
 def _vectors(identities: np.ndarray, vocabulary: np.ndarray, texts: pa.Array) -> Iterator[Vector]:
     with_bias = np.append(vocabulary, np.uint64(0))
-    for words in _word_sets(texts, identities):
+    for words, counts in _word_counts(texts, identities):
         places = vocabulary.searchsorted(words)
-        features = np.append(places[with_bias[places] == words], len(vocabulary))
-        yield Vector(features, np.ones(len(features)))
+        is_known = with_bias[places] == words
+        features = np.append(places[is_known], len(vocabulary))
+        n_passages = max(counts.sum() / (1 + len(_STEM_BYTES)) / _PASSAGE_WORDS, 1)
+        yield Vector(features, 1 + np.log(np.append(counts[is_known] / n_passages, 1).clip(min=1)))
 
 
 def _swaps(groups: list[np.ndarray]) -> list[dict[int, int]]:
@@ -169,10 +192,12 @@ def _examples(
     """Yield each text with its label, and its difference from each counterfactual without one."""
     for vector, label in zip(vectors_of(texts), labels, strict=True):
         yield Example(vector, label)
-        held = set(vector.features.tolist())
+        held = dict(zip(vector.features.tolist(), vector.values.tolist(), strict=True))
         for swap in swaps:
-            before = swap.keys() & held
-            after = {swap[term] for term in before}
-            if changed := sorted(before ^ after):
-                signs = np.array([1.0 if term in before else -1.0 for term in changed])
-                yield Example(Vector(np.array(changed), signs), None, pairing / len(swaps))
+            change = Counter()
+            for term in swap.keys() & held.keys():
+                change[term] += held[term]
+                change[swap[term]] -= held[term]
+            if changed := sorted(term for term, value in change.items() if value):
+                difference = Vector(np.array(changed), np.array([change[n] for n in changed]))
+                yield Example(difference, None, pairing / len(swaps))

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumlake.llm import ftrl
 from forumlake.llm.ftrl import Example, Ftrl, Vector, labelled_texts, train
@@ -52,6 +54,40 @@ def test_two_updates_worked_out_by_hand(spark):
     assert list(learned) == pytest.approx([(-z - 0.1) / (1 + norm + 0.2), 0])
 
 
+def test_training_and_scoring_equal_a_plain_version_of_the_published_updates(spark):
+    def vectors_of(texts):
+        for text in texts.to_pylist():
+            features, counts = np.unique([ord(c) % 30 for c in text], return_counts=True)
+            yield Vector(features, counts / 4)
+
+    def examples_of(texts, labels):
+        return map(Example, vectors_of(texts), labels)
+
+    rows = [(prose(n, 5), float("ka" in prose(n, 5))) for n in range(60)]
+    labelled = frame(spark, rows, "text string, label double")
+    trainer = Ftrl(alpha=0.5, beta=0.7, l1=0.05, l2=0.2, epochs=2, passes=2)
+    z, n = [0.0] * 30, [0.0] * 30
+
+    def weight(i: int) -> float:
+        shrunk = 0 if abs(z[i]) <= trainer.l1 else z[i] - math.copysign(trainer.l1, z[i])
+        return -shrunk / ((trainer.beta + math.sqrt(n[i])) / trainer.alpha + trainer.l2)
+
+    def predict(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(ord(c) % 30) / 4 for c in text)))
+
+    for text, label in labelled.orderBy(F.xxhash64("text")).collect() * 4:
+        error = predict(text) - label
+        for i, count in Counter(ord(c) % 30 for c in text).items():
+            gradient = error * count / 4
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / trainer.alpha
+            z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
+
+    learned = train(trainer, labelled, examples_of, 30)
+    assert list(learned) == pytest.approx([weight(i) for i in range(30)])
+    scored = dict(labelled.select("text", ftrl.probability("text", vectors_of, learned)).collect())
+    assert scored == pytest.approx({text: predict(text) for text, _ in rows})
+
+
 def test_the_training_sample_is_bounded_and_merges_repeats(spark):
     docs = frame(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (None, "b"), (4, "c")], DOCS)
     labels = frame(spark, [(1, 1), (1, 0), (2, 0), (2, 1), (3, 1), (None, 1), (4, None)], LABELS)
