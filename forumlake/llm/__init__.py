@@ -2,5 +2,6 @@
 
 The operators take a DataFrame of documents with a string `text` and, where they say so, an integer
 `doc_id`. Unless its docstring says otherwise, an operator returns every input row once, with all
-its columns and the operator's own. An input column with the name of one of those is replaced.
+its columns and the operator's own. An input column with the name of one of those is replaced. Any
+other passes through unchanged, whatever its name and type. Texts are always read whole.
 """

@@ -72,7 +72,9 @@ GROUP BY text_no
 class Tokenizer:
     """A byte-level vocabulary, in which a token's id is also the rank of the merge that makes it.
 
-    A null text counts as empty, and null ids as none. Special tokens are ordinary text.
+    A null text counts as empty, and null ids as none. Special tokens are ordinary text. A text or a
+    word may be of any length. Each row is coded on its own, so repeated rows get equal ids, other
+    columns play no part, and an empty table stays empty.
     """
 
     ranks: dict[bytes, int]

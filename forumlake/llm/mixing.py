@@ -31,7 +31,8 @@ def with_topics(docs: DataFrame) -> DataFrame:
     """Add `n_tokens`, the number of words, and a `topic` from 0 to 3 for corpora that have none.
 
     The topic tells on which sides of two random hyperplanes the bag of the text's longer words
-    lies, so texts with a similar vocabulary tend to share it. Without such words it is 0.
+    lies, so texts with a similar vocabulary tend to share it. Without such words it is 0, as for a
+    null text. A text of any length is read whole, copies agree, and an empty table stays empty.
     """
     rows = computed_once(carry(docs, text=text_or_empty()), words=split_words("text"))
     longer = F.filter("words", lambda word: F.octet_length(word) >= _SHORTEST_TOPIC_WORD)
@@ -60,7 +61,7 @@ def mix(
     The draw is a hash of the seed, `doc_id` and `text`, so a rerun or a retried task repeats it,
     and repeated rows are selected together. Null is a level like any other. A null or negative
     token count is 0. Targets that the corpus can't meet are approached, with a warning. An empty
-    table gives an empty result.
+    table gives an empty result. Texts of any length and columns of any name pass through.
 
     Args:
         targets: For each column to balance, its levels' weights, where an unlisted level has none.

@@ -96,7 +96,8 @@ def sanitise(
 
     A null text has no spans and stays null. Copies and repeated rows get equal results, and count
     towards probabilities but not towards `min_texts`. An entity that is in every document has no
-    information to disclose. An empty table gives an empty result.
+    information to disclose. An empty table gives an empty result. A text of any length is searched
+    whole, and other columns pass through whatever their names.
 
     Args:
         max_disclosure: A term is sanitised if it discloses this share of an entity or more.

@@ -49,7 +49,10 @@ class QualityClassifier:
         return cls(train(trainer, labelled, examples_of, buckets + 1))
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a whole text is good. Null and empty texts get the bias's."""
+        """Return the probability that a whole text, however long, is good.
+
+        Null and empty texts get that of the bias alone.
+        """
         return probability(text, partial(_vectors, len(self.weights) - 1), self.weights)
 
 

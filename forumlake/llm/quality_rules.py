@@ -101,7 +101,8 @@ def judge_quality(
     - `kept`: the base rules pass and `log_ratio` is at least `min_log_ratio`.
 
     A verdict depends on the whole text and on nothing else in its row, so copies agree. A null text
-    counts as empty: all its measures are 0, and it fails the base rules.
+    counts as empty: all its measures are 0, and it fails the base rules. A text of any length is
+    measured whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     text, words = F.col("text"), F.col("words")
     rows = carry(docs, text=text_or_empty())

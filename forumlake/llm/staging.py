@@ -46,7 +46,7 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join rows with a column of keys, which is broadcast if it has up to a million."""
+    """Semi- or anti-join rows with a column of keys, which is broadcast up to a million of them."""
     (key,) = keys.columns
     if keys.count() <= _MOST_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), key, how)

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from forumlake.llm import mixing
 from forumlake.llm.mixing import mix, with_topics
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, split_words, with_columns_named
 from tests.support import bag, frame
@@ -36,6 +37,20 @@ def test_expected_tokens_meet_all_three_marginals_and_the_sample_is_close(spark,
             assert list(tokens / budget) == pytest.approx(shares, rel=tolerance)
 
 
+@pytest.mark.parametrize("most_broadcast_cells", [5, 100])
+def test_sweeps_equal_plain_proportional_fitting(spark, monkeypatch, most_broadcast_cells):
+    monkeypatch.setattr(mixing, "_MOST_BROADCAST_CELLS", most_broadcast_cells)
+    targets = {"source": 0.3, "lang": 0.0}
+    drawn = mix(frame(spark, skewed_rows(), SCHEMA), targets, 0.4, max_sweeps=2).toPandas()
+    tokens, rate = drawn.n_tokens, drawn.n_tokens * 0 + 0.4
+    for column, exponent in list(targets.items()) * 2:
+        levels = drawn[column].fillna("none")
+        weights = tokens.groupby(levels).sum() ** exponent
+        expected = (tokens * rate.clip(upper=1)).groupby(levels).sum()
+        rate *= levels.map(weights / weights.sum() * 0.4 * tokens.sum() / expected)
+    assert list(drawn.probability) == pytest.approx(list(rate.clip(upper=1)))
+
+
 def test_probabilities_worked_out_by_hand_for_odd_rows(spark):
     # Of 400 tokens 100 are drawn, 50 from each listed source that has any.
     rows = [(1, "x", "a", None, 0, 100)] * 2 + [(None, None, "b", None, 0, 100)]

@@ -5,8 +5,10 @@ Every address and number here is made up for the test.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import defaultdict
 
 from forumlake.llm.personal_data import KINDS, EntityKind, sanitise
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, docs_of, with_columns_named
@@ -78,6 +80,36 @@ def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcast):
     assert [found[n].sanitised_text for n in range(3, 48)] == others
 
 
+def test_planted_associations_of_every_strength_are_judged_as_by_plain_counts(spark):
+    rng, texts = random.Random(5), []
+    for _ in range(400):
+        people = rng.sample(range(12), rng.choice([0, 0, 1, 1, 2]))
+        words = [f"p{n}@e.org" for n in people] + [f"common{rng.randrange(30)}" for _ in range(4)]
+        # A person's trait also strays into other texts, the more often the higher the number.
+        chances = [0.8 if n in people else n / 200 for n in range(12)]
+        words += [f"trait{n}" for n, chance in enumerate(chances) if rng.random() < chance]
+        texts.append(" ".join(words))
+    texts += texts[:30]
+    holders = defaultdict(set)
+    for n, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(n)
+
+    def discloses(term: str, entity: str) -> bool:
+        both, information = holders[term] & holders[entity], len(texts) / len(holders[entity])
+        share = math.log(information * len(both) / len(holders[term])) / math.log(information)
+        return share >= 0.8 and len({texts[n] for n in both}) >= 2
+
+    sanitised = set()
+    for n, row in by_id(sanitise(docs_of(spark, texts), 0.8, min_texts=2)).items():
+        entities = [word for word in texts[n].split() if "@" in word]
+        terms = [word for word in texts[n].split() if "@" not in word]
+        found = [texts[n][start:end] for kind, start, end in spans_of(row) if kind == "term"]
+        assert found == [term for term in terms if any(discloses(term, e) for e in entities)]
+        sanitised.update(found)
+    assert {"trait0", "trait1"} <= sanitised <= {f"trait{n}" for n in range(11)}
+
+
 def test_a_term_that_only_the_entitys_text_has_discloses_it(spark):
     texts = ["\ufeffask Quillfeather at 😀 ann@example.org", "ask quietly at home", "Zyxford"]
     found = by_id(sanitise(docs_of(spark, texts)))

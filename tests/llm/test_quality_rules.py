@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlake.llm.quality_rules import LikelihoodRatio, judge_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, split_words, with_columns_named
-from tests.support import bag, plan_of
+from tests.support import bag, frame, plan_of
 
 NEUTRAL = LikelihoodRatio((0,))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -71,3 +74,26 @@ def test_without_trusted_or_raw_text_only_the_base_rules_decide(spark):
     assert LikelihoodRatio.fit(none, docs) == LikelihoodRatio.fit(docs, none) == NEUTRAL
     assert bag(judge_quality(docs, NEUTRAL), "doc_id", "kept") == {(0, True): 1, (1, False): 1}
     assert judge_quality(none, NEUTRAL).isEmpty()
+
+
+def test_the_ratio_equals_that_of_two_plainly_counted_multinomials(spark):
+    def ngrams(text: str) -> list[tuple]:
+        marks = re.escape(string.punctuation)
+        tokens = re.findall(rf"[^\s{marks}]+|[{marks}]+", text)
+        return [(token, None) for token in tokens] + list(zip(tokens, [*tokens[1:], ""]))
+
+    trusted = [prose(n) for n in range(30)]
+    raw = trusted + [prose(n, 40).replace(" ", "!! ", n) for n in range(60)]
+    table = frame(spark, {gram for text in raw for gram in ngrams(text)}, "a string, b string")
+    hashed = table.select("a", "b", F.shiftrightunsigned(F.hash("a", "b"), 24)).collect()
+    bucket = {(a, b): number for a, b, number in hashed}
+    good, any_ = (Counter(bucket[g] for t in texts for g in ngrams(t)) for texts in (trusted, raw))
+
+    def log_ratio(gram: tuple) -> float:
+        shares = [seen[bucket[gram]] / seen.total() + 3 / good.total() for seen in (good, any_)]
+        return math.log(shares[0] / shares[1])
+
+    ratio = LikelihoodRatio.fit(docs_of(spark, trusted), docs_of(spark, raw), 8, 3)
+    for row in judge_quality(docs_of(spark, raw), ratio).collect():
+        expected = sum(map(log_ratio, ngrams(row.text))) / len(ngrams(row.text))
+        assert row.log_ratio == pytest.approx(expected, abs=1e-4)
