@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir` is
 the data folder, with `documents.parquet` and `labels.parquet`. All stages but the last return the
-columns of `documents` and no others. Every stage turns an empty table into an empty one.
+columns of `documents` and no others. Every stage turns an empty table into an empty one, and reads
+texts of any length whole.
 """
 
 from __future__ import annotations

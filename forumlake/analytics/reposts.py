@@ -34,7 +34,7 @@ def trace_reposts(submissions: DataFrame) -> DataFrame:
     repeated = materialize(posts.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
     posts = lookup(posts, repeated, "hash", "left_semi").drop("hash")
     placed = with_position_in_group(posts, "link", [F.asc_nulls_last("time"), "id"])
-    placed = materialize(placed.drop("group_size").withColumn("venue", F.struct("link", "subreddit")))
+    placed = materialize(placed).withColumn("venue", F.struct("link", "subreddit"))
 
     is_original = F.col("position") == 1
     originals = placed.where(is_original).select("link", F.struct(*_COMPARED).alias("original"))

@@ -264,6 +264,11 @@ def unused(spark: SparkSession, args: Namespace) -> None:
         print(file.size, file.path, sep="\t")
 
 
+def abandon(spark: SparkSession, args: Namespace) -> None:
+    """Declare the writes of a killed application stopped, so that their files count as unused."""
+    _open(spark, args).abandon_unfinished()
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse's tables, by their plain names."""
     previous = spark.catalog.currentDatabase()
@@ -363,6 +368,7 @@ def _parser() -> ArgumentParser:
         drop: "warehouse table",
         superseded: "warehouse",
         unused: "warehouse",
+        abandon: "warehouse",
         sql: "warehouse query",
         job: "name data",
     }

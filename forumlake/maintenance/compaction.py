@@ -16,7 +16,7 @@ from forumlake.session import map_concurrently
 from forumlake.storage.coverage import Coverage
 from forumlake.storage.log import DataFile
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import Table
+from forumlake.tables import FILE_SUMMARY, Table
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -57,15 +57,16 @@ def compact(
     merged: set[str] = set()
 
     def merge(table: Table) -> None:
+        folder = warehouse.folder(table)
         borders = sorted(Coverage(warehouse, i).last_write for i in warehouse.indexes_of(table))
         # Merged files come out smaller than their parts, so they may be due again.
         while groups := pack(warehouse.manifest(table).files, target_bytes, borders):
             groups = groups[:_FILES_PER_COMMIT]
             warehouse.rewrite(table, groups)
-            merged.update([f"{before[table].folder}/{f.path}" for group in groups for f in group])
+            merged.update([f"{folder}/{file.path}" for group in groups for file in group])
 
     # The summaries come last, because the other tables' new files add to them.
-    summaries = [table for table in tables if table is planning.FILE_SUMMARY]
+    summaries = [table for table in tables if table is FILE_SUMMARY]
     map_concurrently(warehouse.spark, merge, [table for table in tables if table not in summaries])
     planning.update_statistics(warehouse)
     for table in summaries:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -57,12 +58,14 @@ def erase_authors(warehouse: Warehouse, authors: Collection[str]) -> Erasure:
     stored = list(filter(warehouse.exists, _AUTHORED))
     if orphans := [t.name for t in stored if t.index_of and t.index_of not in stored]:
         raise ValueError(f"{', '.join(orphans)} serve rows outside the warehouse; drop them first")
+    warehouse.abandon_unfinished(_AUTHORED)
     is_theirs = F.col("author").isin(list(authors))
     if THREAD_ENTRY in stored and SUBMISSION in stored:
         _clear_titles(warehouse, is_theirs)
 
     tables = [table for table in stored if not table.index_of]
-    counts = map_concurrently(warehouse.spark, lambda t: delete_where(warehouse, t, is_theirs), tables)
+    delete_theirs = partial(delete_where, warehouse, condition=is_theirs)
+    counts = map_concurrently(warehouse.spark, delete_theirs, tables)
     refresh_indexes(warehouse)
 
     left = space.reclaim(warehouse, space.unused_files(warehouse, _AUTHORED)).left

@@ -64,7 +64,8 @@ def update_statistics(warehouse: Warehouse) -> None:
     current = warehouse.read(FILE_SUMMARY).join(in_use, "file_name", "left_semi")
     if len(known.difference(names)) >= max(len(names), 1):
         current = warehouse.replace(FILE_SUMMARY, current, notes=_notes(warehouse))
-    merged = summaries.merge(current.where(F.col("table_name").isin([t.name for t in due]))).collect()
+    is_due = F.col("table_name").isin([table.name for table in due])
+    merged = summaries.merge(current.where(is_due)).collect()
 
     def store(table: Table) -> None:
         own = [row for row in merged if row.table_name == table.name]

@@ -101,15 +101,15 @@ def _column_statistics(table: Table, row: Row) -> dict[str, Any]:
     if kind == BOOLEAN:
         return found | {"min": str(row.least == 1), "max": str(row.greatest == 1)}
     if row.bounds:
-        ends = (row.least, row.greatest) if kind == LONG else (row.least_number, row.greatest_number)
         bounds = [row.least_number, *row.bounds[1:-1], row.greatest_number]
+        least, greatest = (row.least, row.greatest) if kind == LONG else (bounds[0], bounds[-1])
         histogram = _histogram(bounds, n_values, row.n_distinct, is_whole=kind == LONG)
-        found |= {"min": str(ends[0]), "max": str(ends[1]), "histogram": histogram}
+        found |= {"min": str(least), "max": str(greatest), "histogram": histogram}
     return found
 
 
 def _histogram(bounds: list[float], n_values: int, n_distinct: int, is_whole: bool) -> dict:
-    """Make buckets of equal height, and share the distinct values by each bucket's room for them."""
+    """Make buckets of equal height, and share out the distinct values by the room in each."""
     height = n_values / HISTOGRAM_BUCKETS
     spans = list(pairwise(bounds))
     rooms = [min(hi - lo + 1 if is_whole or lo == hi else height, height) for lo, hi in spans]

@@ -48,10 +48,13 @@ class Catalog:
     def show(self, table: Table, manifest: Manifest, buckets: int | None) -> DataFrame:
         """Point the table's name at a manifest's files, and return their rows."""
         with self._locks[table]:
-            shown = self._shown.get(table)
-            if shown is None or shown[:2] != (manifest.folder, manifest.number):
+            shown, files_name = self._shown.get(table), self._files_name(table)
+            if shown is None or shown.folder != manifest.folder or shown.number < manifest.number:
                 shown = self._shown[table] = self._register(table, manifest, buckets, shown)
-            return self._spark.table(self._files_name(table)).where(shown.condition)
+            # Another thread may have shown a later commit already.
+            is_shown = shown.number == manifest.number
+            condition = shown.condition if is_shown else self._condition(files_name, manifest)
+            return self._spark.table(files_name).where(condition)
 
     def forget(self, table: Table) -> None:
         for name in (*map(self.name, [*_named_partitions(table), table]), self._files_name(table)):
@@ -87,7 +90,8 @@ class Catalog:
         views = {table: f"SELECT * FROM {files_name} WHERE {condition}"}
         for named in _named_partitions(table):
             wanted = f"{table.partition_by} = '{named.partition_of[1]}'"
-            views[named] = f"SELECT {', '.join(named.columns)} FROM {self.name(table)} WHERE {wanted}"
+            columns = ", ".join(named.columns)
+            views[named] = f"SELECT {columns} FROM {self.name(table)} WHERE {wanted}"
         for viewed, query in views.items():
             if before is None:
                 self._free(self.name(viewed), keep_view=True)

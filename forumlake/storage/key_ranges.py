@@ -2,7 +2,7 @@
 
 A file has one range of keys for each key length. Ids are counters in base 36, so all ids of one
 load fall into narrow ranges, though `zz` and `100` lie far apart as text. In a bucketed table a
-range also names its bucket, so a key leads to one file of a load at most, whatever the ids are like.
+range also names its bucket, so a key leads to one file of a load at most, in any order of ids.
 """
 
 from __future__ import annotations

@@ -27,7 +27,14 @@ from forumlake.operators.keys import absent_from
 from forumlake.session import map_concurrently
 from forumlake.storage import files, key_ranges
 from forumlake.storage.catalog import STATISTICS, Catalog, is_file_among
-from forumlake.storage.log import DataFile, Manifest, RowChange, TableLog, Write
+from forumlake.storage.log import (
+    ConcurrentWriteError,
+    DataFile,
+    Manifest,
+    RowChange,
+    TableLog,
+    Write,
+)
 from forumlake.tables import ALL_TABLES, Table
 
 # The note in which an index or copy names the version and the write of its table that it reflects.
@@ -300,6 +307,19 @@ class Warehouse:
                 files.write_text(self.spark, self._next_folder(dropped) + _DROPPED)
             self._catalog.forget(dropped)
 
+    def abandon_unfinished(self, tables: Sequence[Table] = ALL_TABLES) -> None:
+        """Declare the writes that never ended stopped, such as those of a killed application.
+
+        Their files count as unused from now on. If one is still running, it fails to commit.
+        """
+        for table in tables:
+            names = files.list_names(self.spark, self._home(table))
+            for name in filter(str.isdigit, names):
+                if not {name + _READY, name + _STOPPED}.intersection(names):
+                    files.write_text(self.spark, f"{self._home(table)}/{name}{_STOPPED}")
+            if self.exists(table) and self._version(table).log.write_in_progress():
+                self.note(table)
+
     def superseded_folders(self, tables: Sequence[Table] = ALL_TABLES) -> list[str]:
         """List the version folders that a later version, a drop or a stop has made obsolete."""
         folders = []
@@ -375,6 +395,8 @@ class Warehouse:
         except BaseException:
             files.write_text(self.spark, folder + _STOPPED)
             raise
+        if files.exists(self.spark, folder + _STOPPED):
+            raise ConcurrentWriteError(f"The write to {folder} was abandoned; try again")
         files.write_text(self.spark, folder + _READY)
         self._versions[folder] = version
         return self.read(table)

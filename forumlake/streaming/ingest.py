@@ -44,7 +44,8 @@ class DumpWatcher(StreamJob):
         lines covers all batches of this run.
 
         Args:
-            compact_every: Merge the small files after each so many batches.
+            compact_every: Merge the small files after each so many batches. Those that this
+                application wrote are then removed, so a query that is reading them must be rerun.
         """
         arrivals, as_dumps = _arrivals(self.spark, dump_path)
 

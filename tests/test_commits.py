@@ -133,7 +133,8 @@ def test_an_id_in_no_order_leads_to_one_file_of_each_load(spark, tmp_path, no_br
 
     chosen, _ = key_ranges.files_for(files, keys_of(spark, ids[7:8]), layout.get("buckets"))
     assert 1 <= len(chosen) <= 2
-    with unreadable(tmp_path / "comment/000001" / file.path for file in files if file not in chosen):
+    folder = support.folder_of(warehouse, COMMENT)
+    with unreadable(folder / file.path for file in files if file not in chosen):
         found = warehouse.fetch(COMMENT, keys_of(spark, [ids[7], ids[7], None]))
         assert_ids(found, ids[7:8])
         assert f"EqualTo(id,{ids[7]})" in plan_of(found)

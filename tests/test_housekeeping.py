@@ -19,7 +19,7 @@ from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage import files
 from forumlake.storage.coverage import Coverage
-from forumlake.storage.log import DataFile
+from forumlake.storage.log import ConcurrentWriteError, DataFile
 from forumlake.storage.row_changes import update_rows
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import (
@@ -259,6 +259,18 @@ def test_the_files_of_a_write_in_progress_are_left_alone(spark, warehouse):
     assert_ids(warehouse.read(COMMENT), "ab")
 
 
+def test_an_abandoned_write_cannot_take_effect_and_its_files_are_unused(spark, warehouse):
+    def abandon() -> None:
+        reopened(warehouse).abandon_unfinished()
+        assert paths_of(space.unused_files(warehouse)) == on_disk(warehouse) != set()
+
+    warehouse.create(COMMENT)
+    for write in (warehouse.append, warehouse.replace):
+        with pytest.raises(ConcurrentWriteError):
+            write(COMMENT, with_ids(spark, "a"), before_commit=abandon)
+    assert_ids(warehouse.read(COMMENT), "")
+
+
 def test_the_sample_warehouse_keeps_on_disk_just_what_readers_get(spark, data_dir):
     n = {table.name: rows.count() for table, rows in Snapshot(spark, data_dir).core_tables.items()}
     result = reclaim_space(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Statistics stay with the warehouse, follow its changes and reach a later application's planner."""
+"""Statistics stay with the warehouse, follow its changes and reach later applications."""
 
 from __future__ import annotations
 

@@ -7,10 +7,10 @@ from tests.support import assert_rows, frame, plan_of, submission
 
 def test_reposts_are_compared_with_the_first_submission_of_their_link(spark):
     rows = [
-        submission("9", url="x", created_utc=100, score=10),
+        submission("9", url="x", url_overridden_by_dest=None, created_utc=100, score=10),
         submission("10", url="other", url_overridden_by_dest="x", created_utc=100, score=3),
         submission("undated", url="x", created_utc=0, subreddit="cars"),
-        submission("later", url="x", url_overridden_by_dest=None, created_utc=160, subreddit="cars"),
+        submission("later", url="x", created_utc=160, subreddit="cars"),
         submission("once", url="X"),
         submission("text", url="x", is_self=True),
         submission("unsure", url="x", is_self=None),
@@ -27,7 +27,8 @@ def test_reposts_are_compared_with_the_first_submission_of_their_link(spark):
 
 
 def test_a_hot_link_is_numbered_without_a_window(spark, no_broadcast):
-    rows = [submission(f"s{n}", url="hot", created_utc=n, subreddit=str(n % 3)) for n in range(1, 900)]
+    times = range(1, 900)
+    rows = [submission(f"s{n}", url="hot", created_utc=n, subreddit=str(n % 3)) for n in times]
     traced = trace_reposts(frame(spark, rows, SUBMISSION.schema))
     assert "Window" not in plan_of(traced)
     expected = [(f"s{n}", n, n <= 3) for n in range(2, 900)]

@@ -91,11 +91,19 @@ def test_an_interrupted_update_doubles_no_posting(spark, index, warehouse):
 
 
 def test_an_update_refuses_a_rewritten_table(index, warehouse):
-    warehouse.truncate(COMMENT)
+    warehouse.replace(COMMENT, warehouse.read(COMMENT))
     with pytest.raises(StaleIndexError):
         index.update()
 
 
+def test_the_index_is_emptied_and_dropped_with_its_table(index, warehouse):
+    warehouse.truncate(COMMENT)
+    assert index.postings().isEmpty()
+    assert index.update().isEmpty()
+    warehouse.drop(COMMENT)
+    assert not warehouse.tables()
+
+
 def test_searches_that_are_too_many_to_broadcast_match_the_same(spark, data_dir):
     data = Snapshot(spark, data_dir)
     inputs = (data.comments, data.read("saved_searches"), data.stop_words())

@@ -183,7 +183,7 @@ def test_no_file_is_uncovered_after_a_stream_that_stopped_before_its_index_write
     watch("RC_2022-02.zst", "bc", compact_every=2)
 
     assert all(Coverage(warehouse, index).is_current for index in INDEXES)
-    assert not warehouse.superseded_folders()
+    assert not warehouse.superseded_folders(INDEXES)
     for index in INDEXES:
         assert_rows(warehouse.read(index).select("id"), "abc")
     assert len(warehouse.manifest(COMMENT).files) == 1
