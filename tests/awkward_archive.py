@@ -34,6 +34,7 @@ def write_awkward_archive(folder: Path) -> None:
     rng = random.Random(7)
     files = _dump_files(rng)
     lone = [comment(f"lone{n}", submission_id=f"gone{n}", parent_id=f"gone{n}") for n in range(80)]
+    lone += [comment(f"on{n}", submission_id=f"link{n}", parent_id=f"link{n}") for n in range(90)]
     _write(
         folder,
         forum_comments=[_comment(rng, n) for n in range(400)] + lone,
