@@ -100,11 +100,12 @@ def _cut_in_place(rows: DataFrame, widespread: DataFrame) -> DataFrame:
     """Add each text's `lines` and the places to `cut`, without moving any row."""
     has_firsts = "first_row" in widespread.columns
     spared = F.xxhash64("line", F.xxhash64("first_row")) if has_firsts else F.lit(None).cast("long")
-    hashes = widespread.select("line", spared.alias("spared")).toArrow()
+    shared = dict(widespread.select("line", spared).collect())
+    firsts = list(shared.values()) if has_firsts else []
 
     def place_to_cut(line: Column, place: Column) -> Column:
-        is_spared = _is_among(hashes["spared"].drop_null().to_pylist(), F.xxhash64(line, "owner"))
-        return F.when(_is_among(hashes["line"].to_pylist(), line) & ~is_spared, place)
+        is_spared = _is_among(firsts, F.xxhash64(line, "owner"))
+        return F.when(_is_among(list(shared), line) & ~is_spared, place)
 
     rows = computed_once(rows, lines=F.split("text", "\n"), owner=F.xxhash64("row_key"))
     hashed = F.transform("lines", lambda line: F.xxhash64(_content(line)))
