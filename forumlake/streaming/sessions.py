@@ -2,7 +2,8 @@
 
 A late comment may join two old sessions, so none is ever final. Spark's session windows could
 then only run in complete mode and rewrite all sessions in every batch. Here a batch reopens just
-the stored sessions that it can touch, and writes only what changes.
+the stored sessions that it can touch, and writes only what changes. Sessions are partitioned and
+sorted by author, so even a very late comment opens only the files and pages of its author.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ class AuthorSessions(StreamJob):
         super().__init__(spark, folder, interval)
         self._gap = gap
         self._sessions = UpsertTable(
-            spark, f"{folder}/sessions", SESSION_SCHEMA, ["author", "start_utc"]
+            spark, f"{folder}/sessions", SESSION_SCHEMA, ["author", "start_utc"], found_by="author"
         )
 
     def start(self, comments: DataFrame) -> StreamingQuery:
@@ -75,7 +76,7 @@ class AuthorSessions(StreamJob):
             recent = versions.where(F.col("end_utc") >= earliest - self._gap)
             return recent.join(reach, is_near, "left_semi")
 
-        return self._sessions.read(before=batch_id, narrow=near)
+        return self._sessions.read(before=batch_id, narrow=near, matching=new)
 
 
 def _changes(numbered: DataFrame) -> DataFrame:

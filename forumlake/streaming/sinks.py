@@ -87,11 +87,13 @@ class AppendTable:
         extent = keys.agg(F.count("*"), F.min(key), F.max(key), F.collect_set(self._bucket()))
         n_keys, least, greatest, buckets = extent.first()
         names = {f"bucket={bucket}" for bucket in buckets}
+        # A part from before the table had a key has no partitions, so all its files are read.
         rows = self._read_folders(
             [
                 f"{part.path}/{name}"
                 for part in parts
-                for name in names.intersection(files.list_names(self._spark, part.path))
+                for name in files.list_names(self._spark, part.path)
+                if name in names or name.endswith(".parquet")
             ]
         )
         if n_keys <= _MOST_KEYS_IN_FILTER:
@@ -127,13 +129,21 @@ class UpsertTable:
     """A table in which each batch replaces or removes rows by key.
 
     A batch writes only its changes, and readers take each key's latest one.
+
+    Args:
+        found_by: One of the key's columns, by which to store the changes for `read(matching=…)`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        found_by: str | None = None,
     ) -> None:
         logged = StructType([*schema, *struct_of({"_batch": LONG, "is_removed": BOOLEAN})])
-        self._changes = AppendTable(spark, folder, logged, compact=self._latest)
+        self._changes = AppendTable(spark, folder, logged, compact=self._latest, key=found_by)
         self._columns = schema.names
         self._key = list(key)
 
@@ -144,15 +154,22 @@ class UpsertTable:
         self._changes.commit(batch_id, changes.withColumn("_batch", F.lit(batch_id).cast("long")))
 
     def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        matching: DataFrame | None = None,
     ) -> DataFrame:
         """Return the current rows, or those as of the start of a batch.
 
         Args:
             narrow: A filter to apply ahead of the shuffle by key. Whenever it keeps a change, it
                 must also keep the later changes of that key.
+            matching: Rows with the wanted values of `found_by`. Only their partitions are opened.
         """
-        changes = self._changes.read(before)
+        if matching is None:
+            changes = self._changes.read(before)
+        else:
+            changes = self._changes.read_matching(matching, before)
         if narrow:
             changes = narrow(changes)
         if self._changes.n_parts(before) > 1:

@@ -147,6 +147,40 @@ def test_a_late_comment_joins_two_sessions(spark, inbox):
         assert_rows(job.read().select("start_utc", "end_utc", "n_comments"), expected)
 
 
+def test_a_very_late_comment_opens_only_the_sessions_stored_beside_its_author(spark, inbox):
+    job = AuthorSessions(spark, f"{inbox.folder}/job")
+    comments = [comment(f"c{n}", author=f"user{n}", created_utc=5_000) for n in range(200)]
+    hand_in(inbox, "forum_comments", comments)
+    job.start(inbox.stream("forum_comments")).awaitTermination()
+    others = {
+        path: path.read_bytes()
+        for path in Path(job.folder, "sessions").rglob("*.parquet")
+        if "user7" not in pq.ParquetFile(path).read()["author"].to_pylist()
+    }
+    assert len(others) == 15
+
+    # The other files are corrupted for the test, so that the batch fails if it opens one.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    hand_in(inbox, "forum_comments", [comment("late", author="user7", created_utc=4_000)])
+    job.start(inbox.stream("forum_comments")).awaitTermination()
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    expected = [(f"user{n}", 4_000, 2) if n == 7 else (f"user{n}", 5_000, 1) for n in range(200)]
+    assert_rows(job.read().select("author", "start_utc", "n_comments"), expected)
+
+
+def test_changes_stored_without_partitions_are_still_found_by_key(spark, tmp_path):
+    schema = struct_of({"name": STRING, "n": LONG})
+    plain = sinks.UpsertTable(spark, str(tmp_path), schema, ["name"])
+    plain.commit(0, frame(spark, [("a", 1), ("b", 1), ("c", 1)], schema))
+    keyed = sinks.UpsertTable(spark, str(tmp_path), schema, ["name"], found_by="name")
+    keyed.commit(1, frame(spark, [("b", 2)], schema))
+    wanted = frame(spark, [("a", 0), ("b", 0)], schema)
+    assert_rows(keyed.read(matching=wanted), [("a", 1), ("b", 2)])
+
+
 def test_an_orphan_waits_in_a_running_stream_until_its_submission_arrives(spark, inbox):
     hand_in(inbox, "forum_comments", [comment("early", created_utc=support.NEW_YEAR + 60)])
     hand_in(inbox, "forum_submissions", [])
