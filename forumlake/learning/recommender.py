@@ -11,13 +11,13 @@ favourites' rankings. So suggesting is exact without scoring every author agains
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.posts import has_author, has_subreddit
 from forumlake.operators.frames import union_all
 from forumlake.operators.joins import lookup
-from forumlake.operators.ranking import top_per_group
+from forumlake.operators.ranking import top_per_group, with_position_in_group
 from forumlake.storage.scratch import materialize
 
 _FAVOURITES = 3
@@ -82,10 +82,11 @@ def _rankings(visits: DataFrame, tastes: DataFrame) -> DataFrame:
         .groupBy("favourite", "subreddit")
         .count()
     )
-    best_first = Window.partitionBy("favourite").orderBy(F.desc("count"), "subreddit")
+    # Everyone's ranking holds all subreddits, which is too much for one task of a window.
+    ranked = with_position_in_group(visiting_fans, "favourite", [F.desc("count"), "subreddit"])
     share = F.col("count") / (F.col("n_fans") + _PRIOR_FANS)
     return (
-        visiting_fans.withColumn("rank", F.row_number().over(best_first))
+        ranked.withColumnRenamed("position", "rank")
         .join(n_fans, "favourite")
         .withColumns({"share": share, "page_no": F.ceil(F.col("rank") / _PAGE_SIZE)})
         .groupBy("favourite", "page_no")
