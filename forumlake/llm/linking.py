@@ -173,18 +173,26 @@ def _seats(blocks: DataFrame, holders: DataFrame, any_split: bool) -> DataFrame:
 
 
 def _visits(blocks: DataFrame, holders: DataFrame) -> DataFrame:
-    """Pair each class with the other blocks, outside its clan, that hold one of its buckets."""
+    """Pair each class with the other blocks, outside its clan, that hold one of its buckets.
+
+    A member of a crowd sits in dozens of buckets, so they travel in one row. Those that lie wholly
+    inside a clan or a block are settled, and are left out before the members are sought.
+    """
 
     def is_foreign(other: Column) -> Column:
         return F.isnull("clan") | ~other["clan"].eqNullSafe(F.col("clan"))
 
     own, origin = ("key", "neighbourhood", "block"), F.struct("bucket", "clan").alias("origin")
-    held = materialize(holders.join(blocks, "key").select(*own, "bucket", "clan"))
-    reached = (
+    buckets = holders.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
+    held = materialize(blocks.select(*own, "clan").join(buckets, "key"))
+    held = held.select(*own, "clan", F.explode("buckets").alias("bucket"))
+    reached = materialize(
         held.groupBy("bucket")
         .agg(F.sort_array(F.collect_set(F.struct("clan", "block"))).alias("holding"))
+        .where(F.size("holding") > 1)
         .withColumn("clan", F.explode(F.array_distinct("holding.clan")))
         .select(origin, F.filter("holding", is_foreign)["block"].alias("blocks"))
+        .where(F.size("blocks") > 0)
     )
     return (
         lookup(held.select(*own, origin), reached, "origin")
