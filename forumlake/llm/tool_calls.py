@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.call_order import CIRCULAR, ordered_calls
 from forumlake.llm.json_numbers import clamped, sealed, unsealed
-from forumlake.llm.json_schema import violations
+from forumlake.llm.json_schema import parsed_schema, violations
 from forumlake.llm.staging import prompt_shuffle_cleanup
 from forumlake.operators.joins import lookup
 from forumlake.storage.scratch import materialize
@@ -60,7 +60,7 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         links = materialize(_ordered(calls).join(results.hint("shuffle_hash"), "link", "left"))
 
         schemas = tools.groupBy(F.col("name").alias("tool")).agg(
-            F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+            parsed_schema(F.coalesce(F.min("parameters"), F.lit("{}"))).alias("schema")
         )
         linked = lookup(messages, links, "link", "left")
         judged = materialize(_judged(lookup(linked, schemas, "tool", "left", keys_like=messages)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm import call_order
 from forumlake.llm.jobs import SCHEMAS
-from forumlake.llm.json_schema import violations
+from forumlake.llm.json_schema import parsed_schema, violations
 from forumlake.llm.tool_calls import CALL, RESULT, link_tool_calls, transcripts
 from tests.llm.corpus import with_columns_named
 from tests.support import frame
@@ -68,7 +68,8 @@ def test_schema_faults_at_any_depth(spark):
         ],
     }
     values = frame(spark, [(value,) for value in cases], "value string")
-    found = values.select("value", violations(F.col("value"), F.lit(json.dumps(FIND))))
+    schema = parsed_schema(F.lit(json.dumps(FIND)))
+    found = values.select("value", violations(F.col("value"), schema))
     assert dict(found.collect()) == cases
 
 
@@ -94,7 +95,7 @@ def test_bounds_hold_for_their_own_kind_and_other_constraints_are_reported(spark
     ]
     rows = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
     values = frame(spark, rows, "n int, schema string, value string")
-    found = values.select("n", violations(F.col("value"), F.col("schema")))
+    found = values.select("n", violations(F.col("value"), parsed_schema(F.col("schema"))))
     assert dict(found.collect()) == {n: faults for n, (_, _, faults) in enumerate(cases)}
 
 
