@@ -4,10 +4,15 @@ A row for each signature would take several times the corpus in shuffle files. S
 in arrays, one for each destination task, and only those that turn out to be shared become rows.
 A signature is cut down to its task's number and 32 more bits. That makes a few unrelated ones look
 shared, at the same rate for any corpus size, and never separates equal ones.
+
+With very many tasks, a block of text would have next to nothing for each of them. Its signatures
+then go to one relay for each range of tasks, which repacks those of many blocks. On either leg a
+sender has only the root of the number of tasks to address, so the arrays stay long.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,6 +28,9 @@ Signer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _BLOCK_BYTES = 8 << 20
 _CROWD = 16
+_MOST_DIRECT_TASKS = 16_384
+_RELAYED_AT_ONCE = 1 << 20
+_BUNDLES = "relay int, block long, held array<struct<signature: long, owner: long>>"
 _PARCELS = "task int, bucket int, remainders array<int>, owners array<long>"
 _SHARED = "owner long, signature long, n_holders long, first_holder long"
 
@@ -35,13 +43,7 @@ def shared_signatures(texts: DataFrame, sign: Signer, n_tasks: int, path: str) -
         n_tasks: How many tasks share the signatures. Each holds its share in memory.
         path: Where to write the rows.
     """
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in slices(batch["text"], _BLOCK_BYTES):
-                yield _pack(*sign(block), n_tasks)
-
-    parcels = texts.select("text").mapInArrow(send, _PARCELS).repartitionById(n_tasks, "task")
+    parcels = _parcels(texts.select("text"), sign, n_tasks).repartitionById(n_tasks, "task")
     shared = materialize(parcels.mapInArrow(_keep_shared, _SHARED), path)
 
     crowded = shared.where(F.col("n_holders") >= _CROWD).select("owner", "signature").distinct()
@@ -52,13 +54,61 @@ def shared_signatures(texts: DataFrame, sign: Signer, n_tasks: int, path: str) -
     return shared.where(F.col("n_holders") < _CROWD).unionByName(recounted)
 
 
+def _parcels(texts: DataFrame, sign: Signer, n_tasks: int) -> DataFrame:
+    """Sign the texts and pack their signatures, on the spot or by way of relays."""
+    side = math.isqrt(n_tasks - 1) + 1
+
+    def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (sign(block) for batch in batches for block in slices(batch["text"], _BLOCK_BYTES))
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(*block, n_tasks) for block in signed(batches))
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_bundle(*block, n_tasks, side) for block in signed(batches))
+
+    def relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for held in slices(batch["held"], _RELAYED_AT_ONCE, batch["held"].value_lengths()):
+                signatures, owners = (field.to_numpy() for field in held.flatten().flatten())
+                yield _pack(*_distinct_holdings(signatures.view(np.uint64), owners), n_tasks)
+
+    if n_tasks <= _MOST_DIRECT_TASKS:
+        return texts.mapInArrow(send, _PARCELS)
+    bundles = texts.mapInArrow(bundle, _BUNDLES).repartitionById(side * side, "relay")
+    # In this order, a relay that has to run again salts its hot signatures as it did before.
+    return bundles.sortWithinPartitions("block").mapInArrow(relay, _PARCELS)
+
+
+def _buckets(signatures: np.ndarray, n_tasks: int) -> np.ndarray:
+    return ((signatures >> 32) % n_tasks).view(np.int64)
+
+
+def _bundle(signatures: np.ndarray, owners: np.ndarray, n_tasks: int, side: int) -> pa.RecordBatch:
+    """Address a block's signatures to relays. Every `side` tasks have as many relays to pick from."""
+    block = int(signatures.sum() ^ owners.view(np.uint64).sum()) >> 1
+    relays = _buckets(signatures, n_tasks) // side * side + block % side
+    order = np.argsort(relays, kind="stable")
+    starts = runs(relays[order])[0]
+    held = pa.StructArray.from_arrays(
+        [signatures[order].view(np.int64), owners[order]], ["signature", "owner"]
+    )
+    return pa.record_batch(
+        {
+            "relay": relays[order[starts]].astype(np.int32),
+            "block": np.full(len(starts), block),
+            "held": pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), held),
+        }
+    )
+
+
 def _pack(signatures: np.ndarray, owners: np.ndarray, n_tasks: int) -> pa.RecordBatch:
     """Address a block's signatures to their tasks, salting those that are hot within the block.
 
     Both a hot signature's own task and the other one get a crowd of its owners, so both know that
     it is shared and that it has to be counted again.
     """
-    buckets = ((signatures >> 32) % n_tasks).view(np.int64)
+    buckets = _buckets(signatures, n_tasks)
     by_signature = np.argsort(signatures)
     counts = runs(signatures[by_signature])[1]
     is_surplus = np.repeat(counts >= 2 * _CROWD, counts) & (places_within(counts) >= _CROWD)
@@ -85,13 +135,7 @@ def _keep_shared(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(signatures)
     counts = runs(signatures[order])[1]
     repeated = order[np.repeat(counts > 1, counts)]
-    repeated = repeated[np.lexsort((owners[repeated], signatures[repeated]))]
-    signatures, owners = signatures[repeated], owners[repeated]
-
-    # Copies of a text in different blocks bring the same owner more than once.
-    is_new = np.ones(len(owners), bool)
-    is_new[1:] = (signatures[1:] != signatures[:-1]) | (owners[1:] != owners[:-1])
-    signatures, owners = signatures[is_new], owners[is_new]
+    signatures, owners = _distinct_holdings(signatures[repeated], owners[repeated])
     starts, counts = runs(signatures)
     held = {
         "owner": owners,
@@ -103,6 +147,15 @@ def _keep_shared(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(held).take(shared[np.argsort(owners[shared])])
 
 
+def _distinct_holdings(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the pairs, and drop those that copies of a text in different blocks have repeated."""
+    order = np.lexsort((owners, signatures))
+    signatures, owners = signatures[order], owners[order]
+    is_new = np.ones(len(owners), bool)
+    is_new[1:] = (signatures[1:] != signatures[:-1]) | (owners[1:] != owners[:-1])
+    return signatures[is_new], owners[is_new]
+
+
 def _unpack(parcels: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     signatures, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for batch in parcels:

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forumlake.llm import hashing, staging
+from forumlake.llm import hashing, sieve, staging
 from forumlake.llm.jaccard import drop_near_duplicates, jaccard_components
 from forumlake.llm.partenum import PartEnum
 from forumlake.llm.sieve import shared_signatures
@@ -172,6 +172,29 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+def test_relays_find_the_same_shared_signatures_in_longer_arrays(spark, tmp_path, monkeypatch):
+    def sign(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.unique(texts.drop_null().cast(pa.int64()).to_numpy())
+        signatures = np.concatenate([owners * 0 + 1, owners // 2 + 10, owners + 10_000])
+        return hashing.scramble(signatures.astype(np.uint64)), np.tile(owners, 3)
+
+    # Every third text is a copy of one, and the last partition has nothing to sign.
+    texts = docs_of(spark, [str(n if n % 3 else 1) for n in range(6000)]).coalesce(2)
+    texts = texts.union(docs_of(spark, [None]))
+    monkeypatch.setattr(sieve, "_BLOCK_BYTES", 100)
+    n_direct = sieve._parcels(texts, sign, 7).count()
+    monkeypatch.setattr(sieve, "_MOST_DIRECT_TASKS", 4)
+    monkeypatch.setattr(sieve, "_RELAYED_AT_ONCE", 1000)
+    assert sieve._parcels(texts, sign, 7).count() < n_direct / 10
+
+    owners = {n for n in range(6000) if n % 3}
+    hot = [(owner, len(owners), 1) for owner in owners]
+    paired = [(owner, 2, owner & ~1) for owner in owners if owner ^ 1 in owners]
+    shared = shared_signatures(texts, sign, 7, str(tmp_path / "shared"))
+    assert bag(shared, "owner", "n_holders", "first_holder") == Counter(hot + paired)
+    assert max(bag(spark.read.parquet(str(tmp_path / "shared")), "n_holders")) < len(owners)
+
+
 def test_a_hot_signature_is_spread_over_tasks_and_still_counted_exactly(spark, tmp_path):
     def sign(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners = np.unique(texts.cast(pa.int64()).to_numpy())
