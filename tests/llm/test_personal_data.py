@@ -61,7 +61,8 @@ def test_entities_in_glued_fragments_equal_the_plain_patterns(spark):
 
 def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark):
     runs = ["a" * 500_000, "1" * 200_000, "1-" * 100_000, "b@c" + ".d" * 50_000]
-    found = by_id(sanitise(docs_of(spark, [f"{run}, z{n}@e.org" for n, run in enumerate(runs)])))
+    texts = [f"{run}, z{n}@e.org" for n, run in enumerate(runs)]
+    found = by_id(sanitise(docs_of(spark, texts), 0.95, min_texts=1))
     assert [len(found[n].spans) for n in range(4)] == [2, 2, 100_001, 2]
     assert found[2].sanitised_text == "[REDACTED]-" * 100_000 + ", [EMAIL]"
     assert found[3].sanitised_text == "[EMAIL], [EMAIL]"
@@ -112,11 +113,19 @@ def test_planted_associations_of_every_strength_are_judged_as_by_plain_counts(sp
 
 def test_a_term_that_only_the_entitys_text_has_discloses_it(spark):
     texts = ["\ufeffask Quillfeather at 😀 ann@example.org", "ask quietly at home", "Zyxford"]
-    found = by_id(sanitise(docs_of(spark, texts)))
+    found = by_id(sanitise(docs_of(spark, texts), 0.95, min_texts=1))
     assert found[0].sanitised_text == "\ufeffask Qui* at 😀 [EMAIL]"
     assert [found[n].sanitised_text for n in (1, 2)] == texts[1:]
 
 
+def test_by_default_a_trait_that_strays_goes_and_a_word_used_once_stays(spark):
+    about = [f"oboist ann@example.org {word}" for word in ("zyxford", "quillfeather", "wold")]
+    others = ["an oboist", *["nothing of note"] * 60]
+    found = by_id(sanitise(docs_of(spark, about + others)))
+    assert found[0].sanitised_text == "[REDACTED] [EMAIL] zyxford"
+    assert found[3].sanitised_text == "an oboist"
+
+
 def test_copies_are_no_evidence_and_odd_rows_keep_their_columns(spark):
     text = "rare +4111111111119 or 10.0.0.1@e.org, said Quill"
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "plain")]
