@@ -11,6 +11,7 @@ probes as many partitions as they needed to reach the wanted recall. Clustered d
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,7 @@ from forumlake.llm.router import Router
 from forumlake.llm.staging import prompt_shuffle_cleanup
 from forumlake.operators.frames import array_literal, shuffle_partitions
 from forumlake.operators.ranking import top_per_group
+from forumlake.storage import files
 from forumlake.storage.scratch import materialize
 
 RESULT = "query_id long, rank int, vec_id long, score double"
@@ -96,18 +98,56 @@ class NeighbourIndex:
             sample = _sample(rows, n_rows, min(sample_rows, _MOST_SAMPLE_VALUES // width), seed)
             units = unit_rows(as_matrix(sample.toArrow()["embedding"], width))
             router = _learn_partitions(spark, np.unique(units.astype("f4"), axis=0), n_rows, rng)
-
-            @F.arrow_udf("int")
-            def likeliest(embeddings: pa.Array) -> pa.Array:
-                logits = router.logits(unit_rows(as_matrix(embeddings, width)))
-                return pa.array(logits.argmax(axis=1), pa.int32())
-
-            placed = materialize(rows.withColumn("partition", likeliest("embedding")))
+            placed = materialize(rows.withColumn("partition", _likeliest(router, width)))
             sizes = _counts(placed.select("partition"), router.output.shape[1])
             exhaustive = cls(placed, width, router, sizes, len(sizes), tile_values=tile_values)
             trials = _sample(rows, n_rows, trial_queries, seed + 1)
             return exhaustive._calibrated(trials, k, min_recall)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        """Return the index that `save` wrote. Nothing is learned or measured again."""
+        model = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        router, sizes = model.pop("router"), np.array(model.pop("sizes"), np.int64)
+        rows = spark.read.parquet(f"{folder}/rows")
+        return cls(rows, router=router and Router.from_plain(router), sizes=sizes, **model)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for later applications to `open`.
+
+        The model comes last, so a folder whose writing was stopped can't be opened.
+        """
+        self.rows.write.parquet(f"{folder}/rows")
+        model = {name: getattr(self, name) for name in ("width", "probes", "recall", "tile_values")}
+        model |= {"sizes": self.sizes.tolist(), "router": self.router and self.router.to_plain()}
+        files.write_text(self.rows.sparkSession, f"{folder}/model.json", json.dumps(model))
+
+    def with_rows(
+        self,
+        vectors: DataFrame,
+        k: int = 5,
+        min_recall: float = 0.97,
+        *,
+        trial_queries: int = 400,
+        seed: int = 0,
+    ) -> NeighbourIndex:
+        """Return an index that also holds more rows. They replace those that have their ids.
+
+        The partitions stay as they were learned, but the probes are measured again. So rows unlike
+        the earlier ones cost more probes rather than recall. An empty index is built from the rows.
+        """
+        if self.router is None:
+            return self.build(vectors, k, min_recall, trial_queries=trial_queries, seed=seed)
+        with prompt_shuffle_cleanup(vectors.sparkSession):
+            new = _one_per_id(_usable(vectors), self.width)
+            new = materialize(new.withColumn("partition", _likeliest(self.router, self.width)))
+            kept = self.rows.join(new.select("vec_id"), "vec_id", "left_anti")
+            placed = materialize(kept.unionByName(new))
+            sizes = _counts(placed.select("partition"), len(self.sizes))
+            trials = _sample(placed, int(sizes.sum()), trial_queries, seed + 1)
+            exhaustive = replace(self, rows=placed, sizes=sizes).brute_force()
+            return exhaustive._calibrated(trials, k, min_recall)
+
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """Return `(query_id, rank, vec_id, score)` for the `k` nearest found of each query.
 
@@ -219,6 +259,15 @@ def _one_per_id(usable: DataFrame, width: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _likeliest(router: Router, width: int) -> Column:
+    @F.arrow_udf("int")
+    def likeliest(embeddings: pa.Array) -> pa.Array:
+        logits = router.logits(unit_rows(as_matrix(embeddings, width)))
+        return pa.array(logits.argmax(axis=1), pa.int32())
+
+    return likeliest("embedding")
+
+
 def _sample(rows: DataFrame, n_rows: int, most: int, seed: int) -> DataFrame:
     """Draw the rows with the least hashes. The filter keeps tasks from each offering `most`."""
     draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5

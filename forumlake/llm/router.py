@@ -12,6 +12,7 @@ _BATCH_ROWS = 512
 _LEARNING_RATE = 0.02
 # Adam's decay of the gradients' mean and of their mean square.
 _DECAYS = 0.9, 0.999
+_ARRAYS = ("centre", "hidden", "output")
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,18 @@ class Router:
                 layer -= rate * mean / (np.sqrt(square) + 1e-8)
         return router
 
+    @classmethod
+    def from_plain(cls, values: dict) -> Router:
+        """Undo `to_plain`."""
+        arrays = {name: np.array(*values[name]) for name in _ARRAYS}
+        return cls(spread=values["spread"], **arrays)
+
+    def to_plain(self) -> dict:
+        """Return the exact weights and their types, as values that JSON can hold."""
+        arrays = {name: getattr(self, name) for name in _ARRAYS}
+        plain = {name: [array.tolist(), array.dtype.name] for name, array in arrays.items()}
+        return plain | {"spread": self.spread}
+
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """Return a row for each vector, which is higher for the likelier partitions."""
         return self._features(vectors) @ self.output

@@ -120,3 +120,26 @@ def test_the_sample_embeddings_reach_the_recall_with_exact_scores(spark, data_di
     assert shared_pairs(found, truth) >= 0.9
     for query, _, other, score in found:
         assert score == pytest.approx(cosine(vectors[query], vectors[other]), abs=1e-14)
+
+
+def test_a_saved_index_answers_alike_and_takes_rows_unlike_those_it_learned_from(spark, tmp_path):
+    points = dict(enumerate(clustered(900, 30).tolist()))
+    early = {n: point for n, point in points.items() if n % 30 < 15}
+    late = {n: point for n, point in points.items() if n % 30 >= 15} | {0: points[29]}
+    built = NeighbourIndex.build(frame(spark, early.items(), VECTORS))
+    built.save(str(tmp_path / "index"))
+    opened = NeighbourIndex.open(spark, str(tmp_path / "index"))
+    queries = frame(spark, (early | late).items(), VECTORS).where("vec_id % 7 = 0")
+    assert rows_of(opened.search(queries)) == rows_of(built.search(queries))
+
+    grown = opened.with_rows(frame(spark, [*late.items(), (1, None), (900, [1.0])], VECTORS))
+    assert grown.sizes.sum() == 900
+    assert {row.vec_id: row.embedding for row in grown.rows.collect()} == early | late
+    truth = brute_force(early | late, range(0, 900, 7))
+    assert shared_pairs(rows_of(grown.search(queries)), truth) >= 0.9
+
+
+def test_an_empty_index_can_be_saved_and_opened(spark, tmp_path):
+    NeighbourIndex.build(frame(spark, [], VECTORS)).save(str(tmp_path / "index"))
+    opened = NeighbourIndex.open(spark, str(tmp_path / "index"))
+    assert opened.search(frame(spark, [(1, [1.0])], VECTORS)).isEmpty()
