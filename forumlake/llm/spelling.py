@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.columns import matches
+from forumlake.llm.columns import carry, matches, release
 from forumlake.llm.sorted_scan import SortedLists
 from forumlake.llm.staging import prompt_shuffle_cleanup
 from forumlake.operators.frames import shuffle_partitions, union_all
@@ -38,10 +38,7 @@ def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     runs = docs.select(
         "doc_id", F.explode(matches("text", f"{_LETTER}{{{max(min_length, 1)},}}")).alias("run")
     )
-    lowered = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(
-        F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return runs.select("doc_id", lowered.alias("word"))
+    return runs.select("doc_id", _lowered(F.col("run")).alias("word"))
 
 
 def count_words(runs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 5) -> DataFrame:
@@ -94,6 +91,44 @@ def group_variants(
     )
 
 
+def respell(docs: DataFrame, variants: DataFrame) -> DataFrame:
+    """Add `respelled_text`, in which each word of `group_variants` has given way to its root.
+
+    Only whole runs of letters are replaced, and `n_respelled` counts them. Capitals carry over if
+    the run has no others or starts with one, as far as they are A-Z. A null text stays null. A text
+    of any length is treated whole, copies and repeated rows get equal results, an empty table stays
+    empty, and other columns pass through whatever their names.
+    """
+    text, run, any_run = F.col("text"), F.col("run"), f"{_LETTER}++"
+    text_key, root = F.unhex(F.md5("text")), F.col("root")
+    capitalised = F.concat(_raised(F.left(root, F.lit(1))), F.substr(root, F.lit(2)))
+    spelling = F.when(run == _raised(run), _raised(root)).when(run.rlike("^[A-Z]"), capitalised)
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        roots = materialize(variants.where(F.col("word") != root).select("word", "root"))
+        runs = docs.select(
+            text_key.alias("text_key"), F.array_distinct(matches(text, any_run)).alias("runs")
+        ).select("text_key", F.explode("runs").alias("run"))
+        found = lookup(runs.withColumn("word", _lowered(run)), roots, "word")
+        entries = F.collect_set(F.struct(run, spelling.otherwise(root).alias("spelling")))
+        fixes = materialize(found.groupBy("text_key").agg(entries.alias("fixes")))
+
+    def place(run: Column) -> Column:
+        return F.array_position(F.col("fixes.run"), run).cast("int")
+
+    def fixed(gap: Column, run: Column) -> Column:
+        return F.concat_ws("", gap, F.coalesce(F.get("fixes.spelling", place(run) - 1), run))
+
+    rows = lookup(carry(docs, text=text, text_key=text_key), fixes, "text_key", "left")
+    is_affected, all_runs = F.isnotnull("fixes"), matches(text, any_run)
+    rewritten = F.array_join(F.zip_with(F.split(text, any_run), all_runs, fixed), "")
+    n_respelled = F.size(F.filter(all_runs, lambda run: place(run) > 0))
+    return release(
+        rows,
+        respelled_text=F.when(is_affected, rewritten).otherwise(text),
+        n_respelled=F.when(is_affected, n_respelled).otherwise(0),
+    )
+
+
 def near_pairs(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """Return `(word, n, other, other_n)` once for each two near words of a stored `(word, n)`."""
 
@@ -112,6 +147,16 @@ def near_pairs(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     return pairs.distinct()
 
 
+def _lowered(run: Column) -> Column:
+    return F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(
+        F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
+    )
+
+
+def _raised(run: Column) -> Column:
+    return F.translate(run, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def _short_lists(words: DataFrame, list_words: int) -> DataFrame:
     """Return `(list, word, n)`, such that any two near words share a list.
 

@@ -115,3 +115,28 @@ def test_an_empty_table_has_no_words(spark):
     assert spelling.group_variants(vocabulary).isEmpty()
     with pytest.raises(ValueError, match="more frequent"):
         spelling.group_variants(vocabulary, dominance=1)
+
+
+def test_respelling_equals_a_plain_substitution_of_whole_runs(spark, no_broadcast):
+    roots = {"gardn": "garden", "garden": "garden", "cafés": "cafées", "ölung": "ölungs"}
+
+    def fixed(match: re.Match) -> str:
+        run = match[0].encode()
+        word = run.lower().decode()
+        if roots.get(word, word) == word:
+            return match[0]
+        root = roots[word].encode()
+        capitalised = root.capitalize() if run[:1].isupper() else root
+        return (root.upper() if run == run.upper() else capitalised).decode()
+
+    texts = [*ODD_TEXTS, *["gardn"] * 50, "GARDN, Gardn;gArdn 😀 gardns GarDen\n", "gardn " * 20_000]
+    texts += ["2cafés_Cafés CAFÉS ölung Ölung"]
+    docs = with_columns_named(docs_of(spark, texts), "fixes", "run", "root", "text_key")
+    result = spelling.respell(docs, frame(spark, roots.items(), "word string, root string"))
+    runs = re.compile("[A-Za-zÀ-ÿ]+")
+    expected = [
+        (n, t and runs.sub(fixed, t), sum(fixed(m) != m[0] for m in runs.finditer(t or "")))
+        for n, t in enumerate(texts)
+    ]
+    assert_rows(result.select("doc_id", "respelled_text", "n_respelled"), expected)
+    assert result.columns == [*docs.columns, "respelled_text", "n_respelled"]
