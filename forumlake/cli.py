@@ -28,6 +28,7 @@ from forumlake.session import build_session
 from forumlake.sources.dumps import Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import KINDS
+from forumlake.storage import barring
 from forumlake.storage.coverage import StaleIndexError
 from forumlake.storage.log import ConcurrentWriteError
 from forumlake.storage.warehouse import MissingTableError, Warehouse
@@ -127,7 +128,7 @@ def dry_run(spark: SparkSession, args: Namespace) -> DataFrame:
         else spark.createDataFrame([], table.schema)
         for table in CORE_TABLES
     }
-    return audit.line_accounts(_dumps(spark, args), stored).orderBy("file_name")
+    return audit.line_accounts(_dumps(spark, args), stored, warehouse).orderBy("file_name")
 
 
 def refresh_subreddits(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -237,6 +238,11 @@ def erase(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"forumlake: remove these {len(done.left)} files to complete the erasure")
 
 
+def readmit(spark: SparkSession, args: Namespace) -> None:
+    """Let later loads take the rows of erased authors again."""
+    print(f"{barring.lift(_open(spark, args), args.authors)} readmitted", file=sys.stderr)
+
+
 def storage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the rows and bytes of every table."""
     return statistics.storage_report(_open(spark, args))
@@ -363,6 +369,7 @@ def _parser() -> ArgumentParser:
         profile: "warehouse",
         compact: "warehouse --target-mb",
         erase: "warehouse authors",
+        readmit: "warehouse authors",
         storage: "warehouse",
         truncate: "warehouse table",
         drop: "warehouse table",

@@ -14,6 +14,7 @@ from forumlake.sources import records
 from forumlake.sources.dumps import DUMP_ORDER, Dumps, has_prefix, is_dump_file
 from forumlake.sources.json_lines import explode_keys
 from forumlake.sources.records import BLANK, COMMENTS, KINDS, SUBMISSIONS, RecordKind
+from forumlake.storage.barring import with_bar_flag
 from forumlake.storage.scratch import materialize
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, CORE_TABLES, SUBMISSION, Table
@@ -30,23 +31,35 @@ def file_kind() -> Column:
     )
 
 
-def line_accounts(dumps: Dumps, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count per file the lines that a load would find blank, bad, stored, repeated or new."""
+def line_accounts(
+    dumps: Dumps, stored: Mapping[Table, DataFrame], barred_in: Warehouse | None = None
+) -> DataFrame:
+    """Count per file the lines that a load would find blank, bad, stored, repeated or new.
+
+    Args:
+        barred_in: Count the new rows of this warehouse's barred authors apart, as `n_barred`.
+    """
+    names = (*_LINE_COUNTS, "n_barred") if barred_in else _LINE_COUNTS
     others = dumps.where(~is_dump_file()).lines().select("file_name", F.lit(1).alias("n_lines"))
-    accounts = [_accounts_by_id(dumps, kind, stored[kind.table]) for kind in KINDS]
+    accounts = [_accounts_by_id(dumps, kind, stored[kind.table], barred_in) for kind in KINDS]
     return (
         union_all([*accounts, others])
         .groupBy("file_name", file_kind().alias("kind"))
-        .agg(*[_total(name) for name in _LINE_COUNTS])
+        .agg(*[_total(name) for name in names])
     )
 
 
-def _accounts_by_id(dumps: Dumps, kind: RecordKind, stored: DataFrame) -> DataFrame:
+def _accounts_by_id(
+    dumps: Dumps, kind: RecordKind, stored: DataFrame, barred_in: Warehouse | None
+) -> DataFrame:
+    judged, is_first_barred = records.judge(dumps, kind), F.lit(False)
+    if barred_in:
+        judged, is_first_barred = with_bar_flag(judged, barred_in), F.min_by("is_barred", "line_no")
     # Counting first leaves one row per file for an id, however often that id repeats.
     counts = (
-        records.judge(dumps, kind)
-        .groupBy("file_name", "outcome", F.when(records.is_accepted(), F.col("id")).alias("id"))
-        .count()
+        judged.withColumn("id", F.when(records.is_accepted(), F.col("id")))
+        .groupBy("file_name", "outcome", "id")
+        .agg(F.count("*").alias("count"), is_first_barred.alias("is_barred"))
         .join(stored.select("id", F.lit(True).alias("is_stored")), "id", "left")
     )
     n = F.col("count")
@@ -59,7 +72,8 @@ def _accounts_by_id(dumps: Dumps, kind: RecordKind, stored: DataFrame) -> DataFr
         F.when(records.is_bad(), n).alias("n_rejected"),
         F.when(F.col("is_stored"), n).alias("n_stored"),
         F.when(is_new, n - is_first_file.cast("long")).alias("n_repeated"),
-        F.when(is_new, is_first_file.cast("long")).alias("n_inserted"),
+        F.when(is_new & ~F.col("is_barred"), is_first_file.cast("long")).alias("n_inserted"),
+        F.when(is_new & F.col("is_barred"), is_first_file.cast("long")).alias("n_barred"),
     )
 
 

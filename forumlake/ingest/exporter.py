@@ -12,6 +12,7 @@ from forumlake.sources.dumps import Dumps
 from forumlake.sources.records import COMMENTS, RecordKind, is_accepted, is_bad, judge
 from forumlake.sources.tsv import flatten_strings, read_tsv, tsv_line, write_tsv
 from forumlake.storage import files
+from forumlake.storage.barring import admitted
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT
 
@@ -59,12 +60,14 @@ def copy_month(
 ) -> DataFrame:
     """Export one month's new comments to `folder`, append those files, and return their rows.
 
-    A bulk copy can't skip conflicts, so stored and repeated ids are left out of the files.
+    A bulk copy can't skip conflicts, so stored and repeated ids are left out of the files. So are
+    the comments of barred authors.
     """
     with take_in(dumps.of_month(month), [COMMENTS]) as intake:
         if intake.n_bad > budget:
             check_file_budget(intake.rejected(), budget)
         flat = flatten_strings(intake.accepted(COMMENTS), COMMENT.schema)
         warehouse.create(COMMENT)
-        write_tsv(absent_from(first_offers(flat, COMMENT), warehouse.read(COMMENT), "id"), folder)
+        rows = admitted(first_offers(flat, COMMENT), warehouse)
+        write_tsv(absent_from(rows, warehouse.read(COMMENT), "id"), folder)
     return warehouse.append(COMMENT, read_tsv(warehouse.spark, folder, COMMENT.schema))

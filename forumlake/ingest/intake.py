@@ -16,9 +16,10 @@ from forumlake.operators.keys import first_per_key
 from forumlake.sources import records
 from forumlake.sources.dumps import DUMP_ORDER, Dumps, has_prefix, is_dump_file
 from forumlake.sources.records import COMMENTS, KINDS, SUBMISSIONS, RecordKind
+from forumlake.storage.barring import authors_named_in, with_bar_flag
 from forumlake.storage.scratch import materialize_measured, temporary_folder
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import COMMENT, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
+from forumlake.tables import BARRED_AUTHOR, COMMENT, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
 
 # The kind of dump file that feeds each table.
 FED_BY = {COMMENT: COMMENTS, SUBMISSION: SUBMISSIONS, SUBREDDIT: SUBMISSIONS}
@@ -115,9 +116,15 @@ def separate(dumps: Dumps, warehouse: Warehouse, accepted_folder: str) -> None:
 
 
 def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
-    """Keep bad lines for inspection, except those that an earlier run kept from the same file."""
+    """Keep bad lines for inspection, except those that an earlier run kept from the same file.
+
+    A line that names a barred author isn't kept.
+    """
     warehouse.create(REJECTED_LINE)
     key = F.struct("file_name", "line").alias("key")
-    seen = warehouse.read(REJECTED_LINE).select(key).distinct()
-    unseen = lookup(rejected.select("*", key), seen, "key", "left_anti")
+    unwanted = warehouse.read(REJECTED_LINE).select(key)
+    if warehouse.exists(BARRED_AUTHOR):
+        named = rejected.select(key, F.explode(authors_named_in("line")).alias("author"))
+        unwanted = unwanted.union(with_bar_flag(named, warehouse).where("is_barred").select("key"))
+    unseen = lookup(rejected.select("*", key), unwanted.distinct(), "key", "left_anti")
     warehouse.append(REJECTED_LINE, unseen.hint("rebalance"))

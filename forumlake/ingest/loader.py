@@ -2,7 +2,8 @@
 
 A load only inserts rows whose key is absent, and never changes a stored row. Running it again is
 therefore harmless, and is also all it takes to finish a load that stopped halfway. Comments load
-even if their submission is missing, since it may belong to a month that isn't loaded yet.
+even if their submission is missing, since it may belong to a month that isn't loaded yet. Rows of
+authors that were erased are left out (see `storage.barring`).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from forumlake.session import map_concurrently, meanwhile
 from forumlake.sources.dumps import DUMP_ORDER, Dumps
 from forumlake.sources.jdbc import Database
 from forumlake.sources.records import SUBMISSIONS, read_records
+from forumlake.storage.barring import admitted
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, CORE_TABLES, REJECTED_LINE, SUBMISSION, SUBREDDIT, Table
 
@@ -90,7 +92,7 @@ def insert(
 
     def write(table: Table, before_commit: Callable[[], object] = lambda: None) -> None:
         if table in tables:
-            rows, offers = intake.first_offers(table), intake.offers(table)
+            rows, offers = admitted(intake.first_offers(table), warehouse), intake.offers(table)
             inserted[table] = warehouse.insert_absent(
                 table, rows, keys_like=offers, before_commit=before_commit
             )
@@ -117,13 +119,14 @@ def load_database(
 ) -> dict[Table, int]:
     """Load the dumps into a relational database, and return how many rows each table gained.
 
-    The warehouse only keeps the quarantine.
+    The warehouse only keeps the quarantine and the list of barred authors.
     """
     with screened(dumps, CORE_TABLES, warehouse, budget) as intake:
         database.create(*CORE_TABLES)
 
         def write_in_turn(chain: Sequence[Table]) -> dict[Table, int]:
-            return {t: database.insert_absent(t, intake.first_offers(t)) for t in chain}
+            rows = {table: admitted(intake.first_offers(table), warehouse) for table in chain}
+            return {table: database.insert_absent(table, rows[table]) for table in chain}
 
         # No submission may be stored before its subreddit. Comments needn't wait.
         chains = [(SUBREDDIT, SUBMISSION), (COMMENT,)]

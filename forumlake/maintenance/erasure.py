@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,12 +13,13 @@ from forumlake.maintenance import space
 from forumlake.maintenance.upkeep import refresh_indexes
 from forumlake.operators.joins import lookup
 from forumlake.session import map_concurrently
+from forumlake.storage.barring import authors_named_in, bar
 from forumlake.storage.row_changes import delete_where, update_rows
 from forumlake.storage.scratch import materialize, temporary_folder
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import ALL_TABLES, STRING, SUBMISSION, THREAD_ENTRY, Table
+from forumlake.tables import ALL_TABLES, REJECTED_LINE, STRING, SUBMISSION, THREAD_ENTRY, Table
 
-_AUTHORED = [table for table in ALL_TABLES if "author" in (table.index_of or table).columns]
+_AUTHORED = [t for t in ALL_TABLES if t is REJECTED_LINE or "author" in (t.index_of or t).columns]
 
 _log = logging.getLogger(__name__)
 
@@ -50,21 +50,23 @@ def erase_authors(warehouse: Warehouse, authors: Collection[str]) -> Erasure:
     search returns those rows, and a rerun finishes the work.
 
     The unused files of these tables are then removed as far as this application wrote them; see
-    `Erasure.left` for the others. Dumps and quarantined lines aren't touched, so loading an old
-    dump again brings its rows back.
+    `Erasure.left` for the others. Quarantined lines go if they name one of the authors. Dumps
+    aren't touched, but the authors are barred first, so that no load brings their rows back.
     """
-    if isinstance(authors, str):
-        raise TypeError("Give the authors as a list of names")
     stored = list(filter(warehouse.exists, _AUTHORED))
     if orphans := [t.name for t in stored if t.index_of and t.index_of not in stored]:
         raise ValueError(f"{', '.join(orphans)} serve rows outside the warehouse; drop them first")
+    bar(warehouse, authors)
     warehouse.abandon_unfinished(_AUTHORED)
     is_theirs = F.col("author").isin(list(authors))
+    names_them = F.exists(authors_named_in("line"), lambda name: name.isin(list(authors)))
     if THREAD_ENTRY in stored and SUBMISSION in stored:
         _clear_titles(warehouse, is_theirs)
 
+    def delete_theirs(table: Table) -> int:
+        return delete_where(warehouse, table, names_them if table is REJECTED_LINE else is_theirs)
+
     tables = [table for table in stored if not table.index_of]
-    delete_theirs = partial(delete_where, warehouse, condition=is_theirs)
     counts = map_concurrently(warehouse.spark, delete_theirs, tables)
     refresh_indexes(warehouse)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.joins import lookup
 from forumlake.quality.foreign_keys import with_parent_flag
+from forumlake.storage.barring import admitted
 from forumlake.storage.scratch import materialize, temporary_folder
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import REJECTED_SUBMISSION, SUBMISSION, SUBMISSION_FLAGS, SUBREDDIT
@@ -67,7 +68,7 @@ def merge_submissions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.create(SUBMISSION, REJECTED_SUBMISSION)
     rules = submission_constraints(warehouse.read(SUBREDDIT))
     reasons = F.transform("broken", lambda entry: F.concat_ws(":", entry.rule, entry.column_name))
-    checked = _with_broken_rules(staged.distinct(), rules).select(
+    checked = _with_broken_rules(admitted(staged, warehouse).distinct(), rules).select(
         *SUBMISSION.columns, F.array_join(reasons, ",").alias("reason")
     )
     with temporary_folder(warehouse.spark, "merge") as folder:

@@ -132,6 +132,10 @@ REJECTED_SUBMISSION = Table(
     SUBMISSION.columns | dict.fromkeys(SUBMISSION_FLAGS, INT) | {"reason": STRING},
 )
 
+# Those whose rows no load may bring back.
+
+BARRED_AUTHOR = Table("barred_author", {"name_sha256": STRING}, key="name_sha256")
+
 # Variants of the comment table.
 
 COMMENT_TRIAL = Table("comment_trial", COMMENT.columns, key="id")
@@ -227,6 +231,7 @@ ALL_TABLES = (
     *CORE_TABLES,
     REJECTED_LINE,
     REJECTED_SUBMISSION,
+    BARRED_AUTHOR,
     COMMENT_TRIAL,
     COMMENT_CHECKED,
     COMMENT_UNPLACED,
