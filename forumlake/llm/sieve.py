@@ -85,7 +85,7 @@ def _buckets(signatures: np.ndarray, n_tasks: int) -> np.ndarray:
 
 
 def _bundle(signatures: np.ndarray, owners: np.ndarray, n_tasks: int, side: int) -> pa.RecordBatch:
-    """Address a block's signatures to relays. Every `side` tasks have as many relays to pick from."""
+    """Address a block's signatures to relays. Each range of `side` tasks has `side` of them."""
     block = int(signatures.sum() ^ owners.view(np.uint64).sum()) >> 1
     relays = _buckets(signatures, n_tasks) // side * side + block % side
     order = np.argsort(relays, kind="stable")
