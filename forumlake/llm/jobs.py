@@ -92,13 +92,14 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's entities by kind, and list its spans as `kind:start:end`.
 
     `base_sha256` digests the list of the entities alone. `spans` also has the disclosing terms.
+    A report should rather list too much than too little, so one text is evidence enough for a term.
     """
 
     def of_kinds(*kinds: str) -> Column:
         chosen = F.filter("spans", lambda span: span["kind"].isin(*kinds))
         return F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
-    return sanitise(_documents(spark, data_dir)).select(
+    return sanitise(_documents(spark, data_dir), min_texts=1).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         _sha256_of_list(of_kinds(*KINDS)).alias("base_sha256"),

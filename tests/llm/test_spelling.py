@@ -129,8 +129,8 @@ def test_respelling_equals_a_plain_substitution_of_whole_runs(spark, no_broadcas
         capitalised = root.capitalize() if run[:1].isupper() else root
         return (root.upper() if run == run.upper() else capitalised).decode()
 
-    texts = [*ODD_TEXTS, *["gardn"] * 50, "GARDN, Gardn;gArdn 😀 gardns GarDen\n", "gardn " * 20_000]
-    texts += ["2cafés_Cafés CAFÉS ölung Ölung"]
+    texts = [*ODD_TEXTS, *["gardn"] * 50, "GARDN, Gardn;gArdn 😀 gardns GarDen\n"]
+    texts += ["2cafés_Cafés CAFÉS ölung Ölung", "gardn " * 20_000]
     docs = with_columns_named(docs_of(spark, texts), "fixes", "run", "root", "text_key")
     result = spelling.respell(docs, frame(spark, roots.items(), "word string, root string"))
     runs = re.compile("[A-Za-zÀ-ÿ]+")
