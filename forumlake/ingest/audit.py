@@ -17,7 +17,7 @@ from forumlake.sources.records import BLANK, COMMENTS, KINDS, SUBMISSIONS, Recor
 from forumlake.storage.barring import with_bar_flag
 from forumlake.storage.scratch import materialize
 from forumlake.storage.warehouse import Warehouse
-from forumlake.tables import COMMENT, CORE_TABLES, SUBMISSION, Table
+from forumlake.tables import BARRED_AUTHOR, COMMENT, CORE_TABLES, SUBMISSION, Table
 
 _LINE_COUNTS = ("n_lines", "n_blank", "n_rejected", "n_stored", "n_repeated", "n_inserted")
 
@@ -37,8 +37,9 @@ def line_accounts(
     """Count per file the lines that a load would find blank, bad, stored, repeated or new.
 
     Args:
-        barred_in: Count the new rows of this warehouse's barred authors apart, as `n_barred`.
+        barred_in: If this warehouse bars authors, their new rows are counted apart as `n_barred`.
     """
+    barred_in = barred_in if barred_in and barred_in.exists(BARRED_AUTHOR) else None
     names = (*_LINE_COUNTS, "n_barred") if barred_in else _LINE_COUNTS
     others = dumps.where(~is_dump_file()).lines().select("file_name", F.lit(1).alias("n_lines"))
     accounts = [_accounts_by_id(dumps, kind, stored[kind.table], barred_in) for kind in KINDS]

@@ -63,7 +63,8 @@ def merge_submissions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the valid staged submissions with new ids, and return them.
 
     Equal rows count once. Invalid rows go to the `rejected_submission` table with the rules they
-    break. So do different valid rows that share a new id, since nothing tells which is right.
+    break. So do different valid rows that share a new id, since nothing tells which is right. The
+    rows of barred authors are stored in neither table.
     """
     warehouse.create(SUBMISSION, REJECTED_SUBMISSION)
     rules = submission_constraints(warehouse.read(SUBREDDIT))
