@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from forumlake.llm import linking
 from forumlake.llm.columns import row_key
 from forumlake.llm.linking import copy_classes, linked_groups
 from forumlake.storage.scratch import materialize
@@ -42,3 +43,30 @@ def test_crowds_in_one_bucket_keep_their_single_links_to_outsiders(spark, no_bro
     found = groups.select(F.col("digest").cast("string").cast("int"), "first_row.doc_id")
     assert bag(found) == Counter(enumerate([*[0] * 822, 822, 822, 824]))
     assert judged.value < size * (size - 1) / 2 / 8
+
+
+def test_tiles_take_turns_and_every_pair_is_still_judged_once(spark, monkeypatch):
+    size, seated, tile_links = 24, [], linking._tile_links
+    judged = spark.sparkContext.accumulator(0)
+
+    def verify(tile: list[dict], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        judged.add(int(wanted.sum()))
+        kinds = np.array([int(row["text"]) % 12 for row in tile])
+        return np.nonzero(wanted & (kinds[:, None] == kinds))
+
+    def counted(docs, seats, verify):
+        seated.append(seats.count())
+        return tile_links(docs, seats, verify)
+
+    monkeypatch.setattr(linking, "_FEWEST_TURN_BYTES", 60)
+    monkeypatch.setattr(linking, "_tile_links", counted)
+    docs = docs_of(spark, map(str, range(size)))
+    profiles = docs.select(row_key(), F.col("text").cast("binary"), "doc_id", F.length("text"))
+    classes = materialize(copy_classes(profiles.toDF("row_key", "digest", "key", "n_bytes")))
+    holders = classes.selectExpr("key", "0L AS bucket", "0L AS hub")
+    groups = linked_groups(docs, classes, holders, verify, block_classes=6)
+
+    found = groups.select(F.col("digest").cast("string").cast("int"), "first_row.doc_id")
+    assert bag(found) == Counter((n, n % 12) for n in range(size))
+    assert judged.value == size * (size - 1) / 2
+    assert max(seated) < 0.75 * sum(seated)
