@@ -7,11 +7,12 @@ in one task, however wide or deep it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.analytics.browse import best_first
 from forumlake.functions.posts import is_top_level
+from forumlake.operators.frames import union_all
 from forumlake.operators.joins import lookup
 from forumlake.operators.ranking import with_running_total
 from forumlake.operators.trees import Forest
@@ -27,12 +28,11 @@ def store_threads(comments: DataFrame, submissions: DataFrame, warehouse: Wareho
     """
     places = materialize(reading_places(comments))
     titles = submissions.select(F.col("id").alias("submission_id"), "title")
-    placed = comments.join(places, "id")
-    entries = lookup(placed, titles, "submission_id", "left", keys_like=comments)
+    titled = lookup(places, titles, "submission_id", "left")
     unplaced = comments.select("id").join(places, "id", "left_anti")
     warehouse.replace_all(
         {
-            THREAD_ENTRY: entries.orderBy("submission_id", "position"),
+            THREAD_ENTRY: _in_order(comments, titled),
             COMMENT_UNPLACED: comments.join(materialize(unplaced), "id", "left_semi"),
         }
     )
@@ -46,42 +46,78 @@ def fetch_thread(warehouse: Warehouse, submission_id: str) -> DataFrame:
 
 
 def reading_places(comments: DataFrame) -> DataFrame:
-    """Return `(id, position, indent)`. A comment whose parent isn't in its thread is a root."""
+    """Return `(submission_id, id, position, indent)`.
+
+    A comment whose parent isn't in its thread is a root.
+    """
     replies = materialize(_replies(comments))
     tree = _forest(replies.withColumn("length", F.lit(1)))
     sizes = tree.subtrees().select("id", (F.col("n_descendants") + 1).alias("size"))
     siblings = with_running_total(replies.join(sizes, "id"), "parent", best_first("id"), "size")
-    spaced = _forest(siblings.withColumn("length", F.col("total") - F.col("size") + 1))
+    length = (F.col("total") - F.col("size") + 1).alias("length")
+    spaced = _forest(materialize(siblings.select("id", "parent", length)))
+    distances = spaced.distances().dropna().drop("root_id")
+    depths = tree.depths().where(F.col("depth") > 0).drop("root_id")
+    return distances.join(depths, "id").select(
+        F.right(_thread(), _thread_id_length()).alias("submission_id"),
+        F.substr("id", F.length(_thread()) + 2).alias("id"),
+        F.col("distance").alias("position"),
+        (F.col("depth") - 1).alias("indent"),
+    )
+
+
+def _in_order(comments: DataFrame, places: DataFrame) -> DataFrame:
+    """Give comments their places and sort them, with a single shuffle of their texts.
+
+    Both are sent to ranges of thread and id, so a large thread still spans many tasks.
+    """
+    key = ("submission_id", "id")
+    texts = comments.where(F.col("submission_id") != "").select(*key, "author", "score", "text")
+    places = places.select(*key, F.struct("position", "indent", "title").alias("place"))
     return (
-        replies.join(spaced.distances().dropna().drop("root_id"), "id")
-        .join(tree.depths(), "id")
-        .select("comment_id", "distance", F.col("depth") - 1)
-        .toDF("id", "position", "indent")
+        union_all([texts, places])
+        .repartitionByRange(*key)
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*key)))
+        .where(F.isnull("place"))
+        .select(*texts.columns, F.inline("places"))
+        .sortWithinPartitions("submission_id", "position")
     )
 
 
 def _replies(comments: DataFrame) -> DataFrame:
-    """Name each comment within its thread, and hang it below its parent or else the thread."""
+    """Name each comment within its thread, and hang it below its parent or else the thread.
+
+    Thread `abc` is named `3:abc` and its comment `x` is `3:abc/x`, so neither id needs a column.
+    """
     thread = F.concat_ws(":", F.length("submission_id"), "submission_id")
 
     def node(comment_id: str) -> Column:
         return F.concat(thread, F.lit("/"), comment_id)
 
     named = comments.where(F.col("submission_id") != "").select(
-        F.col("id").alias("comment_id"),
         "score",
-        thread.alias("thread"),
         node("id").alias("id"),
         F.when(~is_top_level(), node("parent_id")).alias("parent"),
     )
     present = named.select(F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
-    parent = F.when(F.col("has_parent"), F.col("parent")).otherwise(F.col("thread"))
-    return lookup(named, present, "parent", "left").withColumn("parent", parent).drop("has_parent")
+    answers = lookup(named.dropna(subset="parent"), present, "parent", "left")
+    parent = F.when(F.col("has_parent"), F.col("parent")).otherwise(_thread())
+    replies = union_all([answers, named.where(F.isnull("parent"))])
+    return replies.select("id", "score", parent.alias("parent"))
+
+
+def _thread_id_length() -> Column:
+    return F.substring_index("id", ":", 1).cast("int")
+
+
+def _thread() -> Column:
+    """Return the name of a node's thread, with which the node's own name begins."""
+    return F.left("id", F.instr("id", ":") + _thread_id_length())
 
 
-def _forest(replies: DataFrame) -> Forest:
-    below = materialize(replies.select("id", "parent", "thread", "length"))
+def _forest(stored_replies: DataFrame) -> Forest:
+    below = stored_replies.select("id", "parent", _thread().alias("thread"), "length")
     tops = below.select("thread").distinct().select("thread", F.lit(None), "thread", F.lit(0))
     nodes = below.union(tops).withColumnRenamed("thread", "locality")
     nodes = nodes.withColumns({"is_root": F.isnull("parent"), "weight": F.lit(0).cast("long")})
-    return Forest(nodes)
+    return Forest(nodes.dropna(subset="id"))

@@ -47,7 +47,8 @@ class Forest:
             ordered.mapInArrow(partial(climb_blocks, block_rows=block_rows), CLIMBED_SCHEMA)
         )
         self._leaving = self._nodes.where(~F.col("rooted") & F.isnotnull("anchor"))
-        exits = self._leaving.select(F.col("anchor").alias("id")).distinct()
+        # Once written, the exits are known to be few, so the nodes aren't shuffled to meet them.
+        exits = materialize(self._leaving.select(F.col("anchor").alias("id")).distinct())
         self._gateways, counts = materialize_measured(
             self._nodes.dropna(subset="anchor").join(exits, "id", "left_semi"), **_progress()
         )

@@ -163,3 +163,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, *, ordered: bool = F
         if pa.types.is_floating(field.type):
             values = [None if v is None else pytest.approx(v, rel=1e-9) for v in values]
         assert actual[field.name].to_pylist() == values, field.name
+
+
+def shuffles_of(result: DataFrame, column: str) -> int:
+    """Count the shuffles in a result's plan that carry a column."""
+
+    def below(node) -> int:
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        return carries + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan().initialPlan())
