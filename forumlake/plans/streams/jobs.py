@@ -8,6 +8,7 @@ from forumlake.maintenance.layout import cluster_copies
 from forumlake.plans.workspace import digest, new_warehouse, store_digest
 from forumlake.search.index import SearchIndex
 from forumlake.session import meanwhile
+from forumlake.sources.dumps import Dumps
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.scratch import new_path, temporary_folder
 from forumlake.storage.warehouse import Warehouse
@@ -42,9 +43,10 @@ _STORES = {
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand a watcher the dumps month by month, restarting it each time, and list the new rows."""
     data = Snapshot(spark, data_dir)
-    warehouse = new_warehouse(data, *CORE_TABLES, many_loads=True)
+    months = data.dumps.months()
+    warehouse = new_warehouse(data, *CORE_TABLES, n_loads=len(months))
     files_before = {table: warehouse.manifest(table) for table in CORE_TABLES}
-    _watch_month_by_month(data, warehouse)
+    _watch_month_by_month(data, months, warehouse)
     return digest({table: warehouse.read_added(table, old) for table, old in files_before.items()})
 
 
@@ -54,12 +56,13 @@ def stream_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     The copy that is sorted by subreddit and then author serves two lookups, and is listed for both.
     """
     data, tables = Snapshot(spark, data_dir), (COMMENT, SUBMISSION)
-    warehouse = new_warehouse(data, *tables, many_loads=True)
+    months = data.dumps.months()
+    warehouse = new_warehouse(data, *tables, n_loads=len(months))
     contents = {table: warehouse.read(table) for table in tables}
     with meanwhile(spark, lambda: cluster_copies(contents, warehouse)):
         SearchIndex.build(contents[COMMENT], data.stop_words(), warehouse)
     before = {table: warehouse.manifest(table) for table in _STORES.values()}
-    _watch_month_by_month(data, warehouse)
+    _watch_month_by_month(data, months, warehouse)
     return store_digest({name: warehouse.read_added(t, before[t]) for name, t in _STORES.items()})
 
 
@@ -101,9 +104,12 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _watch_month_by_month(data: Snapshot, warehouse: Warehouse) -> None:
+def _watch_month_by_month(data: Snapshot, months: list[str], warehouse: Warehouse) -> None:
+    # The lines are only copied here. The watcher spreads them over the cores when it parses them.
+    lines = data.read("dump_lines")
+    dumps = Dumps(lines.select("file_name"), lines.where)
     with temporary_folder(data.spark, "watch") as folder:
         inbox = f"{folder}/inbox.parquet"
-        for month in data.dumps.months():
-            data.dumps.of_month(month).lines().write.mode("append").parquet(inbox)
+        for month in months:
+            dumps.of_month(month).lines().write.parquet(inbox, "append", compression="zstd")
             DumpWatcher(data.spark, folder).start(inbox, warehouse).awaitTermination()
