@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -9,19 +10,32 @@ import pyarrow as pa
 _MOST_BLOCK_BYTES = 32 << 20
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
-    """Yield the rows in order, in non-empty blocks of at most `most_rows`."""
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], most_rows: int, most_bytes: int = _MOST_BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Yield the rows in order, in non-empty blocks of at most `most_rows`.
+
+    A block also ends with the row that brings it to `most_bytes`, even in the middle of a batch.
+    """
     block: list[pa.RecordBatch] = []
     n_rows = n_bytes = 0
     for batch in batches:
         while len(batch):
             taken = batch.slice(0, most_rows - n_rows)
+            taken = _up_to_bytes(taken, most_bytes - n_bytes)
             batch = batch.slice(len(taken))
             block.append(taken)
             n_rows += len(taken)
             n_bytes += taken.nbytes
-            if n_rows == most_rows or n_bytes >= _MOST_BLOCK_BYTES:
+            if n_rows == most_rows or n_bytes >= most_bytes:
                 yield pa.concat_batches(block)
                 block, n_rows, n_bytes = [], 0, 0
     if block:
         yield pa.concat_batches(block)
+
+
+def _up_to_bytes(batch: pa.RecordBatch, room: int) -> pa.RecordBatch:
+    if batch.nbytes <= room:
+        return batch
+    n_below = bisect_left(range(1, len(batch)), room, key=lambda n: batch.slice(0, n).nbytes)
+    return batch.slice(0, n_below + 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,8 @@ from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT_SEARCHABLE
 
 _COMMENTS_PER_BLOCK = 100_000
+# Cutting a block into words and inverting it takes many times its size in memory.
+_BYTES_PER_BLOCK = 4 << 20
 _SNOWBALL_STOP_WORDS = 127
 
 
@@ -45,20 +48,24 @@ def posting_lists(comments: DataFrame, stop_words: Collection[str]) -> DataFrame
 
     Lists are several times cheaper to shuffle and sort than a row for every id.
     """
-
-    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        analyzer = Analyzer(stop_words)
-        for mixed in in_blocks(batches, _COMMENTS_PER_BLOCK):
-            for tag in mixed["file_tag"].unique():
-                block = mixed.filter(pc.equal(mixed["file_tag"], tag))
-                text_numbers, codes, vocabulary = analyzer.occurrences(block["text"])
-                ids = sets_per_owner(codes, len(vocabulary), text_numbers, block["id"])
-                tags = pa.repeat(tag, len(ids))
-                yield pa.record_batch({"lexeme": vocabulary, "ids": ids, "file_tag": tags})
-
     texts = use_all_cores(comments, "id").withColumn("text", Analyzer.prepare(F.col("text")))
     schema = "lexeme string, ids array<string>, file_tag long"
-    return texts.select("id", "text", "file_tag").mapInArrow(invert, schema)
+    return texts.select("id", "text", "file_tag").mapInArrow(partial(_invert, stop_words), schema)
+
+
+def _invert(
+    stop_words: Collection[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    analyzer = Analyzer(stop_words)
+    for mixed in in_blocks(batches, _COMMENTS_PER_BLOCK, _BYTES_PER_BLOCK):
+        for tag in mixed["file_tag"].unique():
+            block = mixed.filter(pc.equal(mixed["file_tag"], tag))
+            text_numbers, codes, vocabulary = analyzer.occurrences(block["text"])
+            ids = sets_per_owner(codes, len(vocabulary), text_numbers, block["id"])
+            tags = pa.repeat(tag, len(ids))
+            yield pa.record_batch({"lexeme": vocabulary, "ids": ids, "file_tag": tags})
+        # Arrow would keep the freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def lexemes_of(spark: SparkSession, terms: str, stop_words: Collection[str]) -> list[str]:
