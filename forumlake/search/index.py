@@ -28,6 +28,7 @@ _FEWEST_SHARDS = 8
 _MOST_SHARDS = 4_096
 _SHARD_SCALE_BYTES = 256 << 10
 _MOST_IDS_IN_FILTER = 1_000
+_PIECE_IDS = 128
 # The tag of rows that don't come straight from files.
 _UNTAGGED = -1
 
@@ -155,13 +156,25 @@ def _tagged(comments: DataFrame) -> DataFrame:
 def _arrange(lists: DataFrame, shards: int) -> DataFrame:
     """Lay postings out for writing. Rebalancing splits a frequent lexeme's shard over tasks.
 
-    The writer insists on a sort of the single postings. Sorting the lists first makes that linear.
+    The writer sorts its rows unless Spark knows their order, which `explode` makes it forget. So
+    lists are sorted in pieces, and unpacked by a broadcast join, which keeps the order. No task
+    then holds its single postings, which take several times the memory of their lists.
     """
     shard = F.pmod(F.crc32(F.col("lexeme").cast("binary")), F.lit(shards)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_PIECE_IDS))
+    pieces = F.transform(starts, lambda start: F.slice("ids", start, _PIECE_IDS))
+    n_ids = F.col("id").cast("int")
+    places = lists.sparkSession.range(1, _PIECE_IDS + 1, numPartitions=1).select(
+        n_ids.alias("n_ids"), F.explode(F.sequence(F.lit(0), n_ids - 1)).alias("place")
+    )
     return (
         lists.withColumn("shard", shard)
         .hint("rebalance", "shard")
+        .withColumn("ids", F.explode(pieces))
         .sortWithinPartitions("shard", "lexeme")
-        .select("lexeme", F.explode("ids").alias("id"), "file_tag", "shard")
+        # Always true. It keeps the optimizer from dropping the sort as needless below a join.
+        .where(F.spark_partition_id() >= 0)
+        .join(F.broadcast(places), F.size("ids") == F.col("n_ids"))
+        .select("lexeme", F.get("ids", "place").alias("id"), "file_tag", "shard")
         .sortWithinPartitions("shard", "lexeme")
     )

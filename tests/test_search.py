@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,6 +60,18 @@ def test_a_lookup_opens_one_shard_whose_files_are_sorted(spark, data_dir, wareho
     assert many_hits == bag(scan_for(comments, "the", []))
 
 
+def test_lists_of_any_length_are_written_without_a_sort_of_single_postings(spark, warehouse):
+    lengths = {"one": 1, "cat": 127, "dog": 128, "elk": 129, "fox": 256, "gnu": 300}
+    expected = [(word, str(n)) for word, length in lengths.items() for n in range(length)]
+    texts = {str(n): " ".join(word for word in lengths if n < lengths[word]) for n in range(301)}
+    with patch.object(warehouse, "replace", wraps=warehouse.replace) as replace:
+        index = SearchIndex.build(texts_of(spark, texts).coalesce(1), [], warehouse)
+    assert_rows(index.postings(), expected)
+    plan = plan_of(replace.call_args.args[1])
+    assert plan.count("Sort [") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Sort [")
+
+
 @pytest.mark.parametrize("n_hits", [3, 1_200])
 def test_a_search_opens_only_the_comment_files_with_hits(spark, warehouse, tmp_path, n_hits):
     warehouse.replace(COMMENT, texts_of(spark, {f"{n}x": "dogs" for n in range(n_hits)}))
