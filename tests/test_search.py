@@ -11,11 +11,13 @@ import pytest
 
 from forumlake.functions.stemmer import stem
 from forumlake.plans.plain_sql import plain_sql
+from forumlake.plans.search.jobs import search_text
 from forumlake.search import saved
 from forumlake.search.analysis import english_stop_words, scan_for
 from forumlake.search.index import SearchIndex
 from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.coverage import StaleIndexError
+from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, POSTING
 from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of, stop_at_commit
 
@@ -72,6 +74,16 @@ def test_lists_of_any_length_are_written_without_a_sort_of_single_postings(spark
     assert plan.index("BroadcastHashJoin") < plan.index("Sort [")
 
 
+def test_a_search_job_finds_a_frequent_word_without_holding_its_postings(spark, tmp_path):
+    texts = {str(n): "Gardening" if n % 3 else "mygarden" for n in range(3_000)}
+    texts_of(spark, texts).coalesce(1).write.parquet(f"{tmp_path}/forum_comments.parquet")
+    pq.write_table(pa.table({"word": STOP_WORDS}), tmp_path / "stop_words.parquet")
+    with patch.object(Warehouse, "replace", autospec=True, side_effect=Warehouse.replace) as write:
+        found = search_text(spark, str(tmp_path))
+    assert_rows(found.select("id"), [str(n) for n in range(3_000) if n % 3])
+    assert plan_of(write.call_args.args[2]).count("Sort [") == 1
+
+
 @pytest.mark.parametrize("n_hits", [3, 1_200])
 def test_a_search_opens_only_the_comment_files_with_hits(spark, warehouse, tmp_path, n_hits):
     warehouse.replace(COMMENT, texts_of(spark, {f"{n}x": "dogs" for n in range(n_hits)}))
