@@ -17,7 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.frames import array_literal, estimated_bytes
+from forumlake.operators.frames import (
+    array_literal,
+    estimated_bytes,
+    fits_broadcast,
+    shuffle_partitions,
+)
 from forumlake.search.analysis import lexemes_of, posting_lists, scan_for
 from forumlake.storage.coverage import Coverage, covering
 from forumlake.storage.scratch import materialize_measured
@@ -28,6 +33,7 @@ _FEWEST_SHARDS = 8
 _MOST_SHARDS = 4_096
 _SHARD_SCALE_BYTES = 256 << 10
 _MOST_IDS_IN_FILTER = 1_000
+_IDS_PER_TASK = 1_000_000
 _PIECE_IDS = 128
 # The tag of rows that don't come straight from files.
 _UNTAGGED = -1
@@ -96,7 +102,7 @@ class SearchIndex:
         """Fetch the comments that match `terms`, from just the files that hold any.
 
         A few hits also become a filter that skips pages of those files. More hits are joined, by
-        broadcast if their written size allows it.
+        broadcast if their number and written size allow it.
 
         Args:
             comments: The rows that were indexed, if they aren't the warehouse's comment table.
@@ -138,7 +144,19 @@ class SearchIndex:
             comments = comments.where(F.array_contains(tags, _file_tag(comments)))
         if found["n"] <= _MOST_IDS_IN_FILTER:
             return comments.where(F.col("id").isin([row.id for row in hits.collect()]))
-        return comments.join(hits.select("id"), "id", "left_semi")
+        return _with_ids(comments, hits.select("id"), found["n"])
+
+
+def _with_ids(comments: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """Keep the comments with the given ids. A task holds a bounded share of the ids, and no text.
+
+    Left to itself, Spark would sort each task's comments once the ids are too many to broadcast.
+    """
+    if n_ids <= _IDS_PER_TASK and fits_broadcast(ids):
+        return comments.join(F.broadcast(ids), "id", "left_semi")
+    partitions = max(n_ids // _IDS_PER_TASK + 1, shuffle_partitions(ids.sparkSession))
+    ids = ids.repartition(partitions, "id").hint("shuffle_hash")
+    return comments.repartition(partitions, "id").join(ids, "id", "left_semi")
 
 
 def _file_tag(comments: DataFrame) -> Column:

@@ -19,7 +19,16 @@ from forumlake.sources.snapshot import Snapshot
 from forumlake.storage.coverage import StaleIndexError
 from forumlake.storage.warehouse import Warehouse
 from forumlake.tables import COMMENT, POSTING
-from tests.support import assert_rows, bag, comment, comments_of, duck, plan_of, stop_at_commit
+from tests.support import (
+    assert_rows,
+    bag,
+    comment,
+    comments_of,
+    duck,
+    plan_of,
+    settings,
+    stop_at_commit,
+)
 
 STOP_WORDS = ["the", "were"]
 TEXTS = {
@@ -84,6 +93,23 @@ def test_a_search_job_finds_a_frequent_word_without_holding_its_postings(spark,
     assert plan_of(write.call_args.args[2]).count("Sort [") == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_many_hits_are_shared_out_and_no_comment_is_sorted(spark, warehouse, broadcast_bytes):
+    texts = {str(n): "cats" if n % 3 else "dogs" for n in range(3_000)}
+    comments = warehouse.replace(COMMENT, texts_of(spark, texts))
+    index = SearchIndex.build(comments, [], warehouse)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}),
+        patch("forumlake.search.index._IDS_PER_TASK", 100),
+    ):
+        found = index.search("cat", comments)
+        plan = plan_of(found)
+        assert "Sort" not in plan
+        assert "Broadcast" not in plan
+        assert found.rdd.getNumPartitions() >= 2_000 / 100
+        assert bag(found) == bag(comments.where("text = 'cats'"))
+
+
 @pytest.mark.parametrize("n_hits", [3, 1_200])
 def test_a_search_opens_only_the_comment_files_with_hits(spark, warehouse, tmp_path, n_hits):
     warehouse.replace(COMMENT, texts_of(spark, {f"{n}x": "dogs" for n in range(n_hits)}))
